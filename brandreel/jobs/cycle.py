@@ -50,7 +50,7 @@ def run_cycle(
 
     def chain(analysis: Analysis, stage: str) -> None:
         files = None if arrivals is None else arrivals[stage]
-        model = models.speech if analysis is TRANSCRIPTION else models.media
+        model = models.for_analysis(analysis)
         attempt(analysis, stage, partial(analyze_files, warehouse, analysis, model, stage, files))
         if analysis is TRANSCRIPTION:
             attempt(MENTIONS, stage, partial(extract_mentions, warehouse, models.text, stage, files))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+from brandreel.analyses import MENTIONS, TRANSCRIPTION, Analysis
 from brandreel.media.files import MediaFile
 
 
@@ -51,3 +52,6 @@ class Models:
     media: Model
     speech: Model
     text: Model
+
+    def for_analysis(self, analysis: Analysis) -> Model:
+        return {TRANSCRIPTION: self.speech, MENTIONS: self.text}.get(analysis, self.media)

@@ -19,6 +19,11 @@ def discover_trend_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.discover_trend_themes(*read_results(spark, data_dir, TREND))
 
 
+def trend_theme_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wording of a trend with the theme that it was merged into."""
+    return themes.trend_theme_members(*read_results(spark, data_dir, TREND))
+
+
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most widely used products of each category."""
     return trends.top_products_by_category(*read_results(spark, data_dir, TREND))

@@ -11,8 +11,8 @@ from brandreel.operators.views import (
     BRAND_SENTIMENT_FLAT,
     COMPLIANCE_SUMMARY,
     CONTENT_SAFETY_SUMMARY,
+    FlatView,
 )
-from brandreel.plans.views import read_view
 from brandreel.runtime import fresh_folder
 from brandreel.sources.library import open_library
 
@@ -29,7 +29,7 @@ def brand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand appearance with its role, confidence and screen time."""
-    return read_view(spark, data_dir, BRAND_SENTIMENT_FLAT, *dashboard.BRAND_DETAIL_COLUMNS)
+    return _read(spark, data_dir, BRAND_SENTIMENT_FLAT, *dashboard.BRAND_DETAIL_COLUMNS)
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,13 @@ def approval_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All content that needs a moderator, numbered with the most severe action first."""
     columns = dashboard.MODERATION_QUEUE_COLUMNS
-    return dashboard.moderation_queue(read_view(spark, data_dir, CONTENT_SAFETY_SUMMARY, *columns))
+    return dashboard.moderation_queue(_read(spark, data_dir, CONTENT_SAFETY_SUMMARY, *columns))
 
 
 def compliance_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All videos that failed the compliance audit, numbered with the lowest safety score first."""
     columns = dashboard.COMPLIANCE_QUEUE_COLUMNS
-    return dashboard.compliance_queue(read_view(spark, data_dir, COMPLIANCE_SUMMARY, *columns))
+    return dashboard.compliance_queue(_read(spark, data_dir, COMPLIANCE_SUMMARY, *columns))
 
 
 def platform_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def platform_suitability_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safety_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand safety scores in at most 20 equal bins with edges that are easy to read."""
-    scores = read_view(spark, data_dir, COMPLIANCE_SUMMARY, "brand_safety_score")
+    scores = _read(spark, data_dir, COMPLIANCE_SUMMARY, "brand_safety_score")
     return histogram(scores, "brand_safety_score")
 
 
@@ -92,16 +92,20 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
 
 def _brand_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("detected_brand", "brand_specific_sentiment")
-    return read_view(spark, data_dir, BRAND_SENTIMENT_FLAT, *columns)
+    return _read(spark, data_dir, BRAND_SENTIMENT_FLAT, *columns)
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_view(spark, data_dir, CONTENT_SAFETY_SUMMARY, "moderation_action")
+    return _read(spark, data_dir, CONTENT_SAFETY_SUMMARY, "moderation_action")
 
 
 def _recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_view(spark, data_dir, COMPLIANCE_SUMMARY, "approval_recommendation")
+    return _read(spark, data_dir, COMPLIANCE_SUMMARY, "approval_recommendation")
 
 
 def _platform_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_view(spark, data_dir, CONTENT_SAFETY_SUMMARY, *dashboard.PLATFORMS.values())
+    return _read(spark, data_dir, CONTENT_SAFETY_SUMMARY, *dashboard.PLATFORMS.values())
+
+
+def _read(spark: SparkSession, data_dir: str, view: FlatView, *columns: str) -> DataFrame:
+    return view.of(open_library(spark, data_dir).results(view.analysis), *columns)

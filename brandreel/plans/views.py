@@ -9,47 +9,46 @@ from brandreel.operators import views
 from brandreel.sources.library import open_library
 
 
-def read_view(spark: SparkSession, data_dir: str, view: views.FlatView, *names: str) -> DataFrame:
-    """A flat view over the library's result table, cut down to `names` if any are given."""
-    return view.of(open_library(spark, data_dir).results(view.analysis), *names)
-
-
 def brand_sentiment_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per appearance of a brand in a video."""
-    return read_view(spark, data_dir, views.BRAND_SENTIMENT_FLAT)
+    return _read(spark, data_dir, views.BRAND_SENTIMENT_FLAT)
 
 
 def content_safety_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per moderation answer: ratings, harm levels and platform flags."""
-    return read_view(spark, data_dir, views.CONTENT_SAFETY_SUMMARY)
+    return _read(spark, data_dir, views.CONTENT_SAFETY_SUMMARY)
 
 
 def compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per compliance audit: placement, tone, disclosure, score and recommendation."""
-    return read_view(spark, data_dir, views.COMPLIANCE_SUMMARY)
+    return _read(spark, data_dir, views.COMPLIANCE_SUMMARY)
 
 
 def products_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product seen in a video."""
-    return read_view(spark, data_dir, views.PRODUCTS_FLAT)
+    return _read(spark, data_dir, views.PRODUCTS_FLAT)
 
 
 def trends_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trend that a video shows, with the model's evidence."""
-    return read_view(spark, data_dir, views.TRENDS_FLAT)
+    return _read(spark, data_dir, views.TRENDS_FLAT)
 
 
 def safety_flags_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per safety flag of a compliance audit, with the edits that the audit requires."""
-    return read_view(spark, data_dir, views.SAFETY_FLAGS_FLAT)
+    return _read(spark, data_dir, views.SAFETY_FLAGS_FLAT)
 
 
 def brand_mentions_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per brand mentioned in an audio or video transcript."""
-    return read_view(spark, data_dir, views.BRAND_MENTIONS_FLAT)
+    return _read(spark, data_dir, views.BRAND_MENTIONS_FLAT)
 
 
 def video_combined_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cataloged video beside the payload, error and time of its analyses and transcript."""
     library = open_library(spark, data_dir)
     return views.video_combined_view(library.catalog(), library.results_of(FILE_ANALYSES))
+
+
+def _read(spark: SparkSession, data_dir: str, view: views.FlatView) -> DataFrame:
+    return view.of(open_library(spark, data_dir).results(view.analysis))

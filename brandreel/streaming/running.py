@@ -10,6 +10,8 @@ from brandreel.sources.table import KeyedTable
 SYNC_INTERVAL = "1 minute"
 ANALYSIS_INTERVAL = "5 minutes"
 
+_POLL_SECONDS = 5
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start `writer`, or resume it from its `checkpoint`."""
@@ -26,8 +28,9 @@ def keep_current(aggregate: DataFrame, table: KeyedTable, interval: str | None)
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all `queries` have ended. If one has failed, the others are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
