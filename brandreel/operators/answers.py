@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,6 @@ from brandreel.functions.documents import answer_generator, parsing_columns
 from brandreel.functions.text import name_key
 from brandreel.operators.partitioning import spread_narrow_scan
 
-_FIELD = re.compile(r"\b(payload|item)\.([\w.]+)")
-
 
 def parse_answers(rows: DataFrame, document: str, payload_type: str) -> DataFrame:
     """`rows` with the payload, error and layout of the JSON text in the column `document`.
@@ -131,16 +129,23 @@ def with_name_keys(rows: DataFrame, *columns: str) -> DataFrame:
 def _select(
     rows: DataFrame, analysis: Analysis, columns: tuple[str, ...], each: str | None
 ) -> DataFrame:
+    elements = f"payload.{each}"
     if "payload" not in rows.columns:
         rows = parse_answers(rows, analysis.document, _payload_type(analysis, columns, each))
+    elif fields := _named_fields(columns, "item"):
+        # Spark would read every field of a stored list that is exploded as a whole.
+        elements = f"arrays_zip({', '.join(f'{elements}.{field}' for field in fields)})"
     if each:
-        rows = rows.selectExpr("*", f"posexplode(payload.{each}) AS (position, item)")
+        rows = rows.selectExpr("*", f"posexplode({elements}) AS (position, item)")
     return rows.selectExpr(*columns)
 
 
-def _payload_type(analysis: Analysis, columns: Iterable[str], each: str | None) -> str:
-    named = _FIELD.findall(" ".join(columns))
-    paths = [path if base == "payload" else f"{each}.{path}" for base, path in named]
-    if each and not any(base == "item" for base, _ in named):
-        paths.append(each)
+def _payload_type(analysis: Analysis, columns: Sequence[str], each: str | None) -> str:
+    paths = _named_fields(columns, "payload")
+    if each:
+        paths += [f"{each}.{field}" for field in _named_fields(columns, "item")] or [each]
     return analysis.shape.only(paths).sql_type
+
+
+def _named_fields(columns: Sequence[str], parent: str) -> list[str]:
+    return list(dict.fromkeys(re.findall(rf"\b{parent}\.([\w.]+)", " ".join(columns))))

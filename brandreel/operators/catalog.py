@@ -13,6 +13,10 @@ from brandreel.operators.answers import one_row_per_file
 
 CATALOG_COLUMNS = ("file_path", "file_name", "file_size_bytes", "ingested_at")
 
+# The id of a file that was found by listing or watching its folder. Both give it the same one, so
+# it is cataloged once, and ids are negative, so that they stay clear of those of a change feed.
+LISTED_CHANGE_ID = "~shiftrightunsigned(xxhash64(relative_path), 1) AS change_id"
+
 LISTING_STATE_SCHEMA = (
     "stage string, relative_path string, size bigint, last_modified timestamp, "
     "last_change_id bigint, deleted boolean"
@@ -34,7 +38,7 @@ def catalog_rows(files: DataFrame, stage: str, root: str) -> DataFrame:
 
     ingested_at is the file's modified time, so cataloging again gives the same rows.
     """
-    change_id = "change_id" if "change_id" in files.columns else "bigint(NULL) AS change_id"
+    change_id = "change_id" if "change_id" in files.columns else LISTED_CHANGE_ID
     rows = files.withColumn("file_name", name_of("relative_path")).selectExpr(
         "relative_path AS file_path",
         "file_name",

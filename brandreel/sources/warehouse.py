@@ -26,7 +26,7 @@ class Warehouse:
         self.stage_roots.update(stage_roots or {})
 
     def catalog(self, stage: str) -> Table:
-        """A row per upload. `change_id` is the change that added it, null if a listing did."""
+        """A row per upload. `change_id` is the change that added it, null for an imported row."""
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; expected one of {STAGES}.")
         schema = (

@@ -7,7 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brandreel.jobs.catalog import append_inserts
 from brandreel.operators.answers import of_stage
-from brandreel.operators.catalog import first_arrivals, hourly_arrivals, inserted_files
+from brandreel.operators.catalog import (
+    LISTED_CHANGE_ID,
+    first_arrivals,
+    hourly_arrivals,
+    inserted_files,
+)
 from brandreel.sources.folders import stream_media
 from brandreel.sources.table import KeyedTable
 from brandreel.sources.warehouse import Warehouse
@@ -33,10 +38,7 @@ def stage_changes(
     """A change feed for a stage that has none of its own, made by watching its upload folder."""
     arrivals = stream_media(warehouse.spark, warehouse.stage_roots[stage], max_files_per_batch)
     return arrivals.selectExpr(
-        "xxhash64(relative_path) AS change_id",
-        f"'{stage}' AS stage",
-        "*",
-        "current_timestamp() AS captured_at",
+        LISTED_CHANGE_ID, f"'{stage}' AS stage", "*", "current_timestamp() AS captured_at"
     )
 
 

@@ -60,7 +60,9 @@ def elements(row: dict, field: str) -> list[dict]:
 
 
 def as_text(value) -> str | None:
-    return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"))
+    if isinstance(value, str | None):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def as_number(value) -> float | None:

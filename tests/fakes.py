@@ -1,15 +1,19 @@
-"""Models that make up their answers and keep a record of their calls."""
+"""Models that make up their answers and record their calls, and stops at chosen writes."""
 
 from __future__ import annotations
 
 import json
 import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 from brandreel.analyses import ANALYSES
 from brandreel.models import Model, Models
 from brandreel.operators.transcripts import PROMPT_CLOSING, PROMPT_OPENING
+from brandreel.sources.table import Table
 
 
 class CallLog:
@@ -44,3 +48,23 @@ class CallLog:
 
     def subjects(self) -> list[str]:
         return sorted(subject for _, subject in self.counts().elements())
+
+
+class Stop(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stopping_at(*tables: str, write: str = "append", after: int = 0) -> Iterator[None]:
+    """Let `after` writes to the tables whose names end in one of `tables` pass, and fail the rest."""
+    original, attempts = getattr(Table, write), []
+
+    def guarded(table: Table, rows) -> None:
+        if table.path.endswith(tables):
+            attempts.append(table.path)
+            if len(attempts) > after:
+                raise Stop(table.path)
+        original(table, rows)
+
+    with patch.object(Table, write, guarded):
+        yield

@@ -16,7 +16,7 @@ BRANDS = [
     *("Vélora", "Velora", "Veloras", "velorast", "Zembla", "Zembl", "Zemblo", "\tZembla", "+++"),
 ]
 PATHS = [
-    *(f"{channel}clip {number}.mp4" for channel in ("", "ann/", "bo's/") for number in range(9)),
+    *(f"{channel}clip {number}.mp4" for channel in ("", "ann/", "bo's/") for number in range(25)),
     *(f"ann/chunks/clip 1_chunk_{number}.mp4" for number in ("000", "002", "0002", "017", "01")),
     *("chunks/clip 2_chunk_001.mp4", "ann/Clip 1.mp4", "x y/b #1%+é.MOV", "/rooted.m4a", ".hidden"),
     *("trailing.", "no suffix", "a.b/c", "two..dots.webm", "ann/xchunks/a_chunk_000.mp4"),
@@ -28,11 +28,13 @@ SENTENCES = [
 SIZES = [0, 1, 100 * MIB, 100 * MIB + 1, 190 * MIB, 250 * MIB, 700 * MIB, 700 * MIB + 1]
 TEXTS = {
     "brand_name": BRANDS,
+    "role": ["primary", "competitor"] * 6 + ["incidental", "Primary"],
+    "overall_sentiment": ["positive", "very_positive"] * 4 + ["negative", "Positive"],
     "primary_brand": BRANDS[:7],
     "mention_context": [*SENTENCES, "", " i love acme. "],
     "timestamp_approx": ["0:31", " 00:01:05 ", "45s", "1:75", "1000:00", "0:05\n", "100:59:59"],
-    "moderation_action": ["approve"] * 5 + ["flag_for_review", "restrict", "remove", "Remove"],
-    "approval_recommendation": ["approve"] * 5 + ["approve_with_edits", "reject", "escalate", ""],
+    "moderation_action": ["approve"] * 12 + ["flag_for_review", "restrict", "remove", "Remove"],
+    "approval_recommendation": ["approve"] * 12 + ["approve_with_edits", "reject", "escalate", ""],
 }
 WORDS = ["slow mornings", "Slow Mornings ", "tech", "Tech", "food", "", " ", "ÉTÉ", "été"]
 
@@ -62,7 +64,7 @@ def odd_tables(seed: int = 3) -> dict[str, list[tuple]]:
 
     durations = [None, 0.0, -1.0, float("inf"), float("nan"), 7200.0, 7200.5] + [100.0] * 9
     codecs = ["opus", "OPUS", " opus", "aac", "Vorbis", None]
-    files = sorted({(pick(PATHS), stage()) for _ in range(60)})
+    files = sorted({(pick(PATHS), stage()) for _ in range(130)})
     cues = [("love", "positive"), ("Great ", "positive"), ("awful", "negative"), ("acme", "other")]
     recordings = [
         *(wav(bytes(range(250)) * 40), wav(bytes(range(250)) * 20, bits=8, channels=2), wav(b"")),
@@ -70,8 +72,8 @@ def odd_tables(seed: int = 3) -> dict[str, list[tuple]]:
     ]
     return {
         "stage_files": [(*file, pick(SIZES), at(hours())) for file in files],
-        "stage_changes": with_copies([change(change_id) for change_id in range(-20, 300, 3)]),
-        "media_catalog": with_copies([upload(pick(PATHS)) for _ in range(80)]),
+        "stage_changes": with_copies([change(change_id) for change_id in range(-20, 700, 3)]),
+        "media_catalog": with_copies([upload(pick(PATHS)) for _ in range(170)]),
         "probed_media": [(path, pick(SIZES), pick(codecs), pick(durations)) for path in PATHS],
         "media_blobs": [
             (f"{folder}take #{number}%20é{suffix}", at(number + 0.0001), content)
@@ -81,7 +83,7 @@ def odd_tables(seed: int = 3) -> dict[str, list[tuple]]:
         ],
         "lexicon_terms": [*((term, "brand") for term in BRANDS[:12]), ("+++", "brand")]
         + [*cues, *cues, ("sponsored by", "sponsor"), ("Zemblu", "brand"), ("Zembly", "brand")],
-        **{it.table: with_copies([stored(it) for _ in range(70)]) for it in ANALYSES},
+        **{it.table: with_copies([stored(it) for _ in range(170)]) for it in ANALYSES},
     }
 
 
