@@ -37,7 +37,9 @@ from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish
 
 Options = argparse.Namespace
 
-_PLANS = (brands, content, dashboard, learning, media, monitoring, streams, tables, transcripts, views)
+_PLANS = (
+    brands, content, dashboard, learning, media, monitoring, streams, tables, transcripts, views
+)
 _ANALYSES = {analysis.name: analysis for analysis in ANALYSES}
 _TOOLS = {"ffmpeg": FfmpegTool, "wav": WavTool}
 
@@ -129,15 +131,21 @@ def _watch(spark: SparkSession, options: Options) -> None:
         changes = stage_changes(warehouse, stage, options.max_files)
         if not options.independent:
             running.append(
-                analysis_streams.stream_arrivals_to_results(warehouse, stage, changes, models, interval)
+                analysis_streams.stream_arrivals_to_results(
+                    warehouse, stage, changes, models, interval
+                )
             )
             continue
         running.append(sync_catalog(warehouse, stage, changes, interval and SYNC_INTERVAL))
         if options.once:
             finish(running.pop())
-        running.append(analysis_streams.stream_transcript_mentions(warehouse, stage, models, interval))
+        running.append(
+            analysis_streams.stream_transcript_mentions(warehouse, stage, models, interval)
+        )
         for analysis in _due(VIDEO_ANALYSES, stage):
-            running.append(analysis_streams.stream_analysis(warehouse, analysis, models.media, interval))
+            running.append(
+                analysis_streams.stream_analysis(warehouse, analysis, models.media, interval)
+            )
     finish(*running)
 
 
@@ -207,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_load, warehouse, models, stages)
     option("--database", help="database in which to keep the views")
 
-    option = command(_import, warehouse)
+    option = command(_import, warehouse, stages)
     option("exported", help="folder of exported Parquet tables")
 
     option = command(_analyze, warehouse, models)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 UNREADABLE = "unreadable"
 
-_END_MARK = "end of answer"
 _DETAILS = ".structured_output[0].raw_message"
 
 # Where a payload can lie: the parsed text, the path within it, and the name of that layout.
@@ -31,17 +30,17 @@ _PLACES = {
 
 
 def parsing_columns(document: str) -> list[str]:
-    """Select items that parse the column `document` once and locate its payload."""
-    value_is_object = _is_object("_outer", "$[0].value")
+    """Select items that parse the column `document` once and find where its payload has to be."""
     return [
         f"{_parse(document)} AS _outer",
-        f"{_is_whole('_outer')} AND {_is_object('_outer', '$[0]')} AS _readable",
-        f"""CASE WHEN _readable AND NOT {value_is_object}
-                  AND schema_of_variant(try_variant_get(_outer, '$[0].value')) = 'STRING'
-                 THEN try_variant_get(_outer, '$[0].value', 'string') END AS _value_text""",
+        rf"{_is_whole('_outer')} AND {document} RLIKE r'^\s*\{{' AS _readable",
+        "try_variant_get(_outer, '$[0].value', 'struct<>') IS NOT NULL AS _value_is_object",
+        """CASE WHEN _readable AND NOT _value_is_object
+                 AND schema_of_variant(try_variant_get(_outer, '$[0].value')) = 'STRING'
+                THEN try_variant_get(_outer, '$[0].value', 'string') END AS _value_text""",
         f"{_parse('_value_text')} AS _inner",
         f"""CASE WHEN NOT _readable THEN NULL
-                 WHEN {value_is_object} THEN {_place_within("value")}
+                 WHEN _value_is_object THEN {_place_within("value")}
                  WHEN {_is_whole("_inner")} THEN {_place_within("text")}
                  WHEN {_has("_outer", "$[0].value")} OR {_has("_outer", "$[0].error")} THEN NULL
                  ELSE {_place_within("bare")} END AS _place""",
@@ -51,8 +50,9 @@ def parsing_columns(document: str) -> list[str]:
 def answer_generator(document: str, payload_type: str) -> str:
     """A generator over `parsing_columns` that gives the columns payload, error and layout.
 
-    It yields exactly one row. Spark pushes no filter on a generator's output below it, whereas a
-    filter on a plain projection would be rewritten to parse the document again for each field.
+    The payload is null unless it can be cast to `payload_type`, so a struct admits objects only.
+    The generator yields exactly one row. Spark pushes no filter on a generator's output below it,
+    whereas a filter on a plain projection would parse the document again for each field.
     """
     payloads = " ".join(
         f"WHEN '{place}' THEN try_variant_get({parsed}, '{path}', '{payload_type}')"
@@ -67,21 +67,17 @@ def answer_generator(document: str, payload_type: str) -> str:
                           try_variant_get(_outer, '$[0].error', 'string'),
                           if(_value_text IS NULL OR {_is_whole("_inner")}, NULL, '{UNREADABLE}'))
                  END,
-        'layout', CASE _place {layouts} ELSE 'none' END)))"""
+        'layout', CASE _place {layouts} END)))"""
 
 
 def _parse(text: str) -> str:
     # Spark stops reading after the first JSON value. In a list that ends with a known mark,
     # anything that trails the value is a syntax error or displaces the mark.
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    return f"""try_parse_json(concat('[', {text}, ',{{"end_of_answer":{{}}}}]'))"""
 
 
 def _is_whole(parsed: str) -> str:
-    return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_END_MARK}')"
-
-
-def _is_object(parsed: str, path: str) -> str:
-    return f"(try_variant_get({parsed}, '{path}', 'struct<>') IS NOT NULL)"
+    return f"(try_variant_get({parsed}, '$[1].end_of_answer', 'struct<>') IS NOT NULL)"
 
 
 def _has(parsed: str, path: str) -> str:
@@ -90,6 +86,7 @@ def _has(parsed: str, path: str) -> str:
 
 def _place_within(body: str) -> str:
     parsed, path, _ = _PLACES[body]
-    return f"""CASE WHEN {_is_object(parsed, path + _DETAILS)} THEN '{body}_details'
-                    WHEN {_has(parsed, path + ".structured_output")} THEN NULL
-                    WHEN {_is_object(parsed, path)} THEN '{body}' END"""
+    details = f"{path}.structured_output"
+    # The cast settles the usual case without the copy of the value that `_has` would make.
+    is_list = f"try_variant_get({parsed}, '{details}', 'array<array<int>>') IS NOT NULL"
+    return f"if({is_list} OR {_has(parsed, details)}, '{body}_details', '{body}')"

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The letter U+10000 adds nothing to the class, but it makes Java look behind by code points
-# instead of UTF-16 units, which would take half of such a letter for a word boundary.
-_WORD_CHARACTER = "[\\p{L}\\p{N}\U00010000]"
+_WORD_CHARACTER = r"[\p{L}\p{N}]"
 
 
 def lower_case(text: Column | str) -> Column:
@@ -38,4 +36,7 @@ def tokens(text: Column | str) -> Column:
 def whole_term_pattern(term: Column | str) -> Column:
     """A regular expression for the literal `term` with no letter or digit next to it."""
     literal = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
-    return F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, F.lit(f"(?!{_WORD_CHARACTER})"))
+    # The literal comes first, as that is fastest to search for. The letter U+10000 adds nothing to
+    # its class, but makes Java look behind by code points instead of halves of them.
+    before = f"(?<![{_WORD_CHARACTER}\U00010000]%1$s)"
+    return F.format_string(f"%1$s{before}(?!{_WORD_CHARACTER})", literal)

@@ -22,7 +22,7 @@ from brandreel.operators.answers import parse_answers, select_answers
 from brandreel.operators.catalog import catalog_rows, first_uploads
 from brandreel.operators.inference import model_function, no_file, spread_calls
 from brandreel.operators.ranking import with_position
-from brandreel.operators.skew import counted_lookup_join, fits_broadcast
+from brandreel.operators.skew import fits_broadcast, lookup_join
 from brandreel.operators.transcripts import mention_prompt, pending_transcripts
 from brandreel.runtime import materialize_counted
 from brandreel.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ class RunReport:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The files of one stage that a run is about: the first catalog row of each, and their number."""
+    """The files that a run is about: the first catalog row of each, and their number."""
 
     files: DataFrame
     count: int
@@ -144,10 +144,10 @@ def retry_failed(
     if count:
         report = _ask_about_files(warehouse, analysis, stage, model, retried, count)
         stamps = retried.select("file_path", F.lit(report.run_at).alias("retried_at"))
-        rows = counted_lookup_join(table.read(), stamps, count, ["file_path"], "left")
+        rows = lookup_join(table.read(), stamps, ["file_path"], "left", lookup_rows=count)
         table.replace(rows.where(f"retried_at IS NULL OR retried_at = {analysis.stamp}"))
     replaced = retried.select("file_path", "replaced_rows")
-    stored = counted_lookup_join(table.read(), replaced, count, ["file_path"])
+    stored = lookup_join(table.read(), replaced, ["file_path"], lookup_rows=count)
     return select_answers(stored, analysis, *replaced.columns, "error IS NOT NULL AS failed")
 
 
@@ -182,8 +182,9 @@ def _ask(
     handle: Column,
 ) -> RunReport:
     """Make one call for each of the `count` rows and append the answers, all in a single action."""
-    run_at = datetime.now(UTC)
+    table, run_at = warehouse.results(analysis, stage), datetime.now(UTC)
     if not count:
+        table.create_if_absent()
         return RunReport(analysis.name, stage, run_at)
     added = {
         "stage": F.lit(stage),
@@ -193,7 +194,7 @@ def _ask(
         added[analysis.stamp] = F.lit(run_at)
     answers = spread_calls(rows, count, model).withColumns(added)
     counts = Observation()
-    warehouse.results(analysis, stage).append(
+    table.append(
         parse_answers(answers, analysis.document, "struct<>").observe(
             counts, *named(appended="count(*)", failed="count(error)")
         )

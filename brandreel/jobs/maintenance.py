@@ -37,7 +37,9 @@ def compact_warehouse(warehouse: Warehouse) -> None:
     run_concurrently(warehouse.spark, jobs)
 
 
-def write_typed_results(results: Mapping[Analysis, DataFrame], folder: str) -> dict[Analysis, Table]:
+def write_typed_results(
+    results: Mapping[Analysis, DataFrame], folder: str
+) -> dict[Analysis, Table]:
     """Write each result table below `folder` with its typed payload and error beside the document.
 
     Every report takes these rows in place of the stored ones. It then parses no JSON and reads only

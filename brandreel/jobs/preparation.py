@@ -112,10 +112,14 @@ def transcode_videos(
         f"bigint(rint(end_s * {FRAMES_PER_SECOND})) AS end_frame",
     )
     tasks = task_count(probed.sparkSession, measured["total"] * limit, MEDIA_BYTES_PER_TASK)
-    return Prepared(materialize(apply_media_plan(plan.repartition(tasks, "output_path"), tool, root)))
+    return Prepared(
+        materialize(apply_media_plan(plan.repartition(tasks, "output_path"), tool, root))
+    )
 
 
-def _inputs(spark: SparkSession, source: str, pattern: str, recursive: bool) -> tuple[str, DataFrame]:
+def _inputs(
+    spark: SparkSession, source: str, pattern: str, recursive: bool
+) -> tuple[str, DataFrame]:
     """The folder that paths are relative to, and file_path and size of the files to consider."""
     location = Location(spark, source)
     root = location.qualified()

@@ -21,7 +21,9 @@ LOWEST_SCORE, HIGHEST_SCORE = 1, 10
 def moderation_features(moderation: DataFrame) -> DataFrame:
     """file_path and numeric `features` of each video whose latest moderation row has a payload."""
     features = f"array({', '.join(_features(MODERATION.shape, 'payload'))}) AS features"
-    rows = select_latest(moderation, MODERATION, "file_path", "payload IS NOT NULL AS answered", features)
+    rows = select_latest(
+        moderation, MODERATION, "file_path", "payload IS NOT NULL AS answered", features
+    )
     return rows.where("answered").drop("answered")
 
 
@@ -37,18 +39,18 @@ def safety_examples(moderation: DataFrame, compliance: DataFrame) -> DataFrame:
 
 
 def train_safety_score(examples: DataFrame) -> LinearRegressionModel:
-    """Fit a ridge regression, in one pass, to the scored `safety_examples` that are not held out."""
+    """Fit a ridge regression in one pass to the scored examples that are not held out."""
     scored = examples.where("NOT held_out AND brand_safety_score IS NOT NULL")
     # Two faint examples at the ends of the scale leave a solvable problem when no video is scored.
     width = len(list(_features(MODERATION.shape, "payload")))
     anchors = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         f"array_repeat(double(id), {width})", f"if(id = 0, {LOWEST_SCORE}, {HIGHEST_SCORE})", "1e-6"
     )
-    rows = scored.selectExpr("features", "brand_safety_score AS label", "1D AS weight").union(anchors)
+    rows = scored.selectExpr("features", "brand_safety_score AS label", "1D AS weight")
     regression = LinearRegression(
         solver="normal", regParam=0.02, standardization=False, weightCol="weight"
     )
-    return regression.fit(_vectorized(rows))
+    return regression.fit(_vectorized(rows.union(anchors)))
 
 
 def predict_safety_score(videos: DataFrame, model: LinearRegressionModel) -> DataFrame:

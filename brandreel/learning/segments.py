@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from brandreel.functions.measures import named
 from brandreel.operators.ranking import with_position
-from brandreel.operators.skew import counted_lookup_join
+from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize, materialize_counted
 
 # Each category has a dimension to itself; should there be more than this, the rarest share theirs.
@@ -32,7 +32,7 @@ def segment_channels(categories: DataFrame, segments: int = 8, seed: int = 7) ->
     category_count = ranks.count()
     dimensions = min(category_count, MAX_DIMENSIONS)
     channels, count = materialize_counted(
-        counted_lookup_join(categories, ranks, category_count, ["category"])
+        lookup_join(categories, ranks, ["category"], lookup_rows=category_count)
         .groupBy("channel", F.expr(f"int((rank - 1) % {MAX_DIMENSIONS}) AS dimension"))
         .agg(*named(videos="sum(videos)", main="min(struct(-videos, category))"))
         .groupBy("channel")

@@ -19,7 +19,8 @@ def triage_examples(transcriptions: DataFrame, moderation: DataFrame) -> DataFra
     """Each video's latest transcript `text`, and whether it was `flagged` if that is known."""
     videos = of_stage(transcriptions, VIDEO)
     texts = select_latest(videos, TRANSCRIPTION, "file_path", "payload.text")
-    flagged = f"CASE WHEN {NEEDS_MODERATION} THEN true WHEN moderation_action = 'approve' THEN false END"
+    flagged = f"""CASE WHEN {NEEDS_MODERATION} THEN true
+                       WHEN moderation_action = 'approve' THEN false END"""
     return (
         texts.where("text IS NOT NULL")
         .join(moderation_outcomes(moderation), "file_path", "left")

@@ -38,7 +38,9 @@ class FfmpegTool:
 
     def write(self, source: MediaFile, target: MediaFile, frames: range | None) -> None:
         audio = "copy" if self.probe(source).audio_codec == self.codec else "libopus"
-        span = [] if frames is None else ["-ss", _seconds(frames.start), "-t", _seconds(len(frames))]
+        span = []
+        if frames is not None:
+            span = ["-ss", _seconds(frames.start), "-t", _seconds(len(frames))]
         streams = ["-map", "0:v?", "-map", "0:a?", "-codec:v", "copy", "-codec:a", audio]
         self._run(self.ffmpeg, [*span, "-i", _argument(source), *streams, "-y", _argument(target)])
 

@@ -85,12 +85,13 @@ def one_row_per_file(rows: DataFrame, extreme: str, *leading: str) -> DataFrame:
 def typed_answers(results: DataFrame, analysis: Analysis) -> DataFrame:
     """The stored columns with the whole typed payload, error, layout and number of payload keys."""
     parsed = parse_answers(spread_narrow_scan(results), analysis.document, "variant")
+    keys = "map_keys(try_variant_get(payload, '$', 'map<string,struct<>>'))"
     return parsed.selectExpr(
         *results.columns,
         f"try_variant_get(payload, '$', '{analysis.shape.sql_type}') AS payload",
         "error",
-        "layout",
-        "array_size(map_keys(try_variant_get(payload, '$', 'map<string,struct<>>'))) AS field_count",
+        f"array_size({keys}) AS field_count",
+        "if(field_count IS NULL, 'none', layout) AS layout",
     )
 
 

@@ -14,7 +14,8 @@ from brandreel.operators.answers import of_stage, select_latest, with_name_keys
 from brandreel.operators.dashboard import FAILS_COMPLIANCE, NEEDS_MODERATION
 from brandreel.operators.graphs import page_rank
 from brandreel.operators.ranking import top_per_group
-from brandreel.runtime import materialize_measured
+from brandreel.operators.skew import lookup_join, with_group_aggregates
+from brandreel.runtime import materialize, materialize_counted, materialize_measured
 
 # A longer list of brands is paired up in tiles of this many by this many, on several tasks.
 _BRANDS_PER_TILE = 64
@@ -57,10 +58,8 @@ def brand_share_of_voice(sentiment: DataFrame) -> DataFrame:
         F.coalesce(name_key("content_category"), F.lit("unknown")).alias("category"),
         "brand",
     ).agg(F.count_distinct(source_of("file_path")).alias("videos"))
-    totals = videos.groupBy("week", "category").agg(*named(total="sum(videos)"))
-    return videos.join(totals, ["week", "category"]).selectExpr(
-        "week", "category", "brand", "videos", "videos / total AS share"
-    )
+    totalled = with_group_aggregates(materialize(videos), ["week", "category"], total="sum(videos)")
+    return totalled.selectExpr("week", "category", "brand", "videos", "videos / total AS share")
 
 
 def brand_sentiment_trend(sentiment: DataFrame) -> DataFrame:
@@ -86,37 +85,30 @@ def brand_sentiment_trend(sentiment: DataFrame) -> DataFrame:
 def brand_pairs(sentiment: DataFrame) -> DataFrame:
     """Brands that share videos, with their lift: how many times more often than by chance.
 
-    Only pairs that are part of the result are formed. Videos with the same brands are counted
-    together first, and long lists are cut into tiles so that no task pairs up a whole one.
+    Pairs come from each video's own list, so all of them are part of the result, and videos with
+    the same list are counted together first.
     """
     lists, measured = materialize_measured(
         brands_per_video(sentiment).where("size(brands) > 0").groupBy("brands").count(),
         videos="coalesce(sum(count), 0)",
     )
-    files = named(files="sum(count)")
-    singles = lists.selectExpr("explode(brands) AS brand", "count").groupBy("brand").agg(*files)
-    blocks = f"""transform(sequence(1, size(brands), {_BRANDS_PER_TILE}),
-                           start -> slice(brands, start, {_BRANDS_PER_TILE})) AS blocks"""
-    tiles = (
-        lists.where("size(brands) > 1")
-        .selectExpr("count", blocks)
-        .selectExpr("*", "posexplode(blocks) AS (block, firsts)")
-        .selectExpr("count", "firsts", "explode(slice(blocks, block + 1, size(blocks))) AS seconds")
-        .repartition("firsts", "seconds")
+    singles, brand_count = materialize_counted(
+        lists.selectExpr("explode(brands) AS brand", "count")
+        .groupBy("brand")
+        .agg(*named(files="sum(count)"))
     )
-    pairs = (
-        tiles.selectExpr("count", "seconds", "explode(firsts) AS brand_a")
-        .selectExpr("count", "brand_a", "explode(seconds) AS brand_b")
-        .where("brand_a < brand_b")
-        .groupBy("brand_a", "brand_b")
-        .agg(*files)
+    together = lists.where("size(brands) > 1").selectExpr(
+        "brands AS firsts", "brands AS seconds", "count"
     )
+    pairs = _count_pairs(together, "brand_a < brand_b")
+    rated = pairs
+    for side in ("a", "b"):
+        totals = singles.toDF(f"brand_{side}", f"files_{side}")
+        rated = lookup_join(
+            rated, totals, [f"brand_{side}"], lookup_rows=brand_count, counted_in=pairs
+        )
     lift = f"double(files) * {measured['videos']} / (double(files_a) * files_b) AS lift"
-    return (
-        pairs.join(singles.toDF("brand_a", "files_a"), "brand_a")
-        .join(singles.toDF("brand_b", "files_b"), "brand_b")
-        .selectExpr("brand_a", "brand_b", "files", "files_a", "files_b", lift)
-    )
+    return rated.selectExpr("brand_a", "brand_b", "files", "files_a", "files_b", lift)
 
 
 def brand_rivalry_rank(sentiment: DataFrame) -> DataFrame:
@@ -130,17 +122,12 @@ def brand_rivalry_rank(sentiment: DataFrame) -> DataFrame:
         "payload.brands_detected.brand_name AS names",
         "payload.brands_detected.role AS roles",
     )
-    casts = roles.groupBy(
-        _distinct_names(F.expr("filter(names, (n, i) -> roles[i] = 'primary')")).alias("own"),
-        _distinct_names(F.expr("filter(names, (n, i) -> roles[i] = 'competitor')")).alias("rivals"),
-    ).count()
-    edges = (
-        casts.selectExpr("explode(own) AS source", "rivals", "count")
-        .selectExpr("source", "explode(rivals) AS target", "count")
-        .where("source != target")
-        .groupBy("source", "target")
-        .agg(*named(weight="sum(count)"))
+    own, rivals = (
+        _distinct_names(F.expr(f"filter(names, (name, i) -> roles[i] = '{role}')"))
+        for role in ("primary", "competitor")
     )
+    casts = roles.groupBy(own.alias("firsts"), rivals.alias("seconds")).count()
+    edges = _count_pairs(casts, "brand_a != brand_b").toDF("source", "target", "weight")
     return page_rank(edges).selectExpr("node AS brand", "in_degree AS challengers", "score")
 
 
@@ -226,7 +213,8 @@ def paid_versus_organic(mentions: DataFrame) -> DataFrame:
         "file_path",
         "item.brand_name AS brand",
         "item.sentiment",
-        "if(item.mention_type IN ('paid', 'organic'), item.mention_type, 'unknown') AS mention_type",
+        """if(item.mention_type IN ('paid', 'organic'), item.mention_type, 'unknown')
+           AS mention_type""",
         "if(item.mention_count > 0, item.mention_count, 1) AS weight",
         each="brand_mentions",
     )
@@ -284,6 +272,29 @@ def campaign_shortlist(
     )
 
 
+def _count_pairs(lists: DataFrame, wanted: str) -> DataFrame:
+    """The `files` of each `wanted` pair of a brand_a of `firsts` and a brand_b of `seconds`.
+
+    A row of `lists` stands for `count` videos. Long lists are cut into tiles and those are
+    shuffled, so that no task has to pair up a whole one.
+    """
+
+    def blocks(brands: str) -> str:
+        starts = f"sequence(1, greatest(size({brands}), 1), {_BRANDS_PER_TILE})"
+        return f"explode(transform({starts}, at -> slice({brands}, at, {_BRANDS_PER_TILE})))"
+
+    return (
+        lists.selectExpr("count", "seconds", f"{blocks('firsts')} AS firsts")
+        .selectExpr("count", "firsts", f"{blocks('seconds')} AS seconds")
+        .repartition("firsts", "seconds")
+        .selectExpr("count", "seconds", "explode(firsts) AS brand_a")
+        .selectExpr("count", "brand_a", "explode(seconds) AS brand_b")
+        .where(wanted)
+        .groupBy("brand_a", "brand_b")
+        .agg(*named(files="sum(count)"))
+    )
+
+
 def _distinct_names(names: Column | str) -> Column:
     keys = F.array_except(F.transform(names, name_key), F.expr("array(string(NULL))"))
     return F.sort_array(F.coalesce(keys, F.array()))

@@ -131,7 +131,7 @@ def hourly_arrivals(changes: DataFrame, limit: int = MAX_COMPLETION_BYTES) -> Da
 
 
 def reconcile_catalog(listing: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each listed or cataloged file with its status: 'current', 'changed', 'missed' or 'deleted'."""
+    """Whether each listed or cataloged file is 'current', 'changed', 'missed' or 'deleted'."""
     listed = listing.selectExpr(
         "stage", "relative_path AS file_path", "size", "last_modified", "true AS listed"
     )

@@ -91,7 +91,7 @@ def plan_chunks(probed: DataFrame, limit: int = MAX_COMPLETION_BYTES, *kept: str
 
 
 def chunk_manifest(probed: DataFrame, limit: int = MAX_COMPLETION_BYTES) -> DataFrame:
-    """Per file that will have output: the sorted output names, their number and the largest size."""
+    """Per file with output: the sorted output names, their number and the largest size."""
     routed = route_media(probed, limit).where("action = 'copy' OR chunk_s IS NOT NULL")
     indexes = F.sequence(F.lit(0), chunk_count(limit) - 1)
     pieces = F.sort_array(F.transform(indexes, lambda index: chunk_name("file_path", index)))
@@ -132,7 +132,7 @@ def missing_chunks(
 
 
 def check_admission(probed: DataFrame) -> DataFrame:
-    """Whether the media model and the speech model would accept each video, and the reasons why not."""
+    """Whether the media and speech models would accept each video, and the reasons why not."""
     passes = {
         "too_large_to_complete": f"file_size_bytes <= {MAX_COMPLETION_BYTES}",
         "too_large_to_transcribe": f"file_size_bytes <= {MAX_TRANSCRIPTION_BYTES}",
@@ -141,7 +141,9 @@ def check_admission(probed: DataFrame) -> DataFrame:
         "duration": f"duration_s > 0 AND duration_s <= {MAX_TRANSCRIPTION_SECONDS}",
     }
     for_completion, *for_transcription = passes.values()
-    reasons = ", ".join(f"if({test}, array(), array('{reason}'))" for reason, test in passes.items())
+    reasons = ", ".join(
+        f"if({test}, array(), array('{reason}'))" for reason, test in passes.items()
+    )
     return probed.selectExpr(
         "file_path",
         f"{for_completion} AS can_complete",

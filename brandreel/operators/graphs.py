@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
-from brandreel.operators.skew import HOT_KEY_ROWS, hot_values, lookup_join
-from brandreel.runtime import fresh_folder, materialize_counted, materialize_measured
+from brandreel.operators.skew import lookup_join
+from brandreel.runtime import fresh_folder, materialize, materialize_measured
 
-_STEPS_PER_CHECKPOINT = 5
+_SCORE_TOTALS = {"total": "sum(score)", "stranded": "sum(if(out_weight IS NULL, score, 0))"}
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -22,116 +22,88 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank needs a damping below 1 and a positive tolerance.")
-    links, graph = materialize_measured(
-        _links(edges),
-        nodes="count_if(is_own)",
-        dead_ends="count_if(is_own AND out_degree = 0)",
-        widest="coalesce(max(out_degree), 0)",
+    edges = materialize(edges.selectExpr("source AS node", "target", "weight"))
+    ends = edges.selectExpr(
+        "stack(2, node, weight, NULL, target, NULL, weight) AS (node, outgoing, incoming)"
     )
-    hubs = hot_values(links, "node") if graph["widest"] > HOT_KEY_ROWS else []
-    scores = links.where("is_own").selectExpr("node", "in_degree", "1D AS score")
-    total, stranded = graph["nodes"], graph["dead_ends"]
-    while total:
-        # Any constant here leads to the same scores once they are scaled to add up to 1. This one
-        # keeps their total steady, which is what makes them settle in few steps.
-        base = ((1 - damping) * total + damping * stranded) / graph["nodes"]
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _pass_scores_on(links, scores, hubs, base, damping)
-        scores, step = materialize_measured(
-            scores,
-            total="sum(score)",
-            stranded="sum(if(out_degree = 0, score, 0))",
+    first_guess = named(
+        score="1D + coalesce(sum(incoming), 0)",
+        in_degree="count(incoming)",
+        out_weight="sum(outgoing)",
+    )
+    nodes, sums = materialize_measured(
+        ends.groupBy("node").agg(*first_guess), nodes="count(*)", **_SCORE_TOTALS
+    )
+    count = sums["nodes"]
+    while count:
+        base = ((1 - damping) * sums["total"] + damping * sums["stranded"]) / count
+        nodes, sums = materialize_measured(
+            _pass_scores_on(edges, nodes, count, base, damping),
             least_change="min(score - previous)",
             most_change="max(score - previous)",
+            **_SCORE_TOTALS,
         )
-        total, stranded = step["total"], step["stranded"]
         # The previous scores are exact for a base that varies by node between these two bounds,
         # and scores grow with the base, so no score is off by more than their ratio.
-        low, high = base - max(step["most_change"], 0), base - min(step["least_change"], 0)
+        low, high = base - max(sums["most_change"], 0), base - min(sums["least_change"], 0)
         if high <= low * (1 + tolerance):
             break
-    return scores.selectExpr("node", "in_degree", f"score / {total or 1}D AS score")
+    return nodes.selectExpr("node", "in_degree", f"score / {sums['total'] or 1}D AS score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component`, its smallest connected node, for undirected edges (a, b).
+    """Each `node` of the undirected edges (a, b) with its `component`, the smallest node in it.
 
-    The smallest node of a component has no row. Large-star and small-star steps alternate (Kiveris
-    et al., 2014), so long chains need few passes and no task holds a neighbourhood in memory.
+    In every pass a node and its label both adopt the smallest label next to the node, and a node
+    also jumps to the label of its label, so long chains halve rather than shrink by one link.
     """
     folder = fresh_folder(edges.sparkSession, "components")
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    for step in itertools.count():
-        links, count = _store(links.distinct(), f"{folder}/{step}")
-        both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        if _is_star_forest(both_ways):
-            return links.toDF("node", "component")
-        hubs = hot_values(both_ways, "node") if count > HOT_KEY_ROWS else []
-        links = _small_star(links, hubs) if step % 2 else _large_star(both_ways, hubs)
-
-
-def _links(edges: DataFrame) -> DataFrame:
-    """The edges with their share of the source's weight, and a weightless loop for every node."""
-    edges, count = materialize_counted(edges)
-    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    nodes = ends.groupBy("node").agg(
-        *named(
-            out_weight="sum(weight)",
-            out_degree="count(weight)",
-            in_degree="count_if(weight IS NULL)",
+    links = materialize(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
+    nearest = links.groupBy(F.expr("a AS node")).agg(*named(component="least(a, min(b))"))
+    labels, count, changed = _store(nearest.selectExpr("*", "node AS previous"), f"{folder}/0")
+    for step in itertools.count(1):
+        if not changed:
+            return labels
+        pairs = links.union(labels)
+        labelled = pairs
+        for end in ("a", "b"):
+            own = labels.toDF(end, f"label_{end}")
+            labelled = lookup_join(labelled, own, [end], lookup_rows=count, counted_in=pairs)
+        offers = labelled.selectExpr(
+            "label_b", "stack(2, a, label_a, label_a, NULL) AS (node, previous)"
         )
-    )
-    outgoing = edges.withColumnRenamed("source", "node")
-    hubs = None if count > HOT_KEY_ROWS else []
-    shares = lookup_join(outgoing, nodes, ["node"], hot=hubs).selectExpr(
-        "node", "target", "weight / out_weight AS share", "false AS is_own"
-    )
-    loops = nodes.selectExpr(
-        "node", "node AS target", "0D AS share", "true AS is_own", "in_degree", "out_degree"
-    )
-    return shares.unionByName(loops, allowMissingColumns=True)
+        adopted = offers.groupBy("node").agg(
+            *named(component="min(label_b)", previous="max(previous)")
+        )
+        labels, count, changed = _store(adopted, f"{folder}/{step}")
 
 
 def _pass_scores_on(
-    links: DataFrame, scores: DataFrame, hubs: list, base: float, damping: float
+    edges: DataFrame, nodes: DataFrame, count: int, base: float, damping: float
 ) -> DataFrame:
-    current = scores.selectExpr("node", "score").hint("shuffle_hash")
+    passed = lookup_join(edges, nodes, ["node"], lookup_rows=count).selectExpr(
+        "target AS node", "score * weight / out_weight AS received"
+    )
     return (
-        lookup_join(links, current, ["node"], hot=hubs)
-        .groupBy(F.expr("target AS node"))
+        nodes.unionByName(passed, allowMissingColumns=True)
+        .groupBy("node")
         .agg(
             *named(
-                score=f"{base}D + {damping}D * sum(score * share)",
-                previous="sum(if(is_own, score, 0))",
+                previous="max(score)",
+                score=f"{base}D + {damping}D * coalesce(sum(received), 0)",
                 in_degree="max(in_degree)",
-                out_degree="max(out_degree)",
+                out_weight="max(out_weight)",
             )
         )
     )
 
 
-def _large_star(both_ways: DataFrame, hubs: list) -> DataFrame:
-    """Link the greater neighbours of each node to the smallest node around it."""
-    smallest = both_ways.groupBy("node").agg(*named(smallest="least(node, min(other))"))
-    linked = lookup_join(both_ways.where("other > node"), smallest, ["node"], hot=hubs)
-    return linked.selectExpr("other AS node", "smallest AS other")
-
-
-def _small_star(links: DataFrame, hubs: list) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of those."""
-    smallest = links.groupBy("node").agg(*named(smallest="min(other)"))
-    linked = lookup_join(links, smallest, ["node"], hot=hubs)
-    return linked.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
-
-
-def _is_star_forest(both_ways: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = both_ways.groupBy("node").agg(*named(unsettled="min(other) < node AND count(*) > 1"))
-    return nodes.where("unsettled").isEmpty()
-
-
-def _store(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    # Unlike a checkpoint, a table also resets the size estimates, which each self-join squares.
-    observation = Observation()
-    rows.observe(observation, *named(total="count(*)")).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["total"]
+def _store(labels: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+    """The stored labels, their number, and how many of them differ from the previous ones."""
+    # Unlike a checkpoint, a table also resets the size estimates, which each self-join multiplies.
+    counts = Observation()
+    measures = named(nodes="count(*)", changed="count_if(component != previous)")
+    kept = labels.observe(counts, *measures).select("node", "component")
+    kept.write.parquet(path)
+    stored = labels.sparkSession.read.schema(kept.schema).parquet(path)
+    return stored, counts.get["nodes"], counts.get["changed"]

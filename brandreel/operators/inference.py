@@ -24,16 +24,16 @@ def model_function(model: Model, shape: Record) -> Callable[[Column, Column], Co
     The handle is a struct of `MediaFile`'s fields, or null for a question about text alone. A null
     prompt makes no call and gives a null document.
     """
-    schema = shape.json_schema()
+    schema, as_json = shape.json_schema(), json.JSONEncoder(allow_nan=False).encode
 
     def ask(prompt: str | None, handle: dict | None) -> str | None:
         if prompt is None:
             return None
         request = Request(prompt, schema, handle and MediaFile(**handle), model.options)
         try:
-            return json.dumps({"value": model.answer(request), "error": None}, allow_nan=False)
+            return as_json({"value": model.answer(request), "error": None})
         except Exception as error:
-            return json.dumps({"value": None, "error": f"{type(error).__name__}: {error}"})
+            return as_json({"value": None, "error": f"{type(error).__name__}: {error}"})
 
     def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         with ThreadPoolExecutor(model.threads) as pool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brandreel.functions.measures import named
 from brandreel.functions.text import lower_case, split_sentences, tokens, whole_term_pattern
 from brandreel.operators.answers import file_keys, with_name_keys
-from brandreel.operators.skew import counted_lookup_join
+from brandreel.operators.skew import lookup_join
 
 
 def lexicon_mentions(transcripts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def match_terms(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
         "_token", F.explode(F.array_distinct(tokens("_lowered")))
     )
     return (
-        counted_lookup_join(tokenized, terms, lexicon.count(), ["_token"])
+        lookup_join(tokenized, terms, ["_token"], lookup_rows=lexicon.count())
         .where("contains(_lowered, term)")
         .selectExpr(*rows.columns, "term", "kind", "regexp_count(_lowered, _pattern) AS matches")
         .where("matches > 0")

@@ -14,7 +14,7 @@ from brandreel.functions.measures import named
 from brandreel.functions.times import utc_day
 from brandreel.operators.answers import across, select_answers
 from brandreel.operators.catalog import inserted_files
-from brandreel.operators.skew import hot_values, lookup_join
+from brandreel.operators.skew import lookup_join
 
 Results = Mapping[Analysis, DataFrame]
 
@@ -85,8 +85,8 @@ def response_errors(catalog: DataFrame, results: Results) -> DataFrame:
         results, lambda stored, analysis: select_answers(stored, analysis, *_RESULT_KEYS, "error")
     ).where("error IS NOT NULL")
     files = catalog.selectExpr("stage", "file_path", "true AS cataloged").distinct()
-    repeated = hot_values(_result_keys(results), "file_path")
-    return lookup_join(failures, files, ["stage", "file_path"], "left", repeated).selectExpr(
+    keys = ["stage", "file_path"]
+    return lookup_join(failures, files, keys, "left", counted_in=_result_keys(results)).selectExpr(
         "analysis", "stage", "file_path", "error", "stamped_at", "cataloged IS TRUE AS cataloged"
     )
 
@@ -135,7 +135,9 @@ def _progress(catalog: DataFrame, results: Results, rows: DataFrame, **measures:
     files = (
         uploads.unionByName(rows, allowMissingColumns=True)
         .groupBy("stage", "file_path")
-        .agg(*named(catalog_rows="count(ingested_at)", arrived_at="min(ingested_at)", **per_analysis))
+        .agg(
+            *named(catalog_rows="count(ingested_at)", arrived_at="min(ingested_at)", **per_analysis)
+        )
     )
     entries = ", ".join(
         f"'{analysis.name}', stage IN ({', '.join(map(repr, analysis.stages))}), "

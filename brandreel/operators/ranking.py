@@ -25,7 +25,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     stored, count = materialize_counted(rows.withColumn("_id", F.monotonically_increasing_id()))
     if count <= ROWS_PER_SORT:
         only_range = stored.coalesce(1).sortWithinPartitions(*order)
-        return only_range.selectExpr("*", f"monotonically_increasing_id() + 1 AS {name}").drop("_id")
+        return only_range.selectExpr(*rows.columns, f"monotonically_increasing_id() + 1 AS {name}")
 
     ranges = min(task_count(rows.sparkSession, count, ROWS_PER_SORT), MAX_RANGES)
     # Range bounds come from a sample, so the sizes and the rows must be read from one stored sort.

@@ -21,7 +21,7 @@ from brandreel.limits import MAX_COMPLETION_BYTES
 from brandreel.operators.answers import of_stage, select_answers, select_latest
 from brandreel.operators.brands import brands_per_video, compliance_outcomes, moderation_outcomes
 from brandreel.operators.chunking import chunk_seconds
-from brandreel.operators.skew import hot_values, lookup_join
+from brandreel.operators.skew import lookup_join
 
 HARM_CATEGORIES = tuple(MODERATION.shape.fields["moderation_categories"].fields)
 
@@ -76,8 +76,8 @@ def flagged_moments_timeline(
         }
     )
     originals = probed.select(F.expr("file_path AS source_path"), chunk_seconds(limit))
-    much_cut = hot_values(moderation.select(source_of("file_path").alias("source")), "source")
-    return lookup_join(moments, originals, ["source_path"], "left", much_cut).selectExpr(
+    sources = moderation.select(source_of("file_path").alias("source_path"))
+    return lookup_join(moments, originals, ["source_path"], "left", counted_in=sources).selectExpr(
         "file_path",
         "position",
         "category",

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandreel.runtime import materialize
+from brandreel.functions.measures import named
+from brandreel.runtime import materialize, materialize_counted
 
 # A key is hot if it alone would give a task more rows than this.
 HOT_KEY_ROWS = 20_000
@@ -24,27 +25,26 @@ def fits_broadcast(count: int) -> bool:
     return count <= MAX_BROADCAST_ROWS
 
 
-def hot_values(rows: DataFrame, key: str) -> list:
-    """The values of the column `key` that are too frequent for one task."""
-    counts = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS} AND {key} IS NOT NULL")
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence | None = None,
+    *,
+    lookup_rows: int | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may repeat without bound, to a `lookup` with a few rows per key.
 
-    Rows whose last key is hot stay where they are and meet a broadcast of just their lookup rows;
-    the others take an ordinary join. Pass `hot` when `hot_values` can find them in something
-    cheaper than `rows`. `how` is any join that keeps no unmatched lookup rows.
+    A narrow lookup whose known `lookup_rows` are few is broadcast. Otherwise, rows whose last key
+    is hot stay where they are and meet a broadcast of just their lookup rows, and the others take
+    an ordinary join. `counted_in` may give something cheaper than `rows` to find hot keys in.
+    `how` is any join that keeps no unmatched lookup rows.
     """
     keys = list(keys)
-    hot = hot_values(rows, keys[-1]) if hot is None else list(hot)
+    if lookup_rows is not None and fits_broadcast(lookup_rows):
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = _hot_values(rows if counted_in is None else counted_in, keys[-1])
     if not hot:
         return rows.join(lookup, keys, how)
     is_hot = F.col(keys[-1]).isin(hot)
@@ -53,13 +53,13 @@ def lookup_join(
     return shuffled.unionByName(in_place)
 
 
-def counted_lookup_join(
-    rows: DataFrame, lookup: DataFrame, count: int, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """`lookup_join` for a narrow `lookup` of `count` rows, which is broadcast if they are few."""
-    if fits_broadcast(count):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return lookup_join(rows, lookup, keys, how)
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Materialized `rows` with SQL `aggregates` of their group, whose `keys` must not be null.
+
+    A window would do the same, but by sending each group to a single task.
+    """
+    groups, count = materialize_counted(rows.groupBy(*keys).agg(*named(**aggregates)))
+    return lookup_join(rows, groups, keys, lookup_rows=count)
 
 
 def left_join_all(
@@ -100,6 +100,11 @@ def left_join_all(
     return joined.where(filled).drop("_slice", *marks)
 
 
+def _hot_values(rows: DataFrame, key: str) -> list:
+    counts = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS} AND {key} IS NOT NULL")
+    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
 def _plan_slices(inputs: Sequence[DataFrame], key: str) -> tuple[dict, dict]:
     """For each hot key, its number of slices and the index of the input to deal over them."""
     sides = range(len(inputs))

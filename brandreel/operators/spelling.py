@@ -10,6 +10,7 @@ from brandreel.functions.measures import named
 from brandreel.functions.text import name_key
 from brandreel.operators.answers import select_answers, with_name_keys
 from brandreel.operators.graphs import connected_components
+from brandreel.operators.skew import with_group_aggregates
 from brandreel.runtime import materialize
 
 # Shorter names are too close to one another for one changed character to mean a typing error.
@@ -66,10 +67,12 @@ def brand_spelling_groups(spellings: DataFrame) -> DataFrame:
     members = brands.join(components, "node", "left").selectExpr(
         "brand", "occurrences", "coalesce(component, node) AS component"
     )
-    groups = members.groupBy("component").agg(
-        *named(group_name="min_by(brand, struct(-occurrences, brand))", group_size="count(*)")
-    )
-    return members.join(groups, "component").drop("component")
+    return with_group_aggregates(
+        materialize(members),
+        ["component"],
+        group_name="min_by(brand, struct(-occurrences, brand))",
+        group_size="count(*)",
+    ).drop("component")
 
 
 def _gap_keys(name: str) -> str:

@@ -11,7 +11,7 @@ from brandreel.functions.measures import named
 from brandreel.functions.text import lower_case, split_sentences, words
 from brandreel.functions.vocabulary import CATEGORY_SEEDS, STOP_WORDS, word_list
 from brandreel.operators.answers import file_keys
-from brandreel.operators.skew import counted_lookup_join
+from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_counted
 
 UNCATEGORIZED = "general"
@@ -21,6 +21,8 @@ SUMMARY_LENGTH = 400
 
 # A word's lean to a category is halved if this few transcripts vouch for it.
 _DOUBT = 5
+# A lean that decides no category. Every word has this much weight as a theme.
+_FAINT_LEAN = 0.2
 
 
 def summarize_transcripts(
@@ -41,7 +43,7 @@ def summarize_transcripts(
         .count()
     )
     profiles = (
-        counted_lookup_join(counts, vocabulary, size, ["word"])
+        lookup_join(counts, vocabulary, ["word"], lookup_rows=size)
         .groupBy(*keys, "category")
         .agg(
             *named(
@@ -52,7 +54,8 @@ def summarize_transcripts(
         .groupBy(*keys)
         .agg(
             *named(
-                category="max_by(category, struct(float(lean), category)) FILTER (WHERE lean > 0.2)",
+                category=f"""max_by(category, struct(float(lean), category))
+                             FILTER (WHERE lean > {_FAINT_LEAN})""",
                 key_themes=_best("flatten(collect_list(themes))", THEMES) + ".word",
             )
         )
@@ -79,13 +82,15 @@ def _vocabulary(texts: DataFrame, text_count: int, seeds: Mapping[str, str]) ->
     per_category = (
         texts.select(topical.alias("words"))
         .withColumn("seeded", F.array_max(F.array(*hits)))
-        .selectExpr("if(seeded.hits > 0, seeded.category, NULL) AS category", "explode(words) AS word")
+        .selectExpr(
+            "if(seeded.hits > 0, seeded.category, NULL) AS category", "explode(words) AS word"
+        )
         .groupBy("word", "category")
         .count()
     )
     # Lean is the margin of a word's main category over all the others together.
     lean = f"coalesce(greatest(2 * main.count - seeded, 0) / (seeded + {_DOUBT}), 0)"
-    rarity = f"ln(1 + {text_count} / (texts + {_DOUBT}))"
+    weight = f"ln(1 + {text_count} / (texts + {_DOUBT})) * ({_FAINT_LEAN} + lean)"
     return (
         per_category.groupBy("word")
         .agg(
@@ -96,7 +101,7 @@ def _vocabulary(texts: DataFrame, text_count: int, seeds: Mapping[str, str]) ->
             )
         )
         .where(r"word RLIKE r'\p{L}'")
-        .selectExpr("word", "main.category", f"{lean} AS lean", f"{rarity} * (0.2 + {lean}) AS weight")
+        .selectExpr("word", "main.category", f"{lean} AS lean", f"{weight} AS weight")
     )
 
 

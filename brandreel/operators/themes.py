@@ -17,7 +17,7 @@ from brandreel.functions.vocabulary import stems
 from brandreel.operators.answers import select_latest, with_name_keys
 from brandreel.operators.graphs import connected_components
 from brandreel.operators.ranking import top_per_group
-from brandreel.operators.skew import counted_lookup_join
+from brandreel.operators.skew import lookup_join, with_group_aggregates
 from brandreel.runtime import materialize, materialize_counted
 
 # A word is typical of a wording if it is in this share of the evidence, this often, and this many
@@ -33,8 +33,10 @@ def discover_trend_themes(trends: DataFrame) -> DataFrame:
     """One row per theme: its videos, mentions, usual category and evidence, and its wordings."""
     mentions, total = _trend_mentions(trends)
     members, count = materialize_counted(_members(mentions, total))
-    themed = counted_lookup_join(mentions, members.select("wording", "theme"), count, ["wording"])
-    sizes = themed.groupBy("theme").agg(*named(files="count(DISTINCT file_path)", mentions="count(*)"))
+    themed = lookup_join(mentions, members.drop("mentions"), ["wording"], lookup_rows=count)
+    sizes = themed.groupBy("theme").agg(
+        *named(files="count(DISTINCT file_path)", mentions="count(*)")
+    )
     variety = members.groupBy("theme").agg(*named(wordings="count(*)"))
     main_wordings = (
         top_per_group(members, ["theme"], [F.desc("mentions"), "wording"], _MAIN_WORDINGS)
@@ -65,33 +67,36 @@ def _trend_mentions(trends: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _members(mentions: DataFrame, total: int) -> DataFrame:
-    wordings = materialize(
+    """Wordings with the same stems share a `node`, and linked nodes make up a theme."""
+    wordings, count = materialize_counted(
         mentions.groupBy("wording")
         .agg(*named(mentions="count(*)"))
         .withColumn("stems", stems("wording"))
         .selectExpr("*", f"if(size(stems) = 0, wording, {_unordered('stems')}) AS node")
     )
-    links = _qualifier_links(wordings).union(_evidence_links(mentions, wordings, total))
+    citations = lookup_join(_citations(mentions), wordings, ["wording"], lookup_rows=count)
+    links = _qualifier_links(wordings, count).union(_evidence_links(citations, total))
     members = wordings.join(connected_components(links), "node", "left").selectExpr(
         "wording", "mentions", "coalesce(component, node) AS component"
     )
-    names = members.groupBy("component").agg(*named(theme="min_by(wording, struct(-mentions, wording))"))
-    return members.join(names, "component").select("wording", "mentions", "theme")
+    theme = "min_by(wording, struct(-mentions, wording))"
+    return with_group_aggregates(materialize(members), ["component"], theme=theme).drop("component")
 
 
-def _qualifier_links(wordings: DataFrame) -> DataFrame:
+def _qualifier_links(wordings: DataFrame, count: int) -> DataFrame:
     """Link a wording to the most frequent shorter one, of two stems or more, that it contains."""
     without_one = f"transform(stems, stem -> {_unordered('array_remove(stems, stem)')})"
     neighbours = f"transform(sequence(1, size(stems) - 1), i -> {_unordered('slice(stems, i, 2)')})"
     parts = wordings.where("size(stems) > 2").selectExpr(
         "node AS a", f"explode(array_union({without_one}, {neighbours})) AS node"
     )
-    general = parts.join(wordings.select("node", "mentions"), "node")
-    return general.groupBy("a").agg(*named(b="min_by(node, struct(-mentions, node))"))
+    nodes = wordings.groupBy("node").agg(*named(mentions="sum(mentions)"))
+    contained = lookup_join(parts, nodes, ["node"], lookup_rows=count)
+    return contained.groupBy("a").agg(*named(b="min_by(node, struct(-mentions, node))"))
 
 
-def _evidence_links(mentions: DataFrame, wordings: DataFrame, total: int) -> DataFrame:
-    """Link wordings that have two of their three most typical evidence words in common."""
+def _citations(mentions: DataFrame) -> DataFrame:
+    """How often the evidence for each wording cites a stem, and how often all evidence does."""
     cited = materialize(
         mentions.groupBy("wording", "evidence")
         .count()
@@ -99,23 +104,23 @@ def _evidence_links(mentions: DataFrame, wordings: DataFrame, total: int) -> Dat
         .groupBy("wording", "stem")
         .agg(*named(citations="sum(count)"))
     )
-    overall = cited.groupBy("stem").agg(*named(usual_share=f"sum(citations) / {max(total, 1)}"))
-    typical = (
-        cited.where(f"citations >= {TYPICAL_COUNT}")
-        .join(wordings, "wording")
-        .where(f"citations >= {TYPICAL_SHARE} * mentions")
-        .join(overall, "stem")
-        .where(f"citations >= {TYPICAL_LIFT} * usual_share * mentions")
-    )
+    return with_group_aggregates(cited, ["stem"], all_citations="sum(citations)")
+
+
+def _evidence_links(citations: DataFrame, total: int) -> DataFrame:
+    """Link wordings that have two of their three most typical evidence words in common."""
+    least_share = f"greatest({TYPICAL_SHARE}, {TYPICAL_LIFT} * all_citations / {max(total, 1)})"
+    typical = citations.where(f"citations >= greatest({TYPICAL_COUNT}, {least_share} * mentions)")
     two_of_three = "if(size(top) = 2, array(top), transform(top, it -> array_remove(top, it)))"
     keyed = materialize(
         top_per_group(typical, ["wording"], [F.desc("citations"), "stem"], 3)
         .groupBy("wording", "node")
         .agg(*named(top="sort_array(collect_list(stem))"))
         .where("size(top) >= 2")
-        .selectExpr("node AS a", f"explode({two_of_three}) AS key")
+        .selectExpr("node AS a", f"explode({two_of_three}) AS pair")
+        .selectExpr("a", "array_join(pair, ' ') AS key")
     )
-    return keyed.join(keyed.groupBy("key").agg(*named(b="min(a)")), "key").select("a", "b")
+    return with_group_aggregates(keyed, ["key"], b="min(a)").select("a", "b")
 
 
 def _unordered(stem_list: str) -> str:

@@ -9,7 +9,7 @@ from brandreel.analyses import MENTIONS, TRANSCRIPTION
 from brandreel.functions.measures import named
 from brandreel.functions.text import lower_case
 from brandreel.operators.answers import file_keys, select_answers, select_latest
-from brandreel.operators.skew import counted_lookup_join, hot_values, lookup_join
+from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_counted
 
 PROMPT_OPENING, PROMPT_CLOSING = MENTIONS.prompt.split("{transcript}")
@@ -21,7 +21,7 @@ def mention_prompt(transcript: Column | str) -> Column:
 
 
 def successful_transcripts(transcriptions: DataFrame) -> DataFrame:
-    """The stored rows that have no error, not even an empty one, with their text as `transcript`."""
+    """The stored rows without any error, even an empty one, with their text as `transcript`."""
     columns = (*transcriptions.columns, "payload.text AS transcript", "error IS NULL AS succeeded")
     rows = select_answers(transcriptions, TRANSCRIPTION, *columns)
     return rows.where("succeeded").drop("succeeded")
@@ -30,7 +30,8 @@ def successful_transcripts(transcriptions: DataFrame) -> DataFrame:
 def latest_transcripts(transcriptions: DataFrame) -> DataFrame:
     """The file and `transcript` of each file's latest row, unless that row has failed."""
     columns = (*file_keys(transcriptions), "payload.text AS transcript", "error")
-    return select_latest(transcriptions, TRANSCRIPTION, *columns).where("error IS NULL").drop("error")
+    latest = select_latest(transcriptions, TRANSCRIPTION, *columns)
+    return latest.where("error IS NULL").drop("error")
 
 
 def best_transcripts(transcriptions: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def pending_transcripts(transcriptions: DataFrame, mentions: DataFrame) -> DataF
     transcribed, analysed = (rows.select(*keys).distinct() for rows in (transcriptions, mentions))
     waiting, count = materialize_counted(transcribed.join(analysed, keys, "left_anti"))
     return successful_transcripts(
-        counted_lookup_join(transcriptions, waiting, count, keys, "left_semi")
+        lookup_join(transcriptions, waiting, keys, "left_semi", lookup_rows=count)
     )
 
 
@@ -86,7 +87,7 @@ def ungrounded_mentions(mentions: DataFrame, transcriptions: DataFrame) -> DataF
         context_found="any(contains(text, nullif(contexts[position], ''))) IS TRUE",
     )
     return (
-        lookup_join(texts, claims, keys, hot=hot_values(transcriptions, "file_path"))
+        lookup_join(texts, claims, keys, counted_in=transcriptions)
         .selectExpr("*", "posexplode(brands) AS (position, brand)")
         .groupBy(*keys, "position", "brand")
         .agg(*found)

@@ -25,9 +25,9 @@ def validate_responses(results: Mapping[Analysis, DataFrame]) -> DataFrame:
         parsed = parse_answers(
             spread_narrow_scan(documents), analysis.document, _unchecked_type(analysis.shape)
         )
-        broken = _findings("payload", analysis.shape, "")
+        broken = f"split(nullif({_findings('payload', analysis.shape, '')}, ''), ',')"
         return parsed.where("payload IS NOT NULL").selectExpr(
-            "analysis", "stage", "file_path", f"explode(split(nullif({broken}, ''), ',')) AS finding"
+            "analysis", "stage", "file_path", f"explode({broken}) AS finding"
         )
 
     return (
@@ -44,7 +44,9 @@ def _is_text(shape: Shape) -> bool:
 
 def _unchecked_type(shape: Record) -> str:
     """A struct of the declared fields to which any value can be cast, so that none is lost."""
-    fields = (f"{name}:{'string' if _is_text(it) else 'variant'}" for name, it in shape.fields.items())
+    fields = (
+        f"{name}:{'string' if _is_text(it) else 'variant'}" for name, it in shape.fields.items()
+    )
     return f"struct<{','.join(fields)}>"
 
 
@@ -80,4 +82,5 @@ def _value_findings(value: str, shape: Shape, path: str) -> str:
 def _findings_in_each(records: str, shape: Record, path: str) -> str:
     element = path.replace(".", "_") + "_element"
     each = f"if({element} IS NULL, '', {_findings(element, shape, path + '.')})"
-    return f"nullif(array_join(array_remove(transform({records}, {element} -> {each}), ''), ','), '')"
+    per_element = f"transform({records}, {element} -> {each})"
+    return f"nullif(array_join(array_remove({per_element}, ''), ','), '')"

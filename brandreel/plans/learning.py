@@ -39,7 +39,9 @@ def learn_moderation_triage(
     return triage.score_risk(examples, model).drop("text")
 
 
-def learn_safety_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def learn_safety_score(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each moderated video's brand safety score, predicted from the moderation answer."""
     results = read_results(spark, data_dir, MODERATION, COMPLIANCE)
     examples = materialize(safety_score.safety_examples(*results))

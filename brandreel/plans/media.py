@@ -23,7 +23,7 @@ def check_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each video is re-encoded, whether it is split, copied or skipped, and in what pieces."""
+    """Whether each video is re-encoded, and whether it is then split, copied or skipped."""
     routed = chunking.route_media(_probed(spark, data_dir))
     return routed.selectExpr("file_path", "needs_reencode", "encoded_name", "action", "chunk_s")
 

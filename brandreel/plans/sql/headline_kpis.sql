@@ -7,6 +7,7 @@ SELECT count(DISTINCT item ->> 'brand_name') AS total_brands,
        ) AS flagged_count,
        (SELECT count(*) FROM answers
         WHERE analysis = 'compliance'
-          AND (payload ->> 'approval_recommendation') IN ('reject', 'escalate', 'approve_with_edits')
+          AND (payload ->> 'approval_recommendation')
+              IN ('reject', 'escalate', 'approve_with_edits')
        ) AS compliance_fail_count
 FROM appearances

@@ -7,10 +7,12 @@ WITH weekly AS (
           FROM latest WHERE analysis = 'trend')
     WHERE trend != '' GROUP BY 1, 2
 )
-SELECT *, (row_number() OVER (PARTITION BY week ORDER BY files - previous_files DESC, trend))::INTEGER
-              AS position
+SELECT *,
+       (row_number() OVER (PARTITION BY week ORDER BY files - previous_files DESC, trend))::INTEGER
+           AS position
 FROM (SELECT weekly.*, coalesce(earlier.files, 0) AS previous_files
       FROM weekly
-      LEFT JOIN weekly AS earlier ON earlier.trend = weekly.trend AND earlier.week = weekly.week - 7)
+      LEFT JOIN weekly AS earlier
+             ON earlier.trend = weekly.trend AND earlier.week = weekly.week - 7)
 WHERE files > previous_files
 QUALIFY position <= 10

@@ -13,6 +13,7 @@ WITH scores AS (
     GROUP BY low, high
 )
 SELECT bin * step / 1e9 AS bin_start, (bin + 1) * step / 1e9 AS bin_end, count(*) AS count
-FROM (SELECT step, if(units = high AND low < high, ceil(units / step) - 1, floor(units / step)) AS bin
+FROM (SELECT step,
+             if(units = high AND low < high, ceil(units / step) - 1, floor(units / step)) AS bin
       FROM scores, chosen)
 GROUP BY bin, step

@@ -1,4 +1,5 @@
-SELECT *, (row_number() OVER (PARTITION BY category ORDER BY files DESC, product))::INTEGER AS position
+SELECT *,
+       (row_number() OVER (PARTITION BY category ORDER BY files DESC, product))::INTEGER AS position
 FROM (SELECT lower(trim(item ->> 'category', ' ')) AS category,
              lower(trim(item ->> 'product_name', ' ')) AS product,
              count(DISTINCT file_path) AS files,

@@ -27,7 +27,9 @@ def sync_audio_catalog(spark: SparkSession, data_dir: str, output: str | None =
     return _sync(spark, data_dir, output, AUDIO)
 
 
-def stream_first_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_first_arrivals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A catalog with one row per file of the change feed, and how often it was uploaded."""
     table = catalog.first_arrivals_table(spark, output or fresh_folder(spark, "first-arrivals"))
     changes = open_library(spark, data_dir).stream("stage_changes")
@@ -35,7 +37,9 @@ def stream_first_arrivals(spark: SparkSession, data_dir: str, output: str | None
     return table.read()
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_arrivals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Inserts, deletes, bytes and oversized files of the change feed per stage and hour."""
     table = catalog.hourly_arrivals_table(spark, output or fresh_folder(spark, "hourly-arrivals"))
     changes = open_library(spark, data_dir).stream("stage_changes")

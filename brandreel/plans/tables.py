@@ -17,12 +17,16 @@ from brandreel.sources.table import Table
 from brandreel.sources.warehouse import Warehouse
 
 
-def rebuild_video_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rebuild_video_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replace the video catalog of the warehouse `output` by the files of the stage listing."""
     return _rebuild(spark, data_dir, output, VIDEO)
 
 
-def rebuild_audio_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rebuild_audio_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replace the audio catalog of the warehouse `output` by the files of the stage listing."""
     return _rebuild(spark, data_dir, output, AUDIO)
 
@@ -46,14 +50,16 @@ def compact_results(spark: SparkSession, data_dir: str, output: str | None = Non
 
     def describe(rows: DataFrame, analysis: Analysis) -> DataFrame:
         document = f"{analysis.document} AS document"
-        return rows.selectExpr("analysis", "stage", "file_path", document, "stamped_at", "dropped_rows")
+        return rows.selectExpr(
+            "analysis", "stage", "file_path", document, "stamped_at", "dropped_rows"
+        )
 
     kept = run_concurrently(spark, (partial(compact, analysis) for analysis in ANALYSES))
     return across(dict(zip(ANALYSES, kept)), describe)
 
 
 def unwrap_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every stored answer in typed form, and give each one's layout, error and field count."""
+    """Write every stored answer in typed form, and give its layout, error and field count."""
     results = open_library(spark, data_dir).results_of(ANALYSES)
     tables = write_typed_results(results, output or fresh_folder(spark, "typed"))
     columns = ("analysis", "stage", "file_path", "stamped_at", "layout", "error", "field_count")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandreel.analyses import ANALYSES, STAGES, Analysis
 from brandreel.sources.filesystem import Location, escape_glob
-from brandreel.sources.table import ANY_FILE_AGE
+from brandreel.sources.table import STREAM_OPTIONS
 from brandreel.sources.warehouse import Warehouse
 
 SCHEMAS = {
@@ -47,7 +47,7 @@ class Library:
         # A file stream wants a folder or a pattern; the braces make a single file a pattern.
         pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.options(maxFileAge=ANY_FILE_AGE, **options).parquet(pattern)
+        return reader.options(**(STREAM_OPTIONS | options)).parquet(pattern)
 
     def catalog(self) -> DataFrame:
         """The catalog rows of both stages."""

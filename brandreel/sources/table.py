@@ -12,6 +12,8 @@ from brandreel.sources.filesystem import Location, escape_glob
 
 # Spark's file stream skips files much older than the newest it has seen unless told otherwise.
 ANY_FILE_AGE = "365000d"
+# A stream works off a backlog in batches of this size, so that a stop undoes a bounded amount.
+STREAM_OPTIONS = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": str(8 << 30)}
 
 
 class Table:
@@ -53,7 +55,7 @@ class Table:
         self.create_if_absent()
         reader = self.spark.readStream.schema(self.schema)
         folder = escape_glob(self._folder(self.generation()))
-        return reader.options(maxFileAge=ANY_FILE_AGE, **options).parquet(folder)
+        return reader.options(**(STREAM_OPTIONS | options)).parquet(folder)
 
     def sql(self) -> str:
         """A query that finds the rows in force anew each time it runs."""

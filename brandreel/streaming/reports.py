@@ -26,7 +26,9 @@ def track_brand_stats(
 ) -> StreamingQuery:
     """Keep each brand's appearances and positive share from a stream of sentiment results."""
     columns = ("detected_brand", "brand_specific_sentiment", "analyzed_at")
-    stats = brand_stats(BRAND_SENTIMENT_FLAT.of(sentiment, *columns), last_seen_at="max(analyzed_at)")
+    stats = brand_stats(
+        BRAND_SENTIMENT_FLAT.of(sentiment, *columns), last_seen_at="max(analyzed_at)"
+    )
     return keep_current(stats, table, interval)
 
 

@@ -48,7 +48,9 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     actual, expected = frame.toArrow(), run_duckdb(folder, sql)
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [field.type.id for field in actual.schema] == [
+        field.type.id for field in expected.schema
+    ]
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 

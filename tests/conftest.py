@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from brandreel.operators import graphs, ranking, skew
+from brandreel.operators import ranking, skew
 from brandreel.runtime import build_session
 from brandreel.sources.warehouse import Warehouse
 from tests.builders import write_library
@@ -16,7 +16,7 @@ from tests.odd_library import odd_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
@@ -67,5 +67,4 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(graphs, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(ranking, "ROWS_PER_SORT", 4)

@@ -56,7 +56,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_at(*tables: str, write: str = "append", after: int = 0) -> Iterator[None]:
-    """Let `after` writes to the tables whose names end in one of `tables` pass, and fail the rest."""
+    """Fail all but the first `after` writes to the tables whose names end in one of `tables`."""
     original, attempts = getattr(Table, write), []
 
     def guarded(table: Table, rows) -> None:

@@ -92,7 +92,9 @@ def _document(analysis: Analysis, dice: random.Random) -> str | None:
     details = {"structured_output": [{"raw_message": payload}, {"raw_message": {}}]}
     text = json.dumps(payload)
     if dice.random() < 0.12:
-        return dice.choice([None, "", "[]", "null", "No answer.", text[:-1], f"{text} Anything else?"])
+        return dice.choice(
+            [None, "", "[]", "null", "No answer.", text[:-1], f"{text} Anything else?"]
+        )
     usual = [payload, details, {"value": payload, "error": None}, {"value": text}]
     unusual = [
         *({"value": details}, {"value": json.dumps(details)}, {"value": payload, "error": "late"}),

@@ -64,10 +64,15 @@ def test_fields_are_cast_one_by_one(spark):
         spark,
         SENTIMENT,
         ("a", {"sentiment_confidence": "0.9", "primary_brand": 7}),
-        ("b", {"sentiment_confidence": "high", "Primary_Brand": "Acme", "content_category": "tech"}),
+        (
+            "b",
+            {"sentiment_confidence": "high", "Primary_Brand": "Acme", "content_category": "tech"},
+        ),
     )
     fields = ("payload.sentiment_confidence", "payload.primary_brand", "payload.content_category")
-    assert rows_of(select_answers(stored, SENTIMENT, *fields)) == [(0.9, "7", None), (None, None, "tech")]
+    assert rows_of(select_answers(stored, SENTIMENT, *fields)) == [
+        (0.9, "7", None), (None, None, "tech")
+    ]
 
 
 def test_only_lists_have_elements_and_only_objects_have_fields(spark):

@@ -28,7 +28,9 @@ def test_load_watch_retry_compact_and_query(spark, run, calls, tmp_path, capsys)
     run("watch", *job, "--video", videos, "--once", "--independent")
     run("analyze", *job, "--only", "mentions")
     run("drain", *job, "trend", "--batch-size", 10)
-    assert calls.subjects() == sorted([f"ann/{name}.mp4" for name in "abc"] * 6 + ["broken.mp4"] * 5)
+    assert calls.subjects() == sorted(
+        [f"ann/{name}.mp4" for name in "abc"] * 6 + ["broken.mp4"] * 5
+    )
 
     run("retry", *job, "--video", videos)
     assert calls.subjects().count("broken.mp4") == 10

@@ -1,9 +1,11 @@
 """The incremental analyses pay for each answer once. Files and answers are made up."""
 
+import os
 import threading
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from brandreel.analyses import (
     ANALYSES,
@@ -52,6 +54,18 @@ def test_only_files_without_any_row_are_sent_and_each_once(spark, warehouse, cal
     ]
 
 
+def test_a_lost_task_leaves_one_row_per_file(spark, warehouse):
+    def answer(request):
+        if request.file.path == "7" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return {"primary_brand": request.file.path}
+
+    paths = [str(number) for number in range(30)]
+    rebuild_catalog(warehouse, VIDEO, listing(spark, *paths))
+    assert analyze_files(warehouse, SENTIMENT, Model(answer)).appended == len(paths)
+    assert stored(warehouse, SENTIMENT, *BRAND) == [(path, path, None) for path in sorted(paths)]
+
+
 def test_mentions_come_from_the_earliest_successful_transcript(spark, warehouse, calls):
     transcripts = [
         ("a", {"value": {"text": "partial"}, "error": ""}, 0),
@@ -65,7 +79,9 @@ def test_mentions_come_from_the_earliest_successful_transcript(spark, warehouse,
         extract_mentions(warehouse, calls.model(), VIDEO)
     assert calls.subjects() == ["first"]
     columns = ("file_path", "payload.transcript_summary", "error", "transcribed_at")
-    assert stored(warehouse, MENTIONS, *columns) == [("a", "first", None, at(1)), ("silent", None, None, at(3))]
+    assert stored(warehouse, MENTIONS, *columns) == [
+        ("a", "first", None, at(1)), ("silent", None, None, at(3))
+    ]
 
 
 def test_a_video_costs_six_calls_an_audio_file_two_and_a_rerun_none(spark, warehouse, calls):
@@ -81,7 +97,9 @@ def test_a_video_costs_six_calls_an_audio_file_two_and_a_rerun_none(spark, wareh
     assert spark.table("video_combined_view").count() == 2
 
 
-def test_a_broken_analysis_holds_up_no_other_and_the_next_cycle_completes_it(spark, warehouse, calls):
+def test_a_broken_analysis_holds_up_no_other_and_the_next_cycle_completes_it(
+    spark, warehouse, calls
+):
     rebuild_catalog(warehouse, VIDEO, listing(spark, "v"))
     with stopping_at(TREND.table, MENTIONS.table), pytest.raises(CycleError) as raised:
         run_cycle(warehouse, calls.models())
@@ -112,7 +130,9 @@ def test_a_stopped_drain_keeps_its_finished_batches(spark, warehouse, calls):
 
 def test_a_retry_replaces_only_rows_of_listed_files_that_always_failed(spark, warehouse, calls):
     busy = {"error": "busy"}
-    rows = [("a", busy), ("a", "{"), ("broken", busy), ("mixed", busy), ("mixed", None), ("gone", busy)]
+    rows = [
+        ("a", busy), ("a", "{"), ("broken", busy), ("mixed", busy), ("mixed", None), ("gone", busy)
+    ]
     warehouse.results(COMPLIANCE).append(results(spark, COMPLIANCE, *rows))
     files = listing(spark, "a", "broken", "mixed", "new")
 
@@ -145,7 +165,9 @@ def test_a_model_gets_the_file_the_prompt_the_schema_and_its_options(spark, tmp_
             return {"size": len(stream.read()), "note": note}
 
     root = write_tree(tmp_path, {"x y/b #1%+é.mp4": b"abc"})
-    files = listing(spark, "x y/b #1%+é.mp4", "absent").withColumn("file", file_handle(root, "relative_path"))
+    files = listing(spark, "x y/b #1%+é.mp4", "absent").withColumn(
+        "file", file_handle(root, "relative_path")
+    )
     shape, model = record(size=INTEGER, note=TEXT), Model(answer, {"tone": "dry"})
     answers = inference.complete_media(files, "file", "Describe.", shape, model)
     assert rows_of(answers, "payload.*", "error IS NULL") == [
@@ -163,7 +185,12 @@ def test_using_several_fields_of_an_answer_makes_one_call(spark, calls):
 
 
 def test_answers_that_are_no_json_become_errors(spark):
-    replies = {"prose": "Sorry.", "set": {"note": {1}}, "nan": {"note": float("nan")}, "text": '{"note":"ok"}'}
+    replies = {
+        "prose": "Sorry.",
+        "set": {"note": {1}},
+        "nan": {"note": float("nan")},
+        "text": '{"note":"ok"}',
+    }
     prompts = frame(spark, "prompt string", zip([*replies, None]))
     model = Model(lambda request: replies[request.prompt])
     answers = inference.complete_text(prompts, "prompt", record(note=TEXT), model)
@@ -176,8 +203,18 @@ def test_answers_that_are_no_json_become_errors(spark):
     ]
 
 
+def test_a_model_can_be_called_from_sql(spark):
+    shout = Model(lambda request: {"note": request.prompt.upper()})
+    spark.udf.register("ask", inference.model_function(shout, record(note=TEXT)))
+    assert rows_of(
+        spark.sql("SELECT get_json_object(ask('hey', NULL), '$.value.note')")
+    ) == [("HEY",)]
+
+
 def test_calls_on_several_threads_keep_their_rows(spark):
-    model = Model(lambda it: {"note": it.prompt, "thread": threading.current_thread().name}, threads=4)
+    model = Model(
+        lambda it: {"note": it.prompt, "thread": threading.current_thread().name}, threads=4
+    )
     prompts = spark.range(200).selectExpr("string(id) AS prompt")
     answers = inference.complete_text(prompts, "prompt", record(note=TEXT, thread=TEXT), model)
     assert answers.where("payload.note = prompt AND payload.thread != 'MainThread'").count() == 200
@@ -186,4 +223,6 @@ def test_calls_on_several_threads_keep_their_rows(spark):
 def test_the_idempotency_key_tells_questions_apart():
     request = Request("Describe.", {}, MediaFile("/stage", "a"))
     assert request.idempotency_key == replace(request).idempotency_key
-    assert request.idempotency_key != replace(request, file=MediaFile("/stage", "b")).idempotency_key
+    assert request.idempotency_key != replace(
+        request, file=MediaFile("/stage", "b")
+    ).idempotency_key

@@ -24,13 +24,17 @@ def held_out(predictions, label: str) -> pd.DataFrame:
     return rows
 
 
-def test_mention_labels_are_accurate_and_the_saved_model_labels_new_text(spark, sample_dir, tmp_path):
+def test_mention_labels_are_accurate_and_the_saved_model_labels_new_text(
+    spark, sample_dir, tmp_path
+):
     predictions = learning.learn_mention_labels(spark, sample_dir, str(tmp_path / "model"))
     tones, types = held_out(predictions, "sentiment"), held_out(predictions, "mention_type")
     assert (tones.sentiment == tones.predicted_sentiment).mean() >= 0.75
     assert (types.mention_type == types.predicted_type).mean() >= 0.9
 
-    new = frame(spark, "mention_context string", [("I love the Acme tent, brought to you by Acme.",)])
+    new = frame(
+        spark, "mention_context string", [("I love the Acme tent, brought to you by Acme.",)]
+    )
     labelled = mentions.label_mentions(new, PipelineModel.load(str(tmp_path / "model")))
     assert rows_of(labelled, "predicted_sentiment", "predicted_type") == [("positive", "paid")]
 
@@ -46,7 +50,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, odd_dir):
 
 
 def test_triage_ranks_flagged_videos_first(spark, sample_dir, tmp_path):
-    rows = held_out(learning.learn_moderation_triage(spark, sample_dir, str(tmp_path / "m")), "flagged")
+    rows = held_out(
+        learning.learn_moderation_triage(spark, sample_dir, str(tmp_path / "m")), "flagged"
+    )
     flagged, approved = (rows.risk[rows.flagged == it].to_numpy() for it in (True, False))
     assert (flagged[:, None] > approved).mean() >= 0.68
 
@@ -59,18 +65,22 @@ def test_safety_score_beats_the_mean_and_stays_on_the_scale(spark, sample_dir, t
     predictions = learning.learn_safety_score(spark, sample_dir, str(tmp_path / "m"))
     rows = held_out(predictions, "brand_safety_score")
     [(mean,)] = rows_of(predictions.where("NOT held_out"), "avg(brand_safety_score)")
-    error, baseline = (np.linalg.norm(rows.brand_safety_score - it) for it in (rows.predicted_score, mean))
+    error, baseline = (
+        np.linalg.norm(rows.brand_safety_score - it) for it in (rows.predicted_score, mean)
+    )
     assert error <= 0.75 * baseline
 
     unusual = [("a", {}), ("b", {"age_rating": "21_plus", "flagged_moments": [{}] * 5000})]
     features = safety_score.moderation_features(results(spark, MODERATION, *unusual))
-    scored = safety_score.predict_safety_score(features, LinearRegressionModel.load(str(tmp_path / "m")))
+    scored = safety_score.predict_safety_score(
+        features, LinearRegressionModel.load(str(tmp_path / "m"))
+    )
     assert scored.where("predicted_score BETWEEN 1 AND 10").count() == 2
 
 
 def test_every_odd_row_gets_a_prediction(spark, odd_dir):
     checks = {
-        learning.learn_mention_labels: "predicted_sentiment IS NOT NULL AND predicted_type IS NOT NULL",
+        learning.learn_mention_labels: "predicted_sentiment || predicted_type IS NOT NULL",
         learning.learn_moderation_triage: "risk BETWEEN 0 AND 1",
         learning.learn_safety_score: "predicted_score BETWEEN 1 AND 10",
         learning.segment_channels: "segment BETWEEN 0 AND 7",
@@ -103,7 +113,9 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir):
 
 def test_equal_profiles_share_a_segment(spark):
     mixes = [("a", "tech", 1), ("b", "tech", 7), ("c", "food", 2)]
-    found = segments.segment_channels(frame(spark, "channel string, category string, videos bigint", mixes))
+    found = segments.segment_channels(
+        frame(spark, "channel string, category string, videos bigint", mixes)
+    )
     segment = dict(rows_of(found, "channel", "segment"))
     assert segment["a"] == segment["b"] != segment["c"]
 
@@ -134,7 +146,9 @@ def test_a_summary_takes_the_telling_sentences_from_anywhere_in_the_text(spark):
     assert found["late"]["content_category"] == "outdoors"
     assert "We love our tarp!" in found["late"]["summary"] and "tarp" in found["late"]["key_themes"]
     assert len(found["rambling"]["summary"]) == summaries.SUMMARY_LENGTH
-    assert found["empty"] == found["none"] == {"summary": "", "content_category": "general", "key_themes": []}
+    assert found["empty"] == found["none"] == {
+        "summary": "", "content_category": "general", "key_themes": []
+    }
 
 
 def test_themes_join_rewordings_but_not_neighbouring_trends(spark):

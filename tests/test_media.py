@@ -33,8 +33,9 @@ path = lambda argument: argument.removeprefix("file:")
 video = json.load(open(path(option("-i") if "-i" in arguments else arguments[-1])))
 if "-i" in arguments:
     codec = "opus" if option("-codec:a") == "libopus" else video["codec"]
-    cut = {"duration": option("-t"), "start": option("-ss"), "padding": ""} if "-t" in arguments else {}
-    written = video | cut | {"codec": codec, "picture": option("-codec:v")}
+    if "-t" in arguments:
+        video |= {"duration": option("-t"), "start": option("-ss"), "padding": ""}
+    written = video | {"codec": codec, "picture": option("-codec:v")}
     json.dump(written, open(path(arguments[-1]), "w"))
 else:
     streams = [{"codec_type": "video", "codec_name": "h264"}]
@@ -90,8 +91,12 @@ def test_probing_goes_by_content_and_records_what_it_cannot_read(spark, tmp_path
         "no frames": (wav(b""), "pcm_s16le", 0),
         "stereo.txt": (wav(b"abcde", bits=8, channels=2, rate=4), "pcm_u8", 0.5),
     }
-    damaged = [wav(b"abcd")[:-1], wav(b"ab", tag=7), wav(b"abc", bits=24), wav(b"ab", rate=0), b"RIFF"]
-    files = {name: it[0] for name, it in readable.items()} | {f"z{i}": it for i, it in enumerate(damaged)}
+    damaged = [
+        wav(b"abcd")[:-1], wav(b"ab", tag=7), wav(b"abc", bits=24), wav(b"ab", rate=0), b"RIFF"
+    ]
+    files = {name: it[0] for name, it in readable.items()} | {
+        f"z{i}": it for i, it in enumerate(damaged)
+    }
     root = write_tree(tmp_path, files)
     probed = probe_media(list_media(spark, root), WavTool(), root)
     assert rows_of(probed, "file_path", "audio_codec", "duration_s", "failed", "error IS NULL") == [
@@ -112,12 +117,18 @@ def test_probing_stored_recordings_agrees_with_the_wave_module(spark, data_dir):
         return None, None, True
 
     blobs = table(data_dir, "media_blobs")
-    expected = sorted((it["relative_path"], len(it["content"]), *read(it["content"])) for it in blobs)
+    expected = sorted(
+        (it["relative_path"], len(it["content"]), *read(it["content"])) for it in blobs
+    )
     assert rows_of(media.probe_media(spark, data_dir).drop("error")) == expected
 
 
 def test_routes_and_chunks_at_the_limit(spark):
-    files = [("a.mov", 100 * MIB, "opus", 9.0), ("b", 100 * MIB, "aac", 9.0), ("d/c.MOV", 250 * MIB, None, 100.0)]
+    files = [
+        ("a.mov", 100 * MIB, "opus", 9.0),
+        ("b", 100 * MIB, "aac", 9.0),
+        ("d/c.MOV", 250 * MIB, None, 100.0),
+    ]
     probed = frame(spark, "probed_media", [*files, ("e.mp4", 100 * MIB + 1, "opus", 0.0)])
     assert rows_of(route_media(probed), "file_path", "encoded_name", "action", "chunk_s") == [
         ("a.mov", None, "skip", None),
@@ -156,7 +167,9 @@ def test_chunks_hold_all_samples_and_a_rerun_changes_nothing(spark, tmp_path):
     root = write_tree(tmp_path, inputs)
     runs = []
     for _ in range(2):
-        prepared = chunk_media(spark, root, pattern="*.wav", limit=2000, tool=WavTool(), recursive=True)
+        prepared = chunk_media(
+            spark, root, pattern="*.wav", limit=2000, tool=WavTool(), recursive=True
+        )
         runs.append((rows_of(prepared.outputs), contents(tmp_path)))
 
     assert runs[0] == runs[1]
@@ -165,7 +178,9 @@ def test_chunks_hold_all_samples_and_a_rerun_changes_nothing(spark, tmp_path):
     )
     manifest = {row["file_path"]: row["chunks"] for row in records(prepared.manifest())}
     outputs = {it["output_path"]: it["size"] for chunks in manifest.values() for it in chunks}
-    assert {name: len(it) for name, it in contents(tmp_path).items() if name not in inputs} == outputs
+    assert {
+        name: len(it) for name, it in contents(tmp_path).items() if name not in inputs
+    } == outputs
     assert inputs.items() <= contents(tmp_path).items() and max(outputs.values()) <= 2000
     assert rows_of(prepared.totals()) == [(3, 6)]
 
@@ -173,14 +188,20 @@ def test_chunks_hold_all_samples_and_a_rerun_changes_nothing(spark, tmp_path):
         return b"".join(samples_of(tmp_path / it["output_path"]) for it in manifest[name])
 
     assert joined("a/long.wav") == SAMPLES
-    assert joined("a/narrow.wav") == b"".join(struct.pack("<h", (it - 128) * 256) for it in SAMPLES[:1500])
+    assert joined("a/narrow.wav") == b"".join(
+        struct.pack("<h", (it - 128) * 256) for it in SAMPLES[:1500]
+    )
     assert joined("small é.wav") == struct.pack("<3h", -32768, 0, 32512)
-    assert len(samples_of(tmp_path / "a/chunks/long_chunk_000.wav")) == 4 * math.floor(1900 * 1250 / 5044)
+    assert len(samples_of(tmp_path / "a/chunks/long_chunk_000.wav")) == 4 * math.floor(
+        1900 * 1250 / 5044
+    )
 
 
 def test_a_single_file_and_an_output_folder(spark, tmp_path):
     write_tree(tmp_path, {"in/a [1].wav": wav(SAMPLES), "in/b.wav": wav(SAMPLES)})
-    settings = {"pattern": "*.wav", "limit": 4000, "tool": WavTool(), "output": str(tmp_path / "in/out")}
+    settings = {
+        "pattern": "*.wav", "limit": 4000, "tool": WavTool(), "output": str(tmp_path / "in/out")
+    }
     chunk_media(spark, str(tmp_path / "in/a [1].wav"), **settings)
     assert sorted(contents(tmp_path / "in/out")) == ["a [1]_chunk_000.wav", "a [1]_chunk_001.wav"]
     everything = chunk_media(spark, str(tmp_path / "in"), recursive=True, **settings)
@@ -188,18 +209,33 @@ def test_a_single_file_and_an_output_folder(spark, tmp_path):
 
 
 def test_videos_get_opus_sound_and_keep_their_picture(spark, tmp_path, ffmpeg):
-    inputs = {"big.mp4": video("aac", 2400), "fine.mp4": video("opus", 9), "junk.mp4": b"?", "mp3.mp4": video("mp3", 9)}
+    inputs = {
+        "big.mp4": video("aac", 2400),
+        "fine.mp4": video("opus", 9),
+        "junk.mp4": b"?",
+        "mp3.mp4": video("mp3", 9),
+    }
     prepared = chunk_media(spark, write_tree(tmp_path / "in", inputs), limit=1000, tool=ffmpeg)
-    assert dict(rows_of(prepared.outputs, "file_path", "action")) == dict(zip(inputs, ["split", "skip", "error", "copy"]))
+    assert dict(rows_of(prepared.outputs, "file_path", "action")) == dict(
+        zip(inputs, ["split", "skip", "error", "copy"])
+    )
     written = {name: json.loads(it) for name, it in contents(tmp_path / "in/chunks").items()}
     assert {(it["codec"], it["picture"]) for it in written.values()} == {("opus", "copy")}
-    assert sum(float(written[f"big_chunk_00{i}.mp4"]["duration"]) for i in range(3)) == pytest.approx(100)
+    assert sum(
+        float(written[f"big_chunk_00{i}.mp4"]["duration"]) for i in range(3)
+    ) == pytest.approx(100)
 
 
 def test_probed_videos_are_cut_and_converted_in_one_step(spark, tmp_path, ffmpeg):
     root = write_tree(tmp_path / "in", {"a.mp4": video("aac", 9)})
-    probed = frame(spark, "probed_media", [("a.mp4", 250 * MIB, "aac", 100.0), ("gone", 1, None, 1.0)])
+    probed = frame(
+        spark, "probed_media", [("a.mp4", 250 * MIB, "aac", 100.0), ("gone", 1, None, 1.0)]
+    )
     outputs = transcode_videos(probed, root, tool=ffmpeg).outputs
-    assert rows_of(outputs, "frames", "error IS NULL") == [(24000, True), (38000, True), (38000, True), (None, False)]
+    assert rows_of(outputs, "frames", "error IS NULL") == [
+        (24000, True), (38000, True), (38000, True), (None, False)
+    ]
     written = [json.loads(it) for _, it in sorted(contents(tmp_path / "in/chunks").items())]
-    assert [(it["start"], it["codec"]) for it in written] == [(f"{s}.000", "opus") for s in (0, 38, 76)]
+    assert [(it["start"], it["codec"]) for it in written] == [
+        (f"{s}.000", "opus") for s in (0, 38, 76)
+    ]

@@ -63,7 +63,9 @@ def check_combined_view(spark, folder):
         (video["file_path"], video["file_name"], *sum(zip(*combination), ()))
         for video in table(folder, "media_catalog")
         if video["stage"] == "video"
-        for combination in product(*(it["video", video["file_path"]] or [(None,) * 3] for it in matches))
+        for combination in product(
+            *(it["video", video["file_path"]] or [(None,) * 3] for it in matches)
+        )
     ]
     actual = [
         (*row[:2], *(text and json.loads(text) for text in row[2:7]), *row[7:])
@@ -90,8 +92,12 @@ def check_rivalry_rank(spark, folder):
     exact = np.linalg.solve(np.eye(len(index)) - passed_on, np.full(len(index), 0.15 / len(index)))
 
     ranked = rows_of(brands.brand_rivalry_rank(spark, folder))
-    assert [row[:2] for row in ranked] == [(name, challengers[index[name]]) for name in sorted(index)]
-    assert [row[2] for row in ranked] == pytest.approx([exact[index[row[0]]] for row in ranked], rel=1e-3)
+    assert [row[:2] for row in ranked] == [
+        (name, challengers[index[name]]) for name in sorted(index)
+    ]
+    assert [row[2] for row in ranked] == pytest.approx(
+        [exact[index[row[0]]] for row in ranked], rel=1e-3
+    )
     assert sum(row[2] for row in ranked) == pytest.approx(1)
 
 
@@ -135,7 +141,9 @@ def test_transcript_prompts(spark, folder):
         for row in answers(folder, TRANSCRIPTION)
         if row["error"] is None and (row["stage"], row["file_path"]) not in analysed
     ]
-    prompts = [None if row[3] is None else MENTIONS.prompt.format(transcript=row[3]) for row in expected]
+    prompts = [
+        None if row[3] is None else MENTIONS.prompt.format(transcript=row[3]) for row in expected
+    ]
     actual = rows_of(transcripts.transcript_prompts(spark, folder))
     assert_same_rows(actual, [(*row, prompt) for row, prompt in zip(expected, prompts)])
 
@@ -155,7 +163,9 @@ def test_brand_reach(spark, folder, tmp_path):
 
 
 def test_latency_quantiles(spark, folder):
-    uploads = sorted(table(folder, "media_catalog"), key=lambda row: row["ingested_at"], reverse=True)
+    uploads = sorted(
+        table(folder, "media_catalog"), key=lambda row: row["ingested_at"], reverse=True
+    )
     arrived = {(row["stage"], row["file_path"]): row["ingested_at"] for row in uploads}
     latencies = defaultdict(list)
     for analysis in FILE_ANALYSES:

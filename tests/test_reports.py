@@ -45,7 +45,13 @@ def test_compliance_queue_starts_with_the_lowest_score(spark):
         ("a", {"approval_recommendation": "reject", "brand_safety_score": 2}),
         ("b", {"approval_recommendation": "escalate"}),
         ("c", {"approval_recommendation": "approve_with_edits", "brand_safety_score": 1}),
-        ("d", {"approval_recommendation": "approve", "disclosure_compliance": {"ftc_compliant": False}}),
+        (
+            "d",
+            {
+                "approval_recommendation": "approve",
+                "disclosure_compliance": {"ftc_compliant": False},
+            },
+        ),
     ]
     queue = dashboard.compliance_queue(COMPLIANCE_SUMMARY.of(results(spark, COMPLIANCE, *audits)))
     assert rows_of(queue, "queue_position", "file_path") == [(1, "c"), (2, "a"), (3, "b")]
@@ -70,7 +76,9 @@ def test_histogram(spark, scores, bins):
     assert rows_of(histogram(frame(spark, "score double", zip(scores)), "score")) == bins
 
 
-@pytest.mark.parametrize(("low", "high"), [(-1.7e308, 1.7e308), (0, 5e-324), (1e-9, 2e-9), (-3, 99)])
+@pytest.mark.parametrize(
+    ("low", "high"), [(-1.7e308, 1.7e308), (0, 5e-324), (1e-9, 2e-9), (-3, 99)]
+)
 def test_bin_edges_cover_any_range(low, high):
     edges = bin_edges(low, high, 20)
     assert edges[0] <= low and high <= edges[-1] and len(edges) <= 21
@@ -78,7 +86,9 @@ def test_bin_edges_cover_any_range(low, high):
 
 def test_a_list_longer_than_a_tile_gives_every_pair_once(spark):
     names = [f"brand {number:03}" for number in range(150)]
-    videos = [("long", showing(*((name, None) for name in names))), ("short", showing((names[0], None)))]
+    videos = [
+        ("long", showing(*((name, None) for name in names))), ("short", showing((names[0], None)))
+    ]
     pairs = brand_pairs(results(spark, SENTIMENT, *videos))
     assert rows_of(pairs, "brand_a", "brand_b", "files", "lift") == [
         (a, b, 1, 1.0 if a == names[0] else 2.0) for a, b in combinations(names, 2)

@@ -50,16 +50,24 @@ def mostly_one_key(spark):
 
 def test_lookup_join_spreads_a_hot_key(spark, fixed_partitions, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
-    rows, lookup = mostly_one_key(spark), spark.range(-1, 2000).selectExpr("id AS key", "-id AS value")
+    rows, lookup = mostly_one_key(spark), spark.range(-1, 2000).selectExpr(
+        "id AS key", "-id AS value"
+    )
     for how in ("inner", "left", "left_anti", "left_semi"):
-        assert rows_of(skew.lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+        assert rows_of(skew.lookup_join(rows, lookup, ["key"], how)) == rows_of(
+            rows.join(lookup, "key", how)
+        )
     assert largest_share(skew.lookup_join(rows, lookup, ["key"])) < 0.4
 
 
 @pytest.mark.parametrize("hot_side", [0, 1, 2])
-def test_left_join_all_spreads_a_hot_key_of_any_input(spark, fixed_partitions, monkeypatch, hot_side):
+def test_left_join_all_spreads_a_hot_key_of_any_input(
+    spark, fixed_partitions, monkeypatch, hot_side
+):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
-    inputs = [spark.range(-1, 30 * side).selectExpr("id AS key", f"id AS v{side}") for side in (2, 1)]
+    inputs = [
+        spark.range(-1, 30 * side).selectExpr("id AS key", f"id AS v{side}") for side in (2, 1)
+    ]
     inputs.insert(hot_side, mostly_one_key(spark))
     joined = skew.left_join_all(inputs, "key")
     plain = inputs[0].join(inputs[1], "key", "left").join(inputs[2], "key", "left")
@@ -78,15 +86,19 @@ def test_copies_of_one_row_are_numbered_on_several_tasks(spark, fixed_partitions
 def test_median_of_groups_that_span_ranges(spark, as_if_huge):
     groups = {"odd": [5, 1, 1, 9, 7, 7, 8], "even": [4, 2, 10, 3, 3, 8], "single": [6]}
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
-    medians = ranking.median_per_group(frame(spark, "key string, value double", values), "key", "value")
+    medians = ranking.median_per_group(
+        frame(spark, "key string, value double", values), "key", "value"
+    )
     assert dict(rows_of(medians)) == {key: statistics.median(it) for key, it in groups.items()}
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = [(node * 37 % 101, (node + 1) * 37 % 101) for node in range(100)]
     star = [(999, leaf) for leaf in range(200, 260)]
-    components = connected_components(frame(spark, "a bigint, b bigint", chain + star + [(500, 500)]))
-    expected = dict.fromkeys(range(1, 101), 0) | dict.fromkeys([*range(201, 260), 999], 200)
+    components = connected_components(
+        frame(spark, "a bigint, b bigint", chain + star + [(500, 500)])
+    )
+    expected = dict.fromkeys(range(101), 0) | dict.fromkeys([*range(200, 260), 999], 200)
     assert dict(rows_of(components)) == expected
 
 
@@ -102,13 +114,16 @@ def test_bookkeeping_reads_no_documents(plan_of, name):
     assert scanned and not any("_json" in it or "transcription_result" in it for it in scanned)
 
 
-@pytest.mark.parametrize("name", ["rising_trends", "top_products_by_category", "campaign_shortlist"])
+@pytest.mark.parametrize(
+    "name", ["rising_trends", "top_products_by_category", "campaign_shortlist"]
+)
 def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
 @pytest.mark.parametrize(
-    "name", ["top_brands", "brand_share_of_voice", "harm_category_levels", "approx_frequent_drivers"]
+    "name",
+    ["top_brands", "brand_share_of_voice", "harm_category_levels", "approx_frequent_drivers"],
 )
 def test_reports_parse_each_document_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)

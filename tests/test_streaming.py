@@ -57,7 +57,9 @@ def test_waves_with_restarts_and_a_replay_give_the_batch_result(spark, odd_dir,
     assert_matches_sql(result, odd_dir, statements()[name])
 
 
-def test_sync_applies_each_change_once_even_if_the_whole_feed_is_replayed(spark, warehouse, tmp_path):
+def test_sync_applies_each_change_once_even_if_the_whole_feed_is_replayed(
+    spark, warehouse, tmp_path
+):
     waves = [
         [change(5, "a"), change(5, "a"), change(6, "a", "DELETE"), change(7, "b", stage=AUDIO)],
         [change(5, "a"), change(8, "a"), change(1, "late", hours=-9000)],
@@ -71,7 +73,9 @@ def test_sync_applies_each_change_once_even_if_the_whole_feed_is_replayed(spark,
     shutil.copytree(warehouse.catalog(VIDEO).path, without_checkpoints.catalog(VIDEO).path)
     finish(sync_catalog(without_checkpoints, VIDEO, changes, interval=None))
     for catalog in (warehouse.catalog(VIDEO), without_checkpoints.catalog(VIDEO)):
-        assert rows_of(catalog.read(), "change_id", "video_file.path") == [(1, "late"), (5, "a"), (8, "a")]
+        assert rows_of(catalog.read(), "change_id", "video_file.path") == [
+            (1, "late"), (5, "a"), (8, "a")
+        ]
 
 
 def test_nothing_is_written_when_no_insert_has_arrived(spark, warehouse, tmp_path, calls):
@@ -102,7 +106,9 @@ def test_a_stop_between_transcripts_and_mentions_loses_and_repeats_nothing(spark
     with stopping_at(MENTIONS.table), pytest.raises(StreamingQueryException):
         finish(analyses.stream_transcript_mentions(warehouse, AUDIO, calls.models(), None))
     finish(analyses.stream_transcript_mentions(warehouse, AUDIO, calls.models(), None))
-    assert calls.counts() == {("transcription", "a"): 1, ("transcription", "broken"): 1, ("mentions", "a"): 1}
+    assert calls.counts() == {
+        ("transcription", "a"): 1, ("transcription", "broken"): 1, ("mentions", "a"): 1
+    }
 
 
 def test_an_analysis_can_be_paused_alone_and_follows_a_rebuilt_catalog(spark, warehouse, calls):
@@ -113,7 +119,9 @@ def test_an_analysis_can_be_paused_alone_and_follows_a_rebuilt_catalog(spark, wa
     finish(start(TREND))
     running = start(SENTIMENT, "100 milliseconds")
     try:
-        append_inserts(warehouse, VIDEO, frame(spark, "stage_changes", [change(1, "a"), change(2, "b")]))
+        append_inserts(
+            warehouse, VIDEO, frame(spark, "stage_changes", [change(1, "a"), change(2, "b")])
+        )
         running.processAllAvailable()
     finally:
         running.stop()
@@ -126,7 +134,11 @@ def test_an_analysis_can_be_paused_alone_and_follows_a_rebuilt_catalog(spark, wa
 
 def test_a_watched_folder_emits_each_file_once_however_old(spark, tmp_path):
     root, table = tmp_path / "in [box]", str(tmp_path / "changes")
-    write_tree(root, {"a.mp4": b"1", "x y/b #1%+é": b"22", "k=v/c": b"1", "empty": b"", "_t/d": b"1"}, at(0))
+    write_tree(
+        root,
+        {"a.mp4": b"1", "x y/b #1%+é": b"22", "k=v/c": b"1", "empty": b"", "_t/d": b"1"},
+        at(0),
+    )
     finish(watch_folder(spark, str(root), table, max_files_per_batch=2, interval=None))
     write_tree(root, {"old.mp4": b"333", "a.mp4": b"changed"}, at(-9000))
     finish(watch_folder(spark, str(root), table, interval=None))

@@ -29,7 +29,9 @@ def test_a_replacement_that_fails_leaves_the_old_rows(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t"), PAIRS)
     table.append(frame(spark, PAIRS, [("a", 1), ("b", 2)]))
     with pytest.raises(SparkRuntimeException):
-        table.replace(table.read().selectExpr("key", "if(value = 2, raise_error('stop'), 0) AS value"))
+        table.replace(
+            table.read().selectExpr("key", "if(value = 2, raise_error('stop'), 0) AS value")
+        )
     assert rows_of(table.read()) == rows_of(spark.sql(table.sql())) == [("a", 1), ("b", 2)]
 
     table.replace(table.read().where("value = 2"))
@@ -64,7 +66,9 @@ def test_a_late_insert_does_not_undo_a_merged_delete(spark, tmp_path):
 
 def test_compaction_prefers_usable_rows_and_loses_no_file(spark, warehouse):
     table = warehouse.results(COMPLIANCE)
-    table.append(results(spark, COMPLIANCE, ("a", {}, 1), ("a", {}, 1), ("a", "{", 2), ("b", "{", 1)))
+    table.append(
+        results(spark, COMPLIANCE, ("a", {}, 1), ("a", {}, 1), ("a", "{", 2), ("b", "{", 1))
+    )
     for _ in range(2):
         compact_warehouse(warehouse)
         assert rows_of(table.read()) == [("a", "a", "{}", at(1)), ("b", "b", "{", at(1))]
