@@ -34,7 +34,7 @@ def parsing_columns(document: str) -> list[str]:
     return [
         f"{_parse(document)} AS _outer",
         rf"{_is_whole('_outer')} AND {document} RLIKE r'^\s*\{{' AS _readable",
-        "try_variant_get(_outer, '$[0].value', 'struct<>') IS NOT NULL AS _value_is_object",
+        f"{_is_object('_outer', '$[0].value')} AS _value_is_object",
         """CASE WHEN _readable AND NOT _value_is_object
                  AND schema_of_variant(try_variant_get(_outer, '$[0].value')) = 'STRING'
                 THEN try_variant_get(_outer, '$[0].value', 'string') END AS _value_text""",
@@ -50,12 +50,12 @@ def parsing_columns(document: str) -> list[str]:
 def answer_generator(document: str, payload_type: str) -> str:
     """A generator over `parsing_columns` that gives the columns payload, error and layout.
 
-    The payload is null unless it can be cast to `payload_type`, so a struct admits objects only.
+    `payload_type` is a struct type or 'variant'. The layout means nothing without a payload.
     The generator yields exactly one row. Spark pushes no filter on a generator's output below it,
     whereas a filter on a plain projection would parse the document again for each field.
     """
     payloads = " ".join(
-        f"WHEN '{place}' THEN try_variant_get({parsed}, '{path}', '{payload_type}')"
+        f"WHEN '{place}' THEN {_object_at(parsed, path, payload_type)}"
         for place, (parsed, path, _) in _PLACES.items()
     )
     layouts = " ".join(f"WHEN '{place}' THEN '{name}'" for place, (_, _, name) in _PLACES.items())
@@ -77,7 +77,16 @@ def _parse(text: str) -> str:
 
 
 def _is_whole(parsed: str) -> str:
-    return f"(try_variant_get({parsed}, '$[1].end_of_answer', 'struct<>') IS NOT NULL)"
+    return _is_object(parsed, "$[1].end_of_answer")
+
+
+def _is_object(parsed: str, path: str) -> str:
+    return f"(try_variant_get({parsed}, '{path}', 'struct<>') IS NOT NULL)"
+
+
+def _object_at(parsed: str, path: str, sql_type: str) -> str:
+    value = f"try_variant_get({parsed}, '{path}', '{sql_type}')"
+    return f"if({_is_object(parsed, path)}, {value}, NULL)" if sql_type == "variant" else value
 
 
 def _has(parsed: str, path: str) -> str:

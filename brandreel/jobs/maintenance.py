@@ -42,8 +42,8 @@ def write_typed_results(
 ) -> dict[Analysis, Table]:
     """Write each result table below `folder` with its typed payload and error beside the document.
 
-    Every report takes these rows in place of the stored ones. It then parses no JSON and reads only
-    the Parquet columns of the fields that it uses.
+    Every report takes these rows in place of the stored ones, and then parses no JSON. The views
+    and the dashboard even read only the Parquet columns of the fields that they use.
     """
 
     def write(analysis: Analysis) -> Table:

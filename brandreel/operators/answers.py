@@ -14,6 +14,9 @@ from brandreel.functions.documents import answer_generator, parsing_columns
 from brandreel.functions.text import name_key
 from brandreel.operators.partitioning import spread_narrow_scan
 
+# The payload as JSON text, undeclared keys included. It cannot be selected along with its fields.
+WHOLE_PAYLOAD = "to_json(payload)"
+
 
 def parse_answers(rows: DataFrame, document: str, payload_type: str) -> DataFrame:
     """`rows` with the payload, error and layout of the JSON text in the column `document`.
@@ -142,6 +145,8 @@ def _select(
 
 
 def _payload_type(analysis: Analysis, columns: Sequence[str], each: str | None) -> str:
+    if any(WHOLE_PAYLOAD in column for column in columns):
+        return "variant"
     paths = _named_fields(columns, "payload")
     if each:
         paths += [f"{each}.{field}" for field in _named_fields(columns, "item")] or [each]

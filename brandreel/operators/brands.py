@@ -14,8 +14,8 @@ from brandreel.operators.answers import of_stage, select_latest, with_name_keys
 from brandreel.operators.dashboard import FAILS_COMPLIANCE, NEEDS_MODERATION
 from brandreel.operators.graphs import page_rank
 from brandreel.operators.ranking import top_per_group
-from brandreel.operators.skew import lookup_join, with_group_aggregates
-from brandreel.runtime import materialize, materialize_counted, materialize_measured
+from brandreel.operators.skew import lookup_join
+from brandreel.runtime import materialize_counted, materialize_measured
 
 # A longer list of brands is paired up in tiles of this many by this many, on several tasks.
 _BRANDS_PER_TILE = 64
@@ -58,8 +58,10 @@ def brand_share_of_voice(sentiment: DataFrame) -> DataFrame:
         F.coalesce(name_key("content_category"), F.lit("unknown")).alias("category"),
         "brand",
     ).agg(F.count_distinct(source_of("file_path")).alias("videos"))
-    totalled = with_group_aggregates(materialize(videos), ["week", "category"], total="sum(videos)")
-    return totalled.selectExpr("week", "category", "brand", "videos", "videos / total AS share")
+    totals = videos.groupBy("week", "category").agg(*named(total="sum(videos)"))
+    return videos.join(totals, ["week", "category"]).selectExpr(
+        "week", "category", "brand", "videos", "videos / total AS share"
+    )
 
 
 def brand_sentiment_trend(sentiment: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def complete_media(
 ) -> DataFrame:
     """`rows` with the document, typed payload and error of one call about the file in `handle`.
 
-    Calls run in the partitions that `rows` has; `spread_calls` sizes those.
+    Calls run in the partitions that `rows` has; `spread_calls` sizes those. Every action on the
+    result makes the calls again, so store it before using it twice.
     """
     return _with_answer(rows, model_function(model, shape)(F.lit(prompt), F.col(handle)), shape)
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brandreel.limits import MIB
-from brandreel.sources.filesystem import Location
+from brandreel.sources.filesystem import input_bytes, input_file_count
 
 _ROW_GROUP_BYTES = 128 * MIB
 _BYTES_WORTH_A_TASK = MIB // 4
@@ -22,14 +21,12 @@ def spread_narrow_scan(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
+    cores, files = rows.sparkSession.sparkContext.defaultParallelism, input_file_count(rows)
+    if files >= cores:
         return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
+    size = input_bytes(rows)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks <= 2 * len(files) or size >= cores * _ROW_GROUP_BYTES:
+    if tasks <= 2 * files or size >= cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(tasks)
 

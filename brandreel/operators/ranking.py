@@ -11,7 +11,9 @@ from brandreel.functions.measures import named
 from brandreel.operators.partitioning import task_count
 from brandreel.runtime import materialize, materialize_counted
 
-ROWS_PER_SORT = 100_000
+# Up to this many rows are one range. More are spread over all cores, in ranges of bounded size.
+FEW_ROWS = 20_000
+ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 20_000
 
 
@@ -23,11 +25,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     copies of one row spread over several ranges.
     """
     stored, count = materialize_counted(rows.withColumn("_id", F.monotonically_increasing_id()))
-    if count <= ROWS_PER_SORT:
+    if count <= FEW_ROWS:
         only_range = stored.coalesce(1).sortWithinPartitions(*order)
         return only_range.selectExpr(*rows.columns, f"monotonically_increasing_id() + 1 AS {name}")
 
-    ranges = min(task_count(rows.sparkSession, count, ROWS_PER_SORT), MAX_RANGES)
+    ranges = min(task_count(rows.sparkSession, count, ROWS_PER_RANGE), MAX_RANGES)
     # Range bounds come from a sample, so the sizes and the rows must be read from one stored sort.
     ordered = materialize(
         stored.repartitionByRange(ranges, *order, "_id")

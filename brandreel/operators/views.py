@@ -18,7 +18,7 @@ from brandreel.analyses import (
     VIDEO,
     Analysis,
 )
-from brandreel.operators.answers import of_stage, select_answers, select_answers_sql
+from brandreel.operators.answers import WHOLE_PAYLOAD, of_stage, select_answers, select_answers_sql
 from brandreel.operators.skew import left_join_all
 
 
@@ -188,12 +188,11 @@ def video_combined_view_sql(videos: str, results: Mapping[Analysis, str]) -> str
 
 
 def _combined_part(analysis: Analysis) -> FlatView:
-    fields = ", ".join(f"payload.{name}" for name in analysis.shape.fields)
     return FlatView(
         analysis,
         columns=(
             "file_path",
-            f"if(payload IS NULL, NULL, to_json(struct({fields}))) AS {analysis.document}",
+            f"{WHOLE_PAYLOAD} AS {analysis.document}",
             f"error AS {analysis.name}_error",
             f"{analysis.stamp} AS {_combined_stamp(analysis)}",
         ),

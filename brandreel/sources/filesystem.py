@@ -6,8 +6,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -15,6 +16,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files `rows` are read from. Their names, which may be millions, stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from, at one call for each."""
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())
+
+
 class Location:
     """A path or URI on any file system that Spark can reach."""
 
@@ -43,6 +54,9 @@ class Location:
         statuses = self._system.listStatus(self._path)
         return {status.getPath().getName(): status.getLen() for status in statuses}
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def create(self, text: str) -> None:
         """Write a small file that must not exist yet."""
         stream = self._system.create(self._path, False)

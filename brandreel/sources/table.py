@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brandreel.sources.filesystem import Location, escape_glob
+from brandreel.sources.filesystem import Location, escape_glob, input_file_count
 
 # Spark's file stream skips files much older than the newest it has seen unless told otherwise.
 ANY_FILE_AGE = "365000d"
 # A stream works off a backlog in batches of this size, so that a stop undoes a bounded amount.
 STREAM_OPTIONS = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": str(8 << 30)}
 
+_COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class Table:
     """A Parquet folder whose contents can be replaced without readers ever seeing half of them.
@@ -39,8 +41,10 @@ class Table:
         return max(numbers, default=None)
 
     def create_if_absent(self) -> None:
-        if not self.exists():
-            self.replace(self.read())
+        """Leave at least one Parquet file, from which SQL readers learn the columns."""
+        rows = self.read()
+        if not input_file_count(rows):
+            self.append(rows)
 
     def read(self) -> DataFrame:
         """The rows stored at this moment; none if the table is absent."""
@@ -64,24 +68,36 @@ class Table:
                    WHERE generation = (SELECT max(int(value)) FROM text.`{path}/commits`)"""
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows`, matching columns by name, and create the table if it is absent."""
+        """Add `rows`, matching columns by name, and create the table if it is absent.
+
+        Each task's rows count as soon as the task ends. A job that dies thus keeps the work that
+        it has finished, and leaves nothing behind that a later job would commit by mistake.
+        """
         generation = self.generation()
         if generation is None:
-            self.replace(rows)
-        else:
-            self._conform(rows).write.mode("append").parquet(self._folder(generation))
+            generation = self._next_generation()
+            Location(self.spark, self._folder(generation)).make_folder()
+            self._commit(generation)
+        writer = self._conform(rows).write.options(**_COMMIT_EACH_TASK)
+        writer.mode("append").parquet(self._folder(generation))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, in one step once all of them are written."""
-        generation = max(self._started_generations(), default=-1) + 1
+        generation = self._next_generation()
         self._conform(rows).write.parquet(self._folder(generation))
-        Location(self.spark, f"{self.path}/commits/{generation}").create(str(generation))
+        self._commit(generation)
 
     def superseded(self) -> list[str]:
         """The folders of earlier generations, which no new reader will open."""
         current = self.generation() or 0
         return [self._folder(number) for number in self._started_generations() if number < current]
 
+    def _commit(self, generation: int) -> None:
+        Location(self.spark, f"{self.path}/commits/{generation}").create(str(generation))
+
+    def _next_generation(self) -> int:
+        return max(self._started_generations(), default=-1) + 1
+
     def _started_generations(self) -> list[int]:
         names = Location(self.spark, f"{self.path}/rows").entries()
         return sorted(int(name.split("=")[1]) for name in names if name.startswith("generation="))

@@ -67,4 +67,5 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 4)
+    monkeypatch.setattr(ranking, "FEW_ROWS", 4)
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 4)

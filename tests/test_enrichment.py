@@ -2,9 +2,11 @@
 
 import os
 import threading
+import time
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 
 from brandreel.analyses import (
@@ -66,6 +68,24 @@ def test_a_lost_task_leaves_one_row_per_file(spark, warehouse):
     assert stored(warehouse, SENTIMENT, *BRAND) == [(path, path, None) for path in sorted(paths)]
 
 
+def test_a_job_that_dies_keeps_the_answers_of_its_finished_tasks(spark, warehouse, calls):
+    def answer(request):
+        if request.file.path == "7":
+            time.sleep(2)
+            os._exit(1)
+        return {"primary_brand": request.file.path}
+
+    paths = [str(number) for number in range(30)]
+    rebuild_catalog(warehouse, VIDEO, listing(spark, *paths))
+    with pytest.raises(Py4JJavaError):
+        analyze_files(warehouse, SENTIMENT, Model(answer))
+    kept = {path for (path,) in stored(warehouse, SENTIMENT, "file_path")}
+
+    analyze_files(warehouse, SENTIMENT, calls.model())
+    assert kept and calls.subjects() == sorted(set(paths) - kept)
+    assert stored(warehouse, SENTIMENT, *BRAND) == [(path, path, None) for path in sorted(paths)]
+
+
 def test_mentions_come_from_the_earliest_successful_transcript(spark, warehouse, calls):
     transcripts = [
         ("a", {"value": {"text": "partial"}, "error": ""}, 0),

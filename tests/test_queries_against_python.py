@@ -26,15 +26,14 @@ from tests.comparison import assert_same_rows, records, rows_of
 CASTS = {"string": as_text, "double": as_number, "boolean": as_flag}
 
 
-def cast(value, shape):
-    if isinstance(shape, Record):
-        if not isinstance(value, dict):
-            return None
-        fields = {name: cast(value.get(name), field) for name, field in shape.fields.items()}
-        return {name: field for name, field in fields.items() if field is not None}
-    if isinstance(shape, ListOf):
-        return [cast(it, shape.element) for it in value] if isinstance(value, list) else None
-    return CASTS[shape.sql_type](value)
+def canonical(text):
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+
+
+def fits(value, shape):
+    if isinstance(shape, Record | ListOf):
+        return isinstance(value, dict if isinstance(shape, Record) else list)
+    return CASTS[shape.sql_type](value) is not None
 
 
 def broken_rules(value, shape, prefix=""):
@@ -42,7 +41,7 @@ def broken_rules(value, shape, prefix=""):
         given, path = value.get(name), prefix + name
         if given is None:
             yield from [(path, "missing")] * field.required
-        elif cast(given, field) is None:
+        elif not fits(given, field):
             yield path, "type"
         elif isinstance(field, Record):
             yield from broken_rules(given, field, f"{path}.")
@@ -57,7 +56,7 @@ def check_combined_view(spark, folder):
     matches = [defaultdict(list) for _ in FILE_ANALYSES]
     for found, analysis in zip(matches, FILE_ANALYSES):
         for row in answers(folder, analysis):
-            answer = cast(row["payload"], analysis.shape), row["error"], row["stamp"]
+            answer = canonical(json.dumps(row["payload"])), row["error"], row["stamp"]
             found[row["stage"], row["file_path"]].append(answer)
     expected = [
         (video["file_path"], video["file_name"], *sum(zip(*combination), ()))
@@ -68,7 +67,7 @@ def check_combined_view(spark, folder):
         )
     ]
     actual = [
-        (*row[:2], *(text and json.loads(text) for text in row[2:7]), *row[7:])
+        (*row[:2], *(canonical(text or "null") for text in row[2:7]), *row[7:])
         for row in rows_of(views.video_combined_view(spark, folder))
     ]
     assert_same_rows(actual, expected)

@@ -76,7 +76,8 @@ def test_left_join_all_spreads_a_hot_key_of_any_input(
 
 
 def test_copies_of_one_row_are_numbered_on_several_tasks(spark, fixed_partitions, monkeypatch):
-    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 500)
+    monkeypatch.setattr(ranking, "FEW_ROWS", 500)
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 500)
     numbered = ranking.with_position(mostly_one_key(spark).select("key"), ["key"], "place")
     keys = [-1] * 3600 + list(range(0, 4000, 10))
     assert rows_of(numbered, "place", "key") == list(enumerate(keys, 1))
