@@ -124,6 +124,8 @@ def _retry(spark: SparkSession, options: Options) -> None:
 
 def _watch(spark: SparkSession, options: Options) -> None:
     """Catalog and analyse files as they arrive in the stage folders."""
+    if not _stage_roots(options):
+        raise SystemExit("Name a folder to watch with --video or --audio.")
     warehouse, models = _warehouse(spark, options), options.models
     interval = None if options.once else options.interval
     running = []

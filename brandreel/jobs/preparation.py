@@ -63,7 +63,8 @@ def chunk_media(
     re-encoded and else skipped, and an unreadable one gets the action 'error'. Outputs go to
     `chunks/` inside each file's folder, or to the same relative folder below `output`. Every chunk
     is a row of its own, so many tasks share one huge file. Inputs are never changed, and a rerun
-    overwrites the outputs without taking them for inputs.
+    overwrites the outputs without taking them for inputs. It deletes none, so use a new `output`
+    when the limit changes.
     """
     root, listing = _inputs(spark, source, pattern, recursive)
     output_root = root if output is None else Location(spark, output).qualified()
@@ -79,8 +80,7 @@ def chunk_media(
     with Location(spark, output_root).working_folder() as encoded_root:
         spread = files.repartition(tasks, "file_path")
         probed = materialize(reencode_media(spread, tool, root, encoded_root))
-        plan = _plan_outputs(probed, limit, tool, in_place).repartition(tasks, "file_path", "piece")
-        return Prepared(materialize(apply_media_plan(plan, tool, output_root)))
+        return _write(_plan_outputs(probed, limit, tool, in_place), tasks, tool, output_root)
 
 
 def transcode_orders(probed: DataFrame, limit: int = MAX_COMPLETION_BYTES) -> DataFrame:
@@ -110,11 +110,21 @@ def transcode_videos(
         "*",
         f"bigint(rint(start_s * {FRAMES_PER_SECOND})) AS first_frame",
         f"bigint(rint(end_s * {FRAMES_PER_SECOND})) AS end_frame",
+        "string(NULL) AS error",
     )
     tasks = task_count(probed.sparkSession, measured["total"] * limit, MEDIA_BYTES_PER_TASK)
-    return Prepared(
-        materialize(apply_media_plan(plan.repartition(tasks, "output_path"), tool, root))
+    return _write(plan, tasks, tool, root)
+
+
+def _write(plan: DataFrame, tasks: int, tool: MediaTool, output_root: str) -> Prepared:
+    """Carry out `plan`. Of two inputs that claim one output, the second gets an error instead."""
+    owner = "min(file_path) OVER (PARTITION BY claim)"
+    checked = (
+        plan.withColumn("claim", F.coalesce("output_path", F.concat("file_path", F.lit("/"))))
+        .repartition(tasks, "claim")
+        .withColumn("error", F.expr(f"if(file_path = {owner}, error, 'Name taken by ' || {owner})"))
     )
+    return Prepared(materialize(apply_media_plan(checked, tool, output_root)))
 
 
 def _inputs(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brandreel.analyses import MODERATION
 from brandreel.learning.holdout import HELD_OUT
-from brandreel.operators.answers import select_latest
+from brandreel.operators.answers import join_by_file, select_latest
 from brandreel.operators.brands import compliance_outcomes
 from brandreel.shapes import ListOf, Record
 
@@ -31,11 +31,8 @@ def safety_examples(moderation: DataFrame, compliance: DataFrame) -> DataFrame:
     """`moderation_features` with the audited brand_safety_score, if there is one on the scale."""
     on_scale = f"brand_safety_score BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}"
     scores = compliance_outcomes(compliance).where(on_scale)
-    return (
-        moderation_features(moderation)
-        .join(scores, "file_path", "left")
-        .selectExpr("file_path", HELD_OUT, "brand_safety_score", "features")
-    )
+    rows = join_by_file(moderation_features(moderation), scores, how="left")
+    return rows.selectExpr("file_path", HELD_OUT, "brand_safety_score", "features")
 
 
 def train_safety_score(examples: DataFrame) -> LinearRegressionModel:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from brandreel.functions.measures import named
 from brandreel.operators.ranking import with_position
 from brandreel.operators.skew import lookup_join
-from brandreel.runtime import materialize, materialize_counted
+from brandreel.runtime import materialize, materialize_counted, run_concurrently
 
 # Each category has a dimension to itself; should there be more than this, the rarest share theirs.
 MAX_DIMENSIONS = 1 << 16
@@ -21,10 +22,11 @@ MAX_DIMENSIONS = 1 << 16
 _CHANNELS_PER_TASK = 50_000
 
 
-def segment_channels(categories: DataFrame, segments: int = 8, seed: int = 7) -> DataFrame:
+def segment_channels(categories: DataFrame, segments: int = 8, starts: int = 3) -> DataFrame:
     """Per channel its videos, main_category and the k-means `segment` of its category shares.
 
-    `categories` has the number of `videos` per channel and category.
+    `categories` has the number of `videos` per channel and category. The best of several `starts`
+    is kept, and the same rows always give the same segments.
     """
     categories = materialize(categories)
     totals = categories.groupBy("category").agg(*named(total="sum(videos)"))
@@ -52,8 +54,12 @@ def segment_channels(categories: DataFrame, segments: int = 8, seed: int = 7) ->
     tasks = math.ceil(count / _CHANNELS_PER_TASK)
     ordered = channels.repartition(tasks, "channel").sortWithinPartitions("channel")
     profiles = materialize(_with_profile(ordered, dimensions))
-    model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(profiles)
-    return model.transform(profiles).select(*columns)
+    # The other solver, which works on blocks, fails on fewer distinct profiles than segments.
+    settings = {"k": segments, "solver": "row", "tol": 1e-2, "predictionCol": "segment"}
+    attempts = (KMeans(seed=seed, **settings) for seed in range(starts))
+    models = run_concurrently(profiles.sparkSession, (partial(it.fit, profiles) for it in attempts))
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
+    return tightest.transform(profiles).select(*columns)
 
 
 def _with_profile(channels: DataFrame, dimensions: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from brandreel.analyses import TRANSCRIPTION, VIDEO
 from brandreel.learning.holdout import HELD_OUT
 from brandreel.learning.text import classify, train_classifiers
-from brandreel.operators.answers import of_stage, select_latest
+from brandreel.operators.answers import join_by_file, of_stage, select_latest
 from brandreel.operators.brands import moderation_outcomes
 from brandreel.operators.dashboard import NEEDS_MODERATION
 
@@ -21,11 +21,10 @@ def triage_examples(transcriptions: DataFrame, moderation: DataFrame) -> DataFra
     texts = select_latest(videos, TRANSCRIPTION, "file_path", "payload.text")
     flagged = f"""CASE WHEN {NEEDS_MODERATION} THEN true
                        WHEN moderation_action = 'approve' THEN false END"""
-    return (
-        texts.where("text IS NOT NULL")
-        .join(moderation_outcomes(moderation), "file_path", "left")
-        .selectExpr("file_path", HELD_OUT, f"{flagged} AS flagged", "text")
+    rows = join_by_file(
+        texts.where("text IS NOT NULL"), moderation_outcomes(moderation), how="left"
     )
+    return rows.selectExpr("file_path", HELD_OUT, f"{flagged} AS flagged", "text")
 
 
 def train_triage(examples: DataFrame) -> PipelineModel:

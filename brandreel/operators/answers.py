@@ -103,6 +103,17 @@ def file_keys(rows: DataFrame) -> list[str]:
     return [name for name in ("stage", "file_path") if name in rows.columns]
 
 
+def join_by_file(first: DataFrame, *others: DataFrame, how: str = "inner") -> DataFrame:
+    """Join tables that have one row per file_path, such as those of `select_latest`.
+
+    They are partitioned alike, so a merge join shuffles nothing. Left to itself Spark might
+    broadcast one, misled by how well JSON compresses.
+    """
+    return reduce(
+        lambda left, right: left.join(right.hint("merge"), "file_path", how), others, first
+    )
+
+
 def of_stage(rows: DataFrame, stage: str) -> DataFrame:
     """The rows of one stage, identified by their path alone."""
     return rows.where(f"stage = '{stage}'").drop("stage")

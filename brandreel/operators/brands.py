@@ -10,7 +10,7 @@ from brandreel.functions.measures import named
 from brandreel.functions.paths import source_of
 from brandreel.functions.text import name_key
 from brandreel.functions.times import utc_day, utc_week
-from brandreel.operators.answers import of_stage, select_latest, with_name_keys
+from brandreel.operators.answers import join_by_file, of_stage, select_latest, with_name_keys
 from brandreel.operators.dashboard import FAILS_COMPLIANCE, NEEDS_MODERATION
 from brandreel.operators.graphs import page_rank
 from brandreel.operators.ranking import top_per_group
@@ -154,12 +154,9 @@ def seen_versus_spoken(sentiment: DataFrame, mentions: DataFrame) -> DataFrame:
         "payload.brand_mentions.brand_name AS spoken_names",
         "payload.brand_mentions.sentiment AS spoken_sentiments",
     )
-    sides = ", ".join(
-        f"'{side}', {side}_names, {side}_sentiments" for side in ("seen", "spoken")
-    )
+    sides = ", ".join(f"'{side}', {side}_names, {side}_sentiments" for side in ("seen", "spoken"))
     elements = (
-        seen.where("answered")
-        .join(spoken.where("answered"), "file_path")
+        join_by_file(seen.where("answered"), spoken.where("answered"))
         .selectExpr("file_path", f"stack(2, {sides}) AS (side, names, sentiments)")
         .selectExpr("file_path", "side", "inline(arrays_zip(names, sentiments)) AS (brand, tone)")
     )
@@ -187,11 +184,8 @@ def brand_risk_exposure(
     sentiment: DataFrame, moderation: DataFrame, compliance: DataFrame
 ) -> DataFrame:
     """Per brand, its videos, how many are flagged or failing, and their mean safety score."""
-    videos = (
-        brands_per_video(sentiment)
-        .join(moderation_outcomes(moderation), "file_path", "left")
-        .join(compliance_outcomes(compliance), "file_path", "left")
-    )
+    outcomes = moderation_outcomes(moderation), compliance_outcomes(compliance)
+    videos = join_by_file(brands_per_video(sentiment), *outcomes, how="left")
     return (
         videos.selectExpr("*", "explode(brands) AS brand")
         .groupBy("brand")
@@ -260,11 +254,9 @@ def campaign_shortlist(
         "payload.campaign_opportunity_score",
         "payload.campaign_angle_suggestion AS campaign_angle",
     ).where("campaign_opportunity_score IS NOT NULL")
+    outcomes = moderation_outcomes(moderation), compliance_outcomes(compliance)
     candidates = (
-        with_name_keys(positive, "brand")
-        .join(scored, "file_path")
-        .join(compliance_outcomes(compliance), "file_path")
-        .join(moderation_outcomes(moderation), "file_path")
+        join_by_file(with_name_keys(positive, "brand"), scored, *outcomes)
         .where("brand != 'none'")
         .where("moderation_action = 'approve' AND approval_recommendation = 'approve'")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from brandreel.analyses import SENTIMENT, VIDEO
 from brandreel.functions.measures import named
 from brandreel.functions.paths import channel_of
-from brandreel.operators.answers import of_stage, select_latest, with_name_keys
+from brandreel.operators.answers import join_by_file, of_stage, select_latest, with_name_keys
 from brandreel.operators.brands import brands_per_video, compliance_outcomes, moderation_outcomes
 from brandreel.operators.dashboard import FAILS_COMPLIANCE, NEEDS_MODERATION
 from brandreel.operators.ranking import median_per_group
@@ -19,13 +19,10 @@ def channel_scorecard(
 ) -> DataFrame:
     """Per channel: its cataloged videos and bytes, its safety record and its most shown brand."""
     newest_size = "max(struct(ingested_at, file_size_bytes)).file_size_bytes"
+    sizes = of_stage(catalog, VIDEO).groupBy("file_path").agg(*named(size=newest_size))
+    outcomes = moderation_outcomes(moderation), compliance_outcomes(compliance)
     videos = materialize(
-        of_stage(catalog, VIDEO)
-        .groupBy("file_path")
-        .agg(*named(size=newest_size))
-        .join(brands_per_video(sentiment), "file_path", "left")
-        .join(moderation_outcomes(moderation), "file_path", "left")
-        .join(compliance_outcomes(compliance), "file_path", "left")
+        join_by_file(sizes, brands_per_video(sentiment), *outcomes, how="left")
         .withColumn("channel", channel_of("file_path"))
         .drop("file_path")
     )

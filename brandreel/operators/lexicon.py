@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandreel.analyses import MENTIONS
 from brandreel.functions.measures import named
 from brandreel.functions.text import lower_case, split_sentences, tokens, whole_term_pattern
 from brandreel.operators.answers import file_keys, with_name_keys
 from brandreel.operators.skew import lookup_join
+from brandreel.operators.summaries import summarize_transcripts
+from brandreel.runtime import materialize
 
 
 def lexicon_mentions(transcripts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -51,6 +54,40 @@ def lexicon_mentions(transcripts: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def lexicon_answers(transcripts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Rows for the mentions table, made of `lexicon_mentions` and extracted summaries.
+
+    With them every report about mentions works without a text model. `transcripts` has one row per
+    file, with stage, file_path, file_name, transcript and transcribed_at.
+    """
+    keys, texts = file_keys(transcripts), materialize(transcripts)
+    element = "struct(brand AS brand_name, sentiment, mention_type, mention_context, mention_count)"
+    mentions = (
+        lexicon_mentions(texts, lexicon)
+        .groupBy(*keys)
+        .agg(
+            *named(
+                found=f"sort_array(collect_list({element}))",
+                paid="count_if(mention_type = 'paid')",
+                organic="count_if(mention_type = 'organic')",
+            )
+        )
+    )
+    payload = """struct(
+        coalesce(found, array()) AS brand_mentions,
+        paid + organic AS total_brands_identified,
+        summary AS transcript_summary,
+        struct(content_category, key_themes, paid AS paid_mention_count,
+               organic AS organic_mention_count) AS marketing_insights)"""
+    return (
+        summarize_transcripts(texts)
+        .join(mentions.hint("merge"), keys, "left")
+        .fillna(0, ["paid", "organic"])
+        .withColumn(MENTIONS.document, F.expr(f"to_json({payload})"))
+        .select(*MENTIONS.columns)
+    )
+
+
 def match_terms(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     """A copy of each row per `term` and `kind` in its `text`, with the number of its `matches`.
 

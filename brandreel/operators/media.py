@@ -71,7 +71,8 @@ def apply_media_plan(plan: DataFrame, tool: MediaTool, output_root: str) -> Data
     """Write each planned output, and return file_path, action, output_path, frames, size, error.
 
     A row of `plan` asks for the frames from first_frame to end_frame of the file_path below
-    source_root, or for all of it if they are null. A row without output_path is passed on.
+    source_root, or for all of it if they are null. A row that has an error or no output_path
+    is passed on.
     """
 
     def write(
@@ -80,25 +81,18 @@ def apply_media_plan(plan: DataFrame, tool: MediaTool, output_root: str) -> Data
         output_path: str | None,
         first_frame: int | None,
         end_frame: int | None,
+        error: str | None,
     ) -> dict:
-        if output_path is None:
-            return {}
+        if output_path is None or error is not None:
+            return {"error": error}
         frames = None if first_frame is None else range(first_frame, end_frame)
         with MediaFile(output_root, output_path).replacing() as draft:
             tool.write(MediaFile(source_root, file_path), draft, frames)
             return {"frames": tool.probe(draft).frames, "size": draft.stored_size()}
 
-    arguments = ["source_root", "file_path", "output_path", "first_frame", "end_frame"]
-    written = _per_file(write, "frames bigint, size bigint", arguments)
-    earlier_error = "error" if "error" in plan.columns else "NULL"
-    return plan.withColumn("written", written).selectExpr(
-        "file_path",
-        "action",
-        "output_path",
-        "written.frames",
-        "written.size",
-        f"coalesce({earlier_error}, written.error) AS error",
-    )
+    arguments = ["source_root", "file_path", "output_path", "first_frame", "end_frame", "error"]
+    written = plan.withColumn("written", _per_file(write, "frames bigint, size bigint", arguments))
+    return written.select("file_path", "action", "output_path", "written.*")
 
 
 def _per_file(step: Callable[..., dict], fields: str, arguments: list[str]) -> Column:

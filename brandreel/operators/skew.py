@@ -73,7 +73,7 @@ def left_join_all(
     """
     slices, dealers = _plan_slices(counted_in or inputs, key)
     if not slices:
-        return reduce(lambda left, right: left.join(right, key, "left"), inputs)
+        return _merge_all(inputs, [key])
 
     pairs = (F.lit(part) for pair in slices.items() for part in pair)
     slice_count = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
@@ -91,15 +91,17 @@ def left_join_all(
         return rows.withColumn(f"_dealt_{index}", is_own)
 
     marks = [f"_dealt_{index}" for index in range(len(inputs))]
-    joined = reduce(
-        lambda left, right: left.join(right, [key, "_slice"], "left"),
-        map(sliced, range(len(inputs))),
-    )
+    joined = _merge_all([sliced(index) for index in range(len(inputs))], [key, "_slice"])
     # A slice that was dealt no row must not pass for a key without a match.
     filled = ~F.col(key).isin(list(slices)) | F.expr(" OR ".join(marks))
     return joined.where(filled).drop("_slice", *marks)
 
 
+def _merge_all(inputs: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+    # Wide rows that are small on disk must not be mistaken for something to broadcast.
+    return reduce(lambda left, right: left.join(right.hint("merge"), keys, "left"), inputs)
+
+
 def _hot_values(rows: DataFrame, key: str) -> list:
     counts = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS} AND {key} IS NOT NULL")
     return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

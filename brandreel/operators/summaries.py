@@ -28,7 +28,7 @@ _FAINT_LEAN = 0.2
 def summarize_transcripts(
     transcripts: DataFrame, seeds: Mapping[str, str] = CATEGORY_SEEDS
 ) -> DataFrame:
-    """The summary, content_category and key_themes of each file's `transcript`.
+    """Replace each file's `transcript` by its summary, content_category and key_themes.
 
     Transcripts that contain the `seeds` of a category teach which other words lean to it, and a
     transcript gets the category that its words lean to most. Its themes are its most frequent and
@@ -60,13 +60,13 @@ def summarize_transcripts(
             )
         )
     )
-    described = texts.join(profiles, keys, "left").selectExpr(
-        *keys,
-        "transcript",
+    described = texts.join(profiles.hint("merge"), keys, "left").selectExpr(
+        *texts.columns,
         f"coalesce(category, '{UNCATEGORIZED}') AS content_category",
         "coalesce(key_themes, array()) AS key_themes",
     )
-    return described.select(*keys, _summary().alias("summary"), "content_category", "key_themes")
+    kept = [name for name in texts.columns if name != "transcript"]
+    return described.select(*kept, _summary().alias("summary"), "content_category", "key_themes")
 
 
 def _vocabulary(texts: DataFrame, text_count: int, seeds: Mapping[str, str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brandreel.analyses import MENTIONS, TRANSCRIPTION
 from brandreel.functions.measures import named
 from brandreel.functions.text import lower_case
-from brandreel.operators.answers import file_keys, select_answers, select_latest
+from brandreel.operators.answers import file_keys, one_row_per_file, select_answers, select_latest
 from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_counted
 
@@ -35,10 +35,9 @@ def latest_transcripts(transcriptions: DataFrame) -> DataFrame:
 
 
 def best_transcripts(transcriptions: DataFrame) -> DataFrame:
-    """The file and `transcript` of each file's latest row among those that have no error."""
-    latest = f"max_by(transcript, struct(transcribed_at, {TRANSCRIPTION.document}))"
-    rows = successful_transcripts(transcriptions)
-    return rows.groupBy(*file_keys(rows)).agg(*named(transcript=latest))
+    """Each file's latest row of the `successful_transcripts`, without its document."""
+    rows = successful_transcripts(transcriptions).drop(TRANSCRIPTION.document)
+    return one_row_per_file(rows, "max", "transcribed_at", "transcript")
 
 
 def pending_transcripts(transcriptions: DataFrame, mentions: DataFrame) -> DataFrame:

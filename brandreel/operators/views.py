@@ -180,11 +180,12 @@ def video_combined_view(catalog: DataFrame, results: Mapping[Analysis, DataFrame
 
 def video_combined_view_sql(videos: str, results: Mapping[Analysis, str]) -> str:
     """`video_combined_view` as a SQL query over queries for the video catalog and results."""
+    parts = {it.name: _combined_part(it).sql(results[it]) for it in FILE_ANALYSES}
     joins = " ".join(
-        f"LEFT JOIN ({_combined_part(analysis).sql(results[analysis])}) USING (file_path)"
-        for analysis in FILE_ANALYSES
+        f"LEFT JOIN ({sql}) AS {name} USING (file_path)" for name, sql in parts.items()
     )
-    return f"SELECT {', '.join(_combined_columns())} FROM ({videos}) {joins}"
+    return f"""SELECT /*+ MERGE({", ".join(parts)}) */ {", ".join(_combined_columns())}
+               FROM ({videos}) {joins}"""
 
 
 def _combined_part(analysis: Analysis) -> FlatView:

@@ -27,6 +27,13 @@ def lexicon_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.lexicon_mentions(texts, library.read("lexicon_terms"))
 
 
+def lexicon_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole mentions answer for each transcribed file, made without a text model."""
+    library = open_library(spark, data_dir)
+    texts = transcripts.best_transcripts(library.results(TRANSCRIPTION))
+    return lexicon.lexicon_answers(texts, library.read("lexicon_terms"))
+
+
 def ungrounded_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions that the text model reported although the transcript does not bear them out."""
     return transcripts.ungrounded_mentions(*read_results(spark, data_dir, MENTIONS, TRANSCRIPTION))
@@ -35,4 +42,4 @@ def ungrounded_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short summary, a content category and key themes for each successfully transcribed file."""
     texts = transcripts.best_transcripts(*read_results(spark, data_dir, TRANSCRIPTION))
-    return summaries.summarize_transcripts(texts)
+    return summaries.summarize_transcripts(texts.select("stage", "file_path", "transcript"))

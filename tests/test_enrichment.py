@@ -121,7 +121,7 @@ def test_a_broken_analysis_holds_up_no_other_and_the_next_cycle_completes_it(
     spark, warehouse, calls
 ):
     rebuild_catalog(warehouse, VIDEO, listing(spark, "v"))
-    with stopping_at(TREND.table, MENTIONS.table), pytest.raises(CycleError) as raised:
+    with stopping_at(TREND.table, f"video_{MENTIONS.table}"), pytest.raises(CycleError) as raised:
         run_cycle(warehouse, calls.models())
     assert set(raised.value.problems) == {("trend", VIDEO), ("mentions", VIDEO)}
     assert sum(report.appended for report in raised.value.reports) == 4

@@ -197,6 +197,14 @@ def test_chunks_hold_all_samples_and_a_rerun_changes_nothing(spark, tmp_path):
     )
 
 
+def test_two_inputs_never_write_the_same_output(spark, tmp_path):
+    root = write_tree(tmp_path, {"a.wav": wav(SAMPLES), "a_chunk_000.wav": wav(b"abc", bits=8)})
+    outputs = chunk_media(spark, root, pattern="*.wav", limit=4000, tool=WavTool()).outputs
+    refused = outputs.where("error IS NOT NULL")
+    assert rows_of(refused, "file_path", "error") == [("a_chunk_000.wav", "Name taken by a.wav")]
+    assert SAMPLES.startswith(samples_of(tmp_path / "chunks/a_chunk_000.wav"))
+
+
 def test_a_single_file_and_an_output_folder(spark, tmp_path):
     write_tree(tmp_path, {"in/a [1].wav": wav(SAMPLES), "in/b.wav": wav(SAMPLES)})
     settings = {

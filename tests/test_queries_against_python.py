@@ -9,8 +9,13 @@ import numpy as np
 import pytest
 
 from brandreel.analyses import FILE_ANALYSES, MENTIONS, SENTIMENT, TRANSCRIPTION, VIDEO_ANALYSES
+from brandreel.operators.lexicon import lexicon_mentions
+from brandreel.operators.transcripts import best_transcripts
+from brandreel.operators.validation import validate_responses
+from brandreel.operators.views import BRAND_MENTIONS_FLAT
 from brandreel.plans import brands, monitoring, transcripts, views
 from brandreel.shapes import ListOf, Record
+from brandreel.sources.library import Library
 from tests.brute_force import (
     answers,
     as_flag,
@@ -27,7 +32,7 @@ CASTS = {"string": as_text, "double": as_number, "boolean": as_flag}
 
 
 def canonical(text):
-    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+    return text and json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 
 
 def fits(value, shape):
@@ -56,7 +61,7 @@ def check_combined_view(spark, folder):
     matches = [defaultdict(list) for _ in FILE_ANALYSES]
     for found, analysis in zip(matches, FILE_ANALYSES):
         for row in answers(folder, analysis):
-            answer = canonical(json.dumps(row["payload"])), row["error"], row["stamp"]
+            answer = canonical(as_text(row["payload"])), row["error"], row["stamp"]
             found[row["stage"], row["file_path"]].append(answer)
     expected = [
         (video["file_path"], video["file_name"], *sum(zip(*combination), ()))
@@ -67,7 +72,7 @@ def check_combined_view(spark, folder):
         )
     ]
     actual = [
-        (*row[:2], *(canonical(text or "null") for text in row[2:7]), *row[7:])
+        (*row[:2], *map(canonical, row[2:7]), *row[7:])
         for row in rows_of(views.video_combined_view(spark, folder))
     ]
     assert_same_rows(actual, expected)
@@ -147,6 +152,16 @@ def test_transcript_prompts(spark, folder):
     assert_same_rows(actual, [(*row, prompt) for row, prompt in zip(expected, prompts)])
 
 
+def test_lexicon_answers_are_valid_and_read_back_as_the_mentions_found(spark, folder):
+    library, made = Library(spark, folder), transcripts.lexicon_answers(spark, folder)
+    texts = best_transcripts(library.results(TRANSCRIPTION))
+    found = lexicon_mentions(texts, library.read("lexicon_terms"))
+    flat = BRAND_MENTIONS_FLAT.of(made).withColumnRenamed("brand_name", "brand")
+    assert rows_of(flat, *found.columns) == rows_of(found)
+    assert rows_of(validate_responses({MENTIONS: made})) == []
+    assert rows_of(made, "stage", "file_path") == rows_of(texts, "stage", "file_path")
+
+
 def test_brand_reach(spark, folder, tmp_path):
     files = defaultdict(set)
     for analysis, field in ((SENTIMENT, "brands_detected"), (MENTIONS, "brand_mentions")):
