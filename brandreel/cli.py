@@ -75,6 +75,8 @@ def _chunk(spark: SparkSession, options: Options) -> None:
     prepared.outputs.where("error IS NOT NULL").select("file_path", "error").show(truncate=False)
     prepared.manifest().show(truncate=False)
     prepared.totals().show()
+    if options.manifest:
+        prepared.manifest().write.parquet(options.manifest)
 
 
 def _load(spark: SparkSession, options: Options) -> None:
@@ -152,12 +154,12 @@ def _watch(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite the result tables to one row per file, and print the folders no longer in use."""
+    """Rewrite the result tables to one row per file, and print the paths no longer in use."""
     warehouse = _warehouse(spark, options)
     maintenance.compact_warehouse(warehouse)
     for table in warehouse.tables():
-        for folder in table.superseded():
-            print(folder)
+        for path in table.superseded():
+            print(path)
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
@@ -209,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_chunk)
     option("source", help="a media file or a folder")
     option("--output", help="folder for the outputs; by default chunks/ beside each input")
+    option("--manifest", help="a new folder for the whole manifest, as Parquet")
     option("--pattern", default="*.mp4")
     option("--max-mib", type=float, default=MAX_COMPLETION_BYTES / MIB)
     option("--tool", choices=_TOOLS, default="ffmpeg")

@@ -24,7 +24,7 @@ from brandreel.operators.inference import model_function, no_file, spread_calls
 from brandreel.operators.ranking import with_position
 from brandreel.operators.skew import fits_broadcast, lookup_join
 from brandreel.operators.transcripts import mention_prompt, pending_transcripts
-from brandreel.runtime import materialize_counted
+from brandreel.runtime import materialize_counted, store_as_table
 from brandreel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -114,7 +114,8 @@ def drain_backlog(
     """
     pending, count = materialize_counted(_pending_files(warehouse, analysis, stage))
     size = batch_size or max(math.ceil(count / batches), 1)
-    queue = with_position(pending, ["ingested_at", "file_path"], "place")
+    # As sorted Parquet, the queue lets each batch read its own part only.
+    queue = store_as_table(with_position(pending, ["ingested_at", "file_path"], "place"))
     reports = []
     for done in range(0, count, size):
         batch = queue.where(f"place > {done} AND place <= {done + size}")

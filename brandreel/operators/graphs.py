@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
 from brandreel.operators.skew import lookup_join
-from brandreel.runtime import fresh_folder, materialize, materialize_measured
+from brandreel.runtime import materialize, materialize_measured, store_as_table
 
 _SCORE_TOTALS = {"total": "sum(score)", "stranded": "sum(if(out_weight IS NULL, score, 0))"}
 
@@ -57,13 +55,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass a node and its label both adopt the smallest label next to the node, and a node
     also jumps to the label of its label, so long chains halve rather than shrink by one link.
     """
-    folder = fresh_folder(edges.sparkSession, "components")
     links = materialize(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
     nearest = links.groupBy(F.expr("a AS node")).agg(*named(component="least(a, min(b))"))
-    labels, count, changed = _store(nearest.selectExpr("*", "node AS previous"), f"{folder}/0")
-    for step in itertools.count(1):
-        if not changed:
-            return labels
+    labels, count, changed = _store(nearest.selectExpr("*", "node AS previous"))
+    while changed:
         pairs = links.union(labels)
         labelled = pairs
         for end in ("a", "b"):
@@ -75,7 +70,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         adopted = offers.groupBy("node").agg(
             *named(component="min(label_b)", previous="max(previous)")
         )
-        labels, count, changed = _store(adopted, f"{folder}/{step}")
+        labels, count, changed = _store(adopted)
+    return labels
 
 
 def _pass_scores_on(
@@ -98,12 +94,10 @@ def _pass_scores_on(
     )
 
 
-def _store(labels: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+def _store(labels: DataFrame) -> tuple[DataFrame, int, int]:
     """The stored labels, their number, and how many of them differ from the previous ones."""
     # Unlike a checkpoint, a table also resets the size estimates, which each self-join multiplies.
-    counts = Observation()
-    measures = named(nodes="count(*)", changed="count_if(component != previous)")
-    kept = labels.observe(counts, *measures).select("node", "component")
-    kept.write.parquet(path)
-    stored = labels.sparkSession.read.schema(kept.schema).parquet(path)
-    return stored, counts.get["nodes"], counts.get["changed"]
+    stored, counts = materialize_measured(
+        labels, store_as_table, nodes="count(*)", changed="count_if(component != previous)"
+    )
+    return stored.select("node", "component"), counts["nodes"], counts["changed"]

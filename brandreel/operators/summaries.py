@@ -37,6 +37,8 @@ def summarize_transcripts(
     keys = file_keys(transcripts)
     texts, text_count = materialize_counted(transcripts)
     vocabulary, size = materialize_counted(_vocabulary(texts, text_count, seeds))
+    # One shuffle of whole texts serves every grouping by file, so that their words need none.
+    texts = texts.repartition(*keys)
     counts = (
         texts.select(*keys, F.explode(words(lower_case("transcript"))).alias("word"))
         .groupBy(*keys, "word")

@@ -1,4 +1,4 @@
-"""Queries that learn from the stored answers. Each predicts with the model as it was saved.
+"""Queries that learn from the stored answers. Each saves its model for later use.
 
 A fifth of the files is `held_out` of training, so their rows show how good the predictions are.
 `model_path` must not exist yet.

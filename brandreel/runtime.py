@@ -10,7 +10,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+
+from brandreel.functions.measures import named
+from brandreel.sources.filesystem import escape_glob
 
 T = TypeVar("T")
 
@@ -66,11 +68,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def store_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as Parquet: filters can skip parts of it, and its size is known."""
+    path = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def materialize_measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **aggregates: str
+) -> tuple[DataFrame, dict]:
     """Materialize `rows` and take the named SQL aggregates of them in the same pass."""
     observation = Observation()
-    measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    stored = materialize(rows.observe(observation, *measures))
+    stored = store(rows.observe(observation, *named(**aggregates)))
     return stored, observation.get
 
 

@@ -36,9 +36,7 @@ class Table:
 
     def generation(self) -> int | None:
         """The number of the generation in force, None before the first write."""
-        commits = Location(self.spark, f"{self.path}/commits").entries()
-        numbers = (int(name) for name, size in commits.items() if name.isdigit() and size)
-        return max(numbers, default=None)
+        return max(self._committed_generations(), default=None)
 
     def create_if_absent(self) -> None:
         """Leave at least one Parquet file, from which SQL readers learn the columns."""
@@ -88,12 +86,21 @@ class Table:
         self._commit(generation)
 
     def superseded(self) -> list[str]:
-        """The folders of earlier generations, which no new reader will open."""
+        """The folders and commit records of earlier generations, which no new reader needs."""
         current = self.generation() or 0
-        return [self._folder(number) for number in self._started_generations() if number < current]
+        folders = (self._folder(it) for it in self._started_generations() if it < current)
+        commits = (self._commit_file(it) for it in self._committed_generations() if it < current)
+        return [*folders, *commits]
 
     def _commit(self, generation: int) -> None:
-        Location(self.spark, f"{self.path}/commits/{generation}").create(str(generation))
+        Location(self.spark, self._commit_file(generation)).create(str(generation))
+
+    def _commit_file(self, generation: int) -> str:
+        return f"{self.path}/commits/{generation}"
+
+    def _committed_generations(self) -> list[int]:
+        commits = Location(self.spark, f"{self.path}/commits").entries()
+        return sorted(int(name) for name, size in commits.items() if name.isdigit() and size)
 
     def _next_generation(self) -> int:
         return max(self._started_generations(), default=-1) + 1

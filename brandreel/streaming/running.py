@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brandreel.sources.table import KeyedTable
@@ -11,6 +14,7 @@ SYNC_INTERVAL = "1 minute"
 ANALYSIS_INTERVAL = "5 minutes"
 
 _POLL_SECONDS = 5
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -22,7 +26,8 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
 def keep_current(aggregate: DataFrame, table: KeyedTable, interval: str | None) -> StreamingQuery:
     """Upsert into `table` the rows of a streaming `aggregate` that each batch changes."""
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return start(writer, table.checkpoint, interval)
+    with _state_partition_per_core(aggregate.sparkSession):
+        return start(writer, table.checkpoint, interval)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -34,3 +39,16 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream's first start fixes its state partitions, by default at 200 on any cluster."""
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

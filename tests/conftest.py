@@ -11,6 +11,8 @@ from tests.builders import write_library
 from tests.fakes import CallLog
 from tests.odd_library import odd_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("databases")),
             # No result may depend on the time zone or the locale, so both are awkward ones.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.driver.extraJavaOptions": "-Duser.language=tr",
+            "spark.driver.extraJavaOptions": f"-Duser.language=tr {QUICK_START}",
         }
     )
     session.sparkContext.setLogLevel("OFF")

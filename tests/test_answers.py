@@ -75,6 +75,14 @@ def test_fields_are_cast_one_by_one(spark):
     ]
 
 
+def test_a_repeated_key_does_not_spoil_an_answer(spark):
+    stored = results(
+        spark, SENTIMENT, ("a", '{"primary_brand": "Acme", "primary_brand": "Zembla"}')
+    )
+    fields = select_answers(stored, SENTIMENT, "payload.primary_brand", "error")
+    assert rows_of(fields) == [("Zembla", None)]
+
+
 def test_only_lists_have_elements_and_only_objects_have_fields(spark):
     stored = results(
         spark,
