@@ -18,6 +18,12 @@ def name_key(text: Column | str) -> Column:
     return lower_case(F.nullif(F.trim(text), F.lit("")))
 
 
+def distinct_name_keys(texts: Column | str) -> Column:
+    """The sorted, distinct `name_key`s of an array of texts, without blank ones; never null."""
+    keys = F.array_except(F.transform(texts, name_key), F.expr("array(string(NULL))"))
+    return F.sort_array(F.coalesce(keys, F.array()))
+
+
 def split_sentences(text: Column | str) -> Column:
     """The sentences of a text, which end at ASCII white space after '.', '!' or '?'."""
     return F.split(F.btrim(text, F.lit(" \t\n\v\f\r")), r"(?<=[.!?])\s+")

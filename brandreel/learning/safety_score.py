@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brandreel.analyses import MODERATION
 from brandreel.learning.holdout import HELD_OUT
 from brandreel.operators.answers import join_by_file, select_latest
-from brandreel.operators.brands import compliance_outcomes
+from brandreel.operators.outcomes import compliance_outcomes
 from brandreel.shapes import ListOf, Record
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 10

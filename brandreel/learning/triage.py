@@ -9,8 +9,7 @@ from brandreel.analyses import TRANSCRIPTION, VIDEO
 from brandreel.learning.holdout import HELD_OUT
 from brandreel.learning.text import classify, train_classifiers
 from brandreel.operators.answers import join_by_file, of_stage, select_latest
-from brandreel.operators.brands import moderation_outcomes
-from brandreel.operators.dashboard import NEEDS_MODERATION
+from brandreel.operators.outcomes import NEEDS_MODERATION, moderation_outcomes
 
 LABELS = {"flagged": (False, True)}
 

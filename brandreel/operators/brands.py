@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandreel.analyses import COMPLIANCE, MENTIONS, MODERATION, SENTIMENT, TREND, VIDEO
+from brandreel.analyses import MENTIONS, SENTIMENT, TREND, VIDEO
 from brandreel.functions.measures import named
 from brandreel.functions.paths import source_of
-from brandreel.functions.text import name_key
+from brandreel.functions.text import distinct_name_keys, name_key
 from brandreel.functions.times import utc_day, utc_week
 from brandreel.operators.answers import join_by_file, of_stage, select_latest, with_name_keys
-from brandreel.operators.dashboard import FAILS_COMPLIANCE, NEEDS_MODERATION
 from brandreel.operators.graphs import page_rank
+from brandreel.operators.outcomes import (
+    FAILS_COMPLIANCE,
+    NEEDS_MODERATION,
+    brands_per_video,
+    compliance_outcomes,
+    moderation_outcomes,
+)
 from brandreel.operators.ranking import top_per_group
 from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_counted, materialize_measured
@@ -29,24 +35,6 @@ def latest_appearances(sentiment: DataFrame, *columns: str) -> DataFrame:
     return with_name_keys(rows, "brand")
 
 
-def brands_per_video(sentiment: DataFrame) -> DataFrame:
-    """file_path and the sorted, distinct `brands` of each video, possibly none."""
-    names = "payload.brands_detected.brand_name AS names"
-    rows = select_latest(sentiment, SENTIMENT, "file_path", names)
-    return rows.select("file_path", _distinct_names("names").alias("brands"))
-
-
-def moderation_outcomes(moderation: DataFrame) -> DataFrame:
-    """file_path and moderation_action of each video's latest moderation answer."""
-    return select_latest(moderation, MODERATION, "file_path", "payload.moderation_action")
-
-
-def compliance_outcomes(compliance: DataFrame) -> DataFrame:
-    """file_path, approval_recommendation and brand_safety_score of each video's latest audit."""
-    fields = ("payload.approval_recommendation", "payload.brand_safety_score")
-    return select_latest(compliance, COMPLIANCE, "file_path", *fields)
-
-
 def brand_share_of_voice(sentiment: DataFrame) -> DataFrame:
     """Each brand's videos per week and content category, and their share among all brands there.
 
@@ -125,7 +113,7 @@ def brand_rivalry_rank(sentiment: DataFrame) -> DataFrame:
         "payload.brands_detected.role AS roles",
     )
     own, rivals = (
-        _distinct_names(F.expr(f"filter(names, (name, i) -> roles[i] = '{role}')"))
+        distinct_name_keys(F.expr(f"filter(names, (name, i) -> roles[i] = '{role}')"))
         for role in ("primary", "competitor")
     )
     casts = roles.groupBy(own.alias("firsts"), rivals.alias("seconds")).count()
@@ -287,8 +275,3 @@ def _count_pairs(lists: DataFrame, wanted: str) -> DataFrame:
         .groupBy("brand_a", "brand_b")
         .agg(*named(files="sum(count)"))
     )
-
-
-def _distinct_names(names: Column | str) -> Column:
-    keys = F.array_except(F.transform(names, name_key), F.expr("array(string(NULL))"))
-    return F.sort_array(F.coalesce(keys, F.array()))

@@ -8,8 +8,13 @@ from brandreel.analyses import SENTIMENT, VIDEO
 from brandreel.functions.measures import named
 from brandreel.functions.paths import channel_of
 from brandreel.operators.answers import join_by_file, of_stage, select_latest, with_name_keys
-from brandreel.operators.brands import brands_per_video, compliance_outcomes, moderation_outcomes
-from brandreel.operators.dashboard import FAILS_COMPLIANCE, NEEDS_MODERATION
+from brandreel.operators.outcomes import (
+    FAILS_COMPLIANCE,
+    NEEDS_MODERATION,
+    brands_per_video,
+    compliance_outcomes,
+    moderation_outcomes,
+)
 from brandreel.operators.ranking import median_per_group
 from brandreel.runtime import materialize
 

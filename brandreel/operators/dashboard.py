@@ -11,13 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandreel.analyses import FAILING_RECOMMENDATIONS, FLAGGED_ACTIONS
+from brandreel.analyses import FLAGGED_ACTIONS
 from brandreel.functions.measures import named, percentage
+from brandreel.operators.outcomes import FAILS_COMPLIANCE, NEEDS_MODERATION
 from brandreel.operators.ranking import ranked_counts, with_position
 
-NEEDS_MODERATION = f"moderation_action IN {FLAGGED_ACTIONS}"
-FAILS_COMPLIANCE = f"approval_recommendation IN {FAILING_RECOMMENDATIONS}"
-
 PLATFORMS = {"YouTube": "youtube_safe", "TikTok": "tiktok_safe", "Instagram": "instagram_safe"}
 
 BRAND_DETAIL_COLUMNS = (

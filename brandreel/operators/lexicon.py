@@ -13,42 +13,35 @@ from brandreel.operators.skew import lookup_join
 from brandreel.operators.summaries import summarize_transcripts
 from brandreel.runtime import materialize
 
+CUES = ("positive", "negative", "sponsor")
+
 
 def lexicon_mentions(transcripts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per file and listed brand: its matches, first sentence, sentiment, and paid or organic.
 
     `transcripts` has one `transcript` per file. `lexicon` has a `term` of the `kind` 'brand' or of
-    the cues 'positive', 'negative' and 'sponsor', which count in the sentences that name the brand.
+    one of the `CUES`, which count in the sentences that name the brand.
     """
     keys = file_keys(transcripts)
     sentences = transcripts.select(
         *keys, F.posexplode(split_sentences("transcript")).alias("place", "sentence")
     )
-    per_sentence = (
-        match_terms(sentences, "sentence", lexicon)
-        .groupBy(*keys, "place", "sentence")
-        .agg(
-            *named(
-                brands="collect_list(if(kind = 'brand', struct(term AS brand, matches), NULL))",
-                positive="any(kind = 'positive')",
-                negative="any(kind = 'negative')",
-                sponsored="any(kind = 'sponsor')",
-            )
-        )
-    )
+    sentence = f"OVER (PARTITION BY {', '.join(keys)}, place)"
+    cues = (f"any(kind = '{cue}') {sentence} AS {cue}" for cue in CUES)
+    cued = match_terms(sentences, "sentence", lexicon).selectExpr("*", *cues)
     sentiment = """CASE WHEN any(positive) AND any(negative) THEN 'mixed'
                         WHEN any(positive) THEN 'positive'
                         WHEN any(negative) THEN 'negative'
                         ELSE 'neutral' END"""
     return (
-        per_sentence.selectExpr("*", "inline(brands)")
-        .groupBy(*keys, "brand")
+        cued.where("kind = 'brand'")
+        .groupBy(*keys, F.expr("term AS brand"))
         .agg(
             *named(
                 mention_count="sum(matches)",
                 mention_context="min_by(sentence, place)",
                 sentiment=sentiment,
-                mention_type="if(any(sponsored), 'paid', 'organic')",
+                mention_type="if(any(sponsor), 'paid', 'organic')",
             )
         )
     )
@@ -103,9 +96,11 @@ def match_terms(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     tokenized = rows.withColumn("_lowered", lower_case(text)).withColumn(
         "_token", F.explode(F.array_distinct(tokens("_lowered")))
     )
+    # Most terms occur once, and those need no second search.
+    once = "locate(term, _lowered, instr(_lowered, term) + 1) = 0"
+    matches = f"if({once}, 1, regexp_count(_lowered, _pattern))"
     return (
         lookup_join(tokenized, terms, ["_token"], lookup_rows=lexicon.count())
-        .where("contains(_lowered, term)")
-        .selectExpr(*rows.columns, "term", "kind", "regexp_count(_lowered, _pattern) AS matches")
-        .where("matches > 0")
+        .where("contains(_lowered, term) AND _lowered RLIKE _pattern")
+        .selectExpr(*rows.columns, "term", "kind", f"{matches} AS matches")
     )

@@ -19,8 +19,8 @@ from brandreel.functions.paths import chunk_number_of, source_of
 from brandreel.functions.times import clock_seconds
 from brandreel.limits import MAX_COMPLETION_BYTES
 from brandreel.operators.answers import of_stage, select_answers, select_latest
-from brandreel.operators.brands import brands_per_video, compliance_outcomes, moderation_outcomes
 from brandreel.operators.chunking import chunk_seconds
+from brandreel.operators.outcomes import brands_per_video, compliance_outcomes, moderation_outcomes
 from brandreel.operators.skew import lookup_join
 
 HARM_CATEGORIES = tuple(MODERATION.shape.fields["moderation_categories"].fields)

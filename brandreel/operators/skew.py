@@ -76,7 +76,8 @@ def left_join_all(
         return _merge_all(inputs, [key])
 
     pairs = (F.lit(part) for pair in slices.items() for part in pair)
-    slice_count = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
+    is_hot = F.col(key).isin(list(slices))
+    slice_count = F.when(is_hot, F.create_map(*pairs)[F.col(key)]).otherwise(1)
     every_slice = F.explode(F.sequence(F.lit(0), slice_count - 1))
     one_slice = F.pmod(F.hash(F.monotonically_increasing_id()), slice_count)
 
@@ -93,7 +94,7 @@ def left_join_all(
     marks = [f"_dealt_{index}" for index in range(len(inputs))]
     joined = _merge_all([sliced(index) for index in range(len(inputs))], [key, "_slice"])
     # A slice that was dealt no row must not pass for a key without a match.
-    filled = ~F.col(key).isin(list(slices)) | F.expr(" OR ".join(marks))
+    filled = ~is_hot | F.expr(" OR ".join(marks))
     return joined.where(filled).drop("_slice", *marks)
 
 

@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed counts arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Recording the Python call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
