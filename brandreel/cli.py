@@ -31,9 +31,9 @@ from brandreel.runtime import build_session
 from brandreel.sources.folders import list_media
 from brandreel.sources.library import Library, open_library
 from brandreel.sources.warehouse import Warehouse
-from brandreel.streaming import analyses as analysis_streams
-from brandreel.streaming.catalog import stage_changes, sync_catalog
-from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish
+from brandreel.streaming.analyses import stream_arrivals_to_results, stream_independently
+from brandreel.streaming.catalog import stage_changes
+from brandreel.streaming.running import ANALYSIS_INTERVAL, finish
 
 Options = argparse.Namespace
 
@@ -133,23 +133,10 @@ def _watch(spark: SparkSession, options: Options) -> None:
     running = []
     for stage in _stage_roots(options):
         changes = stage_changes(warehouse, stage, options.max_files)
-        if not options.independent:
-            running.append(
-                analysis_streams.stream_arrivals_to_results(
-                    warehouse, stage, changes, models, interval
-                )
-            )
-            continue
-        running.append(sync_catalog(warehouse, stage, changes, interval and SYNC_INTERVAL))
-        if options.once:
-            finish(running.pop())
-        running.append(
-            analysis_streams.stream_transcript_mentions(warehouse, stage, models, interval)
-        )
-        for analysis in _due(VIDEO_ANALYSES, stage):
-            running.append(
-                analysis_streams.stream_analysis(warehouse, analysis, models.media, interval)
-            )
+        if options.independent:
+            running.extend(stream_independently(warehouse, stage, changes, models, interval))
+        else:
+            running.append(stream_arrivals_to_results(warehouse, stage, changes, models, interval))
     finish(*running)
 
 

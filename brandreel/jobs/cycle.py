@@ -53,9 +53,8 @@ def run_cycle(
         model = models.for_analysis(analysis)
         attempt(analysis, stage, partial(analyze_files, warehouse, analysis, model, stage, files))
         if analysis is TRANSCRIPTION:
-            attempt(
-                MENTIONS, stage, partial(extract_mentions, warehouse, models.text, stage, files)
-            )
+            mentions = partial(extract_mentions, warehouse, models.text, stage, files)
+            attempt(MENTIONS, stage, mentions)
 
     stages = STAGES if arrivals is None else arrivals
     due = [(each, stage) for stage in stages for each in FILE_ANALYSES if stage in each.stages]

@@ -201,5 +201,5 @@ def _ask(
         )
     )
     report = RunReport(analysis.name, stage, run_at, **counts.get)
-    log.info("%s", report)
+    log.info("%s %s: %d appended, %d failed", stage, analysis.name, report.appended, report.failed)
     return report

@@ -38,15 +38,15 @@ def publish_views(warehouse: Warehouse, database: str | None = None) -> list[str
     warehouse.create_tables()
     results = {analysis: warehouse.results(analysis, VIDEO).sql() for analysis in FILE_ANALYSES}
     queries = {name: view.sql(results[view.analysis]) for name, view in _FLAT_VIEWS.items()}
-    queries["video_combined_view"] = video_combined_view_sql(
-        warehouse.catalog(VIDEO).sql(), results
-    )
-    kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-    statements = (
-        f"CREATE OR REPLACE {kind} {prefix}{name} AS {sql}" for name, sql in queries.items()
-    )
-    run_concurrently(warehouse.spark, (partial(warehouse.spark.sql, sql) for sql in statements))
-    return [prefix + name for name in queries]
+    videos = warehouse.catalog(VIDEO).sql()
+    queries["video_combined_view"] = video_combined_view_sql(videos, results)
+
+    def publish(name: str) -> str:
+        kind, full_name = ("VIEW", f"{database}.{name}") if database else ("TEMPORARY VIEW", name)
+        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {full_name} AS {queries[name]}")
+        return full_name
+
+    return run_concurrently(warehouse.spark, (partial(publish, name) for name in queries))
 
 
 def refresh_dashboard(library: Library, folder: str) -> dict[str, Table]:

@@ -13,18 +13,20 @@ _ROW_GROUP_BYTES = 128 * MIB
 _BYTES_WORTH_A_TASK = MIB // 4
 
 
-def spread_narrow_scan(rows: DataFrame) -> DataFrame:
+def spread_narrow_scan(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Deal `rows` over the cores if they come from too few row groups to occupy them.
 
     Compressed JSON is small on disk and slow to parse, and a row group is read by one task. A table
-    with a file or a full row group for every core is never shuffled here.
+    with a file or a full row group for every core is never shuffled here. A stream does not know
+    its files, so it needs the rows `stored` so far to judge by.
     """
-    if rows.isStreaming:
+    stored = rows if stored is None else stored
+    if stored.isStreaming:
         return rows
-    cores, files = rows.sparkSession.sparkContext.defaultParallelism, input_file_count(rows)
+    cores, files = rows.sparkSession.sparkContext.defaultParallelism, input_file_count(stored)
     if files >= cores:
         return rows
-    size = input_bytes(rows)
+    size = input_bytes(stored)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks <= 2 * files or size >= cores * _ROW_GROUP_BYTES:
         return rows

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandreel.analyses import AUDIO, COMPLIANCE, MODERATION, SENTIMENT, VIDEO
+from brandreel.analyses import AUDIO, COMPLIANCE, MODERATION, SENTIMENT, VIDEO, Analysis
 from brandreel.jobs.catalog import import_library
 from brandreel.operators.catalog import CATALOG_COLUMNS
+from brandreel.operators.partitioning import spread_narrow_scan
 from brandreel.runtime import fresh_folder
 from brandreel.sources.library import open_library
 from brandreel.sources.warehouse import Warehouse
@@ -50,7 +51,7 @@ def stream_hourly_arrivals(
 def stream_brand_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Appearances, positive share and last sighting of each brand in the sentiment answers."""
     table = reports.brand_stats_table(spark, output or fresh_folder(spark, "brand-stats"))
-    sentiment = open_library(spark, data_dir).stream_results(SENTIMENT)
+    sentiment = _results(spark, data_dir, SENTIMENT)
     finish(reports.track_brand_stats(sentiment, table, interval=None))
     return table.read()
 
@@ -60,12 +61,16 @@ def stream_release_decisions(
 ) -> DataFrame:
     """Each video's release decision from its moderation and compliance answers."""
     table = reports.release_decisions_table(spark, output or fresh_folder(spark, "decisions"))
-    library = open_library(spark, data_dir)
-    moderation, compliance = map(library.stream_results, (MODERATION, COMPLIANCE))
+    moderation, compliance = (_results(spark, data_dir, it) for it in (MODERATION, COMPLIANCE))
     finish(reports.track_release_decisions(moderation, compliance, table, interval=None))
     return table.read()
 
 
+def _results(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFrame:
+    library = open_library(spark, data_dir)
+    return spread_narrow_scan(library.stream_results(analysis), library.results(analysis))
+
+
 def _sync(spark: SparkSession, data_dir: str, output: str | None, stage: str) -> DataFrame:
     library = open_library(spark, data_dir)
     warehouse = Warehouse(spark, output or fresh_folder(spark, "warehouse"))

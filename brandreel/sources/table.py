@@ -46,11 +46,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored at this moment; none if the table is absent."""
-        reader = self.spark.read.schema(self.schema)
         generation = self.generation()
         if generation is None:
-            return reader.parquet().limit(0)
-        return reader.parquet(escape_glob(self._folder(generation)))
+            nulls = ", ".join(f"NULL AS `{name}`" for name in self.schema.names)
+            return self._conform(self.spark.sql(f"SELECT {nulls} LIMIT 0"))
+        return self.spark.read.schema(self.schema).parquet(escape_glob(self._folder(generation)))
 
     def stream(self, **options: str) -> DataFrame:
         """The rows of the generation in force and all that are appended to it, as a stream."""

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from brandreel.analyses import ANALYSES, STAGES, VIDEO, Analysis
 from brandreel.runtime import run_concurrently
+from brandreel.sources.filesystem import Location
 from brandreel.sources.table import Table
 
 
@@ -22,8 +23,9 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.stage_roots = {stage: f"{self.root}/stages/{stage}" for stage in STAGES}
-        self.stage_roots.update(stage_roots or {})
+        roots = {stage: f"{self.root}/stages/{stage}" for stage in STAGES} | dict(stage_roots or {})
+        # Handles outlive this process, so they must not depend on its working directory.
+        self.stage_roots = {stage: Location(spark, it).qualified() for stage, it in roots.items()}
 
     def catalog(self, stage: str) -> Table:
         """A row per upload. `change_id` is the change that added it, null for an imported row."""

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from brandreel.analyses import TRANSCRIPTION, VIDEO, Analysis
+from brandreel.analyses import TRANSCRIPTION, VIDEO, VIDEO_ANALYSES, Analysis
 from brandreel.jobs.catalog import append_inserts
 from brandreel.jobs.cycle import run_cycle
 from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions
@@ -19,7 +19,8 @@ from brandreel.models import Model, Models
 from brandreel.operators.answers import of_stage
 from brandreel.operators.catalog import inserted_files
 from brandreel.sources.warehouse import Warehouse
-from brandreel.streaming.running import ANALYSIS_INTERVAL, start
+from brandreel.streaming.catalog import sync_catalog
+from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish, start
 
 
 def stream_analysis(
@@ -45,6 +46,26 @@ def stream_transcript_mentions(
     return _follow_catalog(warehouse, stage, TRANSCRIPTION, handle, interval)
 
 
+def stream_independently(
+    warehouse: Warehouse,
+    stage: str,
+    changes: DataFrame,
+    models: Models,
+    interval: str | None = ANALYSIS_INTERVAL,
+) -> list[StreamingQuery]:
+    """Start the catalog sync of `stage` and a stream for each analysis, which can fail alone."""
+    warehouse.catalog(stage).create_if_absent()
+    sync = sync_catalog(warehouse, stage, changes, None if interval is None else SYNC_INTERVAL)
+    if interval is None:
+        finish(sync)
+    due = (analysis for analysis in VIDEO_ANALYSES if stage in analysis.stages)
+    return [
+        sync,
+        stream_transcript_mentions(warehouse, stage, models, interval),
+        *(stream_analysis(warehouse, analysis, models.media, interval) for analysis in due),
+    ]
+
+
 def stream_arrivals_to_results(
     warehouse: Warehouse,
     stage: str,
@@ -54,7 +75,7 @@ def stream_arrivals_to_results(
 ) -> StreamingQuery:
     """Catalog each insert of `stage` in the stream `changes`, then run all its analyses.
 
-    This takes the place of the stage's catalog sync and of its separate analysis streams.
+    One stream does all that those of `stream_independently` do, with no wait between them.
     """
 
     def handle(inserts: DataFrame, _: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brandreel.cli import named_queries
 from brandreel.operators import ranking, skew
 from brandreel.operators.graphs import connected_components
+from brandreel.operators.partitioning import spread_narrow_scan
 from brandreel.runtime import shared_folder
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -103,6 +104,15 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert dict(rows_of(components)) == expected
 
 
+def test_only_a_scan_with_too_few_files_is_spread(spark, tmp_path):
+    documents = spark.range(60_000).selectExpr("sha2(string(id), 256) AS document")
+    for files in (1, 4):
+        documents.repartition(files).write.parquet(str(tmp_path / str(files)))
+    narrow, wide = (spark.read.parquet(str(tmp_path / name)) for name in "14")
+    assert largest_share(spread_narrow_scan(narrow)) < 0.3 < largest_share(narrow)
+    assert spread_narrow_scan(wide) is wide
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
