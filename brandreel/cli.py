@@ -10,7 +10,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandreel.analyses import ANALYSES, FILE_ANALYSES, MENTIONS, STAGES, VIDEO_ANALYSES, Analysis
+from brandreel.analyses import ANALYSES, FILE_ANALYSES, MENTIONS, STAGES, Analysis
 from brandreel.jobs import catalog, cycle, enrichment, maintenance, preparation, reporting
 from brandreel.limits import MAX_COMPLETION_BYTES, MIB
 from brandreel.media.ffmpeg import FfmpegTool

@@ -1,9 +1,12 @@
 """Every query that SQL can state gives DuckDB's rows, on ordinary, odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from brandreel.cli import named_queries
 from brandreel.plans.duckdb_sql import statements
+from brandreel.runtime import run_concurrently
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
@@ -24,8 +27,11 @@ CHOOSE_BY_SIZE = [
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def compare(folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+    run_concurrently(spark, (partial(compare, it) for it in (sample_dir, odd_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("name", CHOOSE_BY_SIZE)
