@@ -4,7 +4,7 @@
 2. An LSH forest proposes neighbours. Each document's likeliest ones are confirmed on the full sets,
    which connects most of every group at the cost of two comparisons per document.
 3. Of the other neighbours, only those that would join two components are confirmed. Where a region
-   of the forest was too crowded to compare all its members, an exact filter adds the rest.
+   of the forest was too crowded to compare all its members, an exact search adds the rest.
 """
 
 from __future__ import annotations
@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from brandreel.functions.measures import named
 from brandreel.llm.columns import private_name
 from brandreel.llm.lsh_forest import forest_neighbours, label_agreement, trees_needed
-from brandreel.llm.set_overlap import confirm_links, possible_links, select_documents, store_counted
+from brandreel.llm.set_overlap import (
+    confirm_links,
+    links_between_components,
+    select_documents,
+    store_counted,
+)
 from brandreel.llm.shingles import LABEL_DIGITS, shingle_set, signature
 from brandreel.operators.graphs import connected_components
 from brandreel.operators.skew import lookup_join
@@ -123,11 +128,11 @@ def _connect(distinct_sets: DataFrame, docs: DataFrame, similarity: Similarity)
         confirm_links(_likeliest(candidates), sets, similarity.percent)
     )
 
-    crowd = _with_component(crowded, "doc_id", components, "component")
-    within_crowds = possible_links(store_as_table(sets.join(crowd, "doc_id")), similarity.percent)
+    crowd = sets.join(_with_component(crowded, "doc_id", components, "component"), "doc_id")
+    within_crowds = links_between_components(store_as_table(crowd), similarity.percent)
     undecided = _between_components(_outside_crowds(candidates, crowded), components)
     bridges, count = store_counted(
-        confirm_links(undecided.union(within_crowds), sets, similarity.percent)
+        confirm_links(undecided, sets, similarity.percent).union(within_crowds)
     )
     return connected_components(bridges.union(components)) if count else components
 

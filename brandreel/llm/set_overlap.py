@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from brandreel.functions.measures import named
+from brandreel.llm.words import bounds_of
 from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_measured, store_as_table
 
+# One task compares blocks of about so many shingles.
+BLOCK_SHINGLES = 100_000
+
 
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`rows` as a table in the shared folder, and their number."""
@@ -35,26 +44,68 @@ def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.where(f"{100 + percent}L * {overlap} >= {percent}L * {sizes}").select("a", "b")
 
 
-def possible_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs a < b that include every link between different components of the `sets`.
+def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that join every two components of the `sets` that any link joins.
 
-    `sets` has doc_id, component and shingles. This is prefix and position filtering (Xiao et al.,
-    "Efficient similarity joins for near duplicate detection", 2008). Probes first meet classes of
-    equal component and size, so the members of one large component are never paired up.
+    `sets` has doc_id, component and shingles. Only documents on the very edge of another component
+    have to be compared with it, and only with the members that could be near enough. That is done
+    in blocks, each of which reports one link per document at most, so no list of pairs is built.
+    """
+    roles = store_as_table(_hosts_and_seekers(sets, percent))
+    blocks = {
+        name: f"ceil(sum(size) FILTER (WHERE {side}) / {BLOCK_SHINGLES})"
+        for name, side in (("host_blocks", "is_host"), ("seeker_blocks", "NOT is_host"))
+    }
+    layouts, count = store_counted(roles.groupBy("target").agg(*named(**blocks)))
+    tiled = lookup_join(roles, layouts, ["target"], lookup_rows=count)
+    tiled = tiled.join(sets.select("doc_id", "shingles").hint("merge"), "doc_id")
+    for name, side in (("host_block", "is_host"), ("seeker_block", "NOT is_host")):
+        own, every = f"array(pmod(xxhash64(doc_id), {name}s))", f"sequence(0, {name}s - 1)"
+        tiled = tiled.selectExpr("*", f"explode(if({side}, {own}, {every})) AS {name}")
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _first_links(tile.sort_by([("is_host", "descending")]), percent)
+
+    tiles = tiled.groupBy("target", "host_block", "seeker_block")
+    return tiles.applyInArrow(search, "a long, b long")
+
+
+def _first_links(tile: pa.Table, percent: int) -> pa.Table:
+    """For each seeker in a tile whose hosts come first, one host that it is linked with, if any."""
+    ids, hosts = tile["doc_id"].to_numpy(), pc.sum(tile["is_host"]).as_py()
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    _, codes = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
+    bounds, held, links = bounds_of(sizes), np.zeros(len(codes), np.int64), []
+    for seeker, (start, end) in zip(ids[hosts:], pairwise(bounds[hosts:])):
+        held[codes[start:end]] = 1
+        overlaps = np.add.reduceat(held[codes[: bounds[hosts]]], bounds[:hosts])
+        held[codes[start:end]] = 0
+        linked = (100 + percent) * overlaps >= percent * (sizes[:hosts] + end - start)
+        if linked.any():
+            links.append({"a": seeker, "b": ids[linked.argmax()]})
+    return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+
+def _hosts_and_seekers(sets: DataFrame, percent: int) -> DataFrame:
+    """Per `target` component, the seekers outside it and the hosts in it that may be linked.
+
+    This is prefix and position filtering (Xiao et al., "Efficient similarity joins for near
+    duplicate detection", 2008), in which the host is the smaller set. Seekers meet classes of hosts
+    with equal component and size, so the members of one large component are never paired up.
     """
     entries = store_as_table(_prefix_entries(sets, percent))
-    smaller = entries.where("max_partner >= size").toDF(
-        "partner", "partner_component", "partner_size", "shingle", "partner_limit"
-    )
-    keys = ["shingle", "partner_component", "partner_size"]
-    classes = store_as_table(smaller.groupBy(*keys).agg(*named(class_limit="max(partner_limit)")))
-    probes = entries.join(classes, "shingle").where(
-        "component != partner_component AND partner_size <= least(size, max_partner) "
-        "AND size <= class_limit"
+    hosts = entries.where("max_partner >= size").toDF(
+        "host", "target", "host_size", "shingle", "host_limit"
     )
-    pairs = probes.join(smaller, keys).where("size <= partner_limit")
-    ordered = pairs.selectExpr("least(doc_id, partner) AS a", "greatest(doc_id, partner) AS b")
-    return ordered.distinct()
+    keys = ["shingle", "target", "host_size"]
+    classes = store_as_table(hosts.groupBy(*keys).agg(*named(class_limit="max(host_limit)")))
+    fitting = "host_size <= least(size, max_partner) AND size <= class_limit"
+    meetings = entries.join(classes, "shingle").where("component != target")
+    seekers = store_as_table(meetings.where(fitting))
+    sought = hosts.join(seekers.groupBy(*keys).agg(*named(least_size="min(size)")), keys)
+    inside = sought.where("least_size <= host_limit").select("target", "host", "host_size")
+    outside = seekers.selectExpr("target", "doc_id", "size", "false AS is_host")
+    return outside.union(inside.selectExpr("*", "true")).distinct()
 
 
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
