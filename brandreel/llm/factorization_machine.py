@@ -81,14 +81,12 @@ def fit_machine(
     *,
     steps: int = 800,
     rate: float = 0.08,
-    weight_penalty: float = 0.3,
-    factor_penalty: float = 0.01,
+    penalty: float = 0.3,
     seed: int = 0,
 ) -> FactorizationMachine:
     """Minimize the log loss by Adam on random batches, at a falling `rate`.
 
-    The penalty on squared weights is shared among the rows, so it fades as evidence grows. That on
-    squared factors holds per row, and keeps them near 0 unless pairs explain what weights cannot.
+    The `penalty` on squared weights and factors is shared among the rows, so evidence wears it off.
     Without rows of both labels the machine is a constant, below 0.5 unless all labels are 1.
     """
     random = np.random.default_rng(seed)
@@ -100,14 +98,14 @@ def fit_machine(
 
     machine.factors += random.normal(0, 0.05, machine.factors.shape)
     parameters = (machine.bias, machine.weights, machine.factors)
-    penalties = (0, weight_penalty / total, factor_penalty)
+    decays = (0, penalty / total, penalty / total)
     moments = [(np.zeros_like(it), np.zeros_like(it)) for it in parameters]
     for step in range(1, steps + 1):
         batch = random.integers(0, total, min(_BATCH_ROWS, 4 * total))
         slopes = machine.gradients(rows.take(batch), labels[batch])
         pace = rate * (1 - step / (steps + 1)) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for values, slope, penalty, (mean, square) in zip(parameters, slopes, penalties, moments):
-            slope = slope + penalty * values
+        for values, slope, decay, (mean, square) in zip(parameters, slopes, decays, moments):
+            slope = slope + decay * values
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             values -= pace * mean / (np.sqrt(square) + 1e-4)

@@ -22,9 +22,13 @@ from brandreel.llm.training import MAX_TRAINING_ROWS, labelled_sample
 from brandreel.llm.words import Words, as_lists, as_records, bounds_of, byte_class, hash_strings
 from brandreel.runtime import materialize_measured, store_as_table
 
-STEM_LETTERS = (5, 7)
-# The likelihood-ratio statistic that an unrelated term exceeds about once in 10,000 times.
-LEAST_EVIDENCE = 15.0
+STEM_LETTERS = (4, 6)
+# A marker is this many times as common in toxic texts as in others, with a likelihood-ratio
+# statistic that an unrelated term reaches about once in 1,000 times.
+LEAST_LIFT = 4
+LEAST_EVIDENCE = 10.8
+# One marker says more about a remark than about a page, so its count is scaled up to a page.
+REMARK_WORDS, PAGE_WORDS = 30, 300
 
 _LETTERS = byte_class(rb"[a-z0-9\x80-\xFF]")
 _ENCODED = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
@@ -35,8 +39,8 @@ class TermEncoder:
     """Turns texts into rows over the ascending hashed `terms`.
 
     A term that `is_marker` goes with toxicity by itself. Its value grows with the logarithm of its
-    count and is not diluted by the rest of a long text. The other terms are common ones, which may
-    matter in pairs; their values are scaled to unit length in each text.
+    count, and no length of text beyond a page dilutes it. The other terms are common ones, which
+    may matter in pairs; their values are scaled to unit length in each text.
     """
 
     terms: np.ndarray
@@ -53,7 +57,8 @@ class TermEncoder:
         owners, features = entries >> 32, (entries & 0xFFFFFFFF).astype(np.int32)
         is_marker = self.is_marker[features]
         n_common = np.maximum(words.tally(owners[~is_marker]), 1)
-        values = np.where(is_marker, np.log2(1 + counts), n_common[owners] ** -0.5)
+        per_page = counts * PAGE_WORDS / words.counts.clip(REMARK_WORDS, PAGE_WORDS)[owners]
+        values = np.where(is_marker, np.log2(1 + per_page), n_common[owners] ** -0.5)
         return SparseRows(bounds_of(words.tally(owners)), features, values.astype(np.float32))
 
 
@@ -148,7 +153,8 @@ def _choose_terms(
     parts = (f"if({seen} > 0, {seen} * ln({seen} / ({due})), 0)" for seen, due in cells.items())
     telling = (
         counts.withColumn("evidence", F.expr(f"2 * ({' + '.join(parts)})"))
-        .where(f"hits > n * {rate!r}D AND evidence >= {LEAST_EVIDENCE}")
+        .where(f"hits * {clean} > (n - hits) * {LEAST_LIFT * toxic}")
+        .where(f"evidence >= {LEAST_EVIDENCE}")
         .orderBy(F.desc("evidence"), "term")
     )
     markers = [row.term for row in telling.take(max_markers)]
