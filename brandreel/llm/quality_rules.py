@@ -108,7 +108,9 @@ def _time_rules(sample: DataFrame, conditions: list[str]) -> list[dict]:
     # The executor reads its clock between the rules, so no job overhead enters the times.
     readings = [_clock()]
     for condition in conditions:
-        readings += [F.expr(condition).eqNullSafe(True).cast("long"), _clock()]
+        # Outside a branch, Spark would compute what two rules have in common ahead of the clock.
+        rejects = F.when(F.spark_partition_id() >= 0, F.expr(condition))
+        readings += [rejects.eqNullSafe(True).cast("long"), _clock()]
     trace, places = F.col("trace"), range(1, len(readings), 2)
     times = F.array(*(F.sum(trace[place + 1] - trace[place - 1]) for place in places))
     outcomes = (
