@@ -5,8 +5,8 @@ a tier is packed by best fit, and its gaps are filled from the shorter tiers. Th
 tier are then dealt into training steps of equal size and nearly equal attention cost (after Yao et
 al., "Hierarchical balance packing", 2025).
 
-A few thousand documents are enough to fill nearly every gap, so each task packs its own rows, one
-bounded pool at a time. Texts are tokenized once, and neither they nor their tokens are shuffled.
+A few thousand documents are enough to fill nearly every gap, so each task packs and balances its
+own rows, one bounded pool at a time. Texts are tokenized once, and nothing is shuffled.
 """
 
 from __future__ import annotations

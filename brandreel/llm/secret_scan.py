@@ -18,7 +18,7 @@ from brandreel.llm.columns import map_texts
 _KEYWORD = "(?i:password|passwd|secret|token|api_?key)"
 _CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
 
-# By kind of secret: a pattern whose first group is the secret itself, and that group's least length.
+# By kind: a pattern whose first group is the secret itself, and that group's least length.
 SHAPES = {
     "assign": (re.compile(_KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 6),
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
