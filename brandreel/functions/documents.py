@@ -14,6 +14,8 @@ that DataFrames and the published SQL views share one definition.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 UNREADABLE = "unreadable"
 
 _DETAILS = ".structured_output[0].raw_message"
@@ -29,19 +31,28 @@ _PLACES = {
 }
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A model that repeats a key has still answered, and the last value counts.
+
+    Spark offers this only as a session setting, so whatever uses `parsing_columns` turns it on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsing_columns(document: str) -> list[str]:
     """Select items that parse the column `document` once and find where its payload has to be."""
     return [
         f"{_parse(document)} AS _outer",
-        rf"{_is_whole('_outer')} AND {document} RLIKE r'^\s*\{{' AS _readable",
+        rf"{_is_whole('_outer', document)} AND {document} RLIKE r'^\s*\{{' AS _readable",
         f"{_is_object('_outer', '$[0].value')} AS _value_is_object",
         """CASE WHEN _readable AND NOT _value_is_object
                  AND schema_of_variant(try_variant_get(_outer, '$[0].value')) = 'STRING'
                 THEN try_variant_get(_outer, '$[0].value', 'string') END AS _value_text""",
         f"{_parse('_value_text')} AS _inner",
+        f"{_is_whole('_inner', '_value_text')} AS _inner_is_whole",
         f"""CASE WHEN NOT _readable THEN NULL
                  WHEN _value_is_object THEN {_place_within("value")}
-                 WHEN {_is_whole("_inner")} THEN {_place_within("text")}
+                 WHEN _inner_is_whole THEN {_place_within("text")}
                  WHEN {_has("_outer", "$[0].value")} OR {_has("_outer", "$[0].error")} THEN NULL
                  ELSE {_place_within("bare")} END AS _place""",
     ]
@@ -65,19 +76,19 @@ def answer_generator(document: str, payload_type: str) -> str:
                       WHEN NOT _readable THEN '{UNREADABLE}'
                       ELSE coalesce(
                           try_variant_get(_outer, '$[0].error', 'string'),
-                          if(_value_text IS NULL OR {_is_whole("_inner")}, NULL, '{UNREADABLE}'))
+                          if(_value_text IS NULL OR _inner_is_whole, NULL, '{UNREADABLE}'))
                  END,
         'layout', CASE _place {layouts} END)))"""
 
 
 def _parse(text: str) -> str:
-    # Spark stops reading after the first JSON value. In a list that ends with a known mark,
-    # anything that trails the value is a syntax error or displaces the mark.
-    return f"""try_parse_json(concat('[', {text}, ',{{"end_of_answer":{{}}}}]'))"""
+    # Spark stops reading after the first JSON value. In a list that ends with the text's own hash,
+    # anything that trails the value is a syntax error or displaces the hash.
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 
 
-def _is_whole(parsed: str) -> str:
-    return _is_object(parsed, "$[1].end_of_answer")
+def _is_whole(parsed: str, text: str) -> str:
+    return f"(try_variant_get({parsed}, '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
 def _is_object(parsed: str, path: str) -> str:

@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.analyses import VIDEO, Analysis
-from brandreel.functions.documents import answer_generator, parsing_columns
+from brandreel.functions.documents import allow_repeated_keys, answer_generator, parsing_columns
 from brandreel.functions.text import name_key
 from brandreel.operators.partitioning import spread_narrow_scan
 
 # The payload as JSON text, undeclared keys included. It cannot be selected along with its fields.
 WHOLE_PAYLOAD = "to_json(payload)"
 
+# Rows of 64 bits in the filter that marks tied rows. This bounds its broadcast at some tens of MB.
+_TIE_FILTER_ROWS = 1 << 20
+
 
 def parse_answers(rows: DataFrame, document: str, payload_type: str) -> DataFrame:
     """`rows` with the payload, error and layout of the JSON text in the column `document`.
 
     A field that is absent or cannot be cast is null, and no document makes the query fail.
     """
+    allow_repeated_keys(rows.sparkSession)
     parsed = rows.selectExpr("*", *parsing_columns(document))
     kept = (f"`{name}`" for name in rows.columns)
     return parsed.selectExpr(*kept, answer_generator(document, payload_type))
@@ -45,8 +49,24 @@ def select_answers(
 def select_latest(
     results: DataFrame, analysis: Analysis, *columns: str, each: str | None = None
 ) -> DataFrame:
-    """Like `select_answers`, over each file's latest row only."""
-    return _select(latest_rows(results, analysis), analysis, columns, each)
+    """Like `select_answers`, over each file's latest row only, as `latest_rows` defines it.
+
+    The named fields are read in the scan, and only they are shuffled. A document goes along just
+    where it may have to break a tie.
+    """
+    if len(analysis.shape.fields) == 1:
+        # That one field is nearly the whole document, so parsing first would save nothing.
+        return _select(latest_rows(results, analysis), analysis, columns, each)
+    if "payload" in results.columns:
+        rows = _with_tie_breaker(results, results, analysis)
+    else:
+        rows = _with_tie_breaker(spread_narrow_scan(results), results, analysis)
+        rows = parse_answers(rows, analysis.document, _payload_type(analysis, columns, each))
+    needed = {*file_keys(rows), analysis.stamp, "tie_breaker", "payload"}
+    needed.update(re.findall(r"\w+", " ".join(columns)))
+    narrow = rows.select(*(name for name in rows.columns if name in needed))
+    latest = one_row_per_file(narrow, "max", analysis.stamp, "tie_breaker")
+    return _select(latest, analysis, columns, each)
 
 
 def select_answers_sql(
@@ -155,6 +175,23 @@ def _select(
     return rows.selectExpr(*columns)
 
 
+def _with_tie_breaker(rows: DataFrame, stored: DataFrame, analysis: Analysis) -> DataFrame:
+    """`rows` with their document as `tie_breaker` if `stored` has their file and stamp twice.
+
+    The ties are found by keys alone and set bits in a filter of fixed size. A row that hits such a
+    bit by chance carries its document needlessly, which changes no result.
+    """
+    key = f"xxhash64({', '.join(file_keys(rows))}, {analysis.stamp})"
+    tied = stored.groupBy(F.expr(f"{key} AS key")).count().where("count > 1")
+    marks = tied.groupBy(F.expr(f"pmod(key >> 6, {_TIE_FILTER_ROWS}) AS slot")).agg(
+        F.expr("bit_or(shiftleft(1L, int(key & 63))) AS tie_bits")
+    )
+    slotted = rows.selectExpr("*", f"pmod({key} >> 6, {_TIE_FILTER_ROWS}) AS slot")
+    document = f"if(bit_get(tie_bits, int({key} & 63)) = 1, {analysis.document}, NULL)"
+    marked = slotted.join(F.broadcast(marks), "slot", "left")
+    return marked.selectExpr(*rows.columns, f"{document} AS tie_breaker")
+
+
 def _payload_type(analysis: Analysis, columns: Sequence[str], each: str | None) -> str:
     if any(WHOLE_PAYLOAD in column for column in columns):
         return "variant"

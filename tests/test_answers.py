@@ -2,12 +2,20 @@
 
 import json
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from brandreel.analyses import ANALYSES, COMPLIANCE, MODERATION, SENTIMENT
 from brandreel.jobs.maintenance import write_typed_results
-from brandreel.operators.answers import latest_rows, parse_answers, select_answers, typed_answers
+from brandreel.operators import answers
+from brandreel.operators.answers import (
+    latest_rows,
+    parse_answers,
+    select_answers,
+    select_latest,
+    typed_answers,
+)
 from brandreel.operators.brands import brand_risk_exposure
 from brandreel.operators.views import BRAND_SENTIMENT_FLAT
 from brandreel.sources.library import Library
@@ -30,7 +38,7 @@ DOCUMENTS = st.builds(
     lambda value, cut, tail: json.dumps(value, ensure_ascii=False)[:cut] + tail,
     st.dictionaries(KEYS, VALUES, max_size=2) | VALUES,
     st.sampled_from([None] * 6 + [-1, 3]),
-    st.sampled_from([""] * 6 + [" \n", "}", ",1", "] done", "{}"]),
+    st.sampled_from([""] * 6 + [" \n", "}", ",1", "] done", "{}", ",{}", ",7]"]),
 )
 
 
@@ -75,9 +83,11 @@ def test_fields_are_cast_one_by_one(spark):
     ]
 
 
-def test_a_repeated_key_does_not_spoil_an_answer(spark):
+def test_a_repeated_key_does_not_spoil_an_answer_in_any_session(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     stored = results(
-        spark, SENTIMENT, ("a", '{"primary_brand": "Acme", "primary_brand": "Zembla"}')
+        other, SENTIMENT, ("a", '{"primary_brand": "Acme", "primary_brand": "Zembla"}')
     )
     fields = select_answers(stored, SENTIMENT, "payload.primary_brand", "error")
     assert rows_of(fields) == [("Zembla", None)]
@@ -101,6 +111,20 @@ def test_latest_row_goes_by_stamp_then_document(spark):
     assert rows_of(latest, "file_path", SENTIMENT.document) == [("a", None), ("b", "é")]
 
 
+@pytest.mark.parametrize("filter_rows", [1, 1 << 20])
+def test_ties_go_by_the_document_and_not_by_the_fields_read(spark, monkeypatch, filter_rows):
+    monkeypatch.setattr(answers, "_TIE_FILTER_ROWS", filter_rows)
+    versions = [("z", "Old", 1), ("a", "Zembla", 2), ("b", "Acme", 2)]
+    rows = [
+        (str(file), {"note": note, "primary_brand": brand}, hours)
+        for file in range(200)
+        for note, brand, hours in versions[: 2 + file % 2]
+    ]
+    columns = ("int(file_path) % 2", "payload.primary_brand")
+    latest = select_latest(results(spark, SENTIMENT, *rows), SENTIMENT, *columns)
+    assert rows_of(latest) == [(0, "Zembla")] * 100 + [(1, "Acme")] * 100
+
+
 def test_typed_tables_give_the_same_reports_without_parsing(spark, odd_dir, tmp_path, capsys):
     stored = Library(spark, odd_dir).results_of([SENTIMENT, MODERATION, COMPLIANCE])
     typed = [table.read() for table in write_typed_results(stored, str(tmp_path)).values()]
