@@ -11,11 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandreel.analyses import FLAGGED_ACTIONS
+from brandreel.analyses import FAILING_RECOMMENDATIONS, FLAGGED_ACTIONS
 from brandreel.functions.measures import named, percentage
 from brandreel.operators.outcomes import FAILS_COMPLIANCE, NEEDS_MODERATION
 from brandreel.operators.ranking import ranked_counts, with_position
+from brandreel.runtime import materialize
 
+TOP_BRANDS = 20
 PLATFORMS = {"YouTube": "youtube_safe", "TikTok": "tiktok_safe", "Instagram": "instagram_safe"}
 
 BRAND_DETAIL_COLUMNS = (
@@ -58,7 +60,7 @@ def brand_stats(appearances: DataFrame, **further: str) -> DataFrame:
     return counts.withColumn("positive_pct", percentage("positive_count", "total_appearances"))
 
 
-def top_brands(appearances: DataFrame, limit: int = 20) -> DataFrame:
+def top_brands(appearances: DataFrame, limit: int = TOP_BRANDS) -> DataFrame:
     """The `brand_stats` of the most frequent brands, largest first."""
     order = [F.desc("total_appearances"), F.asc_nulls_last("detected_brand")]
     return brand_stats(appearances).orderBy(*order).limit(limit)
@@ -134,22 +136,47 @@ def headline_kpis(appearances: DataFrame, safety: DataFrame, compliance: DataFra
 
 
 def panel_values(appearances: DataFrame, safety: DataFrame, compliance: DataFrame) -> DataFrame:
-    """Every number that the dashboard's charts show, as rows of panel, label and value."""
-    kpis = headline_kpis(appearances, safety, compliance)
-    panels = [
-        kpis.unpivot([], kpis.columns, "label", "value").selectExpr("'kpi' AS panel", "*"),
-        top_brands(appearances).selectExpr("'top_brands'", "detected_brand", "total_appearances"),
-        platform_suitability(safety).selectExpr("'platform_' || status", "platform", "count"),
-        _count_panel("sentiment", appearances, "brand_specific_sentiment"),
-        _count_panel("moderation", safety, "moderation_action"),
-        _count_panel("approval", compliance, "approval_recommendation"),
+    """Every number that the dashboard's charts show, as rows of panel, label and value.
+
+    Each input is read once; the headline figures follow from the counts of the other panels.
+    """
+    platforms = [
+        f"'platform_{status}', '{platform}', int({flag} {test})"
+        for platform, flag in PLATFORMS.items()
+        for status, test in (("safe", "IS TRUE"), ("unsafe", "IS NOT TRUE"))
     ]
-    return reduce(DataFrame.union, panels)
+    brands = ["'top_brands', detected_brand, 1", "'sentiment', brand_specific_sentiment, 1"]
+    marks = [
+        _tally_marks(appearances, brands),
+        _tally_marks(safety, ["'moderation', moderation_action, 1", *platforms]),
+        _tally_marks(compliance, ["'approval', approval_recommendation, 1"]),
+    ]
+    grouped = reduce(DataFrame.union, marks).groupBy("panel", "label")
+    counts = materialize(grouped.agg(*named(value="sum(value)")))
+    largest_first = [F.desc("value"), F.asc_nulls_last("label")]
+    top = counts.where("panel = 'top_brands'").orderBy(*largest_first).limit(TOP_BRANDS)
+    charts = counts.where("panel != 'top_brands' AND label IS NOT NULL")
+    return _kpi_panel(counts).union(top).union(charts)
+
+
+def _tally_marks(rows: DataFrame, entries: list[str]) -> DataFrame:
+    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (panel, label, value)")
 
 
-def _count_panel(panel: str, rows: DataFrame, column: str) -> DataFrame:
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
-    return counts.selectExpr(f"'{panel}'", column, "count")
+def _kpi_panel(counts: DataFrame) -> DataFrame:
+    def total(panel: str, condition: str = "true") -> str:
+        return f"coalesce(sum(value) FILTER (WHERE panel = '{panel}' AND {condition}), 0)"
+
+    positive = percentage(total("sentiment", "label = 'positive'"), total("top_brands"))
+    kpis = counts.agg(
+        positive.alias("positive_pct"),
+        *named(
+            total_brands="count_if(panel = 'top_brands' AND label IS NOT NULL)",
+            flagged_count=total("moderation", f"label IN {FLAGGED_ACTIONS}"),
+            compliance_fail_count=total("approval", f"label IN {FAILING_RECOMMENDATIONS}"),
+        ),
+    )
+    return kpis.unpivot([], kpis.columns, "label", "value").selectExpr("'kpi' AS panel", "*")
 
 
 def _queue(rows: DataFrame, urgency: Column, columns: tuple[str, ...]) -> DataFrame:

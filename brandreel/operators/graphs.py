@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
-from brandreel.operators.skew import lookup_join
-from brandreel.runtime import materialize, materialize_measured, store_as_table
+from brandreel.operators.skew import fits_broadcast, hot_values, lookup_join
+from brandreel.runtime import LatestTable, materialize, materialize_measured
 
 _SCORE_TOTALS = {"total": "sum(score)", "stranded": "sum(if(out_weight IS NULL, score, 0))"}
 
@@ -33,10 +33,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         ends.groupBy("node").agg(*first_guess), nodes="count(*)", **_SCORE_TOTALS
     )
     count = sums["nodes"]
+    hubs = [] if fits_broadcast(count) else hot_values(edges, "node")
     while count:
         base = ((1 - damping) * sums["total"] + damping * sums["stranded"]) / count
+        scored_edges = lookup_join(edges, nodes, ["node"], lookup_rows=count, hot=hubs)
         nodes, sums = materialize_measured(
-            _pass_scores_on(edges, nodes, count, base, damping),
+            _pass_scores_on(scored_edges, nodes, base, damping),
             least_change="min(score - previous)",
             most_change="max(score - previous)",
             **_SCORE_TOTALS,
@@ -57,7 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
     nearest = links.groupBy(F.expr("a AS node")).agg(*named(component="least(a, min(b))"))
-    labels, count, changed = _store(nearest.selectExpr("*", "node AS previous"))
+    table = LatestTable()
+    labels, count, changed = _store(nearest.selectExpr("*", "node AS previous"), table)
     while changed:
         pairs = links.union(labels)
         labelled = pairs
@@ -70,16 +73,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         adopted = offers.groupBy("node").agg(
             *named(component="min(label_b)", previous="max(previous)")
         )
-        labels, count, changed = _store(adopted)
+        labels, count, changed = _store(adopted, table)
     return labels
 
 
 def _pass_scores_on(
-    edges: DataFrame, nodes: DataFrame, count: int, base: float, damping: float
+    scored_edges: DataFrame, nodes: DataFrame, base: float, damping: float
 ) -> DataFrame:
-    passed = lookup_join(edges, nodes, ["node"], lookup_rows=count).selectExpr(
-        "target AS node", "score * weight / out_weight AS received"
-    )
+    passed = scored_edges.selectExpr("target AS node", "score * weight / out_weight AS received")
     return (
         nodes.unionByName(passed, allowMissingColumns=True)
         .groupBy("node")
@@ -94,10 +95,10 @@ def _pass_scores_on(
     )
 
 
-def _store(labels: DataFrame) -> tuple[DataFrame, int, int]:
+def _store(labels: DataFrame, table: LatestTable) -> tuple[DataFrame, int, int]:
     """The stored labels, their number, and how many of them differ from the previous ones."""
     # Unlike a checkpoint, a table also resets the size estimates, which each self-join multiplies.
     stored, counts = materialize_measured(
-        labels, store_as_table, nodes="count(*)", changed="count_if(component != previous)"
+        labels, table.store, nodes="count(*)", changed="count_if(component != previous)"
     )
     return stored.select("node", "component"), counts["nodes"], counts["changed"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brandreel.analyses import MENTIONS
 from brandreel.functions.measures import named
-from brandreel.functions.text import lower_case, split_sentences, tokens, whole_term_pattern
+from brandreel.functions.text import lower_case, split_sentences, tokens, whole_term_pattern, words
 from brandreel.operators.answers import file_keys, with_name_keys
 from brandreel.operators.skew import lookup_join
 from brandreel.operators.summaries import summarize_transcripts
@@ -85,13 +85,14 @@ def match_terms(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     """A copy of each row per `term` and `kind` in its `text`, with the number of its `matches`.
 
     A term can only match where its first token is a token of the text. Joining on that token leaves
-    few candidates to search for, however long the word list is.
+    few candidates to search for, however long the word list is, and none for a one-word term.
     """
     terms = with_name_keys(lexicon, "term").distinct().select(
         "term",
         "kind",
         F.get(tokens("term"), 0).alias("_token"),
         whole_term_pattern("term").alias("_pattern"),
+        F.get(words("term"), 0).eqNullSafe(F.col("term")).alias("_is_word"),
     )
     tokenized = rows.withColumn("_lowered", lower_case(text)).withColumn(
         "_token", F.explode(F.array_distinct(tokens("_lowered")))
@@ -101,6 +102,6 @@ def match_terms(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     matches = f"if({once}, 1, regexp_count(_lowered, _pattern))"
     return (
         lookup_join(tokenized, terms, ["_token"], lookup_rows=lexicon.count())
-        .where("contains(_lowered, term) AND _lowered RLIKE _pattern")
+        .where("_is_word OR contains(_lowered, term) AND _lowered RLIKE _pattern")
         .selectExpr(*rows.columns, "term", "kind", f"{matches} AS matches")
     )

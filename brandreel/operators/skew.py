@@ -18,6 +18,8 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 MAX_BROADCAST_ROWS = 200_000
+# Hot keys only choose the plan, so they are found in a sample with about this many rows of each.
+_SAMPLED_ROWS = 2000
 
 
 def fits_broadcast(count: int) -> bool:
@@ -33,21 +35,23 @@ def lookup_join(
     *,
     lookup_rows: int | None = None,
     counted_in: DataFrame | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may repeat without bound, to a `lookup` with a few rows per key.
 
     A narrow lookup whose known `lookup_rows` are few is broadcast. Otherwise, rows whose last key
     is hot stay where they are and meet a broadcast of just their lookup rows, and the others take
-    an ordinary join. `counted_in` may give something cheaper than `rows` to find hot keys in.
-    `how` is any join that keeps no unmatched lookup rows.
+    an ordinary join. `counted_in` may give something cheaper than `rows` to find hot keys in, and
+    `hot` the keys themselves. `how` is any join that keeps no unmatched lookup rows.
     """
     keys = list(keys)
     if lookup_rows is not None and fits_broadcast(lookup_rows):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = _hot_values(rows if counted_in is None else counted_in, keys[-1])
+    if hot is None:
+        hot = hot_values(rows if counted_in is None else counted_in, keys[-1])
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot = F.col(keys[-1]).isin(hot)
+    is_hot = F.col(keys[-1]).isin(*hot)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     shuffled = rows.where(~is_hot | F.isnull(keys[-1])).join(lookup, keys, how)
     return shuffled.unionByName(in_place)
@@ -103,19 +107,31 @@ def _merge_all(inputs: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right.hint("merge"), keys, "left"), inputs)
 
 
-def _hot_values(rows: DataFrame, key: str) -> list:
-    counts = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS} AND {key} IS NOT NULL")
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def hot_values(rows: DataFrame, key: str) -> list:
+    """The non-null values of `key` that are likely to be hot in `rows`, most frequent first."""
+    counts = rows.select(key).sample(_sampled_share(), seed=0).groupBy(key).count()
+    hot = counts.where(f"{_estimate('count')} > {HOT_KEY_ROWS} AND {key} IS NOT NULL")
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def _sampled_share() -> float:
+    return min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
+
+
+def _estimate(sampled: str) -> str:
+    """SQL for a key's rows, given its `sampled` ones. The first shows only that the key exists."""
+    return f"bigint(if({sampled} > 1, 1 + ({sampled} - 1) / {_sampled_share()}D, {sampled}))"
 
 
 def _plan_slices(inputs: Sequence[DataFrame], key: str) -> tuple[dict, dict]:
     """For each hot key, its number of slices and the index of the input to deal over them."""
     sides = range(len(inputs))
     tagged = reduce(DataFrame.union, (inputs[i].selectExpr(key, f"{i} AS side") for i in sides))
-    counts = ", ".join(f"count_if(side = {i})" for i in sides)
+    counts = ", ".join(_estimate(f"count_if(side = {i})") for i in sides)
     product = " * ".join(f"greatest(counts[{i}], 1D)" for i in sides)
     hottest = (
-        tagged.groupBy(key)
+        tagged.sample(_sampled_share(), seed=0)
+        .groupBy(key)
         .agg(F.expr(f"array({counts}) AS counts"))
         .selectExpr("*", f"{product} AS combinations")
         .where(f"combinations > {HOT_KEY_ROWS}")

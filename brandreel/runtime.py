@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from brandreel.functions.measures import named
-from brandreel.sources.filesystem import escape_glob
+from brandreel.sources.filesystem import OwnFolder, escape_glob
 
 T = TypeVar("T")
 
@@ -21,8 +21,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Lets adaptive execution split a hot path inside the chain of joins of the combined SQL view.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A model that repeats a key has still answered; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Left unset, Spark checks each matched or new media file in a task of its own, up to 10,000.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The streams accept data however late, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,9 +72,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, as Parquet: filters can skip parts of it, and its size is known."""
-    path = fresh_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, "table"))
+
+
+class LatestTable:
+    """`store_as_table` for the passes of an iteration: each table frees the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = OwnFolder(spark, shared_folder(spark))
+        stored = _write_and_read(rows, f"{self._folder.path}/rows")
+        if previous:
+            previous.remove()
+        return stored
 
 
 def materialize_measured(
@@ -98,3 +111,8 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> l
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(step) for step in steps]
     return [future.result() for future in futures]
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

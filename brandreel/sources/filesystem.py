@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +63,20 @@ class Location:
         finally:
             stream.close()
 
-    @contextmanager
-    def working_folder(self) -> Iterator[str]:
-        """Make a new hidden folder inside this one, and remove that new folder after the block."""
-        made = self._make_path(self._path, f".work-{uuid.uuid4().hex}")
-        self._system.mkdirs(made)
-        try:
-            yield self._system.makeQualified(made).toString()
-        finally:
-            self._system.delete(made, True)
+
+class OwnFolder(Location):
+    """A new hidden folder inside `parent`. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/.work-{uuid.uuid4().hex}")
+        self.make_folder()
+        self.path = self.qualified()
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self.remove()

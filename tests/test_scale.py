@@ -2,7 +2,9 @@
 
 import re
 import statistics
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from brandreel.cli import named_queries
 from brandreel.operators import ranking, skew
 from brandreel.operators.graphs import connected_components
 from brandreel.operators.partitioning import spread_narrow_scan
-from brandreel.runtime import shared_folder
+from brandreel.runtime import LatestTable, shared_folder
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -104,6 +106,14 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert dict(rows_of(components)) == expected
 
 
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    table = LatestTable()
+    first = table.store(spark.range(3))
+    first_files = [Path(urlparse(it).path) for it in first.inputFiles()]
+    assert rows_of(table.store(first.where("id > 1"))) == [(2,)]
+    assert first_files and not any(it.exists() for it in first_files)
+
+
 def test_only_a_scan_with_too_few_files_is_spread(spark, tmp_path):
     documents = spark.range(60_000).selectExpr("sha2(string(id), 256) AS document")
     for files in (1, 4):
@@ -125,6 +135,11 @@ def test_bookkeeping_reads_no_documents(plan_of, name):
     assert scanned and not any("_json" in it or "transcription_result" in it for it in scanned)
 
 
+def test_choosing_the_latest_rows_shuffles_no_document_column(plan_of):
+    chosen = re.findall(r"partial_max\(struct\(.*", plan_of("brand_risk_exposure"))
+    assert chosen and not any("_json" in it for it in chosen)
+
+
 @pytest.mark.parametrize(
     "name", ["rising_trends", "top_products_by_category", "campaign_shortlist"]
 )
