@@ -17,6 +17,9 @@ STOP_WORDS = """
     was we well were what when where which while who why will with would wow yeah yes you your
 """.split()
 
+# Negations and particles, which can turn a name into its opposite.
+TURNING_WORDS = "anti down free less no non not off out over under up without".split()
+
 # A few telltale words for each content category. Further words are learned from the transcripts.
 CATEGORY_SEEDS = {
     "automotive": "car cars dashcam engine hatchback sedan tires tyres wipers",
@@ -40,8 +43,9 @@ def word_list(listed: list[str]) -> Column:
 
 
 def stems(text: Column | str) -> Column:
-    """The distinct topic words of a text in order, without plural and verb endings."""
-    topical = F.array_except(words(lower_case(text)), word_list(STOP_WORDS))
+    """The distinct topic and turning words of a text in order, without plural and verb endings."""
+    empty = [word for word in STOP_WORDS if word not in TURNING_WORDS]
+    topical = F.array_except(words(lower_case(text)), word_list(empty))
     return F.array_distinct(F.transform(topical, _stem))
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from brandreel.analyses import MENTIONS
 from brandreel.learning.holdout import HELD_OUT
-from brandreel.learning.text import classify, train_classifiers
+from brandreel.learning.text import TextModel, classify, train_classifiers
 from brandreel.operators.answers import select_latest
 
 LABELS = {
@@ -27,12 +26,12 @@ def mention_examples(mentions: DataFrame) -> DataFrame:
     return rows.where("mention_context != ''")
 
 
-def train_mention_labels(examples: DataFrame) -> PipelineModel:
+def train_mention_labels(examples: DataFrame) -> TextModel:
     """Learn both labels from the context of the `mention_examples` that are not held out."""
     return train_classifiers(examples.where("NOT held_out"), "mention_context", LABELS)
 
 
-def label_mentions(mentions: DataFrame, model: PipelineModel) -> DataFrame:
+def label_mentions(mentions: DataFrame, model: TextModel) -> DataFrame:
     """Add predicted_sentiment and predicted_type to rows that have a mention_context."""
     return classify(mentions, "mention_context", LABELS, model).selectExpr(
         *mentions.columns, "predicted_sentiment", "predicted_mention_type AS predicted_type"

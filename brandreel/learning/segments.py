@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -16,33 +15,28 @@ from brandreel.operators.ranking import with_position
 from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize, materialize_counted, run_concurrently
 
-# Each category has a dimension to itself; should there be more than this, the rarest share theirs.
-MAX_DIMENSIONS = 1 << 16
 
-_CHANNELS_PER_TASK = 50_000
-
-
-def segment_channels(categories: DataFrame, segments: int = 8, starts: int = 3) -> DataFrame:
+def segment_channels(
+    categories: DataFrame, segments: int = 8, starts: int = 3, tasks: int = 8
+) -> DataFrame:
     """Per channel its videos, main_category and the k-means `segment` of its category shares.
 
     `categories` has the number of `videos` per channel and category. The best of several `starts`
-    is kept, and the same rows always give the same segments.
+    is kept. Each runs on `tasks` partitions, and with as many the same rows always give the same
+    segments.
     """
     categories = materialize(categories)
     totals = categories.groupBy("category").agg(*named(total="sum(videos)"))
     ranks = with_position(totals, [F.desc("total"), "category"], "rank")
     category_count = ranks.count()
-    dimensions = min(category_count, MAX_DIMENSIONS)
     channels, count = materialize_counted(
         lookup_join(categories, ranks, ["category"], lookup_rows=category_count)
-        .groupBy("channel", F.expr(f"int((rank - 1) % {MAX_DIMENSIONS}) AS dimension"))
-        .agg(*named(videos="sum(videos)", main="min(struct(-videos, category))"))
         .groupBy("channel")
         .agg(
             *named(
                 videos="sum(videos)",
-                main_category="min(main).category",
-                mix="sort_array(collect_list(struct(dimension, videos)))",
+                main_category="min(struct(-videos, category)).category",
+                mix="sort_array(collect_list(struct(int(rank - 1) AS dimension, videos)))",
             )
         )
     )
@@ -51,9 +45,8 @@ def segment_channels(categories: DataFrame, segments: int = 8, starts: int = 3)
         return channels.withColumn("segment", F.lit(0)).select(*columns)
 
     # The starting centres are sampled by partition and row order, so the data alone fix both.
-    tasks = math.ceil(count / _CHANNELS_PER_TASK)
     ordered = channels.repartition(tasks, "channel").sortWithinPartitions("channel")
-    profiles = materialize(_with_profile(ordered, dimensions))
+    profiles = materialize(_with_profile(ordered, category_count))
     # The other solver, which works on blocks, fails on fewer distinct profiles than segments.
     settings = {"k": segments, "solver": "row", "tol": 1e-2, "predictionCol": "segment"}
     attempts = (KMeans(seed=seed, **settings) for seed in range(starts))

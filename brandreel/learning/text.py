@@ -1,73 +1,106 @@
 """Naive Bayes classifiers over the words and word pairs of a text.
 
-Training is counting, so it takes a fixed number of passes however many rows there are.
+Training is counting and the model is a table, so neither has a limit on rows or on terms.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandreel.functions.measures import named
 from brandreel.functions.text import lower_case, words
-from brandreel.runtime import run_concurrently
+from brandreel.operators.skew import lookup_join
+from brandreel.runtime import materialize, materialize_measured, store_as_table
+from brandreel.sources.filesystem import escape_glob
 
 Labels = Mapping[str, Sequence]
 """The columns to predict, each with its two or more possible values."""
 
-VOCABULARY_SIZE = 1 << 18
-
+# Every text has this term, so its weights also carry how common each class is.
 _TEXT_START = "<start>"
+# Weights are whole multiples of this, so that a sum is the same in whatever order it is taken.
+_UNIT = 1e-9
+
+
+@dataclass(frozen=True)
+class TextModel:
+    """One row for each of the `terms`, with a log-likelihood for every value of every label."""
+
+    weights: DataFrame
+    terms: int
+
+    def save(self, path: str) -> None:
+        self.weights.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TextModel:
+        weights = spark.read.parquet(escape_glob(path))
+        return cls(weights, weights.count())
+
+
+def train_classifiers(examples: DataFrame, text: str, labels: Labels) -> TextModel:
+    """Learn each label, from every term, on the `examples` in which it has one of its values."""
+    tallies = {
+        name: F.count_if(F.col(label) == value).alias(name)
+        for label, values in labels.items()
+        for name, value in zip(_classes(label, values), values)
+    }
+    listed = examples.select(F.explode(_terms(text)).alias("term"), *labels)
+    counts, totals = materialize_measured(
+        listed.groupBy("term").agg(*tallies.values()).where(f"{' + '.join(tallies)} > 0"),
+        store_as_table,
+        terms="count(*)",
+        **{name: f"coalesce(sum({name}), 0)" for name in tallies},
+    )
+
+    def weight(name: str) -> str:
+        # Adding one keeps a term that a class has never shown from ruling the class out.
+        share = f"ln({name} + 1) - {math.log(totals[name] + totals['terms'] + 1)!r}D"
+        prior = f"if(term = '{_TEXT_START}', ln({name} + 1), 0)"
+        return f"bigint(({share} + {prior}) / {_UNIT}) AS {name}"
+
+    return TextModel(counts.selectExpr("term", *map(weight, tallies)), totals["terms"])
+
+
+def classify(rows: DataFrame, text: str, labels: Labels, model: TextModel) -> DataFrame:
+    """`rows` with `predicted_<label>` and `<label>_chances`, a probability for each value.
+
+    Unknown terms count for nothing, and a tie goes to the value that is listed first.
+    """
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    listed = numbered.select("_row", F.explode(_terms(text)).alias("term"))
+    sums = {
+        f"_{label}": f"array({', '.join(f'sum({it}) * {_UNIT}' for it in _classes(label, values))})"
+        for label, values in labels.items()
+    }
+    weighed = lookup_join(listed, model.weights, ["term"], lookup_rows=model.terms)
+    scored = numbered.join(weighed.groupBy("_row").agg(*named(**sums)), "_row", "left")
+    predictions = (it for label, values in labels.items() for it in _predictions(label, values))
+    return scored.select(*rows.columns, *predictions)
 
 
-def train_classifiers(examples: DataFrame, text: str, labels: Labels) -> PipelineModel:
-    """Learn each label from the `examples` in which it has one of its values."""
-    spark = examples.sparkSession
-    rows = examples.select(_terms(text).alias("_terms"), *labels)
-
-    def blanks(classes: int) -> DataFrame:
-        # One empty text per class keeps a class known, and the vocabulary filled, without examples.
-        terms = f"array('{_TEXT_START}') AS _terms"
-        return spark.range(classes, numPartitions=1).selectExpr(terms, "id AS _class")
-
-    vocabulary = CountVectorizer(
-        inputCol="_terms", outputCol="_features", binary=True, minDF=2, vocabSize=VOCABULARY_SIZE
-    ).fit(rows.select("_terms").union(blanks(2).select("_terms")))
-
-    def fit(label: str) -> NaiveBayesModel:
-        index = F.array_position(F.lit(list(labels[label])), F.col(label)) - 1
-        labelled = rows.select("_terms", index.alias("_class")).where("_class >= 0")
-        return NaiveBayes(
-            featuresCol="_features",
-            labelCol="_class",
-            rawPredictionCol=f"_evidence_{label}",
-            probabilityCol=f"_chances_{label}",
-            predictionCol=f"_class_{label}",
-        ).fit(vocabulary.transform(labelled.union(blanks(len(labels[label])))))
-
-    classifiers = run_concurrently(spark, (partial(fit, label) for label in labels))
-    return PipelineModel([vocabulary, *classifiers])
-
-
-def classify(rows: DataFrame, text: str, labels: Labels, model: PipelineModel) -> DataFrame:
-    """`rows` with `predicted_<label>` and `<label>_chances`, a probability for each value."""
-    predictions = []
-    for label, values in labels.items():
-        likeliest = F.get(F.lit(list(values)), F.expr(f"int(_class_{label})"))
-        predictions.append(likeliest.alias(f"predicted_{label}"))
-        predictions.append(vector_to_array(F.col(f"_chances_{label}")).alias(f"{label}_chances"))
-    scored = model.transform(rows.withColumn("_terms", _terms(text)))
-    return scored.select(*rows.columns, *predictions)
+def _classes(label: str, values: Sequence) -> list[str]:
+    return [f"{label}_{index}" for index in range(len(values))]
+
+
+def _predictions(label: str, values: Sequence) -> list[Column]:
+    evidence = F.coalesce(f"_{label}", F.lit([0.0] * len(values)))
+    odds = F.transform(evidence, lambda it: F.exp(it - F.array_max(evidence)))
+    total = F.reduce(odds, F.lit(0.0), lambda a, b: a + b)
+    likeliest = F.array_position(evidence, F.array_max(evidence)).cast("int")
+    return [
+        F.element_at(F.lit(list(values)), likeliest).alias(f"predicted_{label}"),
+        F.transform(odds, lambda it: it / total).alias(f"{label}_chances"),
+    ]
 
 
 def _terms(text: str) -> Column:
     """Words, and pairs of neighbouring words so that 'not great' differs from 'great'."""
     singles = F.array_prepend(words(lower_case(text)), _TEXT_START)
     pairs = F.regexp_extract_all(F.array_join(singles, " "), F.lit(r"(?=(\S+ \S+))\S+"), 1)
-    return F.concat(singles, pairs)
+    return F.array_union(singles, pairs)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from brandreel.analyses import TRANSCRIPTION, VIDEO
 from brandreel.learning.holdout import HELD_OUT
-from brandreel.learning.text import classify, train_classifiers
+from brandreel.learning.text import TextModel, classify, train_classifiers
 from brandreel.operators.answers import join_by_file, of_stage, select_latest
 from brandreel.operators.outcomes import NEEDS_MODERATION, moderation_outcomes
 
@@ -26,12 +25,12 @@ def triage_examples(transcriptions: DataFrame, moderation: DataFrame) -> DataFra
     return rows.selectExpr("file_path", HELD_OUT, f"{flagged} AS flagged", "text")
 
 
-def train_triage(examples: DataFrame) -> PipelineModel:
+def train_triage(examples: DataFrame) -> TextModel:
     """Learn `flagged` from the text of the `triage_examples` that are not held out."""
     return train_classifiers(examples.where("NOT held_out"), "text", LABELS)
 
 
-def score_risk(transcripts: DataFrame, model: PipelineModel) -> DataFrame:
+def score_risk(transcripts: DataFrame, model: TextModel) -> DataFrame:
     """Add a `risk` from 0 to 1 to rows that have a `text`. It ranks well but is not calibrated."""
     scored = classify(transcripts, "text", LABELS, model)
     return scored.selectExpr(*transcripts.columns, "flagged_chances[1] AS risk")

@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 from brandreel.functions.measures import named
 from brandreel.functions.text import lower_case, split_sentences, words
 from brandreel.functions.vocabulary import CATEGORY_SEEDS, STOP_WORDS, word_list
-from brandreel.operators.answers import file_keys
 from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_counted
 
 UNCATEGORIZED = "general"
-THEMES = 5
-SUMMARY_SENTENCES = 2
-SUMMARY_LENGTH = 400
 
 # A word's lean to a category is halved if this few transcripts vouch for it.
 _DOUBT = 5
@@ -26,18 +22,24 @@ _FAINT_LEAN = 0.2
 
 
 def summarize_transcripts(
-    transcripts: DataFrame, seeds: Mapping[str, str] = CATEGORY_SEEDS
+    transcripts: DataFrame,
+    seeds: Mapping[str, str] = CATEGORY_SEEDS,
+    themes: int = 5,
+    passages: int = 2,
+    passage_length: int = 200,
 ) -> DataFrame:
-    """Replace each file's `transcript` by its summary, content_category and key_themes.
+    """Replace each row's `transcript` by its summary, content_category and key_themes.
 
     Transcripts that contain the `seeds` of a category teach which other words lean to it, and a
-    transcript gets the category that its words lean to most. Its themes are its most frequent and
-    most telling words, and its summary is made of the sentences that hold most of those.
+    transcript gets the category that its words lean to most. Its `themes` are its most frequent and
+    most telling words, and its summary is the `passages` that hold most of those. A passage is a
+    sentence, or a part of one that is longer than `passage_length` characters.
     """
-    keys = file_keys(transcripts)
-    texts, text_count = materialize_counted(transcripts)
+    keys = ["_row"]
+    numbered = transcripts.withColumn("_row", F.monotonically_increasing_id())
+    texts, text_count = materialize_counted(numbered)
     vocabulary, size = materialize_counted(_vocabulary(texts, text_count, seeds))
-    # One shuffle of whole texts serves every grouping by file, so that their words need none.
+    # One shuffle of whole texts serves every grouping by row, so that their words need none.
     texts = texts.repartition(*keys)
     counts = (
         texts.select(*keys, F.explode(words(lower_case("transcript"))).alias("word"))
@@ -50,7 +52,7 @@ def summarize_transcripts(
         .agg(
             *named(
                 lean="sum(sqrt(count) * lean)",
-                themes=_best("collect_list(struct(-sqrt(count) * weight AS rank, word))", THEMES),
+                themes=_best("collect_list(struct(-sqrt(count) * weight AS rank, word))", themes),
             )
         )
         .groupBy(*keys)
@@ -58,7 +60,7 @@ def summarize_transcripts(
             *named(
                 category=f"""max_by(category, struct(float(lean), category))
                              FILTER (WHERE lean > {_FAINT_LEAN})""",
-                key_themes=_best("flatten(collect_list(themes))", THEMES) + ".word",
+                key_themes=_best("flatten(collect_list(themes))", themes) + ".word",
             )
         )
     )
@@ -67,8 +69,9 @@ def summarize_transcripts(
         f"coalesce(category, '{UNCATEGORIZED}') AS content_category",
         "coalesce(key_themes, array()) AS key_themes",
     )
-    kept = [name for name in texts.columns if name != "transcript"]
-    return described.select(*kept, _summary().alias("summary"), "content_category", "key_themes")
+    kept = [name for name in transcripts.columns if name != "transcript"]
+    summary = _summary(passages, passage_length).alias("summary")
+    return described.select(*kept, summary, "content_category", "key_themes")
 
 
 def _vocabulary(texts: DataFrame, text_count: int, seeds: Mapping[str, str]) -> DataFrame:
@@ -111,14 +114,15 @@ def _best(ranked: str, limit: int) -> str:
     return f"slice(sort_array({ranked}), 1, {limit})"
 
 
-def _summary() -> Column:
-    """The sentences with the most themes, in their own order, cut short only if they ramble."""
+def _summary(count: int, length: int) -> Column:
+    """The passages with the most themes, from anywhere in the text, in their own order."""
+    up_to_a_space = F.lit(rf"(?s)\S.{{0,{length - 1}}}(?<!\s)(?!\S)|\S{{1,{length}}}")
 
-    def scored(sentence: Column, place: Column) -> Column:
-        themes = F.size(F.array_intersect("key_themes", words(lower_case(sentence))))
-        return F.struct(-themes, F.struct(place, sentence.alias("text")).alias("sentence"))
+    def scored(passage: Column, place: Column) -> Column:
+        themes = F.size(F.array_intersect("key_themes", words(lower_case(passage))))
+        return F.struct(-themes, F.struct(place, passage.alias("text")).alias("passage"))
 
-    sentences = F.array_distinct(split_sentences(F.expr("coalesce(transcript, '')")))
-    chosen = F.slice(F.sort_array(F.transform(sentences, scored)), 1, SUMMARY_SENTENCES)
-    summary = F.array_join(F.sort_array(chosen["sentence"])["text"], " ")
-    return F.regexp_replace(summary, rf"(?s)^(.{{{SUMMARY_LENGTH - 1}}}).{{2,}}", "$1…")
+    sentences = split_sentences(F.expr("coalesce(transcript, '')"))
+    parts = F.transform(sentences, lambda it: F.regexp_extract_all(it, up_to_a_space, 0))
+    ranked = F.sort_array(F.transform(F.array_distinct(F.flatten(parts)), scored))
+    return F.array_join(F.sort_array(F.slice(ranked, 1, count)["passage"])["text"], " ")

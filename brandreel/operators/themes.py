@@ -1,36 +1,37 @@
 """Free-text trend names merged into themes.
 
-Two wordings belong to one theme if they have the same word stems in any order, if one only adds a
-qualifier to the other ('slow mornings in the park'), or if their evidence keeps citing the same
+Wordings are one name if they differ only in spacing, word order, endings or a trailing place or
+audience ('slow mornings in the park'). Negations and particles count, so 'dress up' and 'dress
+down' are two names. Different names join a theme only if their evidence keeps citing the same
 unusual things. Each rule is an equi-join on a key, so wordings are never compared pair by pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.analyses import TREND
 from brandreel.functions.measures import named
-from brandreel.functions.text import name_key
-from brandreel.functions.vocabulary import stems
+from brandreel.functions.text import name_key, words
+from brandreel.functions.vocabulary import TURNING_WORDS, stems
 from brandreel.operators.answers import select_latest, with_name_keys
 from brandreel.operators.graphs import connected_components
 from brandreel.operators.ranking import top_per_group
 from brandreel.operators.skew import lookup_join, with_group_aggregates
 from brandreel.runtime import materialize, materialize_counted
 
-# A word is typical of a wording if it is in this share of the evidence, this often, and this many
-# times more often than in all evidence.
-TYPICAL_SHARE = 0.5
-TYPICAL_COUNT = 3
-TYPICAL_LIFT = 4
+# A name cites a word if the word is in this share of its evidence, and this many times more often
+# than elsewhere. The word is typical of it if count times log lift also reaches the surprise.
+CITED_SHARE = 0.4
+CITED_LIFT = 3
+TYPICAL_SURPRISE = 8
 
-_MAIN_WORDINGS = 5
+_QUALIFIER = r"\s+(?:at|for|in)\s.*"
 
 
-def discover_trend_themes(trends: DataFrame) -> DataFrame:
-    """One row per theme: its videos, mentions, usual category and evidence, and its wordings."""
+def discover_trend_themes(trends: DataFrame, shown_wordings: int = 5) -> DataFrame:
+    """One row per theme: its videos, mentions, usual category and evidence, and main wordings."""
     mentions, total = _trend_mentions(trends)
     members, count = materialize_counted(_members(mentions, total))
     themed = lookup_join(mentions, members.drop("mentions"), ["wording"], lookup_rows=count)
@@ -39,7 +40,7 @@ def discover_trend_themes(trends: DataFrame) -> DataFrame:
     )
     variety = members.groupBy("theme").agg(*named(wordings="count(*)"))
     main_wordings = (
-        top_per_group(members, ["theme"], [F.desc("mentions"), "wording"], _MAIN_WORDINGS)
+        top_per_group(members, ["theme"], [F.desc("mentions"), "wording"], shown_wordings)
         .groupBy("theme")
         .agg(*named(main_wordings="sort_array(collect_list(struct(position, wording))).wording"))
     )
@@ -67,15 +68,10 @@ def _trend_mentions(trends: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _members(mentions: DataFrame, total: int) -> DataFrame:
-    """Wordings with the same stems share a `node`, and linked nodes make up a theme."""
-    wordings, count = materialize_counted(
-        mentions.groupBy("wording")
-        .agg(*named(mentions="count(*)"))
-        .withColumn("stems", stems("wording"))
-        .selectExpr("*", f"if(size(stems) = 0, wording, {_unordered('stems')}) AS node")
-    )
-    citations = lookup_join(_citations(mentions), wordings, ["wording"], lookup_rows=count)
-    links = _qualifier_links(wordings, count).union(_evidence_links(citations, total))
+    """Wordings of one name share a `node`, and linked nodes make up a theme."""
+    wordings, count = materialize_counted(_with_names(mentions))
+    named_mentions = lookup_join(mentions, wordings, ["wording"], lookup_rows=count)
+    links = _evidence_links(*materialize_counted(_evidence_profiles(named_mentions, total)))
     members = wordings.join(connected_components(links), "node", "left").selectExpr(
         "wording", "mentions", "coalesce(component, node) AS component"
     )
@@ -83,45 +79,77 @@ def _members(mentions: DataFrame, total: int) -> DataFrame:
     return with_group_aggregates(materialize(members), ["component"], theme=theme).drop("component")
 
 
-def _qualifier_links(wordings: DataFrame, count: int) -> DataFrame:
-    """Link a wording to the most frequent shorter one, of two stems or more, that it contains."""
-    without_one = f"transform(stems, stem -> {_unordered('array_remove(stems, stem)')})"
-    neighbours = f"transform(sequence(1, size(stems) - 1), i -> {_unordered('slice(stems, i, 2)')})"
-    parts = wordings.where("size(stems) > 2").selectExpr(
-        "node AS a", f"explode(array_union({without_one}, {neighbours})) AS node"
-    )
-    nodes = wordings.groupBy("node").agg(*named(mentions="sum(mentions)"))
-    contained = lookup_join(parts, nodes, ["node"], lookup_rows=count)
-    return contained.groupBy("a").agg(*named(b="min_by(node, struct(-mentions, node))"))
+def _with_names(mentions: DataFrame) -> DataFrame:
+    """Each wording with its mentions and, as `node`, the sorted stems of its usual spelling.
 
+    A trailing qualifier is dropped only if what remains is in use as a wording itself.
+    """
 
-def _citations(mentions: DataFrame) -> DataFrame:
-    """How often the evidence for each wording cites a stem, and how often all evidence does."""
-    cited = materialize(
-        mentions.groupBy("wording", "evidence")
-        .count()
+    def letters(wording: Column | str) -> Column:
+        return F.coalesce(F.nullif(F.array_join(words(wording), ""), F.lit("")), wording)
+
+    counted = mentions.groupBy("wording").agg(*named(mentions="count(*)"))
+    bare = F.regexp_replace("wording", _QUALIFIER, "")
+    wordings, count = materialize_counted(
+        counted.withColumns({"whole": letters("wording"), "bare": letters(bare)})
+    )
+    usual = wordings.groupBy("whole").agg(F.expr("min_by(wording, struct(-mentions, wording))"))
+    for key in ("whole", "bare"):
+        spellings = usual.toDF(key, f"usual_{key}")
+        wordings = lookup_join(wordings, spellings, [key], "left", lookup_rows=count)
+    spelling = F.coalesce("usual_bare", "usual_whole")
+    node = F.nullif(F.array_join(F.sort_array(stems(spelling)), " "), F.lit(""))
+    return wordings.select("wording", "mentions", F.coalesce(node, spelling).alias("node"))
+
+
+def _evidence_profiles(mentions: DataFrame, total: int) -> DataFrame:
+    """Per node its `sightings`, the stems `cited` in its evidence, and the `typical` ones."""
+    counted = materialize(mentions.groupBy("node", "evidence").count())
+    citations = materialize(
+        with_group_aggregates(counted, ["node"], sightings="sum(count)")
         .withColumn("stem", F.explode(stems("evidence")))
-        .groupBy("wording", "stem")
+        .groupBy("node", "sightings", "stem")
         .agg(*named(citations="sum(count)"))
     )
-    return with_group_aggregates(cited, ["stem"], all_citations="sum(citations)")
-
-
-def _evidence_links(citations: DataFrame, total: int) -> DataFrame:
-    """Link wordings that have two of their three most typical evidence words in common."""
-    least_share = f"greatest({TYPICAL_SHARE}, {TYPICAL_LIFT} * all_citations / {max(total, 1)})"
-    typical = citations.where(f"citations >= greatest({TYPICAL_COUNT}, {least_share} * mentions)")
-    two_of_three = "if(size(top) = 2, array(top), transform(top, it -> array_remove(top, it)))"
-    keyed = materialize(
-        top_per_group(typical, ["wording"], [F.desc("citations"), "stem"], 3)
-        .groupBy("wording", "node")
-        .agg(*named(top="sort_array(collect_list(stem))"))
-        .where("size(top) >= 2")
-        .selectExpr("node AS a", f"explode({two_of_three}) AS pair")
-        .selectExpr("a", "array_join(pair, ' ') AS key")
+    elsewhere = f"(all_citations - citations + 1) / ({total} - sightings + 1)"
+    return (
+        with_group_aggregates(citations, ["stem"], all_citations="sum(citations)")
+        .selectExpr("*", f"citations / sightings / ({elsewhere}) AS lift")
+        .where(f"citations >= {CITED_SHARE} * sightings AND lift >= {CITED_LIFT}")
+        .selectExpr("*", f"citations > 1 AND citations * ln(lift) >= {TYPICAL_SURPRISE} AS telling")
+        .groupBy("node", "sightings")
+        .agg(*named(cited="collect_list(stem)", typical="collect_list(if(telling, stem, NULL))"))
+    )
+
+
+def _evidence_links(profiles: DataFrame, count: int) -> DataFrame:
+    """Link each node to the more frequent one, if any, whose typical words it cites most.
+
+    It has to cite three of them, or both if there are two, and these have to be most of its own
+    typical words. Names that differ just by a negation or a particle are never linked.
+    """
+    owners, pairs = materialize_counted(
+        profiles.selectExpr("node", "sightings", _each_pair("typical"))
+        .groupBy("pair")
+        .agg(*named(b="min_by(node, struct(-sightings, node))"))
+    )
+    citing = profiles.selectExpr("*", _each_pair("cited"))
+    candidates = lookup_join(citing, owners, ["pair"], lookup_rows=pairs).drop("pair").distinct()
+    theirs = profiles.selectExpr("node AS b", "sightings AS b_sightings", "typical AS b_typical")
+    turning = stems(F.lit(" ".join(TURNING_WORDS)))
+    own_topic, their_topic = (F.array_except(F.split(it, " "), turning) for it in ("node", "b"))
+    return (
+        lookup_join(candidates, theirs, ["b"], lookup_rows=count)
+        .where("b_sightings > sightings OR b_sightings = sightings AND b < node")
+        .where(own_topic != their_topic)
+        .selectExpr("*", "size(array_intersect(cited, b_typical)) AS shared")
+        .where("shared >= least(3, size(b_typical))")
+        .where("3 * size(array_intersect(typical, b_typical)) >= 2 * size(typical)")
+        .groupBy(F.expr("node AS a"))
+        .agg(*named(b="max_by(b, struct(shared, b_sightings, b))"))
     )
-    return with_group_aggregates(keyed, ["key"], b="min(a)").select("a", "b")
 
 
-def _unordered(stem_list: str) -> str:
-    return f"array_join(sort_array({stem_list}), ' ')"
+def _each_pair(stem_list: str) -> str:
+    later = f"transform(filter({stem_list}, it -> it > first), second -> first || ' ' || second)"
+    return f"explode(flatten(transform({stem_list}, first -> {later}))) AS pair"

@@ -24,6 +24,11 @@ def trend_theme_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.trend_theme_members(*read_results(spark, data_dir, TREND))
 
 
+def archived_trend_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wording of a trend in the archived videos, with the theme that it was merged into."""
+    return themes.trend_theme_members(open_library(spark, data_dir).archived_trends())
+
+
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most widely used products of each category."""
     return trends.top_products_by_category(*read_results(spark, data_dir, TREND))

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandreel.analyses import COMPLIANCE, MENTIONS, MODERATION, SENTIMENT, TRANSCRIPTION
 from brandreel.learning import mentions, safety_score, segments, triage
+from brandreel.learning.text import TextModel
 from brandreel.operators.channels import channel_categories
 from brandreel.runtime import fresh_folder, materialize
 from brandreel.sources.library import read_results
 
-M = TypeVar("M", bound=Model)
+M = TypeVar("M", Model, TextModel)
 
 
 def learn_mention_labels(

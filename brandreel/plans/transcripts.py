@@ -40,6 +40,6 @@ def ungrounded_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short summary, a content category and key themes for each successfully transcribed file."""
-    texts = transcripts.best_transcripts(*read_results(spark, data_dir, TRANSCRIPTION))
-    return summaries.summarize_transcripts(texts.select("stage", "file_path", "transcript"))
+    """A short summary, a content category and key themes for every successful transcript."""
+    texts = successful_transcripts(spark, data_dir).drop("file_name")
+    return summaries.summarize_transcripts(texts)

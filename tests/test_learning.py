@@ -1,15 +1,17 @@
 """Learned models, summaries and themes, measured on rows that they have not seen the labels of."""
 
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from brandreel.analyses import MENTIONS, MODERATION, SENTIMENT, TRANSCRIPTION, TREND
 from brandreel.learning import mentions, safety_score, segments, triage
+from brandreel.learning.text import TextModel, classify, train_classifiers
 from brandreel.operators import summaries, themes
 from brandreel.plans import content, learning, transcripts
 from brandreel.sources.library import Library
@@ -35,7 +37,7 @@ def test_mention_labels_are_accurate_and_the_saved_model_labels_new_text(
     new = frame(
         spark, "mention_context string", [("I love the Acme tent, brought to you by Acme.",)]
     )
-    labelled = mentions.label_mentions(new, PipelineModel.load(str(tmp_path / "model")))
+    labelled = mentions.label_mentions(new, TextModel.load(spark, str(tmp_path / "model")))
     assert rows_of(labelled, "predicted_sentiment", "predicted_type") == [("positive", "paid")]
 
 
@@ -49,6 +51,13 @@ def test_held_out_labels_do_not_reach_the_model(spark, odd_dir):
     assert first == second and not examples.where("held_out").isEmpty()
 
 
+def test_a_term_counts_however_rare_it_is(spark, as_if_huge):
+    rows = [(f"word{number}", number % 2 == 0) for number in range(40)]
+    examples, labels = frame(spark, "text string, even boolean", rows), {"even": (False, True)}
+    predicted = classify(examples, "text", labels, train_classifiers(examples, "text", labels))
+    assert rows_of(predicted, "text", "predicted_even") == sorted(rows)
+
+
 def test_triage_ranks_flagged_videos_first(spark, sample_dir, tmp_path):
     rows = held_out(
         learning.learn_moderation_triage(spark, sample_dir, str(tmp_path / "m")), "flagged"
@@ -57,7 +66,7 @@ def test_triage_ranks_flagged_videos_first(spark, sample_dir, tmp_path):
     assert (flagged[:, None] > approved).mean() >= 0.68
 
     new = frame(spark, "text string", [("",), ("words never heard before",)])
-    risks = rows_of(triage.score_risk(new, PipelineModel.load(str(tmp_path / "m"))), "risk")
+    risks = rows_of(triage.score_risk(new, TextModel.load(spark, str(tmp_path / "m"))), "risk")
     assert all(0 < risk < 1 for (risk,) in risks)
 
 
@@ -124,8 +133,9 @@ def test_summaries_agree_with_the_text_model(spark, sample_dir):
     found = records(transcripts.summarize_transcripts(spark, sample_dir))
     ours = {(row["stage"], row["file_path"]): row for row in found}
     stored = brute_force.answers(sample_dir, TRANSCRIPTION)
-    assert ours.keys() == {(it["stage"], it["file_path"]) for it in stored if it["error"] is None}
-    assert len(ours) == len(found)
+    assert Counter((it["stage"], it["file_path"], it["transcribed_at"]) for it in found) == Counter(
+        (it["stage"], it["file_path"], it["stamp"]) for it in stored if it["error"] is None
+    )
 
     agreements = []
     for row in brute_force.latest_answers(sample_dir, MENTIONS):
@@ -139,18 +149,58 @@ def test_a_summary_takes_the_telling_sentences_from_anywhere_in_the_text(spark):
     # Made-up transcripts.
     texts = {f"camp {number}": f"The tent and the tarp. Item {number}." for number in range(20)}
     texts |= {f"chat {number}": "Hello friends." for number in range(20)}
-    texts |= {"late": "Hello friends. " * 5000 + "We love our tarp!", "rambling": "tent " * 999}
-    texts |= {"empty": "", "none": None}
+    texts |= {"late": "Hello friends. " * 5000 + "We love our tarp!"}
+    texts |= {"rambling": "and so on " * 999 + "to the tent", "empty": "", "none": None}
     rows = frame(spark, "file_path string, transcript string", texts.items())
     found = {row.pop("file_path"): row for row in records(summaries.summarize_transcripts(rows))}
     assert found["late"]["content_category"] == "outdoors"
     assert "We love our tarp!" in found["late"]["summary"] and "tarp" in found["late"]["key_themes"]
-    assert len(found["rambling"]["summary"]) == summaries.SUMMARY_LENGTH
+    rambling = found["rambling"]["summary"]
+    assert rambling.endswith("tent") and len(rambling) <= 401
     assert found["empty"] == found["none"] == {
         "summary": "", "content_category": "general", "key_themes": []
     }
 
 
+def test_categories_are_learned_for_texts_without_any_seed_word(spark):
+    dice = random.Random(0)
+    topics = {name: [f"{name}{number}" for number in range(30)] for name in ("ant", "bee", "cod")}
+    chatter = [f"chat{number}" for number in range(100)]
+    rows = [
+        (name, seeded, " ".join(dice.sample(own, 4) + dice.sample(chatter, 20) + [name] * seeded))
+        for name, own in topics.items()
+        for seeded in (False, True) * 40
+    ]
+    texts = frame(spark, "topic string, seeded boolean, transcript string", rows)
+    found = summaries.summarize_transcripts(texts, seeds=dict(zip(topics, topics)))
+    assert found.where("NOT seeded AND content_category = topic").count() >= 0.95 * len(rows) / 2
+
+
+def test_themes_on_labelled_wordings_have_no_false_merge_and_few_misses(spark):
+    # Made-up trends in opposite pairs, which share two of their five typical things.
+    trends = [
+        ["makeup look", "full glam", "#MakeupLook", "makeup look for teens"],
+        ["no makeup look", "bare face", "no makeup look in the park", "no makeop look"],
+        ["dress up", "black tie", "more dress up", "dressing up"],
+        ["dress down", "laid-back style", "viral dress down", "#dressdown"],
+        ["sugar snacks", "sweet treats", "sugar snack", "candy breaks"],
+        ["sugar free snacks", "unsweetened nibbles", "no sugar snacks", "sugar-free snacks"],
+        ["thrifting", "second-hand shopping", "pre-loved hauls", "thrifting for students"],
+        ["fast fashion", "brand-new hauls", "the rise of fast fashion", "fast fashon"],
+    ]
+    dice, answers = random.Random(0), []
+    for number, wordings in enumerate(trends):
+        things = [f"own{number}x{it}" for it in range(3)] + [f"{it}{number // 2}" for it in "pq"]
+        for wording in (it for it, times in zip(wordings, (40, 9, 3, 1)) for _ in range(times)):
+            seen = f"{dice.choice(['shots', 'glimpses'])} of {' and '.join(dice.sample(things, 4))}"
+            answers.append({"emerging_trends": [{"trend_name": wording, "evidence": seen}]})
+    stored = results(spark, TREND, *((str(file), it) for file, it in enumerate(answers)))
+    theme = dict(rows_of(themes.trend_theme_members(stored), "wording", "theme"))
+    found = [{theme[wording.lower()] for wording in wordings} for wordings in trends]
+    assert all(one.isdisjoint(other) for one, other in combinations(found, 2))
+    assert sum(len(it) - 1 for it in found) <= 2
+
+
 def test_themes_join_rewordings_but_not_neighbouring_trends(spark):
     wordings = [
         *[("Slow mornings", "journaling at sunrise with coffee")] * 5,
@@ -161,6 +211,7 @@ def test_themes_join_rewordings_but_not_neighbouring_trends(spark):
         ("slow mornings in the city park", "a bench"),
         ("slow swapping", "a market"),
         ("retro mornings", "a radio"),
+        ("no slow mornings", None),
         ("!!!", None),
     ]
     answers = [
@@ -170,6 +221,7 @@ def test_themes_join_rewordings_but_not_neighbouring_trends(spark):
     found = themes.discover_trend_themes(results(spark, TREND, *answers))
     assert rows_of(found, "theme", "files", "wordings") == [
         ("!!!", 1, 1),
+        ("no slow mornings", 1, 1),
         ("retro mornings", 1, 1),
         ("slow mornings", 11, 5),
         ("slow swaps", 41, 2),
