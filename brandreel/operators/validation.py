@@ -17,7 +17,8 @@ def validate_responses(results: Mapping[Analysis, DataFrame]) -> DataFrame:
     """How often each file's payloads break a rule, per analysis, dotted field and rule.
 
     'missing': a required field is absent or null. 'type': a value cannot be read as the declared
-    type. 'enum': a text is not among the allowed values. Unknown keys break no rule.
+    type, or an element of a list of objects is no object. 'enum': a text is not among the allowed
+    values. Unknown keys break no rule.
     """
 
     def findings(stored: DataFrame, analysis: Analysis) -> DataFrame:
@@ -81,6 +82,6 @@ def _value_findings(value: str, shape: Shape, path: str) -> str:
 
 def _findings_in_each(records: str, shape: Record, path: str) -> str:
     element = path.replace(".", "_") + "_element"
-    each = f"if({element} IS NULL, '', {_findings(element, shape, path + '.')})"
+    each = f"if({element} IS NULL, '{path}:type', {_findings(element, shape, path + '.')})"
     per_element = f"transform({records}, {element} -> {each})"
     return f"nullif(array_join(array_remove({per_element}, ''), ','), '')"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandreel.analyses import ANALYSES, FILE_ANALYSES, MENTIONS, VIDEO_ANALYSES
+from brandreel.analyses import ANALYSES, FILE_ANALYSES, MENTIONS, TREND, VIDEO_ANALYSES
 from brandreel.operators import catalog, monitoring, validation
 from brandreel.sources.library import open_library
 
@@ -36,7 +36,9 @@ def response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stored payloads break their declared shape: required fields, types, allowed values."""
     library = open_library(spark, data_dir)
-    return validation.validate_responses(library.results_of([*VIDEO_ANALYSES, MENTIONS]))
+    results = library.results_of([*VIDEO_ANALYSES, MENTIONS])
+    results[TREND] = results[TREND].union(library.archived_trends())
+    return validation.validate_responses(results)
 
 
 def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:

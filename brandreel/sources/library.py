@@ -7,17 +7,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandreel.analyses import ANALYSES, STAGES, Analysis
+from brandreel.analyses import ANALYSES, STAGES, TREND, Analysis
 from brandreel.sources.filesystem import Location, escape_glob
 from brandreel.sources.table import STREAM_OPTIONS
-from brandreel.sources.warehouse import Warehouse
+from brandreel.sources.warehouse import CHANGES_SCHEMA, Warehouse
 
 SCHEMAS = {
     "stage_files": "relative_path string, stage string, size bigint, last_modified timestamp",
-    "stage_changes": (
-        "change_id bigint, stage string, relative_path string, size bigint, "
-        "last_modified timestamp, action string, captured_at timestamp"
-    ),
+    "stage_changes": CHANGES_SCHEMA,
     "media_catalog": (
         "file_path string, stage string, file_name string, file_size_bytes bigint, "
         "ingested_at timestamp"
@@ -27,6 +24,7 @@ SCHEMAS = {
     ),
     "media_blobs": "relative_path string, last_modified timestamp, content binary",
     "lexicon_terms": "term string, kind string",
+    "archive_trend_results": TREND.schema,
     **{analysis.table: analysis.schema for analysis in ANALYSES},
 }
 
@@ -57,10 +55,16 @@ class Library:
         """The stored answers of one analysis, for all its stages."""
         return self.read(analysis.table)
 
-    def stream_results(self, analysis: Analysis) -> DataFrame:
-        """`results` as a stream that goes on with the rows appended later."""
+    def stream_results(self, analysis: Analysis, state: str) -> DataFrame:
+        """`results` as a stream that goes on with later rows. It may keep notes in `state`."""
         return self.stream(analysis.table)
 
+    def archived_trends(self) -> DataFrame:
+        """The trend answers about archived videos; none if the library keeps no such table."""
+        name = "archive_trend_results"
+        is_kept = Location(self.spark, f"{self.folder}/{name}.parquet").exists()
+        return self.read(name) if is_kept else self.results(TREND).limit(0)
+
     def results_of(self, analyses: Iterable[Analysis]) -> dict[Analysis, DataFrame]:
         return {analysis: self.results(analysis) for analysis in analyses}
 
@@ -79,9 +83,9 @@ class WarehouseLibrary(Library):
         tables = (self.warehouse.results(analysis, stage) for stage in analysis.stages)
         return reduce(DataFrame.unionByName, (table.read() for table in tables))
 
-    def stream_results(self, analysis: Analysis) -> DataFrame:
+    def stream_results(self, analysis: Analysis, state: str) -> DataFrame:
         tables = (self.warehouse.results(analysis, stage) for stage in analysis.stages)
-        return reduce(DataFrame.unionByName, (table.stream() for table in tables))
+        return reduce(DataFrame.unionByName, (table.stream(state) for table in tables))
 
     def _catalog_of(self, stage: str) -> DataFrame:
         rows = self.warehouse.catalog(stage).read()

@@ -11,6 +11,11 @@ from brandreel.runtime import run_concurrently
 from brandreel.sources.filesystem import Location
 from brandreel.sources.table import Table
 
+CHANGES_SCHEMA = (
+    "change_id bigint, stage string, relative_path string, size bigint, "
+    "last_modified timestamp, action string, captured_at timestamp"
+)
+
 
 class Warehouse:
     """The catalogs, results and stream checkpoints of one media library.
@@ -28,7 +33,7 @@ class Warehouse:
         self.stage_roots = {stage: Location(spark, it).qualified() for stage, it in roots.items()}
 
     def catalog(self, stage: str) -> Table:
-        """A row per upload. `change_id` is the change that added it, null for an imported row."""
+        """A row per upload. `change_id` is the change that added it, if a change did."""
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; expected one of {STAGES}.")
         schema = (
@@ -37,6 +42,11 @@ class Warehouse:
         )
         return Table(self.spark, f"{self.root}/{stage}_catalog", schema)
 
+    def changes(self, stage: str) -> Table:
+        """The changes found in a watched stage, with the generation its catalog had at the time."""
+        schema = f"{CHANGES_SCHEMA}, catalog_generation int"
+        return Table(self.spark, f"{self.root}/{stage}_changes", schema)
+
     def results(self, analysis: Analysis, stage: str = VIDEO) -> Table:
         """The stored answers of one analysis for the files of one stage."""
         if stage not in analysis.stages:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 import random
 
-from brandreel.analyses import ANALYSES, Analysis
+from brandreel.analyses import ANALYSES, TREND, Analysis
 from brandreel.limits import MIB
 from brandreel.shapes import ListOf, Record, Shape
 from tests.builders import at, result_row, wav
@@ -84,6 +84,8 @@ def odd_tables(seed: int = 3) -> dict[str, list[tuple]]:
         "lexicon_terms": [*((term, "brand") for term in BRANDS[:12]), ("+++", "brand")]
         + [*cues, *cues, ("sponsored by", "sponsor"), ("Zemblu", "brand"), ("Zembly", "brand")],
         **{it.table: with_copies([stored(it) for _ in range(170)]) for it in ANALYSES},
+        "archive_trend_results": [stored(TREND) for _ in range(30)]
+        + [("old", "old", '{"emerging_trends": [null, 7, "x", [], {}], "a": 1, "a": 1}', at(0))],
     }
 
 

@@ -3,12 +3,20 @@
 import json
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
-from brandreel.analyses import FILE_ANALYSES, MENTIONS, SENTIMENT, TRANSCRIPTION, VIDEO_ANALYSES
+from brandreel.analyses import (
+    FILE_ANALYSES,
+    MENTIONS,
+    SENTIMENT,
+    TRANSCRIPTION,
+    TREND,
+    VIDEO_ANALYSES,
+)
 from brandreel.operators.lexicon import lexicon_mentions
 from brandreel.operators.transcripts import best_transcripts
 from brandreel.operators.validation import validate_responses
@@ -52,6 +60,7 @@ def broken_rules(value, shape, prefix=""):
             yield from broken_rules(given, field, f"{path}.")
         elif isinstance(field, ListOf):
             for element in given if isinstance(field.element, Record) else ():
+                yield from [(path, "type")] * (not isinstance(element, dict))
                 yield from broken_rules(element, field.element, f"{path}.")
         elif field.allowed and as_text(given) not in field.allowed:
             yield path, "enum"
@@ -129,7 +138,7 @@ def test_rivalry_rank_with_hubs(spark, odd_dir, as_if_huge):
 def test_validation(spark, folder):
     expected = Counter(
         (analysis.name, row["stage"], row["file_path"], *finding)
-        for analysis in (*VIDEO_ANALYSES, MENTIONS)
+        for analysis in (*VIDEO_ANALYSES, MENTIONS, replace(TREND, table="archive_trend_results"))
         for row in answers(folder, analysis)
         for finding in broken_rules(row["payload"], analysis.shape)
     )
