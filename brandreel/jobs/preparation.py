@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
 from brandreel.functions.paths import CHUNK_FOLDER, chunk_name, folder_of, name_of, stem_of
+from brandreel.jobs.ledger import OutputLedger
 from brandreel.limits import CHUNK_FILL_PERCENT, MAX_COMPLETION_BYTES, MIB
 from brandreel.media.ffmpeg import FRAMES_PER_SECOND, FfmpegTool
 from brandreel.media.tool import MediaTool
@@ -17,7 +18,7 @@ from brandreel.operators.chunking import chunk_totals, plan_chunks, route_media
 from brandreel.operators.media import apply_media_plan, reencode_media
 from brandreel.operators.partitioning import task_count
 from brandreel.runtime import materialize, materialize_measured
-from brandreel.sources.filesystem import Location, escape_glob
+from brandreel.sources.filesystem import Location, OwnFolder, escape_glob
 from brandreel.sources.folders import glob_media, list_media
 
 MEDIA_BYTES_PER_TASK = 1024 * MIB
@@ -62,39 +63,43 @@ def chunk_media(
     A file over `limit` bytes after re-encoding is split, a smaller one is copied if it was
     re-encoded and else skipped, and an unreadable one gets the action 'error'. Outputs go to
     `chunks/` inside each file's folder, or to the same relative folder below `output`. Every chunk
-    is a row of its own, so many tasks share one huge file. Inputs are never changed, and a rerun
-    overwrites the outputs without taking them for inputs. It deletes none, so use a new `output`
-    when the limit changes.
+    is a row of its own, so many tasks share one huge file.
+
+    Inputs are never changed. A file whose output would replace a file that this job did not write,
+    or another file's output, gets 'error' and writes nothing. A rerun overwrites the job's own
+    outputs, and leaves only those out of its inputs. It deletes none, so use a new `output` when
+    the limit changes.
     """
     root, listing = _inputs(spark, source, pattern, recursive)
-    output_root = root if output is None else Location(spark, output).qualified()
-    in_place = output_root == root
-    if in_place:
-        listing = _without_earlier_outputs(listing, tool)
-    elif output_root.startswith(f"{root}/"):
-        inside = output_root.removeprefix(f"{root}/")
-        listing = listing.where(~F.startswith("file_path", F.lit(f"{inside}/")))
-    files, measured = materialize_measured(listing, size="coalesce(sum(size), 0)")
+    ledger = OutputLedger(spark, root if output is None else output)
+    inputs = ledger.without_outputs(listing, root)
+    files, measured = materialize_measured(inputs, size="coalesce(sum(size), 0)")
     tasks = task_count(spark, measured["size"], MEDIA_BYTES_PER_TASK)
 
-    with Location(spark, output_root).working_folder() as encoded_root:
+    with OwnFolder(spark, ledger.root) as encoded_root:
         spread = files.repartition(tasks, "file_path")
         probed = materialize(reencode_media(spread, tool, root, encoded_root))
-        return _write(_plan_outputs(probed, limit, tool, in_place), tasks, tool, output_root)
+        plan = _plan_outputs(probed, limit, tool, in_place=ledger.root == root)
+        return _write(plan, tasks, tool, ledger, limit)
 
 
 def transcode_orders(probed: DataFrame, limit: int = MAX_COMPLETION_BYTES) -> DataFrame:
     """One row per file that already probed videos must be turned into.
 
-    The columns are file_path, action, needs_reencode, output_path, and a chunk's start_s and end_s.
+    The columns are file_path, action, needs_reencode, output_path, a chunk's start_s and end_s, and
+    error. An oversized video without a usable duration cannot be cut, and has one 'error' row.
     """
     routed = route_media(probed, limit)
     copies = routed.where("action = 'copy'").withColumn("chunk_name", name_of("file_path"))
+    uncut = routed.where("action = 'split' AND chunk_s IS NULL").withColumns(
+        {"action": F.lit("error"), "error": F.lit("The duration is unknown")}
+    )
     chunks = plan_chunks(routed, limit, "action", "needs_reencode")
     return (
         chunks.unionByName(copies, allowMissingColumns=True)
+        .unionByName(uncut, allowMissingColumns=True)
         .withColumn("output_path", _output_path("chunk_name", in_place=True))
-        .selectExpr("file_path", "action", "needs_reencode", "output_path", "start_s", "end_s")
+        .select("file_path", "action", "needs_reencode", "output_path", "start_s", "end_s", "error")
     )
 
 
@@ -110,21 +115,18 @@ def transcode_videos(
         "*",
         f"bigint(rint(start_s * {FRAMES_PER_SECOND})) AS first_frame",
         f"bigint(rint(end_s * {FRAMES_PER_SECOND})) AS end_frame",
-        "string(NULL) AS error",
     )
     tasks = task_count(probed.sparkSession, measured["total"] * limit, MEDIA_BYTES_PER_TASK)
-    return _write(plan, tasks, tool, root)
+    return _write(plan, tasks, tool, OutputLedger(probed.sparkSession, root), limit)
 
 
-def _write(plan: DataFrame, tasks: int, tool: MediaTool, output_root: str) -> Prepared:
-    """Carry out `plan`. Of two inputs that claim one output, the second gets an error instead."""
-    owner = "min(file_path) OVER (PARTITION BY claim)"
-    checked = (
-        plan.withColumn("claim", F.coalesce("output_path", F.concat("file_path", F.lit("/"))))
-        .repartition(tasks, "claim")
-        .withColumn("error", F.expr(f"if(file_path = {owner}, error, 'Name taken by ' || {owner})"))
-    )
-    return Prepared(materialize(apply_media_plan(checked, tool, output_root)))
+def _write(
+    plan: DataFrame, tasks: int, tool: MediaTool, ledger: OutputLedger, limit: int
+) -> Prepared:
+    granted = ledger.claim(plan).repartition(tasks, "file_path", "output_path")
+    outputs = materialize(apply_media_plan(granted, tool, ledger.root, limit))
+    ledger.confirm(outputs)
+    return Prepared(outputs.drop("modified"))
 
 
 def _inputs(
@@ -141,20 +143,6 @@ def _inputs(
     return root, listing.selectExpr("relative_path AS file_path", "size")
 
 
-def _without_earlier_outputs(files: DataFrame, tool: MediaTool) -> DataFrame:
-    """Drop the files in a chunks folder that are named like a copy or chunk of another file."""
-    any_chunk = f"_chunk_/{tool.chunk_suffix}"
-    names = F.array(name_of("file_path"), F.concat(stem_of("file_path"), F.lit(any_chunk)))
-    outputs = files.withColumn("name", F.explode(names)).select(_output_path("name", in_place=True))
-    unnumbered = F.regexp_replace("file_path", r"_chunk_[0-9]{3,}(\.[^./]+)\z", "_chunk_/$1")
-    return (
-        files.withColumn("unnumbered", unnumbered)
-        .join(outputs.toDF("file_path"), "file_path", "left_anti")
-        .join(outputs.toDF("unnumbered"), "unnumbered", "left_anti")
-        .drop("unnumbered")
-    )
-
-
 def _plan_outputs(probed: DataFrame, limit: int, tool: MediaTool, in_place: bool) -> DataFrame:
     """One row per output, or per file without any, as `apply_media_plan` takes them."""
     step = f"greatest(1, ({CHUNK_FILL_PERCENT * limit}BD * frames) div (100BD * file_size_bytes))"

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyarrow import BufferReader, NativeFile, fs
 
@@ -49,10 +50,16 @@ class MediaFile:
         system.create_dir(posixpath.dirname(path))
         return system.open_output_stream(path, compression=None)
 
-    def stored_size(self) -> int:
+    def stored_size(self) -> int | None:
+        """The size of the file as it is now; None if there is no such file."""
         system, path = self._resolve()
         return system.get_file_info(path).size
 
+    def modified(self) -> datetime:
+        """When the file was last written, in whole seconds as a listing gives it."""
+        system, path = self._resolve()
+        return datetime.fromtimestamp(system.get_file_info(path).mtime_ns // 10**9, UTC)
+
     @contextmanager
     def replacing(self) -> Iterator[MediaFile]:
         """A hidden draft beside this file that takes its place once the block has succeeded.

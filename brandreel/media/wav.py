@@ -1,4 +1,4 @@
-"""A media tool for uncompressed WAV recordings that needs no external program."""
+"""Media tools for uncompressed WAV recordings that need no external program."""
 
 from __future__ import annotations
 
@@ -41,6 +41,33 @@ class WavTool:
                     writer.writeframesraw(samples if header.bits == 16 else _widen(samples))
 
 
+@dataclass(frozen=True)
+class SpeechWavTool:
+    """Reads what `WavTool` reads, and writes 16-bit mono at `rate`, at which it counts frames.
+
+    Channels are averaged, and speed and pitch are kept.
+    """
+
+    rate: int = 16_000
+
+    codec = _CODECS[16]
+    chunk_suffix = ".wav"
+
+    def probe(self, file: MediaFile) -> Probe:
+        found = WavTool().probe(file)
+        frames = found.frames * self.rate // found.frames_per_second
+        return Probe(found.audio_codec, frames, self.rate)
+
+    def write(self, source: MediaFile, target: MediaFile, frames: range | None) -> None:
+        wanted = range(self.probe(source).frames) if frames is None else frames
+        with source.open() as stream, target.create() as sink, wave.open(sink, "wb") as writer:
+            writer.setparams((1, 2, self.rate, len(wanted), "NONE", ""))
+            header = _read_header(stream)
+            for start in wanted[::_FRAMES_PER_READ]:
+                positions = np.arange(start, min(start + _FRAMES_PER_READ, wanted.stop))
+                writer.writeframesraw(_resample(stream, header, positions, self.rate))
+
+
 @dataclass(frozen=True)
 class _Header:
     channels: int
@@ -81,6 +108,24 @@ def _read_header(stream: NativeFile) -> _Header:
     return _Header(channels, rate, bits, *chunks[b"data"])
 
 
+def _resample(stream: NativeFile, header: _Header, positions: np.ndarray, rate: int) -> bytes:
+    """Mono samples at ascending `positions`, each the mean of the sound over its own period.
+
+    That filters out most of what a lower rate cannot carry, and interpolates for a higher one. A
+    sample depends only on its position, so pieces that are written apart join without a seam.
+    """
+    step = header.rate / rate
+    starts, width = positions * step, max(step, 1)
+    first, stop = int(starts[0]), min(int(starts[-1] + width) + 1, header.frames)
+    offset = header.data_start + first * header.frame_bytes
+    stored = stream.read_at((stop - first) * header.frame_bytes, offset)
+    samples = np.frombuffer(stored if header.bits == 16 else _widen(stored), "<i2")
+    area = np.concatenate([[0], samples.reshape(-1, header.channels).mean(axis=1).cumsum()])
+    ends, times = np.minimum(starts + width, stop), np.arange(first, stop + 1)
+    means = (np.interp(ends, times, area) - np.interp(starts, times, area)) / (ends - starts)
+    return np.rint(means).astype("<i2").tobytes()
+
+
 def _widen(samples: bytes) -> bytes:
     """Unsigned 8-bit samples as signed 16-bit ones."""
     return ((np.frombuffer(samples, np.uint8).astype("<i2") - 128) << 8).tobytes()

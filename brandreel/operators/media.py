@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -37,6 +38,27 @@ def probe_media(files: DataFrame, tool: MediaTool, root: str = "") -> DataFrame:
     )
 
 
+def measure_media(files: DataFrame, tool: MediaTool, root: str) -> DataFrame:
+    """`files` with the frames, frames_per_second and any error of each file_path below `root`."""
+
+    def measure(file_path: str) -> dict:
+        found = tool.probe(MediaFile(root, file_path))
+        return {"frames": found.frames, "frames_per_second": found.frames_per_second}
+
+    found = _per_file(measure, "frames bigint, frames_per_second bigint", ["file_path"])
+    return files.withColumn("found", found).select(*files.columns, "found.*")
+
+
+def stored_size(root: str, column: str) -> Column:
+    """The size of the file below `root` that `column` names; null if there is none."""
+
+    def look_up(paths: pa.Array) -> pa.Array:
+        sizes = (path and MediaFile(root, path).stored_size() for path in paths.to_pylist())
+        return pa.array(sizes, pa.int64())
+
+    return F.arrow_udf(look_up, "bigint").asNondeterministic()(column)
+
+
 def reencode_media(files: DataFrame, tool: MediaTool, root: str, encoded_root: str) -> DataFrame:
     """Give each file_path below `root` the tool's codec, writing a new file where that needs one.
 
@@ -67,12 +89,14 @@ def reencode_media(files: DataFrame, tool: MediaTool, root: str, encoded_root: s
     return files.withColumn("found", found).select("file_path", "found.*")
 
 
-def apply_media_plan(plan: DataFrame, tool: MediaTool, output_root: str) -> DataFrame:
-    """Write each planned output, and return file_path, action, output_path, frames, size, error.
+def apply_media_plan(
+    plan: DataFrame, tool: MediaTool, output_root: str, limit: float = math.inf
+) -> DataFrame:
+    """Write the planned outputs: file_path, action, output_path, frames, size, modified, error.
 
     A row of `plan` asks for the frames from first_frame to end_frame of the file_path below
     source_root, or for all of it if they are null. A row that has an error or no output_path
-    is passed on.
+    is passed on. An output that turns out larger than `limit` is kept, but gets an error.
     """
 
     def write(
@@ -86,12 +110,16 @@ def apply_media_plan(plan: DataFrame, tool: MediaTool, output_root: str) -> Data
         if output_path is None or error is not None:
             return {"error": error}
         frames = None if first_frame is None else range(first_frame, end_frame)
-        with MediaFile(output_root, output_path).replacing() as draft:
+        output = MediaFile(output_root, output_path)
+        with output.replacing() as draft:
             tool.write(MediaFile(source_root, file_path), draft, frames)
-            return {"frames": tool.probe(draft).frames, "size": draft.stored_size()}
+            length, size = tool.probe(draft).frames, draft.stored_size()
+        error = f"{size} bytes are over the limit of {limit}" if size > limit else None
+        return {"frames": length, "size": size, "modified": output.modified(), "error": error}
 
     arguments = ["source_root", "file_path", "output_path", "first_frame", "end_frame", "error"]
-    written = plan.withColumn("written", _per_file(write, "frames bigint, size bigint", arguments))
+    fields = "frames bigint, size bigint, modified timestamp"
+    written = plan.withColumn("written", _per_file(write, fields, arguments))
     return written.select("file_path", "action", "output_path", "written.*")
 
 

@@ -49,17 +49,12 @@ def missing_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.missing_chunks(library.read("probed_media"), library.catalog())
 
 
-def transcode_video_chunks(
-    spark: SparkSession, data_dir: str, media_root: str | None = None
-) -> DataFrame:
-    """Convert the probed videos below `media_root` to Opus sound and cut the oversized ones.
+def transcode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that converting and cutting the probed videos has to write, or why it cannot.
 
-    Returns a row per file written. Without a `media_root` this is a dry run, which writes nothing
-    and returns what would be written, with the time range of each chunk.
+    `jobs.preparation.transcode_videos` carries these orders out.
     """
-    if media_root is None:
-        return preparation.transcode_orders(_probed(spark, data_dir))
-    return preparation.transcode_videos(_probed(spark, data_dir), media_root).outputs
+    return preparation.transcode_orders(_probed(spark, data_dir))
 
 
 def _probed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,13 @@ import sys
 import wave
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from brandreel.analyses import AUDIO, TRANSCRIPTION
+from brandreel.jobs import ledger
 from brandreel.jobs.preparation import chunk_media, transcode_orders, transcode_videos
+from brandreel.jobs.recordings import transcribe_recordings
 from brandreel.limits import MIB
 from brandreel.media.ffmpeg import FfmpegTool
 from brandreel.media.wav import WavTool
@@ -21,6 +25,7 @@ from brandreel.sources.folders import glob_media, list_media
 from tests.brute_force import table
 from tests.builders import at, frame, wav, write_tree
 from tests.comparison import records, rows_of
+from tests.fakes import Stop, stopping_at
 
 SAMPLES = bytes(range(250)) * 20
 
@@ -63,7 +68,8 @@ def samples_of(path: Path) -> bytes:
 
 
 def contents(root: Path) -> dict[str, bytes]:
-    return {str(it.relative_to(root)): it.read_bytes() for it in root.rglob("*") if it.is_file()}
+    files = (it for it in root.rglob("*") if it.is_file() and ledger.FOLDER not in it.parts)
+    return {str(it.relative_to(root)): it.read_bytes() for it in files}
 
 
 def test_listing_keeps_odd_names_and_skips_empty_and_hidden_files(spark, tmp_path, capsys):
@@ -141,7 +147,10 @@ def test_routes_and_chunks_at_the_limit(spark):
         ("d/chunks/c_chunk_000.mp4", 0, 38),
         ("d/chunks/c_chunk_001.mp4", 38, 76),
         ("d/chunks/c_chunk_002.mp4", 76, 100),
+        (None, None, None),
     ]
+    uncut = transcode_orders(probed).where("error IS NOT NULL")
+    assert rows_of(uncut, "file_path", "action") == [("e.mp4", "error")]
 
 
 @pytest.mark.parametrize("limit", [7, 100, 4096])
@@ -197,12 +206,68 @@ def test_chunks_hold_all_samples_and_a_rerun_changes_nothing(spark, tmp_path):
     )
 
 
-def test_two_inputs_never_write_the_same_output(spark, tmp_path):
-    root = write_tree(tmp_path, {"a.wav": wav(SAMPLES), "a_chunk_000.wav": wav(b"abc", bits=8)})
+def test_two_inputs_that_want_the_same_output_both_write_nothing(spark, tmp_path):
+    inputs = {"a.wav": wav(SAMPLES), "a_chunk_000.wav": wav(b"abc", bits=8)}
+    root = write_tree(tmp_path, inputs)
     outputs = chunk_media(spark, root, pattern="*.wav", limit=4000, tool=WavTool()).outputs
-    refused = outputs.where("error IS NOT NULL")
-    assert rows_of(refused, "file_path", "error") == [("a_chunk_000.wav", "Name taken by a.wav")]
-    assert SAMPLES.startswith(samples_of(tmp_path / "chunks/a_chunk_000.wav"))
+    assert rows_of(outputs, "file_path", "action", "output_path") == [
+        (name, "error", None) for name in inputs
+    ]
+    assert contents(tmp_path) == inputs
+
+
+def test_only_files_that_the_job_wrote_are_overwritten_or_left_out(spark, tmp_path):
+    def actions():
+        outputs = chunk_media(spark, root, pattern="*.wav", tool=WavTool(), recursive=True).outputs
+        assert inputs.items() <= contents(tmp_path).items()
+        return dict(rows_of(outputs, "file_path", "action"))
+
+    narrow, wide = wav(b"abc", bits=8), wav(b"abcd")
+    inputs = {"a.wav": narrow, "chunks/a.wav": wide, "b.wav": wide, "chunks/b.wav": wide}
+    inputs["c.wav"] = narrow
+    root = write_tree(tmp_path, inputs)
+    expected = dict.fromkeys(inputs, "skip") | {"a.wav": "error", "c.wav": "copy"}
+    assert actions() == actions() == expected
+
+    inputs["chunks/c.wav"] = wide
+    write_tree(tmp_path, inputs)
+    assert actions() == expected | {"c.wav": "error", "chunks/c.wav": "skip"}
+
+
+def test_a_chunk_that_comes_out_too_large_is_reported(spark, tmp_path):
+    root = write_tree(tmp_path, {"a.wav": wav(SAMPLES[:400])})
+    outputs = chunk_media(spark, root, pattern="*.wav", limit=200, tool=WavTool()).outputs
+    assert set(rows_of(outputs, "size > 200", "error IS NOT NULL")) == {(True,) * 2, (False,) * 2}
+
+
+def test_recordings_keep_their_pitch_and_are_transcribed_once(spark, warehouse, tmp_path, calls):
+    def tone(rate, frames):
+        return 10_000 * np.sin(2 * np.pi * 100 * np.arange(frames) / rate)
+
+    stereo = np.column_stack([2 * tone(44_100, 4411), np.zeros(4411)])
+    inputs = {
+        "x y/fast.wav": wav(stereo.astype("<i2").tobytes(), channels=2, rate=44_100),
+        "slow.wav": wav((tone(8000, 800) / 256 + 128.5).astype("u1").tobytes(), bits=8),
+        **{"broken.wav": wav(SAMPLES[:10]), "junk.wav": b"junk", "silent.wav": wav(b"")},
+    }
+    root = write_tree(tmp_path / "raw", inputs)
+    for table in ("audio_catalog", TRANSCRIPTION.table):
+        with stopping_at(table), pytest.raises(Stop):
+            transcribe_recordings(warehouse, root, calls.model(), 0.04)
+    first, second = (
+        rows_of(transcribe_recordings(warehouse, root, calls.model(), 0.04)) for _ in range(2)
+    )
+    assert first == second and [row[:4] for row in first] == [
+        *[("broken.wav", True, None, None), ("junk.wav", True, None, None)],
+        *[("silent.wav", False, 0, 0), ("slow.wav", False, 1600, 3)],
+        ("x y/fast.wav", False, 1600, 3),
+    ]
+    for *_, transcript, _ in first[3:]:
+        paths = transcript.replace(".wav ", ".wav\n").splitlines()
+        sound = b"".join(samples_of(Path(warehouse.root, "stages", AUDIO, it)) for it in paths)
+        assert np.abs(np.frombuffer(sound, "<i2") - tone(16_000, 1600))[:-1].max() < 300
+    assert len(calls.subjects()) == warehouse.catalog(AUDIO).read().count() == 7
+    assert contents(tmp_path / "raw") == inputs
 
 
 def test_a_single_file_and_an_output_folder(spark, tmp_path):
