@@ -33,10 +33,11 @@ def run_cycle(
 ) -> list[RunReport]:
     """Bring every analysis up to date, and report what each has appended.
 
-    The cycle covers both catalogs, or only the `arrivals` of the stages given. Analyses run side by
-    side, except that mentions wait until the transcripts are stored. One that breaks does not hold
-    up the others: `CycleError` is raised once they have finished. `stop_before` is asked before
-    each analysis, so a deadline can end the cycle between two writes; the next one does the rest.
+    The cycle covers both catalogs, or only the `arrivals` of the stages given; mentions always
+    cover all stored transcripts. Analyses run side by side, except that mentions wait until the
+    transcripts are stored. One that breaks does not hold up the others: `CycleError` is raised once
+    they have finished. `stop_before` is asked before each analysis, so a deadline can end the cycle
+    between two writes; the next one does the rest.
     """
     reports: list[RunReport] = []
     problems: dict[tuple[str, str], Exception] = {}
@@ -53,8 +54,7 @@ def run_cycle(
         model = models.for_analysis(analysis)
         attempt(analysis, stage, partial(analyze_files, warehouse, analysis, model, stage, files))
         if analysis is TRANSCRIPTION:
-            mentions = partial(extract_mentions, warehouse, models.text, stage, files)
-            attempt(MENTIONS, stage, mentions)
+            attempt(MENTIONS, stage, partial(extract_mentions, warehouse, models.text, stage))
 
     stages = STAGES if arrivals is None else arrivals
     due = [(each, stage) for stage in stages for each in FILE_ANALYSES if stage in each.stages]

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from brandreel.analyses import MENTIONS, TRANSCRIPTION, VIDEO, Analysis
 from brandreel.functions.measures import named
 from brandreel.models import Model
-from brandreel.operators.answers import parse_answers, select_answers
-from brandreel.operators.catalog import catalog_rows, first_uploads
+from brandreel.operators.answers import parse_answers
+from brandreel.operators.catalog import first_uploads
 from brandreel.operators.inference import model_function, no_file, spread_calls
 from brandreel.operators.ranking import with_position
-from brandreel.operators.skew import fits_broadcast, lookup_join
+from brandreel.operators.skew import fits_broadcast
 from brandreel.operators.transcripts import mention_prompt, pending_transcripts
 from brandreel.runtime import materialize_counted, store_as_table
+from brandreel.sources.table import Table
 from brandreel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,30 +74,28 @@ def analyze_files(
 
     The files are those of the whole catalog, unless `arrivals` are given.
     """
+    if arrivals and not arrivals.count:
+        return RunReport(analysis.name, stage, datetime.now(UTC))
     pending, count = materialize_counted(_pending_files(warehouse, analysis, stage, arrivals))
-    return _ask_about_files(warehouse, analysis, stage, model, pending, count)
+    table = warehouse.results(analysis, stage)
+    return ask_about_files(table, analysis, stage, model, pending, count)
 
 
-def extract_mentions(
-    warehouse: Warehouse, model: Model, stage: str, arrivals: Arrivals | None = None
-) -> RunReport:
+def extract_mentions(warehouse: Warehouse, model: Model, stage: str) -> RunReport:
     """Ask the text model about each file's earliest successful transcript that is not analysed yet.
 
-    Only stored transcripts are read. The new row keeps the transcript's stamp, and a transcript
-    without text gets an empty row and no call. With `arrivals`, other files may be passed over.
+    Every stored transcript counts, whoever wrote it and whenever. The new row keeps the
+    transcript's stamp, and a transcript without text gets an empty row and no call.
     """
-    tables = [warehouse.results(each, stage).read() for each in (TRANSCRIPTION, MENTIONS)]
-    if arrivals is not None:
-        tables = [arrivals.narrow(table) for table in tables]
+    transcripts, mentions = (warehouse.results(each, stage) for each in (TRANSCRIPTION, MENTIONS))
     earliest = f"min(struct(transcribed_at, {TRANSCRIPTION.document}, file_name, transcript))"
     pending, count = materialize_counted(
-        pending_transcripts(*tables)
+        pending_transcripts(transcripts.read(), mentions.read())
         .groupBy("file_path")
         .agg(*named(first=earliest))
         .selectExpr("file_path", "first.file_name", "first.transcript", "first.transcribed_at")
     )
-    prompt = mention_prompt("transcript")
-    return _ask(warehouse, MENTIONS, stage, model, pending, count, prompt, no_file())
+    return ask_about_transcripts(mentions, stage, model, pending, count)
 
 
 def drain_backlog(
@@ -116,40 +115,30 @@ def drain_backlog(
     size = batch_size or max(math.ceil(count / batches), 1)
     # As sorted Parquet, the queue lets each batch read its own part only.
     queue = store_as_table(with_position(pending, ["ingested_at", "file_path"], "place"))
-    reports = []
+    table, reports = warehouse.results(analysis, stage), []
     for done in range(0, count, size):
         batch = queue.where(f"place > {done} AND place <= {done + size}")
         taken = min(size, count - done)
-        reports.append(_ask_about_files(warehouse, analysis, stage, model, batch, taken))
+        reports.append(ask_about_files(table, analysis, stage, model, batch, taken))
     return reports
 
 
-def retry_failed(
-    warehouse: Warehouse, analysis: Analysis, model: Model, listing: DataFrame, stage: str = VIDEO
-) -> DataFrame:
-    """Ask once more about the files of the stage's `listing` whose rows have all failed.
+def ask_about_files(
+    table: Table, analysis: Analysis, stage: str, model: Model, files: DataFrame, count: int
+) -> RunReport:
+    """Append to `table` the model's answer about each of the `count` catalog rows in `files`."""
+    if analysis is MENTIONS:
+        raise ValueError("Mentions come from transcripts and not from files; see extract_mentions.")
+    handle = F.expr(f"struct({stage}_file.*, file_name AS name, file_size_bytes AS size)")
+    return _ask(table, analysis, stage, model, files, count, F.lit(analysis.prompt), handle)
 
-    The new row replaces a file's old ones even if it has failed again. It is appended before they
-    are dropped, so a stop in between loses no answer. Returns file_path and replaced_rows of these
-    files, and whether the row now stored has `failed`.
-    """
-    table = warehouse.results(analysis, stage)
-    only_failed = (
-        select_answers(table.read(), analysis, "file_path", "error")
-        .groupBy("file_path")
-        .agg(*named(replaced_rows="count(*)", errors="count(error)"))
-        .where("errors = replaced_rows")
-    )
-    listed = first_uploads(catalog_rows(listing, stage, warehouse.stage_roots[stage]))
-    retried, count = materialize_counted(listed.join(only_failed, "file_path"))
-    if count:
-        report = _ask_about_files(warehouse, analysis, stage, model, retried, count)
-        stamps = retried.select("file_path", F.lit(report.run_at).alias("retried_at"))
-        rows = lookup_join(table.read(), stamps, ["file_path"], "left", lookup_rows=count)
-        table.replace(rows.where(f"retried_at IS NULL OR retried_at = {analysis.stamp}"))
-    replaced = retried.select("file_path", "replaced_rows")
-    stored = lookup_join(table.read(), replaced, ["file_path"], lookup_rows=count)
-    return select_answers(stored, analysis, *replaced.columns, "error IS NOT NULL AS failed")
+
+def ask_about_transcripts(
+    table: Table, stage: str, model: Model, transcripts: DataFrame, count: int
+) -> RunReport:
+    """Append to `table` the mentions that the model finds in each of the `count` transcripts."""
+    prompt = mention_prompt("transcript")
+    return _ask(table, MENTIONS, stage, model, transcripts, count, prompt, no_file())
 
 
 def _pending_files(
@@ -163,17 +152,8 @@ def _pending_files(
     return files.join(done.distinct(), "file_path", "left_anti")
 
 
-def _ask_about_files(
-    warehouse: Warehouse, analysis: Analysis, stage: str, model: Model, files: DataFrame, count: int
-) -> RunReport:
-    if analysis is MENTIONS:
-        raise ValueError("Mentions come from transcripts and not from files; see extract_mentions.")
-    handle = F.expr(f"struct({stage}_file.*, file_name AS name, file_size_bytes AS size)")
-    return _ask(warehouse, analysis, stage, model, files, count, F.lit(analysis.prompt), handle)
-
-
 def _ask(
-    warehouse: Warehouse,
+    table: Table,
     analysis: Analysis,
     stage: str,
     model: Model,
@@ -183,7 +163,7 @@ def _ask(
     handle: Column,
 ) -> RunReport:
     """Make one call for each of the `count` rows and append the answers, all in a single action."""
-    table, run_at = warehouse.results(analysis, stage), datetime.now(UTC)
+    run_at = datetime.now(UTC)
     if not count:
         table.create_if_absent()
         return RunReport(analysis.name, stage, run_at)

@@ -1,16 +1,17 @@
-"""Rewrites of the result tables that make them cheaper to read."""
+"""Rewrites that make the tables cheaper to read, or rid them of deleted files."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from brandreel.analyses import ANALYSES, Analysis
+from brandreel.analyses import ANALYSES, STAGES, Analysis
 from brandreel.functions.measures import named
-from brandreel.operators.answers import best_rows, file_keys, typed_answers
-from brandreel.runtime import run_concurrently
+from brandreel.operators.answers import best_rows, file_keys, of_stage, typed_answers
+from brandreel.operators.skew import lookup_join
+from brandreel.runtime import materialize, materialize_counted, run_concurrently
 from brandreel.sources.table import Table, write_table
 from brandreel.sources.warehouse import Warehouse
 
@@ -27,16 +28,53 @@ def compact_table(results: DataFrame, analysis: Analysis, target: Table) -> Data
 
 
 def compact_warehouse(warehouse: Warehouse) -> None:
-    """Leave one row per file in each result table, so that repeats no longer inflate reports."""
+    """Leave one row per file in each result table, so that repeats no longer inflate reports.
+
+    The catalogs keep all their rows, in few files that are sorted by change, so that a sync can
+    skip nearly all of them.
+    """
 
     def compact(analysis: Analysis, stage: str) -> None:
         table = warehouse.results(analysis, stage)
         compact_table(table.read(), analysis, table)
 
-    jobs = (partial(compact, each, stage) for each in ANALYSES for stage in each.stages)
+    def sort(catalog: Table) -> None:
+        catalog.replace(catalog.read().orderBy("change_id", "file_path", "ingested_at"))
+
+    jobs = [partial(compact, each, stage) for each in ANALYSES for stage in each.stages]
+    jobs += [partial(sort, warehouse.catalog(stage)) for stage in STAGES]
     run_concurrently(warehouse.spark, jobs)
 
 
+def purge_deleted(
+    warehouse: Warehouse, existing: DataFrame, stages: Sequence[str] = STAGES
+) -> DataFrame:
+    """Move the rows of files that no longer exist from the catalogs and results into archives.
+
+    `existing` has the stage and relative_path of every file of `stages` that does exist. A table
+    and its archive change in one step, so a rerun after a stop loses and doubles nothing. Returns
+    table_name, stage, file_path and removed_rows for all that the archives hold.
+    """
+    existing = materialize(existing.selectExpr("stage", "relative_path AS file_path"))
+
+    def purge(name: str, stage: str, table: Table) -> DataFrame:
+        rows, key = table.read(), ["file_path"]
+        paths = rows.select(*key).distinct()
+        gone, count = materialize_counted(paths.join(of_stage(existing, stage), key, "left_anti"))
+        if count:
+            kept = lookup_join(rows, gone, key, "left_anti", lookup_rows=count)
+            table.replace(kept, lookup_join(rows, gone, key, "left_semi", lookup_rows=count))
+        removed = table.read_archive().groupBy(*key).agg(*named(removed_rows="count(*)"))
+        return removed.selectExpr(f"'{name}' AS table_name", f"'{stage}' AS stage", "*")
+
+    jobs = []
+    for stage in stages:
+        due = (analysis for analysis in ANALYSES if stage in analysis.stages)
+        jobs += [partial(purge, it.table, stage, warehouse.results(it, stage)) for it in due]
+        jobs.append(partial(purge, "media_catalog", stage, warehouse.catalog(stage)))
+    return reduce(DataFrame.union, run_concurrently(warehouse.spark, jobs))
+
+
 def write_typed_results(
     results: Mapping[Analysis, DataFrame], folder: str
 ) -> dict[Analysis, Table]:

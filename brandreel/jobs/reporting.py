@@ -6,8 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from brandreel.analyses import FILE_ANALYSES, VIDEO
+from brandreel.analyses import FILE_ANALYSES, VIDEO, Analysis
+from brandreel.functions.documents import allow_repeated_keys
 from brandreel.operators import dashboard
+from brandreel.operators.answers import typed_answers
 from brandreel.operators.histogram import histogram
 from brandreel.operators.reach import SKETCH_SCHEMA, merge_sketches, reach_sketches
 from brandreel.operators.views import (
@@ -18,9 +20,11 @@ from brandreel.operators.views import (
     video_combined_view_sql,
 )
 from brandreel.runtime import materialize, run_concurrently
-from brandreel.sources.library import Library
+from brandreel.sources.filesystem import escape_glob
+from brandreel.sources.library import Library, WarehouseLibrary
 from brandreel.sources.table import Table, write_table
 from brandreel.sources.warehouse import Warehouse
+from brandreel.streaming.running import finish, start
 
 _FLAT_VIEWS = {
     "brand_sentiment_flat": BRAND_SENTIMENT_FLAT,
@@ -36,6 +40,7 @@ def publish_views(warehouse: Warehouse, database: str | None = None) -> list[str
     rewrites without a refresh. They last for the session, or for good if put into a `database`.
     """
     warehouse.create_tables()
+    allow_repeated_keys(warehouse.spark)
     results = {analysis: warehouse.results(analysis, VIDEO).sql() for analysis in FILE_ANALYSES}
     queries = {name: view.sql(results[view.analysis]) for name, view in _FLAT_VIEWS.items()}
     videos = warehouse.catalog(VIDEO).sql()
@@ -49,11 +54,32 @@ def publish_views(warehouse: Warehouse, database: str | None = None) -> list[str
     return run_concurrently(warehouse.spark, (partial(publish, name) for name in queries))
 
 
+def update_typed_copy(table: Table, analysis: Analysis, folder: str) -> DataFrame:
+    """The typed rows of a result table, from a copy below `folder` that is updated first.
+
+    Only the rows appended since the last call are parsed. A rewritten table gets a new copy.
+    """
+    table.create_if_absent()
+    copy = f"{folder}/{analysis.table}/{table.generation()}"
+    typed = typed_answers(table.stream(copy), analysis).drop(analysis.document)
+    writer = typed.writeStream.format("parquet").option("path", f"{copy}/rows")
+    finish(start(writer, f"{copy}/checkpoint", interval=None))
+    return table.spark.read.schema(typed.schema).parquet(escape_glob(f"{copy}/rows"))
+
+
 def refresh_dashboard(library: Library, folder: str) -> dict[str, Table]:
-    """Replace the dashboard's five tables below `folder`, parsing each stored answer once."""
+    """Replace the dashboard's five tables below `folder`, parsing each stored answer once.
+
+    For a warehouse that is once ever: later refreshes read typed copies that are kept in `folder`.
+    """
+
+    def results(analysis: Analysis) -> DataFrame:
+        if not isinstance(library, WarehouseLibrary):
+            return library.results(analysis)
+        return update_typed_copy(library.warehouse.results(analysis), analysis, f"{folder}/typed")
 
     def flatten(view: FlatView, *columns: str) -> DataFrame:
-        return materialize(view.of(library.results(view.analysis), *columns))
+        return materialize(view.of(results(view.analysis), *columns))
 
     safety_columns = (*dashboard.MODERATION_QUEUE_COLUMNS, *dashboard.PLATFORMS.values())
     appearances, safety, compliance = run_concurrently(

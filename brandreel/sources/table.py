@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,13 @@ from brandreel.sources.filesystem import Location, escape_glob, input_file_count
 
 # Spark's file stream skips files much older than the newest it has seen unless told otherwise.
 ANY_FILE_AGE = "365000d"
-# A stream works off a backlog in batches of this size, so that a stop undoes a bounded amount.
-STREAM_OPTIONS = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": str(8 << 30)}
+STREAM_OPTIONS = {
+    "maxFileAge": ANY_FILE_AGE,
+    # A stream works off a backlog in batches of this size, so that a stop undoes a bounded amount.
+    "maxBytesPerTrigger": str(8 << 30),
+    # Without this, Spark reads the files of a batch several times if their path holds a bracket.
+    "recursiveFileLookup": "true",
+}
 
 _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
@@ -47,17 +53,37 @@ class Table:
     def read(self) -> DataFrame:
         """The rows stored at this moment; none if the table is absent."""
         generation = self.generation()
-        if generation is None:
-            nulls = ", ".join(f"NULL AS `{name}`" for name in self.schema.names)
-            return self._conform(self.spark.sql(f"SELECT {nulls} LIMIT 0"))
-        return self.spark.read.schema(self.schema).parquet(escape_glob(self._folder(generation)))
+        return self._read([] if generation is None else [self._folder(generation)])
 
-    def stream(self, **options: str) -> DataFrame:
-        """The rows of the generation in force and all that are appended to it, as a stream."""
+    def read_archive(self) -> DataFrame:
+        """All rows that `replace` has been given to archive."""
+        return self._read([self._folder(it, "archive") for it in self._archiving_generations()])
+
+    def stream_generations(self) -> DataFrame:
+        """A stream of every row ever written, in force or not, with its `generation`."""
         self.create_if_absent()
-        reader = self.spark.readStream.schema(self.schema)
-        folder = escape_glob(self._folder(self.generation()))
-        return reader.options(**(STREAM_OPTIONS | options)).parquet(folder)
+        reader = self.spark.readStream.schema(self.schema).options(**STREAM_OPTIONS)
+        number = "regexp_extract(_metadata.file_path, '([0-9]+)/[^/]+$')"
+        rows = reader.parquet(escape_glob(f"{self.path}/rows"))
+        return rows.selectExpr("*", f"int({number}) AS generation")
+
+    def stream(self, state: str) -> DataFrame:
+        """The rows in force and all that are appended to them, as a stream.
+
+        What a stream has counted cannot be taken back, so it fails once the table is replaced. The
+        folder `state` remembers the generation, which makes a restarted stream fail as well.
+        """
+        rows, pins = self.stream_generations(), f"{state}/_sources/{posixpath.basename(self.path)}"
+        if not Location(self.spark, pins).entries():
+            Location(self.spark, f"{pins}/{self.generation()}").create("")
+        [pinned] = Location(self.spark, pins).entries()
+        failure = F.raise_error(f"{self.path} was rewritten; start again with a new output.")
+        is_pinned = F.when(F.expr(f"generation <= {pinned}"), F.expr(f"generation = {pinned}"))
+        return rows.where(is_pinned.otherwise(failure)).drop("generation")
+
+    def staging(self, name: str, schema: str) -> Table:
+        """A table for rows that await the next `replace`, after which it is empty again."""
+        return Table(self.spark, f"{self._folder(self.generation() or 0, 'staged')}/{name}", schema)
 
     def sql(self) -> str:
         """A query that finds the rows in force anew each time it runs."""
@@ -79,18 +105,26 @@ class Table:
         writer = self._conform(rows).write.options(**_COMMIT_EACH_TASK)
         writer.mode("append").parquet(self._folder(generation))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table, in one step once all of them are written."""
+    def replace(self, rows: DataFrame, archived: DataFrame | None = None) -> None:
+        """Make `rows` the whole table and add `archived` to its archive, both in one last step."""
         generation = self._next_generation()
         self._conform(rows).write.parquet(self._folder(generation))
+        if archived is not None:
+            self._conform(archived).write.parquet(self._folder(generation, "archive"))
         self._commit(generation)
 
     def superseded(self) -> list[str]:
         """The folders and commit records of earlier generations, which no new reader needs."""
-        current = self.generation() or 0
-        folders = (self._folder(it) for it in self._started_generations() if it < current)
-        commits = (self._commit_file(it) for it in self._committed_generations() if it < current)
-        return [*folders, *commits]
+        current, parts = self.generation() or 0, ("rows", "staged")
+        folders = [(it, part) for part in parts for it in self._generations(part) if it < current]
+        commits = set(self._committed_generations()) - {current, *self._archiving_generations()}
+        return [*(self._folder(*it) for it in folders), *map(self._commit_file, sorted(commits))]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = ", ".join(f"NULL AS `{name}`" for name in self.schema.names)
+            return self._conform(self.spark.sql(f"SELECT {nulls} LIMIT 0"))
+        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
 
     def _commit(self, generation: int) -> None:
         Location(self.spark, self._commit_file(generation)).create(str(generation))
@@ -102,15 +136,18 @@ class Table:
         commits = Location(self.spark, f"{self.path}/commits").entries()
         return sorted(int(name) for name, size in commits.items() if name.isdigit() and size)
 
+    def _archiving_generations(self) -> list[int]:
+        return sorted({*self._generations("archive")} & {*self._committed_generations()})
+
     def _next_generation(self) -> int:
-        return max(self._started_generations(), default=-1) + 1
+        return max(self._generations("rows"), default=-1) + 1
 
-    def _started_generations(self) -> list[int]:
-        names = Location(self.spark, f"{self.path}/rows").entries()
+    def _generations(self, part: str) -> list[int]:
+        names = Location(self.spark, f"{self.path}/{part}").entries()
         return sorted(int(name.split("=")[1]) for name in names if name.startswith("generation="))
 
-    def _folder(self, generation: int) -> str:
-        return f"{self.path}/rows/generation={generation}"
+    def _folder(self, generation: int, part: str = "rows") -> str:
+        return f"{self.path}/{part}/generation={generation}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -141,6 +178,7 @@ class KeyedTable:
         keys: Sequence[str],
         fold_every: int = 100,
     ):
+        self.path = path.rstrip("/")
         self.revisions = Table(spark, path, f"{schema}, revision bigint")
         self.keys = list(keys)
         self.fold_every = fold_every
@@ -148,7 +186,7 @@ class KeyedTable:
     @property
     def checkpoint(self) -> str:
         """The writing stream's checkpoint. Its batch numbers are the revisions of this table."""
-        return f"{self.revisions.path}/checkpoint"
+        return f"{self.path}/checkpoint"
 
     def read(self) -> DataFrame:
         return self._current().drop("revision")

@@ -22,7 +22,8 @@ from brandreel.analyses import (
 from brandreel.functions.paths import file_handle
 from brandreel.jobs.catalog import rebuild_catalog
 from brandreel.jobs.cycle import CycleError, initial_load, run_cycle
-from brandreel.jobs.enrichment import analyze_files, drain_backlog, extract_mentions, retry_failed
+from brandreel.jobs.enrichment import analyze_files, drain_backlog, extract_mentions
+from brandreel.jobs.redo import reanalyze_replaced, retry_failed
 from brandreel.media.files import MediaFile
 from brandreel.models import Model, Request
 from brandreel.operators import inference
@@ -169,13 +170,42 @@ def test_a_retry_replaces_only_rows_of_listed_files_that_always_failed(spark, wa
     ]
 
 
-def test_a_retry_that_is_stopped_loses_no_row(spark, warehouse, calls):
-    warehouse.results(SENTIMENT).append(results(spark, SENTIMENT, ("a", {"error": "busy"})))
+def test_a_stopped_retry_loses_no_row_and_is_finished_without_new_calls(spark, warehouse, calls):
+    files, busy = listing(spark, "a", "broken"), {"error": "busy"}
+    warehouse.results(SENTIMENT).append(results(spark, SENTIMENT, ("a", busy), ("broken", busy)))
     with stopping_at(SENTIMENT.table, write="replace"), pytest.raises(Stop):
-        retry_failed(warehouse, SENTIMENT, calls.model(), listing(spark, "a"))
-    retry_failed(warehouse, SENTIMENT, calls.model(), listing(spark, "a"))
-    assert stored(warehouse, SENTIMENT, *BRAND) == [("a", "a", None), ("a", None, "busy")]
-    assert calls.subjects() == ["a"]
+        retry_failed(warehouse, SENTIMENT, calls.model(), files)
+    assert stored(warehouse, SENTIMENT, "error") == [("busy",)] * 2
+
+    retry_failed(warehouse, SENTIMENT, calls.model(), files)
+    assert stored(warehouse, SENTIMENT, *BRAND) == [
+        ("a", "a", None), ("broken", None, "OSError: cannot decode")
+    ]
+    assert calls.subjects() == ["a", "broken"]
+
+
+@pytest.mark.parametrize("stop", [MENTIONS.table, TRANSCRIPTION.table])
+def test_replaced_files_are_redone_with_their_mentions_after_a_stop(spark, warehouse, calls, stop):
+    old = {"text": "old", "transcript_summary": "old"}
+    rows = [(path, old, 0, AUDIO) for path in ("same", "new", "new", "broken", "gone")]
+    for analysis in (TRANSCRIPTION, MENTIONS):
+        warehouse.results(analysis, AUDIO).append(results(spark, analysis, *rows))
+    files = listing(spark, "same", "new", "broken", "unseen").selectExpr("*", "'audio' AS stage")
+
+    with stopping_at(stop, write="replace"), pytest.raises(Stop):
+        reanalyze_replaced(warehouse, files, calls.models())
+    report = reanalyze_replaced(warehouse, files, calls.models())
+
+    assert rows_of(report, "file_path", "analysis", "outcome") == [
+        ("broken", "mentions", "absent"),
+        ("broken", "transcription", "failed"),
+        ("new", "mentions", "answered"),
+        ("new", "transcription", "answered"),
+    ]
+    assert stored(warehouse, MENTIONS, "file_path", "payload.transcript_summary", stage=AUDIO) == [
+        ("gone", "old"), ("new", "new"), ("same", "old")
+    ]
+    assert calls.subjects() == ["broken", "new", "new"]
 
 
 def test_a_model_gets_the_file_the_prompt_the_schema_and_its_options(spark, tmp_path):
