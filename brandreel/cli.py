@@ -6,13 +6,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brandreel.analyses import ANALYSES, FILE_ANALYSES, MENTIONS, STAGES, Analysis
-from brandreel.jobs import catalog, cycle, enrichment, maintenance, preparation, reporting
-from brandreel.limits import MAX_COMPLETION_BYTES, MIB
+from brandreel.jobs import (
+    catalog,
+    cycle,
+    enrichment,
+    maintenance,
+    preparation,
+    recordings,
+    redo,
+    reporting,
+)
+from brandreel.limits import MAX_COMPLETION_BYTES, MAX_TRANSCRIPTION_SECONDS, MIB
 from brandreel.media.ffmpeg import FfmpegTool
 from brandreel.media.wav import WavTool
 from brandreel.plans import (
@@ -32,8 +42,8 @@ from brandreel.sources.folders import list_media
 from brandreel.sources.library import Library, open_library
 from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming.analyses import stream_arrivals_to_results, stream_independently
-from brandreel.streaming.catalog import stage_changes
-from brandreel.streaming.running import ANALYSIS_INTERVAL, finish
+from brandreel.streaming.catalog import stage_changes, watch_stage
+from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish
 
 Options = argparse.Namespace
 
@@ -121,18 +131,38 @@ def _retry(spark: SparkSession, options: Options) -> None:
         listing = list_media(spark, root)
         for analysis in _due(FILE_ANALYSES, stage):
             model = options.models.for_analysis(analysis)
-            enrichment.retry_failed(warehouse, analysis, model, listing, stage)
+            redo.retry_failed(warehouse, analysis, model, listing, stage)
+
+
+def _reanalyze(spark: SparkSession, options: Options) -> None:
+    """Analyse again the files of the stage folders that were replaced after their analysis."""
+    redo.reanalyze_replaced(_warehouse(spark, options), _listing(spark, options), options.models)
+
+
+def _purge(spark: SparkSession, options: Options) -> None:
+    """Archive the catalog and result rows of files that are no longer in the stage folders."""
+    warehouse, stages = _warehouse(spark, options), list(_stage_roots(options))
+    archived = maintenance.purge_deleted(warehouse, _listing(spark, options), stages)
+    archived.groupBy("table_name", "stage").sum("removed_rows").show(truncate=False)
+
+
+def _transcribe(spark: SparkSession, options: Options) -> None:
+    """Convert, cut, upload and transcribe raw WAV recordings, and write a transcript for each."""
+    warehouse, model = _warehouse(spark, options), options.models.speech
+    texts = recordings.transcribe_recordings(warehouse, options.source, model, options.max_seconds)
+    texts.write.parquet(options.output)
 
 
 def _watch(spark: SparkSession, options: Options) -> None:
-    """Catalog and analyse files as they arrive in the stage folders."""
-    if not _stage_roots(options):
-        raise SystemExit("Name a folder to watch with --video or --audio.")
+    """Catalog every new version of a file in the stage folders, and analyse the new files."""
     warehouse, models = _warehouse(spark, options), options.models
     interval = None if options.once else options.interval
     running = []
-    for stage in _stage_roots(options):
-        changes = stage_changes(warehouse, stage, options.max_files)
+    for stage in _required_stage_roots(options):
+        running.append(watch_stage(warehouse, stage, None if options.once else SYNC_INTERVAL))
+        if options.once:
+            finish(running.pop())
+        changes = stage_changes(warehouse, stage)
         if options.independent:
             running.extend(stream_independently(warehouse, stage, changes, models, interval))
         else:
@@ -172,6 +202,20 @@ def _stage_roots(options: Options) -> dict[str, str]:
     return {stage: root for stage, root in given.items() if root}
 
 
+def _required_stage_roots(options: Options) -> dict[str, str]:
+    if not _stage_roots(options):
+        raise SystemExit("Name a stage folder with --video or --audio.")
+    return _stage_roots(options)
+
+
+def _listing(spark: SparkSession, options: Options) -> DataFrame:
+    listings = (
+        list_media(spark, root).selectExpr("*", f"'{stage}' AS stage")
+        for stage, root in _required_stage_roots(options).items()
+    )
+    return reduce(DataFrame.union, listings)
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, _stage_roots(options))
 
@@ -218,10 +262,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--batch-size", type=int)
 
     command(_retry, warehouse, models, stages)
+    command(_reanalyze, warehouse, models, stages)
+    command(_purge, warehouse, stages)
+
+    option = command(_transcribe, warehouse, models, stages)
+    option("source", help="a folder of WAV recordings")
+    option("output", help="a new folder for the transcripts, as Parquet")
+    option("--max-seconds", type=float, default=MAX_TRANSCRIPTION_SECONDS, help="of one piece")
 
     option = command(_watch, warehouse, models, stages)
     option("--interval", default=ANALYSIS_INTERVAL)
-    option("--max-files", type=int, help="most files per batch")
     option("--independent", action="store_true", help="one stream per analysis, not per stage")
     option("--once", action="store_true", help="handle what has arrived, then end")
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brandreel.analyses import ANALYSES, STAGES, Analysis
 from brandreel.operators.answers import of_stage
@@ -13,10 +14,13 @@ from brandreel.operators.catalog import (
     LISTING_STATE_SCHEMA,
     apply_changes,
     catalog_rows,
+    changed_versions,
     listing_state,
     with_handles,
 )
-from brandreel.runtime import materialize_measured, run_concurrently
+from brandreel.operators.ranking import with_position
+from brandreel.operators.skew import fits_broadcast
+from brandreel.runtime import materialize_counted, materialize_measured, run_concurrently
 from brandreel.sources.library import Library
 from brandreel.sources.table import Table
 from brandreel.sources.warehouse import Warehouse
@@ -34,21 +38,50 @@ def append_inserts(warehouse: Warehouse, stage: str, inserts: DataFrame) -> Data
 
     Returns the catalog rows of all these inserts, new or not, or None if there are no inserts.
     Catalog rows remember their change_id, so no stream has to, and only the part of the catalog
-    whose ids overlap with the batch is read.
+    whose ids overlap with the batch is read. Unless the batch is huge, none of it is shuffled.
     """
     rows, ids = materialize_measured(
         catalog_rows(inserts, stage, warehouse.stage_roots[stage]).distinct(),
+        total="count(*)",
         low="min(change_id)",
         high="max(change_id)",
     )
     if ids["low"] is None:
         return None
     catalog = warehouse.catalog(stage)
+    keys = ["change_id", "file_path"]
     applied = catalog.read().where(f"change_id BETWEEN {ids['low']} AND {ids['high']}")
-    catalog.append(rows.join(applied, ["change_id", "file_path"], "left_anti"))
+    if fits_broadcast(ids["total"]):
+        applied = applied.join(F.broadcast(rows.select("change_id")), "change_id", "left_semi")
+    catalog.append(rows.join(applied, keys, "left_anti"))
     return rows
 
 
+def record_changes(warehouse: Warehouse, stage: str, listing: DataFrame) -> int:
+    """Append to the stage's change feed how its `listing` differs from what is known of it.
+
+    A file that arrives or returns gets an insert, one that is gone a delete, and one with another
+    size or modified time both. The feed itself is the memory, so after a stop the next call finds
+    just the changes that are still missing. Returns the number of changed files.
+    """
+    catalog, feed = warehouse.catalog(stage), warehouse.changes(stage)
+    generation, recorded = catalog.generation() or 0, feed.read()
+    known = recorded.selectExpr("*", f"catalog_generation = {generation} AS is_recent")
+    changed, count = materialize_counted(changed_versions(listing, catalog.read(), known))
+    if count:
+        [last_id] = recorded.selectExpr("coalesce(max(change_id), 0)").first()
+        both = "stack(2, 1, 'DELETE', old, 0, 'INSERT', new) AS (before, action, version)"
+        changes = with_position(changed, ["relative_path"], "place").selectExpr("*", both)
+        feed.append(
+            changes.where("version IS NOT NULL").selectExpr(
+                f"{last_id} + 2 * place - before AS change_id",
+                *(f"'{stage}' AS stage", "relative_path", "version.*", "action"),
+                *("current_timestamp() AS captured_at", f"{generation} AS catalog_generation"),
+            )
+        )
+    return count
+
+
 def merge_changes(path: str, listing: DataFrame, changes: DataFrame) -> Table:
     """Merge `changes` into the listing of both stages that is stored at `path`.
 

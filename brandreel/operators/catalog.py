@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,6 @@ from brandreel.operators.answers import one_row_per_file
 
 CATALOG_COLUMNS = ("file_path", "file_name", "file_size_bytes", "ingested_at")
 
-# The id of a file that was found by listing or watching its folder. Both give it the same one, so
-# it is cataloged once, and ids are negative, so that they stay clear of those of a change feed.
-LISTED_CHANGE_ID = "~shiftrightunsigned(xxhash64(relative_path), 1) AS change_id"
-
 LISTING_STATE_SCHEMA = (
     "stage string, relative_path string, size bigint, last_modified timestamp, "
     "last_change_id bigint, deleted boolean"
@@ -38,7 +36,7 @@ def catalog_rows(files: DataFrame, stage: str, root: str) -> DataFrame:
 
     ingested_at is the file's modified time, so cataloging again gives the same rows.
     """
-    change_id = "change_id" if "change_id" in files.columns else LISTED_CHANGE_ID
+    change_id = "change_id" if "change_id" in files.columns else "bigint(NULL) AS change_id"
     rows = files.withColumn("file_name", name_of("relative_path")).selectExpr(
         "relative_path AS file_path",
         "file_name",
@@ -98,6 +96,36 @@ def existing_files(state: DataFrame) -> DataFrame:
     return state.where("NOT deleted").drop("deleted")
 
 
+def changed_versions(listing: DataFrame, catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """relative_path, `old` and `new` of the files of one stage that are not as they were last seen.
+
+    A version is a struct of last_modified and size, or null for no file. A file was last seen in
+    its latest change that `is_recent`, which means made since the catalog was last rebuilt. Without
+    one, any version in the catalog counts as known.
+    """
+    version = "struct(last_modified, size)"
+    cataloged = "struct(ingested_at AS last_modified, file_size_bytes AS size) AS cataloged"
+    left = f"if(action = 'INSERT', {version}, NULL) AS version"
+    parts = [
+        listing.selectExpr("relative_path", f"{version} AS new"),
+        catalog.selectExpr("file_path AS relative_path", cataloged),
+        changes.selectExpr("relative_path", f"struct(change_id, is_recent, {left}) AS change"),
+    ]
+    latest = {name: f"max({name})" for name in ("new", "cataloged", "change")}
+    files = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("relative_path", F.coalesce("new", "cataloged"))
+        .agg(*named(**latest))
+        .groupBy("relative_path")
+        .agg(*named(**latest, is_cataloged="any(new = cataloged)"))
+    )
+    old = """CASE WHEN change.is_recent THEN change.version
+                  WHEN is_cataloged THEN new
+                  WHEN new IS NULL AND change IS NOT NULL AND change.version IS NULL THEN NULL
+                  ELSE cataloged END AS old"""
+    return files.selectExpr("relative_path", old, "new").where("NOT old <=> new")
+
+
 def first_arrivals(changes: DataFrame) -> DataFrame:
     """One catalog row per file, from its first insert, with the number of its `uploads`.
 

@@ -51,7 +51,7 @@ def stream_hourly_arrivals(
 def stream_brand_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Appearances, positive share and last sighting of each brand in the sentiment answers."""
     table = reports.brand_stats_table(spark, output or fresh_folder(spark, "brand-stats"))
-    sentiment = _results(spark, data_dir, SENTIMENT)
+    sentiment = _results(spark, data_dir, SENTIMENT, table.path)
     finish(reports.track_brand_stats(sentiment, table, interval=None))
     return table.read()
 
@@ -61,14 +61,14 @@ def stream_release_decisions(
 ) -> DataFrame:
     """Each video's release decision from its moderation and compliance answers."""
     table = reports.release_decisions_table(spark, output or fresh_folder(spark, "decisions"))
-    moderation, compliance = (_results(spark, data_dir, it) for it in (MODERATION, COMPLIANCE))
-    finish(reports.track_release_decisions(moderation, compliance, table, interval=None))
+    results = (_results(spark, data_dir, it, table.path) for it in (MODERATION, COMPLIANCE))
+    finish(reports.track_release_decisions(*results, table, interval=None))
     return table.read()
 
 
-def _results(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFrame:
+def _results(spark: SparkSession, data_dir: str, analysis: Analysis, state: str) -> DataFrame:
     library = open_library(spark, data_dir)
-    return spread_narrow_scan(library.stream_results(analysis), library.results(analysis))
+    return spread_narrow_scan(library.stream_results(analysis, state), library.results(analysis))
 
 
 def _sync(spark: SparkSession, data_dir: str, output: str | None, stage: str) -> DataFrame:

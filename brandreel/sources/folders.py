@@ -14,7 +14,6 @@ from brandreel.sources.filesystem import Location, escape_glob
 from brandreel.sources.table import ANY_FILE_AGE
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def list_media(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
@@ -40,7 +39,6 @@ def stream_media(
     spark: SparkSession, root: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream with one 'INSERT' change for each file that appears below `root`, however old."""
-    _fit_listing_to_cluster(spark)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if max_files_per_batch is not None:
@@ -49,17 +47,10 @@ def stream_media(
 
 
 def _scan(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    _fit_listing_to_cluster(spark)
     reader = spark.read.format("binaryFile").schema(_BINARY_FILES)
     return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(paths)
 
 
-def _fit_listing_to_cluster(spark: SparkSession) -> None:
-    """Left unset, Spark checks each matched or new file in a task of its own, up to 10,000."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-
-
 def _listing(files: DataFrame, root: str) -> DataFrame:
     spark = files.sparkSession
     prefix = Location(spark, root).qualified().rstrip("/") + "/"

@@ -1,7 +1,8 @@
 """Streams that keep the result tables current as files arrive.
 
 Every write of a batch checks the whole batch against its own table. A batch that is replayed after
-a stop between two writes therefore completes the missing ones and repeats no stored call.
+a stop between two writes therefore completes the missing ones and repeats no stored call. The
+streams that follow a catalog run at every trigger, and go on when it is rebuilt under them.
 """
 
 from __future__ import annotations
@@ -18,30 +19,38 @@ from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions
 from brandreel.models import Model, Models
 from brandreel.operators.answers import of_stage
 from brandreel.operators.catalog import inserted_files
+from brandreel.sources.filesystem import Location
 from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming.catalog import sync_catalog
-from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish, start
+from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish, start, ticks
 
 
 def stream_analysis(
-    warehouse: Warehouse, analysis: Analysis, model: Model, interval: str | None = ANALYSIS_INTERVAL
+    warehouse: Warehouse,
+    analysis: Analysis,
+    model: Model,
+    interval: str | None = ANALYSIS_INTERVAL,
+    stage: str = VIDEO,
 ) -> StreamingQuery:
-    """Keep one video analysis current. It can be paused and resumed apart from the others."""
+    """Keep one analysis of files current. It can be paused and resumed apart from the others."""
 
-    def handle(arrivals: Arrivals) -> None:
-        analyze_files(warehouse, analysis, model, VIDEO, arrivals)
+    def handle(arrivals: Arrivals | None) -> None:
+        analyze_files(warehouse, analysis, model, stage, arrivals)
 
-    return _follow_catalog(warehouse, VIDEO, analysis, handle, interval)
+    return _follow_catalog(warehouse, stage, analysis, handle, interval)
 
 
 def stream_transcript_mentions(
     warehouse: Warehouse, stage: str, models: Models, interval: str | None = ANALYSIS_INTERVAL
 ) -> StreamingQuery:
-    """Transcribe the files that arrive in a catalog, then analyse the stored transcripts."""
+    """Transcribe the files that arrive in a catalog, then analyse the stored transcripts.
+
+    Every run covers all transcripts that lack mentions, whether or not any file has arrived.
+    """
 
-    def handle(arrivals: Arrivals) -> None:
+    def handle(arrivals: Arrivals | None) -> None:
         analyze_files(warehouse, TRANSCRIPTION, models.speech, stage, arrivals)
-        extract_mentions(warehouse, models.text, stage, arrivals)
+        extract_mentions(warehouse, models.text, stage)
 
     return _follow_catalog(warehouse, stage, TRANSCRIPTION, handle, interval)
 
@@ -91,11 +100,22 @@ def _follow_catalog(
     warehouse: Warehouse,
     stage: str,
     analysis: Analysis,
-    handle: Callable[[Arrivals], None],
+    handle: Callable[[Arrivals | None], None],
     interval: str | None,
 ) -> StreamingQuery:
-    catalog = warehouse.catalog(stage)
-    writer = catalog.stream().writeStream.foreachBatch(lambda rows, _: handle(Arrivals.of(rows)))
-    # A rebuilt catalog is a new source: the next start reads all of it and finds most of it done.
-    checkpoint = warehouse.checkpoint(f"{stage}_{analysis.name}/{catalog.generation()}")
-    return start(writer, checkpoint, interval)
+    """Hand over each generation of the catalog once as a whole, and after that its new rows."""
+    catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_{analysis.name}")
+
+    def run(rows: DataFrame, _: int) -> None:
+        generation = catalog.generation()
+        if generation is None:
+            raise RuntimeError(f"The catalog at {catalog.path} is gone.")
+        covered = Location(warehouse.spark, f"{checkpoint}/covered/{generation}")
+        if covered.exists():
+            handle(Arrivals.of(rows.where(f"generation = {generation}")))
+        else:
+            handle(None)
+            covered.create("")
+
+    rows = catalog.stream_generations().unionByName(ticks(warehouse.spark), True)
+    return start(rows.writeStream.foreachBatch(run), checkpoint, interval)

@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from brandreel.jobs.catalog import append_inserts
+from brandreel.jobs.catalog import append_inserts, record_changes
 from brandreel.operators.answers import of_stage
-from brandreel.operators.catalog import (
-    LISTED_CHANGE_ID,
-    first_arrivals,
-    hourly_arrivals,
-    inserted_files,
-)
-from brandreel.sources.folders import stream_media
+from brandreel.operators.catalog import first_arrivals, hourly_arrivals, inserted_files
+from brandreel.sources.folders import list_media, stream_media
 from brandreel.sources.table import KeyedTable
 from brandreel.sources.warehouse import Warehouse
-from brandreel.streaming.running import SYNC_INTERVAL, keep_current, start
+from brandreel.streaming.running import SYNC_INTERVAL, keep_current, start, ticks
 
 
 def watch_folder(
@@ -32,14 +27,26 @@ def watch_folder(
     return start(writer, f"{path}/_checkpoint", interval)
 
 
-def stage_changes(
-    warehouse: Warehouse, stage: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A change feed for a stage that has none of its own, made by watching its upload folder."""
-    arrivals = stream_media(warehouse.spark, warehouse.stage_roots[stage], max_files_per_batch)
-    return arrivals.selectExpr(
-        LISTED_CHANGE_ID, f"'{stage}' AS stage", "*", "current_timestamp() AS captured_at"
-    )
+def watch_stage(
+    warehouse: Warehouse, stage: str, interval: str | None = SYNC_INTERVAL
+) -> StreamingQuery:
+    """List the upload folder of `stage` at every trigger, and record what has changed in it.
+
+    Unlike `watch_folder` this also notices replaced, deleted and restored files, and it reports
+    nothing that an imported or rebuilt catalog already has.
+    """
+
+    def compare(*_) -> None:
+        record_changes(warehouse, stage, list_media(warehouse.spark, warehouse.stage_roots[stage]))
+
+    warehouse.changes(stage).create_if_absent()
+    writer = ticks(warehouse.spark).writeStream.foreachBatch(compare)
+    return start(writer, warehouse.checkpoint(f"{stage}_watch"), interval)
+
+
+def stage_changes(warehouse: Warehouse, stage: str) -> DataFrame:
+    """The changes that `watch_stage` records, as a stream for `sync_catalog` and the analyses."""
+    return warehouse.changes(stage).stream_generations().drop("generation", "catalog_generation")
 
 
 def sync_catalog(
@@ -62,10 +69,13 @@ def first_arrivals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def track_first_arrivals(
-    changes: DataFrame, table: KeyedTable, interval: str | None = SYNC_INTERVAL
+    changes: DataFrame,
+    table: KeyedTable,
+    interval: str | None = SYNC_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a catalog with one row per file, however often the file is uploaded again."""
-    return keep_current(first_arrivals(changes), table, interval)
+    return keep_current(first_arrivals(changes), table, interval, state_partitions)
 
 
 def hourly_arrivals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -78,7 +88,10 @@ def hourly_arrivals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def track_hourly_arrivals(
-    changes: DataFrame, table: KeyedTable, interval: str | None = SYNC_INTERVAL
+    changes: DataFrame,
+    table: KeyedTable,
+    interval: str | None = SYNC_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the upload figures per stage and hour; a late change corrects its own hour."""
-    return keep_current(hourly_arrivals(changes), table, interval)
+    return keep_current(hourly_arrivals(changes), table, interval, state_partitions)

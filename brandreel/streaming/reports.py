@@ -22,14 +22,17 @@ def brand_stats_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def track_brand_stats(
-    sentiment: DataFrame, table: KeyedTable, interval: str | None = ANALYSIS_INTERVAL
+    sentiment: DataFrame,
+    table: KeyedTable,
+    interval: str | None = ANALYSIS_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each brand's appearances and positive share from a stream of sentiment results."""
     columns = ("detected_brand", "brand_specific_sentiment", "analyzed_at")
     stats = brand_stats(
         BRAND_SENTIMENT_FLAT.of(sentiment, *columns), last_seen_at="max(analyzed_at)"
     )
-    return keep_current(stats, table, interval)
+    return keep_current(stats, table, interval, state_partitions)
 
 
 def release_decisions_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -46,6 +49,8 @@ def track_release_decisions(
     compliance: DataFrame,
     table: KeyedTable,
     interval: str | None = ANALYSIS_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each video's release decision from two result streams, whichever of them comes first."""
-    return keep_current(release_decisions(moderation, compliance), table, interval)
+    decisions = release_decisions(moderation, compliance)
+    return keep_current(decisions, table, interval, state_partitions)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,7 +14,7 @@ SYNC_INTERVAL = "1 minute"
 ANALYSIS_INTERVAL = "5 minutes"
 
 _POLL_SECONDS = 5
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_ONE_ROW = {"rowsPerBatch": "1", "numPartitions": "1"}
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -23,11 +23,33 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def keep_current(aggregate: DataFrame, table: KeyedTable, interval: str | None) -> StreamingQuery:
-    """Upsert into `table` the rows of a streaming `aggregate` that each batch changes."""
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream without columns that makes a batch run at every trigger, even if nothing arrived."""
+    return spark.readStream.format("rate-micro-batch").options(**_ONE_ROW).load().select()
+
+
+def keep_current(
+    aggregate: DataFrame, table: KeyedTable, interval: str | None, state_partitions: int | None
+) -> StreamingQuery:
+    """Upsert into `table` the rows of a streaming `aggregate` that each batch changes.
+
+    The first start fixes the `state_partitions` for good, so size them for the keys to come. By
+    default they are the session's shuffle partitions.
+    """
+    if state_partitions is not None:
+        aggregate = _in_own_session(aggregate, {"spark.sql.shuffle.partitions": state_partitions})
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    with _state_partition_per_core(aggregate.sparkSession):
-        return start(writer, table.checkpoint, interval)
+    return start(writer, table.checkpoint, interval)
+
+
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until each of some `queries` with `ticks` has run a batch that began after this call."""
+    now = datetime.now(UTC)
+    for query in queries:
+        while not query.awaitTermination(0.1):
+            progress = query.lastProgress
+            if progress and datetime.fromisoformat(progress.timestamp) > now:
+                break
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -41,14 +63,15 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-@contextmanager
-def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream's first start fixes its state partitions, by default at 200 on any cluster."""
-    if spark.conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _in_own_session(rows: DataFrame, settings: dict) -> DataFrame:
+    """`rows` in a copy of their session that has other `settings`, which no other query sees."""
+    shared, name = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for key, value in (shared.conf.getAll | settings).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        spark.conf.unset(_PARTITIONS)
+        shared.catalog.dropGlobalTempView(name)

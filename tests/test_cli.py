@@ -1,5 +1,6 @@
 """The command line, from raw footage to reports. The recordings are made up."""
 
+import re
 import sys
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ def run(spark, calls, monkeypatch):
     return lambda *arguments: main(list(map(str, arguments)), spark)
 
 
-def test_load_watch_retry_compact_and_query(spark, run, calls, tmp_path, capsys):
+def test_every_job_of_a_warehouse_in_turn(spark, run, calls, tmp_path, capsys):
     videos, warehouse = tmp_path / "videos", tmp_path / "warehouse"
     job = (warehouse, "--models", "own_models:MODELS")
 
@@ -47,6 +48,12 @@ def test_load_watch_retry_compact_and_query(spark, run, calls, tmp_path, capsys)
         ("c.mp4", True),
     ]
 
+    replaced = write_tree(tmp_path / "later", {"ann/a.mp4": b"22"})
+    run("reanalyze", *job, "--video", replaced)
+    assert calls.subjects().count("ann/a.mp4") == 12
+    run("purge", warehouse, "--video", replaced)
+    assert re.search(r"media_catalog *\|video\|3 ", capsys.readouterr().out)
+
 
 def test_chunk(run, tmp_path, capsys):
     root = write_tree(tmp_path / "raw", {"talk.wav": wav(bytes(30_000))})

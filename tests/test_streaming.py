@@ -13,19 +13,20 @@ from brandreel.analyses import (
     MENTIONS,
     MODERATION,
     SENTIMENT,
+    TRANSCRIPTION,
     TREND,
     VIDEO,
 )
-from brandreel.jobs.catalog import append_inserts, rebuild_catalog
+from brandreel.jobs.catalog import append_inserts, import_library, rebuild_catalog
 from brandreel.plans import streams
 from brandreel.plans.duckdb_sql import statements
 from brandreel.sources.library import Library
 from brandreel.sources.table import KeyedTable
 from brandreel.sources.warehouse import Warehouse
-from brandreel.streaming import analyses
-from brandreel.streaming.catalog import sync_catalog, watch_folder
-from brandreel.streaming.running import finish
-from tests.builders import at, change, deliver, frame, listing, write_tree
+from brandreel.streaming import analyses, catalog
+from brandreel.streaming.catalog import stage_changes, sync_catalog, watch_folder, watch_stage
+from brandreel.streaming.running import catch_up, finish
+from tests.builders import at, change, deliver, frame, listing, results, write_library, write_tree
 from tests.comparison import assert_matches_sql, rows_of
 from tests.fakes import Stop, stopping_at
 from tests.odd_library import odd_tables
@@ -72,8 +73,8 @@ def test_sync_applies_each_change_once_even_if_the_whole_feed_is_replayed(
     without_checkpoints = Warehouse(spark, str(tmp_path / "restored"))
     shutil.copytree(warehouse.catalog(VIDEO).path, without_checkpoints.catalog(VIDEO).path)
     finish(sync_catalog(without_checkpoints, VIDEO, changes, interval=None))
-    for catalog in (warehouse.catalog(VIDEO), without_checkpoints.catalog(VIDEO)):
-        assert rows_of(catalog.read(), "change_id", "video_file.path") == [
+    for table in (warehouse.catalog(VIDEO), without_checkpoints.catalog(VIDEO)):
+        assert rows_of(table.read(), "change_id", "video_file.path") == [
             (1, "late"), (5, "a"), (8, "a")
         ]
 
@@ -122,7 +123,7 @@ def test_an_analysis_can_be_paused_alone_and_follows_a_rebuilt_catalog(spark, wa
         append_inserts(
             warehouse, VIDEO, frame(spark, "stage_changes", [change(1, "a"), change(2, "b")])
         )
-        running.processAllAvailable()
+        catch_up(running)
     finally:
         running.stop()
     assert set(calls.counts()) == {("sentiment", "a"), ("sentiment", "b"), ("trend", "a")}
@@ -150,3 +151,82 @@ def test_a_watched_folder_emits_each_file_once_however_old(spark, tmp_path):
         ("x y/b #1%+é", 2, at(0), "INSERT"),
     ]
     assert len(list(Path(table, "_checkpoint", "commits").glob("[0-9]"))) == 3
+
+
+def test_a_running_analysis_goes_on_across_a_rebuild(spark, warehouse, calls):
+    rebuild_catalog(warehouse, VIDEO, listing(spark, "left before the start"))
+    rebuild_catalog(warehouse, VIDEO, listing(spark, "a"))
+    running = analyses.stream_analysis(warehouse, TREND, calls.model(), "200 milliseconds")
+    try:
+        catch_up(running)
+        rebuild_catalog(warehouse, VIDEO, listing(spark, "a", "missed"))
+        catch_up(running)
+        append_inserts(warehouse, VIDEO, frame(spark, "stage_changes", [change(1, "uploaded")]))
+        catch_up(running)
+    finally:
+        running.stop()
+    assert calls.subjects() == ["a", "missed", "uploaded"]
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_every_run_sweeps_all_stored_transcripts(spark, warehouse, tmp_path, calls, request, huge):
+    def store_transcript(path):
+        rows = results(spark, TRANSCRIPTION, (path, {"text": path}, 0, AUDIO))
+        warehouse.results(TRANSCRIPTION, AUDIO).append(rows)
+
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    store_transcript("older")
+    deliver(tmp_path, "stage_changes", [change(1, "a", stage=AUDIO), change(2, "b", stage=AUDIO)])
+    changes = Library(spark, str(tmp_path)).stream("stage_changes")
+    finish(analyses.stream_arrivals_to_results(warehouse, AUDIO, changes, calls.models(), None))
+    assert calls.subjects() == ["a", "a", "b", "b", "older"]
+
+    for path in ("without", "without arrivals"):
+        store_transcript(path)
+        finish(analyses.stream_transcript_mentions(warehouse, AUDIO, calls.models(), None))
+        assert calls.subjects()[-1] == path
+    assert max(calls.counts().values()) == 1
+
+
+def test_a_watched_stage_adds_each_version_to_an_imported_catalog_once(spark, tmp_path):
+    imported = [(path, VIDEO, path, 1, at(0)) for path in ("same", "same", "grows", "returns")]
+    exported = write_library(tmp_path / "exported", {"media_catalog": imported})
+    import_library(Warehouse(spark, str(tmp_path / "tables")), Library(spark, exported), ())
+    changed = {"same": b"1", "grows": b"22", "new": b"1"}
+    for state, files in enumerate([changed, changed, changed | {"returns": b"1", "grows": b"1"}]):
+        root = write_tree(tmp_path / f"state {state}", files, at(0))
+        warehouse = Warehouse(spark, str(tmp_path / "tables"), {VIDEO: root})
+        finish(watch_stage(warehouse, VIDEO, interval=None))
+        finish(sync_catalog(warehouse, VIDEO, stage_changes(warehouse, VIDEO), interval=None))
+
+    feed = rows_of(warehouse.changes(VIDEO).read(), "change_id", "action", "relative_path", "size")
+    assert [row[1:] for row in feed] == [
+        *[("DELETE", "grows", 1), ("INSERT", "grows", 2), ("INSERT", "new", 1)],
+        *[("DELETE", "returns", 1), ("DELETE", "grows", 2), ("INSERT", "grows", 1)],
+        ("INSERT", "returns", 1),
+    ]
+    uploads = warehouse.catalog(VIDEO).read().groupBy("file_path").count()
+    assert dict(rows_of(uploads)) == {"same": 2, "grows": 3, "new": 1, "returns": 2}
+
+
+def test_a_report_stream_fails_loudly_once_its_source_is_rewritten(spark, warehouse, tmp_path):
+    table = warehouse.results(SENTIMENT)
+    table.append(results(spark, SENTIMENT, ("a", {"brands_detected": [{"brand_name": "Acme"}]})))
+    table.replace(table.read())
+    warehouse.catalog(VIDEO).create_if_absent()
+    stats = streams.stream_brand_stats(spark, warehouse.root, str(tmp_path / "stats"))
+    assert rows_of(stats, "detected_brand", "total_appearances") == [("Acme", 1)]
+
+    table.replace(table.read())
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        streams.stream_brand_stats(spark, warehouse.root, str(tmp_path / "stats"))
+
+
+def test_state_partitions_are_set_for_one_stream_alone(spark, odd_dir, tmp_path):
+    table, settings = catalog.hourly_arrivals_table(spark, str(tmp_path)), spark.conf.getAll
+    changes = Library(spark, odd_dir).stream("stage_changes")
+    finish(catalog.track_hourly_arrivals(changes, table, None, state_partitions=3))
+    assert len(list(Path(table.checkpoint, "state", "0").glob("[0-9]"))) == 3
+    assert spark.conf.getAll == settings
+    assert_matches_sql(table.read(), odd_dir, statements()["stream_hourly_arrivals"])
