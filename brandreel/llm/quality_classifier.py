@@ -130,7 +130,8 @@ def _weigh_rules(examples: DataFrame, rules: list[Rule], penalty: float) -> Rule
     holds = ", ".join(_compile(rule, "statistics") for rule in rules)
     patterns = examples.selectExpr("label", f"array({holds}) AS holds").groupBy("label", "holds")
     features = array_to_vector(F.col("holds").cast("array<double>")).alias("features")
-    weighted = materialize(patterns.count().select("label", "count", features))
+    ordered = patterns.count().coalesce(1).sortWithinPartitions("label", "holds")
+    weighted = materialize(ordered.select("label", "count", features))
     lasso = LogisticRegression(
         regParam=penalty,
         elasticNetParam=1.0,

@@ -21,13 +21,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     out. Of the rows that share an id, that with the greatest text is used.
     """
     label = F.col(column).cast("double")
-    chosen = (
+    usable = (
         labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .where("label IN (0, 1)")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    # Only lots that can be among the lowest are ranked, so no task meets all of very many labels.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    contenders = usable.where(lot * usable.count() <= 2 * max_rows + 100)
+    chosen = contenders.orderBy(lot, "doc_id").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
