@@ -97,29 +97,23 @@ def _row_key() -> Column:
 
 
 def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    sized = store_as_table(
-        docs.select(
-            "doc_id",
-            F.col("source").cast("string"),
-            F.expr("coalesce('=' || source, '') AS source_key"),
-            _row_key().alias("row_key"),
-            F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
-        )
+    rows = docs.select(
+        "doc_id",
+        F.col("source").cast("string"),
+        F.expr("coalesce('=' || source, '') AS source_key"),
+        _row_key().alias("row_key"),
+        F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
     )
+    sized = store_as_table(rows.groupBy(*rows.columns).agg(*named(repeats="count(*)")))
     targets, sources = _source_targets(sized, mixture)
-    lot = F.xxhash64("row_key", F.lit(mixture.seed))
-    units = lookup_join(sized, targets, ["source_key"], lookup_rows=sources).select(
-        *("doc_id", "source", "size", "source_size", "target", "row_key"),
-        lot.alias("lot"),
-        F.pmod(lot, F.ceil(F.col("documents") / mixture.block_rows)).alias("block"),
-    )
+    units = _deal(lookup_join(sized, targets, ["source_key"], lookup_rows=sources), mixture)
     max_epochs = mixture.max_epochs
 
     def draw_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("lot")
+        block = block.take(np.arange(len(block)).repeat(block["repeats"])).sort_by("lot")
         first = block.slice(0, 1).to_pylist()[0]
         whole, fraction = divmod(min(first["target"] / max(first["source_size"], 1), max_epochs), 1)
-        random = np.random.default_rng(first["lot"] % 2**64)
+        random = np.random.default_rng([first["lot"] % 2**64, first["block"]])
         extra = balanced_sample(block["size"].to_numpy(), np.full(len(block), fraction), random)
         return block.append_column("copies", pa.array(int(whole) + extra))
 
@@ -127,14 +121,28 @@ def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     # The rows are tiny for their work, so Spark must not merge the partitions by their bytes.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = units.repartition(tasks, "source", "block").groupBy("source", "block")
-    drawn = blocks.applyInArrow(draw_block, schema)
-    return drawn.drop("lot", "block").withColumn("taken", F.col("copies") * F.col("size"))
+    drawn = blocks.applyInArrow(draw_block, schema).drop("lot", "block", "repeats")
+    return drawn.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def _deal(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """Give each row a `block` of its source by lot, and spread its `repeats` over the next ones."""
+    dealt = rows.selectExpr(
+        "*",
+        f"xxhash64(row_key, {mixture.seed}) AS lot",
+        f"ceil(documents / {mixture.block_rows}) AS blocks",
+    ).selectExpr("*", "explode(sequence(0, least(repeats, blocks) - 1)) AS turn")
+    return dealt.selectExpr(
+        *("doc_id", "source", "size", "source_size", "target", "row_key", "lot"),
+        "(pmod(lot, blocks) + turn) % blocks AS block",
+        "(repeats - turn - 1) div blocks + 1 AS repeats",
+    )
 
 
 def _source_targets(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
     """source_key, documents, source_size and target of each source, and the number of sources."""
     totals = sized.groupBy("source_key", "source").agg(
-        *named(documents="count(*)", source_size="sum(size)")
+        *named(documents="sum(repeats)", source_size="sum(size * repeats)")
     )
     sources, found = materialize_measured(
         mixture.weighting(totals), store_as_table, sources="count(*)", words="sum(source_size)"

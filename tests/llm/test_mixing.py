@@ -51,7 +51,7 @@ def test_capped_sources_pass_their_excess_on_whatever_the_partitioning(spark, as
     counts = {"hot": 900, "": 2, "B": 1, "a": 70, "é": 5, None: 60}
     sources = Counter(counts).elements()
     rows = [(at, source, prose(at, 1 + at % 40)) for at, source in enumerate(sources)]
-    docs = frame(spark, SOURCED, [*rows, (None, "silent", None), rows[0], rows[0]])
+    docs = frame(spark, SOURCED, [*rows, (None, "silent", None), *[rows[20]] * 451])
     mixture = Mixture(cycled_weights(1, 2, 3), block_rows=300)
     planned = plan_mixture(docs, mixture)
     check_mix(records(planned), records(docs))
