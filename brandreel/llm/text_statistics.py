@@ -8,9 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from brandreel.llm.columns import WORD_PATTERN, map_texts
-from brandreel.llm.words import Words, as_records, byte_class
+from brandreel.llm.words import Words, as_records, bounds_of, byte_class
 
 REPEAT_WINDOW = 8
+# Different words are counted per stretch of this many. Their share of a whole text falls with its
+# length, and would make any text that is longer than the labelled ones look repetitive.
+VARIETY_WINDOW = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 STATISTICS = (
     "words",
@@ -79,6 +82,13 @@ def _count_repeated_words(words: Words) -> np.ndarray:
     return words.tally(words.owners[covered])
 
 
+def _count_varied_words(words: Words) -> np.ndarray:
+    places = np.arange(len(words.ids))
+    stretch_starts = places - (places - bounds_of(words.counts)[words.owners]) % VARIETY_WINDOW
+    distinct, _ = np.unique(stretch_starts << 32 | words.ids, return_counts=True)
+    return words.tally(words.owners[distinct >> 32])
+
+
 def _describe(texts: pa.Array) -> pa.Array:
     words = Words(texts)
     counts = _count(texts, words)
@@ -102,8 +112,8 @@ def _describe(texts: pa.Array) -> pa.Array:
         words_per_line=words.counts / n_lines,
         duplicate_line_share=counts["n_dup_lines"] / n_lines,
         repeated_passage_share=counts["n_repeat_words"] / n_words,
-        distinct_word_share=words.tally(owners) / n_words,
-        top_word_share=top_repeats / n_words,
+        distinct_word_share=_count_varied_words(words) / n_words,
+        top_word_share=top_repeats / np.maximum(n_words, VARIETY_WINDOW),
         stutter_share=words.tally(words.owners[1:][stutters]) / n_words,
         short_word_share=words_like(r"^\pL{1,3}[.,]?$") / n_words,
         alphabetic_word_share=words_like(r"\pL") / n_words,

@@ -114,6 +114,13 @@ def test_the_classifier_is_sparse_and_right_on_held_out_documents(spark, sample_
     assert len(str(model).splitlines()) == len(model.weights) + 1
 
 
+def test_a_clean_text_is_kept_however_much_longer_than_the_labelled_ones(spark, sample_dir, model):
+    good = {it["doc_id"] for it in stored(sample_dir, "labels") if it["quality"]}
+    book = "\n".join({doc["text"]: 0 for doc in stored(sample_dir) if doc["doc_id"] in good})
+    assert len(words_of(book)) > 100_000
+    assert keep_good_documents(documents(spark, [book]), model).count() == 1
+
+
 def test_compiled_rules_equal_the_rules_applied_by_hand(spark, odd_corpus, model):
     scored = score_quality(queries.read_documents(spark, odd_corpus), model)
     tests = {"<=": operator.le, ">": operator.gt}
