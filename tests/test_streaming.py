@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, restarts and replays. All rows are made up."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from brandreel.jobs.catalog import append_inserts, import_library, rebuild_catal
 from brandreel.plans import streams
 from brandreel.plans.duckdb_sql import statements
 from brandreel.sources.library import Library
-from brandreel.sources.table import KeyedTable
+from brandreel.sources.table import KeyedTable, Table
 from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming import analyses, catalog
 from brandreel.streaming.catalog import stage_changes, sync_catalog, watch_folder, watch_stage
@@ -79,6 +80,14 @@ def test_sync_applies_each_change_once_even_if_the_whole_feed_is_replayed(
         ]
 
 
+def test_a_small_batch_meets_the_catalog_by_broadcast(spark, warehouse, monkeypatch, capsys):
+    changes = frame(spark, "stage_changes", [change(1, "a"), change(9, "b")])
+    append_inserts(warehouse, VIDEO, changes)
+    monkeypatch.setattr(Table, "append", lambda _, rows: rows.explain())
+    append_inserts(warehouse, VIDEO, changes)
+    assert re.search(r"BroadcastHashJoin \[change_id.*LeftSemi", capsys.readouterr().out)
+
+
 def test_nothing_is_written_when_no_insert_has_arrived(spark, warehouse, tmp_path, calls):
     deliver(tmp_path, "stage_changes", [change(1, "a", "DELETE"), change(2, "b", stage=AUDIO)])
     changes = Library(spark, str(tmp_path)).stream("stage_changes")
