@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
 from brandreel.llm.words import bounds_of
+from brandreel.operators.ranking import top_per_group
 from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_measured, store_as_table
 
@@ -47,65 +49,74 @@ def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that join every two components of the `sets` that any link joins.
 
-    `sets` has doc_id, component and shingles. Only documents on the very edge of another component
-    have to be compared with it, and only with the members that could be near enough. That is done
-    in blocks, each of which reports one link per document at most, so no list of pairs is built.
+    `sets` has doc_id, component and shingles. Exact bounds leave only the documents on the border
+    between components. Those from outside a border's main component are the seekers, and they are
+    compared with all on that border, block by block. So the members of a large component never
+    meet each other, and no list of pairs is built.
     """
-    roles = store_as_table(_hosts_and_seekers(sets, percent))
-    blocks = {
-        name: f"ceil(sum(size) FILTER (WHERE {side}) / {BLOCK_SHINGLES})"
-        for name, side in (("host_blocks", "is_host"), ("seeker_blocks", "NOT is_host"))
-    }
-    layouts, count = store_counted(roles.groupBy("target").agg(*named(**blocks)))
-    tiled = lookup_join(roles, layouts, ["target"], lookup_rows=count)
-    tiled = tiled.join(sets.select("doc_id", "shingles").hint("merge"), "doc_id")
+    borders = store_as_table(_borders(sets, percent))
+    blocks = named(
+        host_blocks=f"ceil(sum(size) / {BLOCK_SHINGLES})",
+        seeker_blocks=f"ceil(sum(size) FILTER (WHERE component != main) / {BLOCK_SHINGLES})",
+    )
+    layouts, count = store_counted(borders.groupBy("main").agg(*blocks))
+    tiled = (
+        lookup_join(borders, layouts, ["main"], lookup_rows=count)
+        .join(sets.select("doc_id", "shingles").hint("merge"), "doc_id")
+        .selectExpr("*", "explode(array_distinct(array(true, component = main))) AS is_host")
+    )
     for name, side in (("host_block", "is_host"), ("seeker_block", "NOT is_host")):
         own, every = f"array(pmod(xxhash64(doc_id), {name}s))", f"sequence(0, {name}s - 1)"
         tiled = tiled.selectExpr("*", f"explode(if({side}, {own}, {every})) AS {name}")
 
     def search(tile: pa.Table) -> pa.Table:
-        return _first_links(tile.sort_by([("is_host", "descending")]), percent)
+        return _search_tile(tile.sort_by([("is_host", "descending")]), percent)
 
-    tiles = tiled.groupBy("target", "host_block", "seeker_block")
+    tiles = tiled.groupBy("main", "host_block", "seeker_block")
     return tiles.applyInArrow(search, "a long, b long")
 
 
-def _first_links(tile: pa.Table, percent: int) -> pa.Table:
-    """For each seeker in a tile whose hosts come first, one host that it is linked with, if any."""
-    ids, hosts = tile["doc_id"].to_numpy(), pc.sum(tile["is_host"]).as_py()
+def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """One link from each seeker to each other component among the hosts, which come first."""
+    ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy()
     sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
     _, codes = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
-    bounds, held, links = bounds_of(sizes), np.zeros(len(codes), np.int64), []
-    for seeker, (start, end) in zip(ids[hosts:], pairwise(bounds[hosts:])):
+    hosts, bounds = pc.sum(tile["is_host"]).as_py(), bounds_of(sizes)
+    held, links = np.zeros(len(codes), np.int64), []
+    for seeker, (start, end) in enumerate(pairwise(bounds[hosts:]), hosts):
         held[codes[start:end]] = 1
         overlaps = np.add.reduceat(held[codes[: bounds[hosts]]], bounds[:hosts])
         held[codes[start:end]] = 0
-        linked = (100 + percent) * overlaps >= percent * (sizes[:hosts] + end - start)
-        if linked.any():
-            links.append({"a": seeker, "b": ids[linked.argmax()]})
+        near = (100 + percent) * overlaps >= percent * (sizes[:hosts] + sizes[seeker])
+        linked = np.flatnonzero(near & (components[:hosts] != components[seeker]))
+        _, firsts = np.unique(components[linked], return_index=True)
+        links += [{"a": ids[seeker], "b": host} for host in ids[linked[firsts]]]
     return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
 
-def _hosts_and_seekers(sets: DataFrame, percent: int) -> DataFrame:
-    """Per `target` component, the seekers outside it and the hosts in it that may be linked.
+def _borders(sets: DataFrame, percent: int) -> DataFrame:
+    """The documents that may be linked across components, so grouped that every such pair meets.
 
     This is prefix and position filtering (Xiao et al., "Efficient similarity joins for near
-    duplicate detection", 2008), in which the host is the smaller set. Seekers meet classes of hosts
-    with equal component and size, so the members of one large component are never paired up.
+    duplicate detection", 2008). A shingle's documents join the border of its `main` component, the
+    one that most of them belong to.
     """
     entries = store_as_table(_prefix_entries(sets, percent))
-    hosts = entries.where("max_partner >= size").toDF(
-        "host", "target", "host_size", "shingle", "host_limit"
+    limits = entries.groupBy("shingle", "size", "component").agg(*named(limit="max(max_partner)"))
+    # Of each size, the two most accepting components settle whether any other one would do.
+    rivals = top_per_group(limits, ["shingle", "size"], [F.desc("limit"), "component"], 2)
+    rivals = store_as_table(rivals.toDF("shared", "rival_size", "rival", "rival_limit", "position"))
+    fits = """shingle = shared AND component != rival
+              AND rival_size <= max_partner AND size <= rival_limit"""
+    unsettled = store_as_table(entries.join(rivals, F.expr(fits), "left_semi"))
+    mains, count = store_counted(
+        unsettled.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(*named(main="max_by(component, struct(count, component))"))
     )
-    keys = ["shingle", "target", "host_size"]
-    classes = store_as_table(hosts.groupBy(*keys).agg(*named(class_limit="max(host_limit)")))
-    fitting = "host_size <= least(size, max_partner) AND size <= class_limit"
-    meetings = entries.join(classes, "shingle").where("component != target")
-    seekers = store_as_table(meetings.where(fitting))
-    sought = hosts.join(seekers.groupBy(*keys).agg(*named(least_size="min(size)")), keys)
-    inside = sought.where("least_size <= host_limit").select("target", "host", "host_size")
-    outside = seekers.selectExpr("target", "doc_id", "size", "false AS is_host")
-    return outside.union(inside.selectExpr("*", "true")).distinct()
+    placed = lookup_join(unsettled, mains, ["shingle"], lookup_rows=count)
+    return placed.select("main", "doc_id", "component", "size").distinct()
 
 
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:

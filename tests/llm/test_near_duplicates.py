@@ -109,6 +109,16 @@ def test_the_exact_search_joins_the_same_components_as_all_links_do(spark, monke
     assert found <= links_of(sets, 80) and joined(found) == joined(links_of(sets, 80))
 
 
+def test_borderline_outsiders_of_a_large_component_are_not_paired_with_its_members(spark):
+    def holed(at, holes):
+        return sorted(set(range(200)) - set(random.Random(at).sample(range(200), holes)))
+
+    rows = [(at, 0, holed(at, 4)) for at in range(300)]
+    rows += [(at, at, holed(at, 35)) for at in range(300, 400)]
+    sets = spark.createDataFrame(rows, "doc_id long, component long, shingles array<long>")
+    assert len(rows) <= set_overlap._borders(sets, 80).count() < 2 * len(rows)
+
+
 @pytest.mark.parametrize("words, bits", [(8, 4), (40, 1), (40, 8), (2000, 2), (2000, 4)])
 def test_likeness_is_unbiased_however_many_bins_are_empty(spark, words, bits):
     method = Fingerprinter(bits=bits)
