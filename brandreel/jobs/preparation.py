@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
-from brandreel.functions.paths import CHUNK_FOLDER, chunk_name, folder_of, name_of, stem_of
+from brandreel.functions.paths import CHUNK_FOLDER, chunk_name, folder_of, name_of
 from brandreel.jobs.ledger import OutputLedger
 from brandreel.limits import CHUNK_FILL_PERCENT, MAX_COMPLETION_BYTES, MIB
 from brandreel.media.ffmpeg import FRAMES_PER_SECOND, FfmpegTool

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
+from brandreel.operators.partitioning import task_count
 from brandreel.operators.skew import fits_broadcast, hot_values, lookup_join
-from brandreel.runtime import LatestTable, materialize, materialize_measured
+from brandreel.runtime import LatestTable, materialize, materialize_counted, materialize_measured
 
+_LINKS_PER_TASK = 1_000_000
 _SCORE_TOTALS = {"total": "sum(score)", "stranded": "sum(if(out_weight IS NULL, score, 0))"}
 
 
@@ -57,10 +59,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass a node and its label both adopt the smallest label next to the node, and a node
     also jumps to the label of its label, so long chains halve rather than shrink by one link.
     """
-    links = materialize(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
+    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    links, link_count = materialize_counted(both_ways)
+    # The partitions were sized for finding the edges, which every pass would pay for again.
+    tasks = task_count(edges.sparkSession, link_count, _LINKS_PER_TASK)
+    links, table = links.coalesce(tasks), LatestTable()
     nearest = links.groupBy(F.expr("a AS node")).agg(*named(component="least(a, min(b))"))
-    table = LatestTable()
-    labels, count, changed = _store(nearest.selectExpr("*", "node AS previous"), table)
+    labels, count, changed = _store(nearest.selectExpr("*", "node AS previous"), table, tasks)
     while changed:
         pairs = links.union(labels)
         labelled = pairs
@@ -73,7 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         adopted = offers.groupBy("node").agg(
             *named(component="min(label_b)", previous="max(previous)")
         )
-        labels, count, changed = _store(adopted, table)
+        labels, count, changed = _store(adopted, table, tasks)
     return labels
 
 
@@ -95,10 +100,9 @@ def _pass_scores_on(
     )
 
 
-def _store(labels: DataFrame, table: LatestTable) -> tuple[DataFrame, int, int]:
+def _store(labels: DataFrame, table: LatestTable, tasks: int) -> tuple[DataFrame, int, int]:
     """The stored labels, their number, and how many of them differ from the previous ones."""
     # Unlike a checkpoint, a table also resets the size estimates, which each self-join multiplies.
-    stored, counts = materialize_measured(
-        labels, table.store, nodes="count(*)", changed="count_if(component != previous)"
-    )
+    figures = {"nodes": "count(*)", "changed": "count_if(component != previous)"}
+    stored, counts = materialize_measured(labels.coalesce(tasks), table.store, **figures)
     return stored.select("node", "component"), counts["nodes"], counts["changed"]

@@ -70,9 +70,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, as Parquet: filters can skip parts of it, and its size is known."""
-    return _write_and_read(rows, fresh_folder(rows.sparkSession, "table"))
+def store_as_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, as Parquet: filters can skip parts of it, and its size is known.
+
+    The table goes into `folder` if given, such as an `OwnFolder` that is removed after use.
+    """
+    path = f"{folder or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def working_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the shared one, for tables that are needed only for a while."""
+    return OwnFolder(spark, shared_folder(spark))
 
 
 class LatestTable:
@@ -82,9 +92,8 @@ class LatestTable:
         self._folder: OwnFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
-        spark, previous = rows.sparkSession, self._folder
-        self._folder = OwnFolder(spark, shared_folder(spark))
-        stored = _write_and_read(rows, f"{self._folder.path}/rows")
+        previous, self._folder = self._folder, working_folder(rows.sparkSession)
+        stored = store_as_table(rows, self._folder.path)
         if previous:
             previous.remove()
         return stored
@@ -111,8 +120,3 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> l
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(step) for step in steps]
     return [future.result() for future in futures]
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
