@@ -59,9 +59,10 @@ def update_typed_copy(table: Table, analysis: Analysis, folder: str) -> DataFram
 
     Only the rows appended since the last call are parsed. A rewritten table gets a new copy.
     """
-    table.create_if_absent()
-    copy = f"{folder}/{analysis.table}/{table.generation()}"
-    typed = typed_answers(table.stream(copy), analysis).drop(analysis.document)
+    rows, generation = table.stream_generations(), table.generation()
+    copy = f"{folder}/{analysis.table}/{generation}"
+    in_force = rows.where(f"generation = {generation}").drop("generation")
+    typed = typed_answers(in_force, analysis).drop(analysis.document)
     writer = typed.writeStream.format("parquet").option("path", f"{copy}/rows")
     finish(start(writer, f"{copy}/checkpoint", interval=None))
     return table.spark.read.schema(typed.schema).parquet(escape_glob(f"{copy}/rows"))
