@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from brandreel.llm.set_overlap import (
 from brandreel.llm.shingles import LABEL_DIGITS, shingle_set, signature
 from brandreel.operators.graphs import connected_components
 from brandreel.operators.skew import lookup_join
-from brandreel.runtime import store_as_table
+from brandreel.runtime import store_as_table, working_folder
 
 
 @dataclass(frozen=True)
@@ -97,39 +98,39 @@ def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = signature(similarity.shingle_words, similarity.trees, similarity.seed)
     members = store_as_table(docs.select("doc_id", signed.alias("it")).select("doc_id", "it.*"))
-    distinct_sets = store_as_table(
-        members.where("doc_id IS NOT NULL AND n_shingles > 0")
-        .groupBy("digest")
-        .agg(*named(doc_id="min(doc_id)", labels="first(labels)", copies="count(*)"))
-    )
-    components = _connect(distinct_sets, docs, similarity).toDF("doc_id", "component")
-    grouped, count = store_counted(
-        distinct_sets.join(components, "doc_id", "left")
-        .where("copies > 1 OR component < doc_id")
-        .selectExpr("digest", "coalesce(component, doc_id) AS component")
-    )
+    by_set = members.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest")
+    firsts = by_set.agg(*named(doc_id="min(doc_id)", labels="first(labels)", copies="count(*)"))
+    with working_folder(docs.sparkSession) as folder:
+        distinct_sets = store_as_table(firsts, folder)
+        components = _connect(distinct_sets, docs, similarity, folder).toDF("doc_id", "component")
+        grouped, count = store_counted(
+            distinct_sets.join(components, "doc_id", "left")
+            .where("copies > 1 OR component < doc_id")
+            .selectExpr("digest", "coalesce(component, doc_id) AS component")
+        )
     placed = lookup_join(members, grouped, ["digest"], "left", lookup_rows=count).selectExpr(
         "doc_id", "n_shingles", "if(component < doc_id, component, doc_id) AS component_id"
     )
     return placed.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
-def _connect(distinct_sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _connect(
+    distinct_sets: DataFrame, docs: DataFrame, similarity: Similarity, folder: str
+) -> DataFrame:
     """`node` and `component` of every document of `distinct_sets` that has a link."""
-    neighbours = store_as_table(forest_neighbours(distinct_sets, similarity.leaf_size))
+    store = partial(store_as_table, folder=folder)
+    neighbours = store(forest_neighbours(distinct_sets, similarity.leaf_size))
     crowded = neighbours.where("a = b").selectExpr("a AS doc_id")
-    candidates = store_as_table(_plausible(neighbours.where("a < b"), distinct_sets, similarity))
+    candidates = store(_plausible(neighbours.where("a < b"), distinct_sets, similarity))
     # Most documents have no candidate, so sets are made anew for the others instead of all stored.
     involved = select_documents(docs, candidates.selectExpr("explode(array(a, b))").union(crowded))
-    sets = store_as_table(
-        involved.select("doc_id", shingle_set(similarity.shingle_words).alias("shingles"))
-    )
+    sets = store(involved.select("doc_id", shingle_set(similarity.shingle_words).alias("shingles")))
     components = connected_components(
         confirm_links(_likeliest(candidates), sets, similarity.percent)
     )
 
     crowd = sets.join(_with_component(crowded, "doc_id", components, "component"), "doc_id")
-    within_crowds = links_between_components(store_as_table(crowd), similarity.percent)
+    within_crowds = links_between_components(store(crowd), similarity.percent)
     undecided = _between_components(_outside_crowds(candidates, crowded), components)
     bridges, count = store_counted(
         confirm_links(undecided, sets, similarity.percent).union(within_crowds)
