@@ -19,21 +19,27 @@ def balanced_sample(
     """0 or 1 for each unit, drawn with its chance, with the expected count and total size.
 
     A unit far larger than the others can keep the total from being met. The draw is then repeated,
-    and the first within `tolerance` of the total, or else the closest of `attempts`, is taken. That
-    trades such a unit's exact chance for a right total.
+    and the first within `tolerance` of the total, or else the closest of `attempts`, is taken. If
+    that misses ten times as much, as many attempts follow that give up the count. This trades the
+    exact chance of such a unit for a right total.
     """
-    wanted, draws = sizes @ chances, []
-    for _ in range(attempts):
-        draws.append(_land(sizes, fly(sizes, chances, random)))
-        if abs(sizes @ draws[-1] - wanted) <= max(tolerance * wanted, 0.5):
-            break
-    return min(draws, key=lambda drawn: abs(sizes @ drawn - wanted))
-
-
-def fly(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The flight phase: new chances, all but two at most 0 or 1, with the same two totals.
+    wanted, best, miss = sizes @ chances, None, np.inf
+    for keep_count, share in ((True, tolerance), (False, 10 * tolerance)):
+        for _ in range(attempts):
+            if miss <= max(share * wanted, 0.5):
+                return best
+            drawn = _land(sizes, fly(sizes, chances, random, keep_count))
+            if abs(sizes @ drawn - wanted) < miss:
+                best, miss = drawn, abs(sizes @ drawn - wanted)
+    return best
+
+
+def fly(
+    sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, keep_count: bool = True
+) -> np.ndarray:
+    """The flight phase: new chances, all but two at most 0 or 1, with the same expected totals.
 
-    Each step moves along a direction in the null space of both constraints until a chance reaches
+    Each step moves along a direction in the null space of the constraints until a chance reaches
     0 or 1. It goes up or down at odds that leave the expected value of every chance as it was. The
     largest open unit leads each step, so that small ones are left for the landing.
     """
@@ -41,7 +47,7 @@ def fly(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator) ->
     units = np.argsort(-sizes, kind="stable")
     while len(units := units[np.abs(chances[units] - 0.5) < 0.5 - _SETTLED]) > 1:
         open_chances = chances[units]
-        direction = _null_direction(sizes[units], open_chances)
+        direction = _null_direction(sizes[units], open_chances, keep_count)
         if direction is None:
             units = units[1:]
             continue
@@ -51,14 +57,16 @@ def fly(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator) ->
     return chances
 
 
-def _null_direction(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray | None:
+def _null_direction(sizes: np.ndarray, chances: np.ndarray, keep_count: bool) -> np.ndarray | None:
     """The least move of the other units that offsets a rise of 1 in the first, largest one.
 
-    Units near 0 or 1 move least. There is no such move if the others all have one smaller size.
+    Units near 0 or 1 move least. There may be no such move if the others all have one smaller size.
     """
     others, freedom = sizes[1:], chances[1:] * (1 - chances[1:])
     shares = freedom / freedom.sum()
-    if others[0] != others[-1]:
+    if others[0] and not keep_count:
+        shares = shares * others * sizes[0] / (shares @ others**2)
+    elif others[0] != others[-1]:
         mean = shares @ others
         spread = others - mean
         shares = shares * (1 + (sizes[0] - mean) * spread / (shares @ spread**2))

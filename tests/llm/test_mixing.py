@@ -67,12 +67,13 @@ def test_fixed_weights_leave_unnamed_sources_out(spark):
     assert rows_of(mixed.groupBy("source").count()) == [("a", 120), (None, 30)]
 
 
+@pytest.mark.parametrize("keep_count", [True, False])
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5) | st.integers(0, 9999), st.integers(0, 100))))
-def test_the_flight_keeps_both_totals_and_leaves_two_units_at_most(units):
+def test_the_flight_keeps_its_totals_and_leaves_two_units_at_most(keep_count, units):
     sizes, percents = np.array(units, int).reshape(-1, 2).T
-    flown = fly(sizes, percents / 100, np.random.default_rng(0))
-    assert flown.sum() == pytest.approx(percents.sum() / 100, abs=1e-6)
+    flown = fly(sizes, percents / 100, np.random.default_rng(0), keep_count)
+    assert not keep_count or flown.sum() == pytest.approx(percents.sum() / 100, abs=1e-6)
     assert flown @ sizes == pytest.approx(percents @ sizes / 100, abs=1e-3)
     assert np.all(np.abs(flown - 0.5) <= 0.5 + 1e-9)
     assert np.sum(np.abs(flown - 0.5) < 0.5 - 1e-9) <= 2
