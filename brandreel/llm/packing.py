@@ -32,7 +32,7 @@ from brandreel.llm.tokenization import CorpusTokenizer
 _NUMBERS = "doc_id start length doc_tokens sequence_id offset tier step_id".split()
 _PIECES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
 _IDS_PER_TASK = 1 << 33
-_TOKENIZED_AT_ONCE = 4 << 20
+_TOKENIZED_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
