@@ -1,9 +1,11 @@
-"""Every operator on nulls, repeated rows, invalid text, clashing column names and no rows."""
+"""The operators on nulls, repeated rows, invalid text, clashing names, no rows and lost tasks."""
 
+import os
 from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from brandreel.llm.factorization_machine import FactorizationMachine
@@ -24,7 +26,7 @@ from brandreel.llm.toxicity import TermEncoder, ToxicityModel, score_toxicity
 from brandreel.llm.url_filter import judge_urls
 from tests.builders import frame
 from tests.comparison import rows_of
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 
 QUALITY = RuleEnsemble(-1.0, {(Condition("words", ">", 0.5),): 2.0})
 TOXICITY = ToxicityModel(
@@ -87,3 +89,16 @@ def test_odd_rows_and_columns_change_no_result(spark, name):
 
     empty = operator(docs.limit(0))
     assert empty.dtypes == result.dtypes and empty.collect() == []
+
+
+@pytest.mark.parametrize("name", ["group_near_duplicates", "plan_mixture", "pack_for_training"])
+def test_a_task_that_dies_after_its_rows_changes_no_result(spark, name):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    operator, _ = OPERATORS[name]
+    docs = documents(spark, (prose(at % 30, 100 + at % 7) for at in range(90)))
+    unreliable = docs.mapInArrow(die_at_first_attempt, docs.schema)
+    assert rows_of(operator(unreliable)) == rows_of(operator(docs))
