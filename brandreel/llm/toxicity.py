@@ -1,8 +1,9 @@
 """A toxicity classifier that can learn which terms are harmful only together.
 
 The terms of a text are its lower-case words and their first letters, which carry what is learned
-over to inflected forms. Spark counts the hashed terms of the labelled sample and picks a bounded
-number of them; a factorization machine is fitted on those and then scores every whole text.
+over to inflected forms. Spark counts all hashed terms of the labelled sample. Each one that is
+common or goes with the label becomes a feature, however many there are; a factorization machine is
+fitted on those and then scores every whole text.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 from brandreel.functions.measures import named
 from brandreel.llm.columns import map_texts
 from brandreel.llm.factorization_machine import FactorizationMachine, SparseRows, fit_machine
-from brandreel.llm.training import MAX_TRAINING_ROWS, labelled_sample
+from brandreel.llm.training import MAX_TRAINING_ROWS, labelled_sample, original_examples
 from brandreel.llm.words import Words, as_lists, as_records, bounds_of, byte_class, hash_strings
 from brandreel.runtime import materialize_measured, store_as_table
 
 STEM_LETTERS = (4, 6)
 # A marker is this many times as common in toxic texts as in others, with a likelihood-ratio
 # statistic that an unrelated term reaches about once in 1,000 times.
-LEAST_LIFT = 4
-LEAST_EVIDENCE = 10.8
+MARKER_LIFT, MARKER_EVIDENCE = 4, 10.8
+# A partner leans less towards toxic texts, so chance must explain it only once in a million times.
+PARTNER_LIFT, PARTNER_EVIDENCE = 1.5, 23.9
 # One marker says more about a remark than about a page, so its count is scaled up to a page.
 REMARK_WORDS, PAGE_WORDS = 30, 300
 
@@ -39,12 +41,14 @@ class TermEncoder:
     """Turns texts into rows over the ascending hashed `terms`.
 
     A term that `is_marker` goes with toxicity by itself. Its value grows with the logarithm of its
-    count, and no length of text beyond a page dilutes it. The other terms are common ones, which
-    may matter in pairs; their values are scaled to unit length in each text.
+    count, and no length of text beyond a page dilutes it. One that `is_partner`, such as the name
+    of a group, is often harmless and has the value 1 wherever it occurs. The other terms are common
+    ones, which may matter in pairs; their values are scaled to unit length in each text.
     """
 
     terms: np.ndarray
     is_marker: np.ndarray
+    is_partner: np.ndarray
 
     def encode(self, texts: pa.Array) -> SparseRows:
         words = _words(texts)
@@ -55,10 +59,12 @@ class TermEncoder:
             keys.append(words.owners[known] << 32 | features)
         entries, counts = np.unique(np.concatenate(keys), return_counts=True)
         owners, features = entries >> 32, (entries & 0xFFFFFFFF).astype(np.int32)
-        is_marker = self.is_marker[features]
-        n_common = np.maximum(words.tally(owners[~is_marker]), 1)
+        is_marker, is_partner = self.is_marker[features], self.is_partner[features]
+        n_common = np.maximum(words.tally(owners[~(is_marker | is_partner)]), 1)
         per_page = counts * PAGE_WORDS / words.counts.clip(REMARK_WORDS, PAGE_WORDS)[owners]
-        values = np.where(is_marker, np.log2(1 + per_page), n_common[owners] ** -0.5)
+        values = np.select(
+            [is_marker, is_partner], [np.log2(1 + per_page), 1], n_common[owners] ** -0.5
+        )
         return SparseRows(bounds_of(words.tally(owners)), features, values.astype(np.float32))
 
 
@@ -74,26 +80,26 @@ def fit_toxicity_model(
     label: str = "toxic",
     *,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_markers: int = 2048,
-    common_terms: int = 256,
+    common_share: float = 0.2,
     rank: int = 8,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_training_rows` of the documents that `labels` marks.
 
-    The model has up to `max_markers` terms that go with the label and the `common_terms` most
-    frequent ones, each with `rank` factors; rank 0 makes it linear. Only those terms of the sampled
-    rows are collected. Without toxic examples, or without any, no text is predicted toxic.
+    The model has every term that goes with the label or occurs in `common_share` of the examples,
+    each with `rank` factors; rank 0 makes it linear. Only those terms of the sampled rows are
+    collected. Without toxic examples, or without any, no text is predicted toxic.
     """
-    sample = labelled_sample(docs, labels, label, max_training_rows)
-    # Copies of a text are one piece of evidence, or each of its rare words would pass as a marker.
-    examples, found = materialize_measured(
-        sample.groupBy("text", "label").agg(*named(doc_id="min(doc_id)")),
+    sample = store_as_table(labelled_sample(docs, labels, label, max_training_rows))
+    # Near copies are one piece of evidence, or each of their rare words would pass as a marker.
+    originals, found = materialize_measured(
+        original_examples(sample, seed),
         store_as_table,
         toxic="count_if(label = 1)",
         clean="count_if(label = 0)",
     )
-    encoder = _choose_terms(examples, found["toxic"], found["clean"], max_markers, common_terms)
+    examples = sample.join(F.broadcast(originals), "doc_id", "left_semi")
+    encoder = _choose_terms(examples, found["toxic"], found["clean"], common_share)
     rows, outcomes = _fetch_encoded(examples, encoder)
     return ToxicityModel(encoder, fit_machine(rows, outcomes, len(encoder.terms), rank, seed=seed))
 
@@ -131,13 +137,11 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return as_lists(entries & 0xFFFFFFFF, words.tally(entries >> 32))
 
 
-def _choose_terms(
-    examples: DataFrame, toxic: int, clean: int, max_markers: int, common_terms: int
-) -> TermEncoder:
+def _choose_terms(examples: DataFrame, toxic: int, clean: int, common_share: float) -> TermEncoder:
     if not (toxic and clean):
-        return TermEncoder(np.zeros(0, np.int64), np.zeros(0, bool))
+        return TermEncoder(np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, bool))
     listed = examples.select("label", map_texts(_distinct_terms, pa.list_(pa.int64())).alias("it"))
-    counts = store_as_table(
+    counts = (
         listed.selectExpr("label", "explode(it) AS term")
         .groupBy("term")
         .agg(*named(n="count(*)", hits="count_if(label = 1)"))
@@ -151,16 +155,17 @@ def _choose_terms(
         f"({clean} - n + hits)": f"({toxic + clean} - n) * {1 - rate!r}D",
     }
     parts = (f"if({seen} > 0, {seen} * ln({seen} / ({due})), 0)" for seen, due in cells.items())
-    telling = (
-        counts.withColumn("evidence", F.expr(f"2 * ({' + '.join(parts)})"))
-        .where(f"hits * {clean} > (n - hits) * {LEAST_LIFT * toxic}")
-        .where(f"evidence >= {LEAST_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
-    )
-    markers = [row.term for row in telling.take(max_markers)]
-    common = [row.term for row in counts.orderBy(F.desc("n"), "term").take(common_terms)]
-    terms = np.array(sorted({*markers, *common}), np.int64)
-    return TermEncoder(terms, np.isin(terms, markers))
+    tested = counts.withColumn("evidence", F.expr(f"2 * ({' + '.join(parts)})"))
+
+    def leans(lift: float, evidence: float) -> str:
+        return f"hits * {clean} > (n - hits) * {lift * toxic} AND evidence >= {evidence}"
+
+    role = f"""CASE WHEN {leans(MARKER_LIFT, MARKER_EVIDENCE)} THEN 'marker'
+                    WHEN n >= {common_share * (toxic + clean)!r}D THEN 'common'
+                    WHEN {leans(PARTNER_LIFT, PARTNER_EVIDENCE)} THEN 'partner' END AS role"""
+    chosen = tested.selectExpr("term", role).where("role IS NOT NULL").toArrow().sort_by("term")
+    terms, roles = (column.to_numpy() for column in chosen.columns)
+    return TermEncoder(terms, roles == "marker", roles == "partner")
 
 
 def _fetch_encoded(examples: DataFrame, encoder: TermEncoder) -> tuple[SparseRows, np.ndarray]:

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brandreel.llm.shingles import signature
+
 # The most labelled documents that a classifier is fitted on, unless the caller sets another bound.
 MAX_TRAINING_ROWS = 40_000
 
+# Two texts agree in one of these bands 99 times in 100 if they share 85% of their shingles, and 6
+# times if they share half.
+_SHINGLE_WORDS, _BANDS = 5, 16
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of doc_id as text, modulo `folds`, is `fold`. False without an id."""
@@ -33,3 +39,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     chosen = contenders.orderBy(lot, "doc_id").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+
+
+def original_examples(sample: DataFrame, seed: int = 0) -> DataFrame:
+    """doc_id and label of the rows of a `labelled_sample` that are no near copy of an earlier one.
+
+    A row counts as a copy if it shares a MinHash band with a row of its label and a smaller id.
+    Only aggregates are used, so a group of copies may be of any size.
+    """
+    bands = signature(_SHINGLE_WORDS, _BANDS, seed)["labels"].alias("bands")
+    firsts = (
+        sample.select("doc_id", "label", bands)
+        .selectExpr("doc_id", "label", "posexplode(bands) AS (place, band)")
+        .groupBy("label", "place", "band")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return firsts.groupBy("doc_id", "label").count().where(f"count = {_BANDS}").drop("count")

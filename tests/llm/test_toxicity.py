@@ -74,6 +74,40 @@ def test_a_toxic_passage_is_found_at_the_end_of_a_long_text(spark):
     assert rows_of(scored, "doc_id", "predicted") == [(0, 0), (1, 1)]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_harmless_words_toxic(spark):
+    article = " ".join(f"{at}th" for at in range(3000))
+    texts = [prose(at, 40) + f" {INSULTS[at % 3]}" * (at % 4 == 0) for at in range(400)]
+    texts += [f"{article} {prose(at, 3)} grotty" for at in range(200)]
+    labels = frame(spark, LABELS, ((at, 1, int(at % 4 == 0 or at >= 400)) for at in range(600)))
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    scored = score_toxicity(documents(spark, [article, f"{prose(-1, 40)} clodish"]), model)
+    assert rows_of(scored, "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
+def test_every_marker_is_learned_however_many_there_are(spark):
+    insults = [f"{at:04}ish" for at in range(1000)]
+    texts = [f"{prose(at, 6)} {insults[at % 1000]}" for at in range(6000)]
+    texts += [prose(at, 7) for at in range(6000, 20_000)]
+    labels = frame(spark, LABELS, ((at, 1, int(at < 6000)) for at in range(20_000)))
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    unseen = documents(spark, (f"{insult} {prose(-1, 6)}" for insult in insults))
+    assert score_toxicity(unseen, model).where("predicted = 0").isEmpty()
+
+
+def test_a_rare_group_name_counts_beside_an_insult(spark):
+    chance, groups = random.Random(0), [f"{at:04}folk" for at in range(20)]
+    texts, labels = [], []
+    for at in range(12_000):
+        insults, names_group = chance.random() < 0.4, chance.random() < 0.5
+        words = [chance.choice(INSULTS)] * insults + [chance.choice(groups)] * names_group
+        texts.append(" ".join([prose(at, 30), *words]))
+        labels.append((at, 1, int(insults and names_group)))
+    docs, marks = documents(spark, texts), frame(spark, LABELS, labels)
+    model = fit_toxicity_model(docs, marks.where("doc_id < 11000"))
+    held_out = score_toxicity(docs, model).join(marks.where("doc_id >= 11000"), "doc_id")
+    assert held_out.where("predicted = toxic").count() > 970
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     toxic = {it["doc_id"]: it["toxic"] for it in stored(sample_dir, "labels")}
     scored = records(queries.toxicity_scores(spark, sample_dir).where("held_out"))
