@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,20 @@ def known_changes(changes: DataFrame) -> DataFrame:
     return changes.where("action IN ('INSERT', 'DELETE')")
 
 
+def distinct_changes(changes: DataFrame, *columns: str) -> DataFrame:
+    """change_id and the `columns` of each change once, however often it was delivered."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["change_id"]), batch["change_id"]))
+
+    rows = changes.select("change_id", *columns)
+    if rows.isStreaming:
+        # A stream drops nothing before its shuffle, so all copies of a change would go to one task.
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates(["change_id"])
+
+
 def catalog_rows(files: DataFrame, stage: str, root: str) -> DataFrame:
     """A catalog row for each row of one stage's listing or inserts.
 
@@ -131,7 +148,8 @@ def first_arrivals(changes: DataFrame) -> DataFrame:
 
     `changes` may be a stream; rows that share a change_id are one change.
     """
-    inserts = inserted_files(changes).dropDuplicates(["change_id"])
+    columns = ("stage", "relative_path", "size", "last_modified")
+    inserts = distinct_changes(inserted_files(changes), *columns)
     return inserts.groupBy("stage", F.expr("relative_path AS file_path")).agg(
         name_of("relative_path").alias("file_name"),
         *named(
@@ -147,7 +165,7 @@ def hourly_arrivals(changes: DataFrame, limit: int = MAX_COMPLETION_BYTES) -> Da
 
     `changes` may be a stream; rows that share a change_id are one change.
     """
-    distinct = known_changes(changes).dropDuplicates(["change_id"])
+    distinct = distinct_changes(known_changes(changes), "stage", "captured_at", "action", "size")
     return distinct.groupBy("stage", utc_hour("captured_at").alias("hour_start")).agg(
         *named(
             inserts="count_if(action = 'INSERT')",

@@ -239,3 +239,14 @@ def test_state_partitions_are_set_for_one_stream_alone(spark, odd_dir, tmp_path)
     assert len(list(Path(table.checkpoint, "state", "0").glob("[0-9]"))) == 3
     assert spark.conf.getAll == settings
     assert_matches_sql(table.read(), odd_dir, statements()["stream_hourly_arrivals"])
+
+
+def test_copies_of_a_change_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    deliver(tmp_path, "stage_changes", [change(1, "v")] * 30_000 + [change(2, "v"), change(3, "w")])
+    changes = Library(spark, str(tmp_path)).stream("stage_changes")
+    table = catalog.hourly_arrivals_table(spark, str(tmp_path / "hourly"))
+    query = catalog.track_hourly_arrivals(changes, table, None, state_partitions=3)
+    finish(query)
+    operators = [it for progress in query.recentProgress for it in progress.stateOperators]
+    assert 0 < sum(it.customMetrics.get("numDroppedDuplicateRows", 0) for it in operators) < 10
+    assert rows_of(table.read(), "sum(inserts)") == [(3,)]
