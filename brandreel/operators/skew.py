@@ -42,7 +42,7 @@ def lookup_join(
     A narrow lookup whose known `lookup_rows` are few is broadcast. Otherwise, rows whose last key
     is hot stay where they are and meet a broadcast of just their lookup rows, and the others take
     an ordinary join. `counted_in` may give something cheaper than `rows` to find hot keys in, and
-    `hot` the keys themselves. `how` is any join that keeps no unmatched lookup rows.
+    `hot` the keys themselves, null included. `how` is any join that keeps no unmatched lookup rows.
     """
     keys = list(keys)
     if lookup_rows is not None and fits_broadcast(lookup_rows):
@@ -51,10 +51,10 @@ def lookup_join(
         hot = hot_values(rows if counted_in is None else counted_in, keys[-1])
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot = F.col(keys[-1]).isin(*hot)
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    shuffled = rows.where(~is_hot | F.isnull(keys[-1])).join(lookup, keys, how)
-    return shuffled.unionByName(in_place)
+    is_hot = F.col(keys[-1]).isin([value for value in hot if value is not None])
+    stays = is_hot | F.isnull(keys[-1])
+    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return rows.where(~stays).join(lookup, keys, how).unionByName(in_place)
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -108,9 +108,9 @@ def _merge_all(inputs: Sequence[DataFrame], keys: list[str]) -> DataFrame:
 
 
 def hot_values(rows: DataFrame, key: str) -> list:
-    """The non-null values of `key` that are likely to be hot in `rows`, most frequent first."""
+    """The values of `key`, null included, that are likely hot in `rows`, most frequent first."""
     counts = rows.select(key).sample(_sampled_share(), seed=0).groupBy(key).count()
-    hot = counts.where(f"{_estimate('count')} > {HOT_KEY_ROWS} AND {key} IS NOT NULL")
+    hot = counts.where(f"{_estimate('count')} > {HOT_KEY_ROWS}")
     return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 

@@ -157,3 +157,14 @@ def test_reports_parse_each_document_once_and_in_the_jvm(plan_of, name):
     steps = [step for step in plan.split("\n\n") if step.strip()[1:].split(")")[0] in executed]
     assert sum(step.count("parseJson") for step in steps) == len(["document", "value text"])
     assert "Python" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti", "left_semi", "inner"])
+def test_rows_without_a_key_do_not_pile_up_in_one_task(spark, fixed_partitions, how):
+    rows = spark.range(0, 90_000, 1, 4).selectExpr("id", "if(id % 3 = 0, id, NULL) AS key")
+    lookup = spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS value")
+    joined, plain = skew.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
+    digest = ("count(*)", "sum(hash(*))")
+    assert rows_of(joined, *digest) == rows_of(plain, *digest)
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert per_task.where("count > 30000").isEmpty()
