@@ -29,7 +29,9 @@ def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def select_documents(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The `rows` whose unique doc_id is, or with 'left_anti' is not, in the one column of `ids`."""
     wanted, count = store_counted(ids.toDF("doc_id").distinct())
-    return lookup_join(rows, wanted, ["doc_id"], how, lookup_rows=count, counted_in=wanted)
+    # Only a missing id can repeat, and a semi join drops those rows before its shuffle.
+    hot = [None] if how == "left_anti" else []
+    return lookup_join(rows, wanted, ["doc_id"], how, lookup_rows=count, hot=hot)
 
 
 def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -30,7 +30,7 @@ from tests.llm.corpus import documents, prose
 
 QUALITY = RuleEnsemble(-1.0, {(Condition("words", ">", 0.5),): 2.0})
 TOXICITY = ToxicityModel(
-    TermEncoder(np.array([1]), np.array([True])),
+    TermEncoder(np.array([1]), np.array([True]), np.array([False])),
     FactorizationMachine(np.array([-1.0]), np.ones(1), np.ones((2, 1))),
 )
 # The bytes that are not UTF-8 are made up for the test.
@@ -102,3 +102,9 @@ def test_a_task_that_dies_after_its_rows_changes_no_result(spark, name):
     docs = documents(spark, (prose(at % 30, 100 + at % 7) for at in range(90)))
     unreliable = docs.mapInArrow(die_at_first_attempt, docs.schema)
     assert rows_of(operator(unreliable)) == rows_of(operator(docs))
+
+
+def test_rows_without_an_id_outlast_the_deduplication_of_a_huge_corpus(spark, as_if_huge):
+    rows = [(doc_id, prose(0, 30)) for doc_id in (1, 2, 3, None, None)]
+    kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", rows))
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 0, 1]
