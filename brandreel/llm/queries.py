@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandreel.llm.fingerprints import with_fingerprints
 from brandreel.llm.license_scan import BASE_NOTICES, scan_licenses
 from brandreel.llm.mixing import Mixture, cycled_weights, plan_mixture
 from brandreel.llm.near_duplicates import Similarity, group_near_duplicates
@@ -122,6 +123,11 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's `fingerprint`, from which `Fingerprinter.likeness` estimates similarity."""
+    return with_fingerprints(read_documents(spark, folder)).select("doc_id", "fingerprint")
+
+
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive, and if all rules keep it."""
     return apply_quality_rules(read_documents(spark, folder)).selectExpr(
