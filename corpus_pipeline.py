@@ -16,7 +16,7 @@ from brandreel.llm.near_duplicates import drop_near_duplicates
 from brandreel.llm.quality_classifier import keep_good_documents
 from brandreel.llm.queries import MIXTURE, learn_quality, pack_for_training, read_table
 from brandreel.llm.secret_scan import redact_secrets
-from brandreel.runtime import store_as_table
+from brandreel.runtime import LatestTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's `documents`, storing each result in the shared folder.
+
+    A stage's table is freed once the next one is written, so the corpus is stored twice at most.
+    """
+    docs, latest = read_table(spark, sf_dir, "documents"), LatestTable()
     for _, stage in STAGES:
-        docs = store_as_table(stage(spark, docs, sf_dir))
+        docs = latest.store(stage(spark, docs, sf_dir))
     return docs
