@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from brandreel.analyses import VIDEO, Analysis
 from brandreel.functions.documents import allow_repeated_keys, answer_generator, parsing_columns
 from brandreel.functions.text import name_key
+from brandreel.operators.key_filter import mark_possible_matches
 from brandreel.operators.partitioning import spread_narrow_scan
 
 # The payload as JSON text, undeclared keys included. It cannot be selected along with its fields.
 WHOLE_PAYLOAD = "to_json(payload)"
 
-# Rows of 64 bits in the filter that marks tied rows. This bounds its broadcast at some tens of MB.
-_TIE_FILTER_ROWS = 1 << 20
-
 
 def parse_answers(rows: DataFrame, document: str, payload_type: str) -> DataFrame:
     """`rows` with the payload, error and layout of the JSON text in the column `document`.
@@ -181,14 +179,10 @@ def _with_tie_breaker(rows: DataFrame, stored: DataFrame, analysis: Analysis) ->
     The ties are found by keys alone and set bits in a filter of fixed size. A row that hits such a
     bit by chance carries its document needlessly, which changes no result.
     """
-    key = f"xxhash64({', '.join(file_keys(rows))}, {analysis.stamp})"
-    tied = stored.groupBy(F.expr(f"{key} AS key")).count().where("count > 1")
-    marks = tied.groupBy(F.expr(f"pmod(key >> 6, {_TIE_FILTER_ROWS}) AS slot")).agg(
-        F.expr("bit_or(shiftleft(1L, int(key & 63))) AS tie_bits")
-    )
-    slotted = rows.selectExpr("*", f"pmod({key} >> 6, {_TIE_FILTER_ROWS}) AS slot")
-    document = f"if(bit_get(tie_bits, int({key} & 63)) = 1, {analysis.document}, NULL)"
-    marked = slotted.join(F.broadcast(marks), "slot", "left")
+    key = F.xxhash64(*file_keys(rows), analysis.stamp).alias("tie_key")
+    tied = stored.groupBy(key).count().where("count > 1")
+    marked = mark_possible_matches(rows.select("*", key), tied, ["tie_key"], "may_tie")
+    document = f"if(may_tie, {analysis.document}, NULL)"
     return marked.selectExpr(*rows.columns, f"{document} AS tie_breaker")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
+from brandreel.operators.key_filter import MAX_FILTER_KEYS, mark_possible_matches
 from brandreel.runtime import materialize, materialize_counted
 
 # A key is hot if it alone would give a task more rows than this.
@@ -22,7 +24,7 @@ MAX_BROADCAST_ROWS = 200_000
 _SAMPLED_ROWS = 2000
 
 
-def fits_broadcast(count: int) -> bool:
+def fits_broadcast(count: float) -> bool:
     """Whether `count` narrow rows, such as paths or words, are few enough to broadcast."""
     return count <= MAX_BROADCAST_ROWS
 
@@ -43,10 +45,45 @@ def lookup_join(
     is hot stay where they are and meet a broadcast of just their lookup rows, and the others take
     an ordinary join. `counted_in` may give something cheaper than `rows` to find hot keys in, and
     `hot` the keys themselves, null included. `how` is any join that keeps no unmatched lookup rows.
+
+    A semi or anti join with up to `MAX_FILTER_KEYS` known `lookup_rows` first settles in place the
+    rows that certainly have no match, so that little more than the matching rows is shuffled.
     """
     keys = list(keys)
-    if lookup_rows is not None and fits_broadcast(lookup_rows):
+    size = math.inf if lookup_rows is None else lookup_rows
+    if fits_broadcast(size):
         return rows.join(F.broadcast(lookup), keys, how)
+    only_selects = how in ("left_semi", "left_anti")
+    if not (only_selects and size <= MAX_FILTER_KEYS and _hash_alike(rows, lookup, keys)):
+        return _join_hot_keys_in_place(rows, lookup, keys, how, counted_in, hot)
+
+    doubtful, unmatched = _sift(rows, lookup, keys)
+    hot = hot and [value for value in hot if value is not None]
+    joined = _join_hot_keys_in_place(doubtful, lookup, keys, how, counted_in, hot)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
+
+
+def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> bool:
+    return rows.select(*keys).dtypes == lookup.select(*keys).dtypes
+
+
+def _sift(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may have a match in `lookup`, and those that cannot."""
+    mark = f"_{uuid.uuid4().hex}"
+    marked = mark_possible_matches(rows, lookup, keys, mark)
+    # Spark moves a semi or anti join below any deterministic condition, and would shuffle all rows.
+    doubtful = marked.where(F.col(mark) & (F.spark_partition_id() >= 0))
+    return doubtful.drop(mark), marked.where(~F.col(mark)).drop(mark)
+
+
+def _join_hot_keys_in_place(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    counted_in: DataFrame | None,
+    hot: Sequence | None,
+) -> DataFrame:
     if hot is None:
         hot = hot_values(rows if counted_in is None else counted_in, keys[-1])
     if not hot:

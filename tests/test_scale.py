@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brandreel.cli import named_queries
-from brandreel.operators import ranking, skew
+from brandreel.operators import key_filter, ranking, skew
 from brandreel.operators.graphs import connected_components
 from brandreel.operators.partitioning import spread_narrow_scan
 from brandreel.runtime import LatestTable, shared_folder
@@ -47,6 +47,18 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def most_rows_shuffled(rows, column: str) -> int:
+    """The most rows that any shuffle with that `column` moves while `rows` are computed."""
+    rows.collect()
+    most, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+        if step.nodeName() == "Exchange" and column in list(step.schema().fieldNames()):
+            most = max(most, step.metrics().apply("shuffleRecordsWritten").value())
+    return most
+
+
 def mostly_one_key(spark):
     return spark.range(4000, numPartitions=4).selectExpr("id", "if(id % 10 > 0, -1, id) AS key")
 
@@ -63,6 +75,30 @@ def test_lookup_join_spreads_a_hot_key(spark, fixed_partitions, monkeypatch):
     assert largest_share(skew.lookup_join(rows, lookup, ["key"])) < 0.4
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_selecting_by_many_keys_shuffles_little_more_than_the_matches(
+    spark, fixed_partitions, monkeypatch, how
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    rows = spark.range(10_000, numPartitions=4).selectExpr("string(id) AS document", "id AS key")
+    lookup = spark.range(0, 10_000, 20).toDF("key")
+    selected = skew.lookup_join(rows, lookup, ["key"], how, lookup_rows=500)
+    assert 500 <= most_rows_shuffled(selected, "document") < 550
+    assert rows_of(selected) == rows_of(rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_crowded_key_filter_changes_no_row(spark, as_if_huge, monkeypatch, how, key_type):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", 3)
+    key = f"{key_type}(CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END) AS key"
+    rows = spark.range(600, numPartitions=3).selectExpr("id", "string(id % 2) AS part", key)
+    lookup = spark.range(0, 600, 7).selectExpr("'1' AS part", "nullif(id, 0) AS key")
+    keys = ["part", "key"]
+    selected = skew.lookup_join(rows, lookup, keys, how, lookup_rows=lookup.count())
+    assert rows_of(selected) == rows_of(rows.join(lookup, keys, how))
+
+
 @pytest.mark.parametrize("hot_side", [0, 1, 2])
 def test_left_join_all_spreads_a_hot_key_of_any_input(
     spark, fixed_partitions, monkeypatch, hot_side
