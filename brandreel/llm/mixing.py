@@ -74,9 +74,13 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return _draw(docs, mixture).drop("row_key")
 
 
-def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def apply_mixture(docs: DataFrame, mixture: Mixture, interleave: bool = True) -> DataFrame:
     """The rows of `docs`, unchanged, each as often as `plan_mixture` takes it.
 
+    To `interleave` them costs one shuffle and gives a random but repeatable order. Every stretch
+    of rows then has the mixture's proportions, and the repeats of a document lie apart instead of
+    being packed into one training sequence.
+
     Rows that agree in id, source and text are interchangeable, and one stands in for them all.
     """
     draws = _draw(docs, mixture).groupBy("row_key").agg(*named(n="count(*)", copies="sum(copies)"))
@@ -88,7 +92,11 @@ def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     distinct = keyed.dropDuplicates([key]) if found["repeated"] else keyed
     lookup = taken.select("row_key", "copies").toDF(key, copies)
     counted = lookup_join(distinct, lookup, [key], lookup_rows=found["keys"], counted_in=lookup)
-    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    mixed = counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    if interleave:
+        lot = F.xxhash64(key, copies, F.lit(mixture.seed))
+        mixed = mixed.withColumn(key, lot).repartition(key).sortWithinPartitions(key)
+    return mixed.drop(key, copies)
 
 
 def _row_key() -> Column:

@@ -1,6 +1,7 @@
 """Source targets, and the balanced draws that meet them."""
 
 from collections import Counter
+from itertools import batched, pairwise
 
 import numpy as np
 import pytest
@@ -67,6 +68,20 @@ def test_fixed_weights_leave_unnamed_sources_out(spark):
     assert rows_of(mixed.groupBy("source").count()) == [("a", 120), (None, 30)]
 
 
+def test_sources_are_interleaved_and_repeats_lie_apart(spark):
+    docs = frame(spark, SOURCED, ((at, "ab"[at >= 200], "one two") for at in range(1200)))
+    mixture = Mixture(fixed_weights({"a": 1, "b": 1}))
+
+    def order(rows, **options):
+        return [row.doc_id for row in apply_mixture(rows, mixture, **options).collect()]
+
+    mixed = order(docs)
+    assert sorted(mixed) == sorted(order(docs, interleave=False))
+    assert mixed == order(docs.repartition(3))
+    assert sum(one == other for one, other in pairwise(mixed)) < 10
+    assert all(120 < sum(doc_id < 200 for doc_id in part) < 180 for part in batched(mixed, 300))
+
+
 @pytest.mark.parametrize("keep_count", [True, False])
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5) | st.integers(0, 9999), st.integers(0, 100))))
