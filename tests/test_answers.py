@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from brandreel.analyses import ANALYSES, COMPLIANCE, MODERATION, SENTIMENT
 from brandreel.jobs.maintenance import write_typed_results
-from brandreel.operators import answers
+from brandreel.operators import key_filter
 from brandreel.operators.answers import (
     latest_rows,
     parse_answers,
@@ -113,7 +113,7 @@ def test_latest_row_goes_by_stamp_then_document(spark):
 
 @pytest.mark.parametrize("filter_rows", [1, 1 << 20])
 def test_ties_go_by_the_document_and_not_by_the_fields_read(spark, monkeypatch, filter_rows):
-    monkeypatch.setattr(answers, "_TIE_FILTER_ROWS", filter_rows)
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", filter_rows)
     versions = [("z", "Old", 1), ("a", "Zembla", 2), ("b", "Acme", 2)]
     rows = [
         (str(file), {"note": note, "primary_brand": brand}, hours)
