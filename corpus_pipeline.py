@@ -48,9 +48,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, up to three times, until each source has its share of words.
 
-    Repeats keep their id. Documents without a source count as one source.
+    Repeats keep their id and follow one another. Documents without a source count as one source.
     """
-    return apply_mixture(docs, MIXTURE)
+    return apply_mixture(docs, MIXTURE, interleave=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
