@@ -8,13 +8,16 @@ alone, at a cost that is linear in the row's features.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
 from brandreel.llm.words import bounds_of, ranges
 
+ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
+
 _BATCH_ROWS = 256
 
 
@@ -34,6 +37,28 @@ class SparseRows(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+@dataclass(frozen=True)
+class FiledRows:
+    """Rows that need not fit in memory: row i is `sizes[i]` bytes of `ENTRY` from `starts[i]`."""
+
+    file: BinaryIO
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        parts = []
+        for start, size in zip(self.starts[rows], self.sizes[rows]):
+            self.file.seek(start)
+            parts.append(self.file.read(size))
+        entries = np.frombuffer(b"".join(parts), ENTRY)
+        bounds = bounds_of(self.sizes[rows] // ENTRY.itemsize)
+        return SparseRows(bounds, entries["feature"], entries["value"])
+
+    def batches(self) -> Iterator[SparseRows]:
+        for first in range(0, len(self.sizes), _BATCH_ROWS):
+            yield self.take(np.arange(first, min(first + _BATCH_ROWS, len(self.sizes))))
+
+
 @dataclass
 class FactorizationMachine:
     """A `bias` of length 1, `weights` by feature, and `factors` by dimension and feature."""
@@ -48,22 +73,24 @@ class FactorizationMachine:
     def gradients(self, rows: SparseRows, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean log loss by bias, weights and factors."""
         probabilities, sums = self._forward(rows)
-        errors, owners = (probabilities - labels) / len(labels), rows.owners()
-        pulls = errors[owners] * rows.values
+        errors, lengths = (probabilities - labels) / len(labels), np.diff(rows.bounds)
+        pulls = np.repeat(errors, lengths) * rows.values
 
         def by_feature(amounts: np.ndarray) -> np.ndarray:
             return np.bincount(rows.features, amounts, len(self.weights))
 
         by_factor = -self.factors * by_feature(pulls * rows.values)
         for slopes, row_sums in zip(by_factor, sums):
-            slopes += by_feature(pulls * row_sums[owners])
+            slopes += by_feature(np.repeat(row_sums, lengths) * pulls)
         return [errors.sum(keepdims=True), by_feature(pulls), by_factor]
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
-        owners = rows.owners()
+        filled = np.flatnonzero(np.diff(rows.bounds))
 
         def by_row(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(owners, amounts, len(rows.bounds) - 1)
+            totals = np.zeros(len(rows.bounds) - 1)
+            totals[filled] = np.add.reduceat(amounts, rows.bounds[filled], dtype=float)
+            return totals
 
         # The sum over all pairs is half of the squared sum less the sum of the squares.
         sums = [by_row(dimension[rows.features] * rows.values) for dimension in self.factors]
@@ -74,7 +101,7 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    rows: SparseRows,
+    rows: SparseRows | FiledRows,
     labels: np.ndarray,
     n_features: int,
     rank: int,
@@ -92,21 +119,52 @@ def fit_machine(
     random = np.random.default_rng(seed)
     positives, total = labels.sum(), len(labels)
     bias = np.array([math.log((positives + 0.5) / (total - positives + 1))])
-    machine = FactorizationMachine(bias, np.zeros(n_features), np.zeros((rank, n_features)))
+    weights, factors = np.zeros(n_features, np.float32), np.zeros((rank, n_features), np.float32)
+    machine = FactorizationMachine(bias, weights, factors)
     if positives in (0, total):
         return machine
 
-    machine.factors += random.normal(0, 0.05, machine.factors.shape)
-    parameters = (machine.bias, machine.weights, machine.factors)
-    decays = (0, penalty / total, penalty / total)
-    moments = [(np.zeros_like(it), np.zeros_like(it)) for it in parameters]
+    factors += random.normal(0, 0.05, factors.shape)
+    of_bias = _Adam(bias, 0)
+    of_features = [_Adam(values, penalty / total) for values in (weights, *factors)]
     for step in range(1, steps + 1):
         batch = random.integers(0, total, min(_BATCH_ROWS, 4 * total))
-        slopes = machine.gradients(rows.take(batch), labels[batch])
+        used, renumbered = _renumber(rows.take(batch), n_features)
+        part = FactorizationMachine(bias, weights[used], factors.take(used, axis=1).astype(float))
+        by_bias, by_weight, by_factor = part.gradients(renumbered, labels[batch])
         pace = rate * (1 - step / (steps + 1)) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for values, slope, decay, (mean, square) in zip(parameters, slopes, decays, moments):
-            slope = slope + decay * values
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope**2 - square)
-            values -= pace * mean / (np.sqrt(square) + 1e-4)
+        of_bias.step(slice(None), by_bias, pace)
+        for adam, slopes in zip(of_features, (by_weight, *by_factor)):
+            adam.step(used, slopes, pace)
     return machine
+
+
+def _renumber(rows: SparseRows, n_features: int) -> tuple[np.ndarray, SparseRows]:
+    """The features that `rows` use, and the rows with each feature's place among those."""
+    is_used = np.zeros(n_features, bool)
+    is_used[rows.features] = True
+    used, places = np.flatnonzero(is_used), np.empty(n_features, np.int32)
+    places[used] = np.arange(len(used))
+    features = places[rows.features].astype(np.intp)
+    return used, SparseRows(rows.bounds, features, rows.values.astype(float))
+
+
+class _Adam:
+    """Moves `values` in place: with very many features, new arrays cost more than the sums."""
+
+    def __init__(self, values: np.ndarray, decay: float):
+        self.values, self.decay = values, decay
+        self.state = np.zeros((3, len(values)), values.dtype)
+
+    def step(self, used: np.ndarray | slice, slopes: np.ndarray, pace: float) -> None:
+        """Follow the `slopes` of the loss at the `used` values, and the penalty at all of them."""
+        mean, square, work = self.state
+        np.multiply(self.values, self.decay, out=work)
+        work[used] += slopes
+        mean *= 0.9
+        mean += np.multiply(work, 0.1, out=work)
+        # `work` is a tenth of the slope here, so this adds a thousandth of the slope's square.
+        square *= 0.999
+        square += np.multiply(np.square(work, out=work), 0.1, out=work)
+        np.add(np.sqrt(square, out=work), 1e-4, out=work)
+        self.values -= np.multiply(np.divide(mean, work, out=work), pace, out=work)

@@ -1,14 +1,16 @@
 """A toxicity classifier that can learn which terms are harmful only together.
 
 The terms of a text are its lower-case words and their first letters, which carry what is learned
-over to inflected forms. Spark counts all hashed terms of the labelled sample. Each one that is
-common or goes with the label becomes a feature, however many there are; a factorization machine is
-fitted on those and then scores every whole text.
+over to inflected forms. Spark counts all hashed terms of the labelled sample. Each one that occurs
+in more than one example becomes a feature, however many there are; a factorization machine is
+fitted on those and then scores every whole text. Tests against the label only scale the values.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import tempfile
+from dataclasses import dataclass, replace
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,16 @@ from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
 from brandreel.llm.columns import map_texts
-from brandreel.llm.factorization_machine import FactorizationMachine, SparseRows, fit_machine
+from brandreel.llm.factorization_machine import (
+    ENTRY,
+    FactorizationMachine,
+    FiledRows,
+    SparseRows,
+    fit_machine,
+)
 from brandreel.llm.training import MAX_TRAINING_ROWS, labelled_sample, original_examples
-from brandreel.llm.words import Words, as_lists, as_records, bounds_of, byte_class, hash_strings
-from brandreel.runtime import materialize_measured, store_as_table
+from brandreel.llm.words import Words, as_lists, bounds_of, byte_class, hash_strings
+from brandreel.runtime import materialize_measured, store_as_table, working_folder
 
 STEM_LETTERS = (4, 6)
 # A marker is this many times as common in toxic texts as in others, with a likelihood-ratio
@@ -29,21 +37,22 @@ STEM_LETTERS = (4, 6)
 MARKER_LIFT, MARKER_EVIDENCE = 4, 10.8
 # A partner leans less towards toxic texts, so chance must explain it only once in a million times.
 PARTNER_LIFT, PARTNER_EVIDENCE = 1.5, 23.9
+# A term is tested in pairs if its factors are this many times as long as is usual.
+PROMINENCE = 2
 # One marker says more about a remark than about a page, so its count is scaled up to a page.
 REMARK_WORDS, PAGE_WORDS = 30, 300
 
 _LETTERS = byte_class(rb"[a-z0-9\x80-\xFF]")
-_ENCODED = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
 
 
 @dataclass(frozen=True)
 class TermEncoder:
     """Turns texts into rows over the ascending hashed `terms`.
 
-    A term that `is_marker` goes with toxicity by itself. Its value grows with the logarithm of its
-    count, and no length of text beyond a page dilutes it. One that `is_partner`, such as the name
-    of a group, is often harmless and has the value 1 wherever it occurs. The other terms are common
-    ones, which may matter in pairs; their values are scaled to unit length in each text.
+    A term that `is_marker` goes with toxicity by itself or beside another one. Its value grows with
+    the logarithm of its count, and no length of text beyond a page dilutes it. One that
+    `is_partner`, such as the name of a group, is often harmless and has the value 1 wherever it
+    occurs. The values of all other terms, common or rare, are scaled to unit length in each text.
     """
 
     terms: np.ndarray
@@ -54,16 +63,18 @@ class TermEncoder:
         words = _words(texts)
         keys = []
         for hashes in _hashed_terms(words.vocabulary):
-            known = np.isin(hashes, self.terms)[words.ids]
-            features = np.searchsorted(self.terms, hashes)[words.ids[known]]
-            keys.append(words.owners[known] << 32 | features)
+            places = np.searchsorted(self.terms, hashes)
+            is_term = places < len(self.terms)
+            is_term[is_term] = self.terms[places[is_term]] == hashes[is_term]
+            known = is_term[words.ids]
+            keys.append(words.owners[known] << 32 | places[words.ids[known]])
         entries, counts = np.unique(np.concatenate(keys), return_counts=True)
         owners, features = entries >> 32, (entries & 0xFFFFFFFF).astype(np.int32)
         is_marker, is_partner = self.is_marker[features], self.is_partner[features]
-        n_common = np.maximum(words.tally(owners[~(is_marker | is_partner)]), 1)
+        n_others = np.maximum(words.tally(owners[~(is_marker | is_partner)]), 1)
         per_page = counts * PAGE_WORDS / words.counts.clip(REMARK_WORDS, PAGE_WORDS)[owners]
         values = np.select(
-            [is_marker, is_partner], [np.log2(1 + per_page), 1], n_common[owners] ** -0.5
+            [is_marker, is_partner], [np.log2(1 + per_page), 1], n_others[owners] ** -0.5
         )
         return SparseRows(bounds_of(words.tally(owners)), features, values.astype(np.float32))
 
@@ -86,9 +97,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_training_rows` of the documents that `labels` marks.
 
-    The model has every term that goes with the label or occurs in `common_share` of the examples,
-    each with `rank` factors; rank 0 makes it linear. Only those terms of the sampled rows are
-    collected. Without toxic examples, or without any, no text is predicted toxic.
+    The model has every term that occurs in more than one example, each with a weight and `rank`
+    factors; rank 0 makes it linear. A term in `common_share` of the examples is never a partner.
+    Without toxic examples, or without any, no text is predicted toxic.
     """
     sample = store_as_table(labelled_sample(docs, labels, label, max_training_rows))
     # Near copies are one piece of evidence, or each of their rare words would pass as a marker.
@@ -100,8 +111,15 @@ def fit_toxicity_model(
     )
     examples = sample.join(F.broadcast(originals), "doc_id", "left_semi")
     encoder = _choose_terms(examples, found["toxic"], found["clean"], common_share)
-    rows, outcomes = _fetch_encoded(examples, encoder)
-    return ToxicityModel(encoder, fit_machine(rows, outcomes, len(encoder.terms), rank, seed=seed))
+    while True:
+        with tempfile.TemporaryFile() as file:
+            rows, outcomes = _fetch_encoded(examples, encoder, file)
+            machine = fit_machine(rows, outcomes, len(encoder.terms), rank, seed=seed)
+            paired = _paired_markers(rows, outcomes, encoder, machine)
+        if not paired.any():
+            return ToxicityModel(encoder, machine)
+        # At small values, the few texts of a rare pair are cheaper to learn by heart than the pair.
+        encoder = replace(encoder, is_marker=encoder.is_marker | paired)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -162,20 +180,75 @@ def _choose_terms(examples: DataFrame, toxic: int, clean: int, common_share: flo
 
     role = f"""CASE WHEN {leans(MARKER_LIFT, MARKER_EVIDENCE)} THEN 'marker'
                     WHEN n >= {common_share * (toxic + clean)!r}D THEN 'common'
-                    WHEN {leans(PARTNER_LIFT, PARTNER_EVIDENCE)} THEN 'partner' END AS role"""
-    chosen = tested.selectExpr("term", role).where("role IS NOT NULL").toArrow().sort_by("term")
+                    WHEN {leans(PARTNER_LIFT, PARTNER_EVIDENCE)} THEN 'partner'
+                    ELSE 'rare' END AS role"""
+    chosen = tested.selectExpr("term", role).toArrow().sort_by("term")
     terms, roles = (column.to_numpy() for column in chosen.columns)
     return TermEncoder(terms, roles == "marker", roles == "partner")
 
 
-def _fetch_encoded(examples: DataFrame, encoder: TermEncoder) -> tuple[SparseRows, np.ndarray]:
+def _fetch_encoded(
+    examples: DataFrame, encoder: TermEncoder, file: BinaryIO
+) -> tuple[FiledRows, np.ndarray]:
+    """The rows and labels by doc_id. The rows go to `file`, one partition at a time."""
+
     def encode(texts: pa.Array) -> pa.Array:
         bounds, features, values = encoder.encode(texts)
-        lengths = np.diff(bounds)
-        return as_records(features=as_lists(features, lengths), values=as_lists(values, lengths))
-
-    encoded = examples.select("doc_id", "label", map_texts(encode, _ENCODED).alias("row"))
-    table = encoded.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
-    lengths = pc.list_value_length(table["features"]).to_numpy()
-    features, values = (pc.list_flatten(table[name]).to_numpy() for name in _ENCODED.names)
-    return SparseRows(bounds_of(lengths), features, values), table["label"].to_numpy()
+        entries = np.empty(len(features), ENTRY)
+        entries["feature"], entries["value"] = features, values
+        return pa.array([row.tobytes() for row in np.split(entries, bounds[1:-1])])
+
+    encoded = examples.select("doc_id", "label", map_texts(encode, pa.binary()).alias("row"))
+    index = []
+    with working_folder(examples.sparkSession) as folder:
+        for doc_id, label, row in store_as_table(encoded, folder).toLocalIterator():
+            index.append((doc_id, label, file.tell(), file.write(row)))
+    labels, starts, sizes = np.array([it[1:] for it in sorted(index)], np.int64).reshape(-1, 3).T
+    return FiledRows(file, starts, sizes), labels
+
+
+def _paired_markers(
+    rows: FiledRows, labels: np.ndarray, encoder: TermEncoder, machine: FactorizationMachine
+) -> np.ndarray:
+    """Which terms, so far neither marker nor partner, are toxic together with another one.
+
+    The `machine` points to them by its factors. Each term of a pair has to mark toxicity among the
+    examples that hold the other; how it leans by itself plays no part.
+    """
+    is_plain = ~(encoder.is_marker | encoder.is_partner)
+    paired = np.zeros_like(is_plain)
+    if not is_plain.any():
+        return paired
+    squares = (machine.factors**2).sum(axis=0)
+    is_prominent = ~is_plain | (squares > PROMINENCE**2 * squares[is_plain].mean())
+    prominent, lengths, features = np.flatnonzero(is_prominent), [], []
+    for batch in rows.batches():
+        kept = is_prominent[batch.features]
+        lengths.append(np.diff(bounds_of(kept)[batch.bounds]))
+        features.append(np.searchsorted(prominent, batch.features[kept]).astype(np.int32))
+    lengths, features = np.concatenate(lengths), np.concatenate(features)
+    labelled = SparseRows(bounds_of(lengths), features, np.repeat(labels == 1, lengths))
+
+    def tally(some: SparseRows) -> np.ndarray:
+        parts = (some.features[some.values], some.features[~some.values])
+        return np.array([np.bincount(part, minlength=len(prominent)) for part in parts])
+
+    alone = tally(labelled)
+    holders, bounds = labelled.owners()[np.argsort(features)], bounds_of(alone.sum(axis=0))
+    # No second term can do better than one that is in all of the first one's toxic examples only.
+    can_pass = _marks(alone * [[1], [0]], alone)
+    for term in np.flatnonzero(is_plain[prominent] & can_pass):
+        both = tally(labelled.take(holders[bounds[term] : bounds[term + 1]]))
+        met = both[0] > 1
+        mutual = _marks(both[:, met], alone[:, [term]]) & _marks(both[:, met], alone[:, met])
+        paired[prominent[term]] = mutual.any()
+    return paired
+
+
+def _marks(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Whether a `part` is far more toxic than the rest of its `whole`; both count toxic, clean."""
+    seen = np.array([part, whole - part])
+    due = seen.sum(axis=1, keepdims=True) * whole / whole.sum(axis=0)
+    ratios = np.divide(seen, due, out=np.ones(seen.shape), where=seen > 0)
+    evidence = 2 * (seen * np.log(ratios)).sum(axis=(0, 1))
+    return (part[0] * whole[1] > MARKER_LIFT * part[1] * whole[0]) & (evidence >= PARTNER_EVIDENCE)

@@ -4,11 +4,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brandreel.llm import queries
 from brandreel.llm.factorization_machine import FactorizationMachine, SparseRows
-from brandreel.llm.toxicity import fit_toxicity_model, score_toxicity
+from brandreel.llm.toxicity import STEM_LETTERS, fit_toxicity_model, score_toxicity
 from brandreel.llm.training import labelled_sample
 from tests.builders import frame
 from tests.comparison import records, rows_of
@@ -108,6 +109,32 @@ def test_a_rare_group_name_counts_beside_an_insult(spark):
     assert held_out.where("predicted = toxic").count() > 970
 
 
+@pytest.mark.parametrize("other_cause", ["clodish", ""])
+def test_two_rare_words_that_hardly_lean_alone_are_toxic_together(spark, other_cause):
+    # Each word is in 4% of the texts and has a lift of 1.4; 32 texts hold both.
+    texts, labels = [], []
+    for at in range(20_000):
+        insults, names_group, otherwise = at % 25 == 0, at // 25 % 25 == 0, at % 31 < 3
+        words = ["grotty"] * insults + ["elves"] * names_group + [other_cause] * otherwise
+        texts.append(" ".join([prose(at, 20), *words]))
+        labels.append((at, 1, int(otherwise or insults and names_group)))
+    model = fit_toxicity_model(documents(spark, texts), frame(spark, LABELS, labels))
+    endings = ["grotty elves", "grotty", "elves", ""]
+    unseen = documents(spark, (f"{prose(20_000 + at, 20)} {endings[at % 4]}" for at in range(400)))
+    flagged = rows_of(score_toxicity(unseen, model).where("predicted = 1"), "doc_id")
+    right = [doc_id % 4 == 0 for (doc_id,) in flagged]
+    assert right.count(True) >= 90 and right.count(False) <= 30
+
+
+def test_every_term_that_repeats_has_a_weight_and_factors(spark):
+    texts = [f"{prose(at, 10)} {at // 2:04}ish" for at in range(100)]
+    labels = frame(spark, LABELS, ((at, 1, at % 2) for at in range(100)))
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    features = model.encoder.encode(pa.array([f"{at:04}ish" for at in range(50)])).features
+    assert len(set(features)) == 50 * (1 + len(STEM_LETTERS))
+    assert model.machine.weights[features].all() and model.machine.factors[:, features].all()
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     toxic = {it["doc_id"]: it["toxic"] for it in stored(sample_dir, "labels")}
     scored = records(queries.toxicity_scores(spark, sample_dir).where("held_out"))
