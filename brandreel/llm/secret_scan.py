@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,22 +27,23 @@ SHAPES = {
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet, and the bits per character from which a `window` of it counts as random."""
+    """Alphabets, and the bits per character from which a `window` of one counts as random."""
 
-    alphabet: re.Pattern
+    alphabets: tuple[str, ...]
     window: int
     least_bits: float
 
 
-# Narrowest first. Each bar lies about 0.4 bits below what a random window has on average.
+# Each bar lies about 0.4 bits below what a random window has on average.
 CHARACTER_CLASSES = {
-    "hex": CharacterClass(re.compile("[0-9a-f_-]+|[0-9A-F_-]+"), 24, 3.0),
-    "base36": CharacterClass(re.compile("[0-9a-z/_-]+|[0-9A-Z/_-]+"), 20, 3.45),
-    "base64": CharacterClass(re.compile("[0-9A-Za-z+/_-]+"), 20, 3.7),
+    "hex": CharacterClass(("[0-9a-f_-]", "[0-9A-F_-]"), 24, 3.0),
+    "base36": CharacterClass(("[0-9a-z/_-]", "[0-9A-Z/_-]"), 20, 3.45),
+    "base64": CharacterClass(("[0-9A-Za-z+/_-]",), 20, 3.7),
 }
 
 _WORD_OR_NUMBER = r"(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z][a-z]|[A-Z]++)\d*+(?![^-_/+])"
-# Random-looking strings that are no secrets. A pattern has to match a whole candidate.
+# Random-looking strings that are no secrets. A pattern has to match a whole candidate, or a whole
+# run of one alphabet inside it.
 ALLOW_LIST = (
     rf"{_WORD_OR_NUMBER}(?:[-_/+]{_WORD_OR_NUMBER})*+",  # words, numbers, identifiers and paths
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",  # UUIDs
@@ -138,28 +139,38 @@ def _find_secrets(text: str, allowed: re.Pattern) -> list[Secret]:
         covered[secret.start : secret.end] = b"\1" * (secret.end - secret.start)
     for candidate in re.finditer(_CANDIDATE, text):
         if not allowed.fullmatch(candidate[0]):
-            for first, last in _random_stretches(candidate[0]):
+            for first, last in _random_stretches(candidate[0], allowed):
                 start, end = candidate.start() + first, candidate.start() + last
                 if not all(covered[start:end]):
                     secrets.append(Secret("entropy", start, end, start))
     return sorted(secrets, key=lambda secret: secret.start)
 
 
-def _random_stretches(candidate: str) -> list[list[int]]:
-    """The ranges that random windows cover. A rest too short to be judged joins its neighbour."""
-    _, window, least_bits = next(
-        it for it in CHARACTER_CLASSES.values() if it.alphabet.fullmatch(candidate)
-    )
-    stretches: list[list[int]] = []
-    for start, bits in enumerate(window_entropies(candidate, window)):
-        if bits < least_bits:
-            continue
-        end = start + window if start + 2 * window <= len(candidate) else len(candidate)
-        if stretches and start < stretches[-1][1] + window:
-            stretches[-1][1] = end
+def _random_stretches(candidate: str, allowed: re.Pattern) -> list[list[int]]:
+    """The ranges that random windows cover, in every longest run of each class's alphabets."""
+    stretches = []
+    for alphabets, window, least_bits in CHARACTER_CLASSES.values():
+        runs = (run for it in alphabets for run in re.finditer(f"{it}{{{window},}}", candidate))
+        for run in runs:
+            if run[0] != candidate and allowed.fullmatch(run[0].strip("/_-")):
+                continue
+            entropies = enumerate(window_entropies(run[0], window), run.start())
+            windows = ((at, at + window) for at, bits in entropies if bits >= least_bits)
+            stretches += _merged(windows, *run.span(), window)
+    shortest = min(it.window for it in CHARACTER_CLASSES.values())
+    return _merged(sorted(stretches), 0, len(candidate), shortest)
+
+
+def _merged(spans: Iterable[Sequence[int]], first: int, last: int, window: int) -> list[list[int]]:
+    """Ascending `spans` within first to last. A rest shorter than `window` joins its neighbour."""
+    merged: list[list[int]] = []
+    for start, end in spans:
+        end = end if end + window <= last else last
+        if merged and start < merged[-1][1] + window:
+            merged[-1][1] = max(merged[-1][1], end)
         else:
-            stretches.append([start if start >= window else 0, end])
-    return stretches
+            merged.append([start if start >= first + window else first, end])
+    return merged
 
 
 def _mask(text: str, secrets: list[Secret], mask: str) -> str:

@@ -62,6 +62,24 @@ def test_random_strings_of_every_class_are_found_whole(spark):
     assert found.count(whole) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize("before, after", [("key_", ""), ("/srv/app" * 4 + "/", "/raw" * 8)])
+def test_a_key_is_judged_by_its_own_class_beside_other_letters(spark, before, after):
+    # The keys are made up for the test.
+    chance = random.Random(0)
+    keys = ["".join(chance.choices("0123456789ABCDEF", k=64)) for _ in range(100)]
+    found = records(scan_secrets(documents(spark, (before + key + after for key in keys))))
+    assert [len(row["secrets"]) for row in found] == [1] * len(keys)
+    for [secret] in (row["secrets"] for row in found):
+        assert secret["start"] <= len(before) and len(before) + 64 <= secret["end"]
+
+
+def test_the_allow_list_holds_for_a_run_inside_a_candidate(spark):
+    # The UUID is made up for the test.
+    docs = documents(spark, ["id_9F1C9A1E-4B1C-49E1-A91F-9C4C1B9E4F41"])
+    assert rows_of(scan_secrets(docs), "secrets.kind") == [([],)]
+    assert rows_of(scan_secrets(docs, []), "secrets.kind") == [(["entropy"],)]
+
+
 def test_the_allow_list_suppresses_only_entropy_findings(spark):
     harmless = [
         "Heizoelrueckstossabdaempfung",
