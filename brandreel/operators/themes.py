@@ -129,19 +129,15 @@ def _evidence_links(profiles: DataFrame, count: int) -> DataFrame:
     typical words. Names that differ just by a negation or a particle are never linked.
     """
     owners, pairs = materialize_counted(
-        profiles.selectExpr("node", "sightings", _each_pair("typical"))
-        .groupBy("pair")
-        .agg(*named(b="min_by(node, struct(-sightings, node))"))
+        _link_targets(profiles).selectExpr("node AS b", _each_pair("typical"))
     )
     citing = profiles.selectExpr("*", _each_pair("cited"))
     candidates = lookup_join(citing, owners, ["pair"], lookup_rows=pairs).drop("pair").distinct()
     theirs = profiles.selectExpr("node AS b", "sightings AS b_sightings", "typical AS b_typical")
-    turning = stems(F.lit(" ".join(TURNING_WORDS)))
-    own_topic, their_topic = (F.array_except(F.split(it, " "), turning) for it in ("node", "b"))
     return (
         lookup_join(candidates, theirs, ["b"], lookup_rows=count)
         .where("b_sightings > sightings OR b_sightings = sightings AND b < node")
-        .where(own_topic != their_topic)
+        .where(_topic("node") != _topic("b"))
         .selectExpr("*", "size(array_intersect(cited, b_typical)) AS shared")
         .where("shared >= least(3, size(b_typical))")
         .where("3 * size(array_intersect(typical, b_typical)) >= 2 * size(typical)")
@@ -150,6 +146,25 @@ def _evidence_links(profiles: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _link_targets(profiles: DataFrame) -> DataFrame:
+    """Per set of typical stems, its most frequent node and the most frequent one of another topic.
+
+    Nodes of one set pass the same tests of evidence, and a topic rules out only one of these two.
+    So whatever could link to a further node of the set can link to one that is no less frequent.
+    """
+    leaders = (
+        profiles.where("size(typical) > 1")
+        .groupBy(F.sort_array("typical").alias("typical"), _topic("node").alias("topic"))
+        .agg(*named(node="min_by(node, struct(-sightings, node))", most="max(sightings)"))
+    )
+    return top_per_group(leaders, ["typical"], [F.desc("most"), "node"], 2)
+
+
+def _topic(node: str) -> Column:
+    """The stems of a node without negations and particles."""
+    return F.array_except(F.split(node, " "), stems(F.lit(" ".join(TURNING_WORDS))))
+
+
 def _each_pair(stem_list: str) -> str:
     later = f"transform(filter({stem_list}, it -> it > first), second -> first || ' ' || second)"
     return f"explode(flatten(transform({stem_list}, first -> {later}))) AS pair"

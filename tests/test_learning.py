@@ -228,6 +228,26 @@ def test_themes_join_rewordings_but_not_neighbouring_trends(spark):
     ]
 
 
+def test_a_rejected_frequent_name_does_not_keep_two_others_apart(spark):
+    wordings = [
+        *[("camping", "tarp lantern canoe")] * 12,
+        *[("garden nights", "tarp lantern")] * 8,
+        *[("backyard evenings", "lantern tarp")] * 6,
+        *[("tidy up", "basket drawer")] * 12,
+        *[("declutter", "basket drawer")] * 8,
+        *[("tidy", "basket drawer")] * 6,
+        *[("swaps", f"item{number}") for number in range(300)],
+    ]
+    answers = [
+        (str(number), {"emerging_trends": [{"trend_name": name, "evidence": evidence}]})
+        for number, (name, evidence) in enumerate(wordings)
+    ]
+    members = themes.trend_theme_members(results(spark, TREND, *answers))
+    assert rows_of(members.where("wording != theme"), "wording", "theme") == [
+        ("backyard evenings", "garden nights"), ("declutter", "tidy up"), ("tidy", "tidy up")
+    ]
+
+
 def test_every_wording_is_in_exactly_one_theme(spark, sample_dir):
     rows = brute_force.latest_answers(sample_dir, TREND)
     trends = (it for row in rows for it in brute_force.elements(row, "emerging_trends"))
