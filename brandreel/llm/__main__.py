@@ -17,6 +17,10 @@ JOBS = (
     queries.quality_rule_verdicts,
     queries.quality_scores,
     queries.toxicity_scores,
+    queries.language_model_scores,
+    queries.periodic_run_findings,
+    queries.conversation_repairs,
+    queries.repaired_conversations,
     queries.near_duplicate_groups,
     queries.text_fingerprints,
     queries.source_mixture,
@@ -35,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in JOBS:
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=job.__doc__)
-        command.add_argument("folder", help="holds documents, labels or pages as <name>.parquet")
+        command.add_argument("folder", help="holds the job's tables as <name>.parquet")
         command.add_argument("output", help="a folder for the result, which must not exist yet")
         command.set_defaults(job=job)
     return parser

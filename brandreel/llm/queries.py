@@ -1,7 +1,8 @@
 """Ready-made corpus jobs, each a function of a session and a folder of Parquet tables.
 
-The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic) and `pages`
-(page_id, url), each stored as `<name>.parquet`. Every job covers its whole table.
+The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `pages`
+(page_id, url) and `conversations` (conv_id, turn, role, text), each stored as `<name>.parquet`.
+Every job covers its whole table.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandreel.llm.conversations import repair_conversations, repair_reports, repaired_turns
 from brandreel.llm.fingerprints import with_fingerprints
+from brandreel.llm.language_model import fit_and_score
 from brandreel.llm.license_scan import BASE_NOTICES, scan_licenses
 from brandreel.llm.mixing import Mixture, cycled_weights, plan_mixture
 from brandreel.llm.near_duplicates import Similarity, group_near_duplicates
 from brandreel.llm.packing import pack_documents
+from brandreel.llm.periodic_runs import find_periodic_runs
 from brandreel.llm.quality_classifier import RuleEnsemble, fit_rule_ensemble, score_quality
 from brandreel.llm.quality_rules import BASE_RULES, apply_quality_rules
 from brandreel.llm.secret_scan import SHAPES, scan_secrets
@@ -35,9 +39,10 @@ URL_RULES = (
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 )
-# The number of folds, and the one whose labels are held out of training.
+# The number of folds, and the one that is held out of training.
 QUALITY_HOLDOUT = (3, 1)
 TOXICITY_HOLDOUT = (5, 0)
+LANGUAGE_MODEL_HOLDOUT = (10, 0)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -158,5 +163,44 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's faults, and the cost, audit and SHA-256 of its cheapest repair."""
+    return repair_reports(repair_conversations(read_table(spark, folder, "conversations")))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of all conversations after their repair, each with the edit that gave it."""
+    return repaired_turns(repair_conversations(read_table(spark, folder, "conversations")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a class model of nine tenths of all."""
+    _, scores = fit_and_score(read_documents(spark, folder), in_fold(*LANGUAGE_MODEL_HOLDOUT))
+    return scores
+
+
+def periodic_run_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of periodic runs, its most repetitive one, and digests of all."""
+    return report_periodic_runs(read_documents(spark, folder))
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: n_runs, the run with most repeats, and SHA-256 of all runs and of the rest.
+
+    Of runs with equally many repeats the first counts, and without a run its columns are null.
+    """
+    beats = "run.length * best.period > best.length * run.period"
+    listed = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    found = find_periodic_runs(docs.select("doc_id", "text")).selectExpr(
+        "*", f"reduce(runs, get(runs, 0), (best, run) -> if({beats}, run, best)) AS strongest"
+    )
+    return found.selectExpr(
+        *("doc_id", "bigint(size(runs)) AS n_runs", "strongest.*"),
+        "1000 * strongest.length div strongest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -3,14 +3,15 @@ import os
 import pytest
 
 from brandreel.llm.queries import TOKENIZER_FILE
-from tests.llm.corpus import ODD_TEXTS, ODD_URLS, write_corpus
+from tests.llm.corpus import ODD_TEXTS, ODD_TURNS, ODD_URLS, write_corpus
 
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
     labels = [(doc_id, doc_id % 2, int(doc_id % 3 == 0)) for doc_id in range(15)]
     labels += [(15, None, None), (16, 1, 1), (16, 0, 0), (17, 7, 7), (None, 1, 1), (999, 1, 1)]
-    return write_corpus(tmp_path_factory.mktemp("odd") / "corpus [1]", ODD_TEXTS, labels, ODD_URLS)
+    folder = tmp_path_factory.mktemp("odd") / "corpus [1]"
+    return write_corpus(folder, ODD_TEXTS, labels, ODD_URLS, ODD_TURNS)
 
 
 @pytest.fixture(scope="session")

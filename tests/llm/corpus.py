@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All texts, insults and credentials in them are made up."""
+"""Small corpora for the tests. All texts, chats, insults and credentials in them are made up."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from tests.builders import arrow_table, frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality bigint, toxic bigint"
 PAGES = "page_id bigint, url string"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 _SYLLABLES = "ka lo mi nu pe ra si tu vo we xa yo zu be do fi".split()
 VOCABULARY = ["".join(parts) for size in (2, 3) for parts in product(_SYLLABLES, repeat=size)]
@@ -75,6 +76,15 @@ ODD_URLS = [
     "https://casino.com/fr/",
     "https://dotcom/de/%zz",
 ]
+ODD_TURNS = [
+    *[(1, 0, "system", "Be brief."), (1, 1, "user", "Hi!"), (1, 2, "assistant", "Hello? \n\x0b")],
+    *[(2, None, None, None), (2, None, "user", "No number"), (2, 7, "", "No role.")],
+    *[(3, 0, "user", "Twice.")] * 2,
+    *[(3, 0, "assistant", "Tied."), (3, 5, "agent", "Twice."), (3, 9, "user", " \t\r")],
+    *[(4, -3, "assistant", "Cut off\u00a0"), (4, 4, "system", "Late!"), (4, 6, "User", "😀.")],
+    *[(5, 0, "system", "Alone."), (6, None, "tool", ""), (7, 0, "^", "x."), (7, 1, "$", "y.")],
+    *[(None, 1, "user", prose(3, 40_000)), (None, 2, "assistant", "No id.")],
+]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
@@ -82,11 +92,12 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, DOCUMENTS, _document_rows(texts))
 
 
-def write_corpus(folder: Path, texts=(), labels=(), urls=()) -> str:
+def write_corpus(folder: Path, texts=(), labels=(), urls=(), turns=()) -> str:
     tables = {
         "documents": arrow_table(DOCUMENTS, _document_rows(texts)),
         "labels": arrow_table(LABELS, labels),
         "pages": arrow_table(PAGES, enumerate(urls)),
+        "conversations": arrow_table(CONVERSATIONS, turns),
     }
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in tables.items():

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from brandreel.llm.factorization_machine import FactorizationMachine
 from brandreel.llm.fingerprints import with_fingerprints
+from brandreel.llm.language_model import fit_and_score
 from brandreel.llm.license_scan import scan_licenses
 from brandreel.llm.mixing import apply_mixture, plan_mixture
 from brandreel.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from brandreel.llm.periodic_runs import find_periodic_runs
 from brandreel.llm.quality_classifier import (
     Condition,
     RuleEnsemble,
@@ -45,6 +47,7 @@ ROWS = [
 CLASHING = """
     a b it count size weight score Predicted kept labels label terms host secrets n_words
     fingerprint component component_id copies target row_key start ids trace statistics x.y
+    runs collapsed held_out chunk words classes
 """.split()
 
 # Each operator, with the number of rows that it makes of ROWS where that is fixed.
@@ -63,6 +66,8 @@ OPERATORS = {
     "judge_urls": (partial(judge_urls, rules=URL_RULES), 8),
     "plan_mixture": (partial(plan_mixture, mixture=MIXTURE), 8),
     "apply_mixture": (partial(apply_mixture, mixture=MIXTURE), None),
+    "find_periodic_runs": (find_periodic_runs, 8),
+    "fit_and_score": (lambda docs: fit_and_score(docs, F.col("doc_id") == 4)[1], 8),
 }
 
 
@@ -91,7 +96,9 @@ def test_odd_rows_and_columns_change_no_result(spark, name):
     assert empty.dtypes == result.dtypes and empty.collect() == []
 
 
-@pytest.mark.parametrize("name", ["group_near_duplicates", "plan_mixture", "pack_for_training"])
+@pytest.mark.parametrize(
+    "name", ["group_near_duplicates", "plan_mixture", "pack_for_training", "fit_and_score"]
+)
 def test_a_task_that_dies_after_its_rows_changes_no_result(spark, name):
     def die_at_first_attempt(batches):
         yield from batches
