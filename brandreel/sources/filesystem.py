@@ -14,11 +14,24 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def glob_as_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for the whole names that Spark's readers would match with `pattern`."""
+    compiled = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(pattern)
+    return rf"(?s)\A(?:{compiled.pattern()})\z"
+
+
 def input_file_count(rows: DataFrame) -> int:
     """How many files `rows` are read from. Their names, which may be millions, stay in the JVM."""
     return len(rows._jdf.inputFiles())
 
 
+def unread_file_count(stored: DataFrame, reader: DataFrame) -> int:
+    """How many of the files of `stored` are not among those that `reader` is read from."""
+    sequence = getattr(stored.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    files, read = (sequence.unsafeWrapArray(rows._jdf.inputFiles()) for rows in (stored, reader))
+    return files.diff(read).size()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that `rows` are read from, at one call for each."""
     return sum(Location(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())
@@ -28,8 +41,8 @@ class Location:
     """A path or URI on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._make_path(path)
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -63,6 +76,20 @@ class Location:
         finally:
             stream.close()
 
+    def publish(self, text: str) -> None:
+        """Like `create`, under a hidden name first, so that no one finds the file empty."""
+        draft = Location(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}")
+        draft.create(text)
+        if not self._system.rename(draft._path, self._path) and not self.exists():
+            raise OSError(f"{self.qualified()} could not be written.")
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
 
 class OwnFolder(Location):
     """A new hidden folder inside `parent`. It is the only kind that the library ever removes."""

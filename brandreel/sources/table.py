@@ -1,4 +1,4 @@
-"""Parquet tables that jobs append to, replace or keep current. Each allows one writer at a time."""
+"""Parquet tables that jobs append to, replace or keep current."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brandreel.sources.filesystem import Location, escape_glob, input_file_count
+from brandreel.sources.filesystem import Location, escape_glob, input_file_count, unread_file_count
 
 # Spark's file stream skips files much older than the newest it has seen unless told otherwise.
 ANY_FILE_AGE = "365000d"
@@ -21,7 +21,18 @@ STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
-_COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+# The names of Parquet files start with how their rows came into their generation.
+_APPENDED, _REWRITTEN = "part", "base"
+
+
+class RewriteRefused(RuntimeError):
+    """The table changed after a rewrite had read it. The old rows and the change are in force."""
+
+
+class RowsLeftBehind(RuntimeError):
+    """A rewrite was committed during an append, some of whose rows may not be in force."""
 
 
 class Table:
@@ -53,16 +64,54 @@ class Table:
     def read(self) -> DataFrame:
         """The rows stored at this moment; none if the table is absent."""
         generation = self.generation()
-        return self._read([] if generation is None else [self._folder(generation)])
+        return self._read([]) if generation is None else self._read_generation(generation)
+
+    def read_as_committed(self, generation: int) -> DataFrame:
+        """The rows that were in force when `generation` began, before any append to it."""
+        later = f"contains(_metadata.file_path, '/generation={generation}/{_APPENDED}-')"
+        return self._read_generation(generation).where(f"NOT {later}")
+
+    def read_changes(self, after: int | None, generation: int) -> DataFrame | None:
+        """The signed rows of all rewrites `after` one generation up to another, if all have any."""
+        folders = []
+        while after is not None and generation > after:
+            folder = self._folder(generation, "changes")
+            if not (names := list(Location(self.spark, folder).entries())):
+                return None
+            folders.append(escape_glob(f"{folder}/{names[0]}"))
+            generation = int(names[0].removeprefix("after-"))
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, sign int")
+        return reader.parquet(*folders) if generation == after else None
+
+    def origin(self) -> int:
+        """The last generation that was made afresh, and not from the rows of the one before."""
+        current = self.generation() or 0
+        return max((it for it in self._generations("origins") if it <= current), default=0)
+
+    def holding(self, paths: DataFrame) -> Table:
+        """The least part of this table that can be replaced alone and has these file_paths."""
+        return self
+
+    def in_force(self, generation: int) -> str:
+        """SQL for whether a row of `stream_generations` counts while `generation` is the latest."""
+        return f"generation = {generation}"
 
     def read_archive(self) -> DataFrame:
         """All rows that `replace` has been given to archive."""
         return self._read([self._folder(it, "archive") for it in self._archiving_generations()])
 
-    def stream_generations(self) -> DataFrame:
-        """A stream of every row ever written, in force or not, with its `generation`."""
+    def stream_commits(self) -> DataFrame:
+        """A stream of the number of each `generation` as it comes into force."""
+        reader = self.spark.readStream.options(**STREAM_OPTIONS)
+        commits = reader.text(escape_glob(f"{self.path}/commits"))
+        return commits.selectExpr("int(_metadata.file_name) AS generation")
+
+    def stream_generations(self, only_appended: bool = False) -> DataFrame:
+        """A stream of all rows ever written or appended, in force or not, with `generation`."""
         self.create_if_absent()
         reader = self.spark.readStream.schema(self.schema).options(**STREAM_OPTIONS)
+        if only_appended:
+            reader = reader.option("pathGlobFilter", f"{_APPENDED}-*")
         number = "regexp_extract(_metadata.file_path, '([0-9]+)/[^/]+$')"
         rows = reader.parquet(escape_glob(f"{self.path}/rows"))
         return rows.selectExpr("*", f"int({number}) AS generation")
@@ -78,16 +127,19 @@ class Table:
             Location(self.spark, f"{pins}/{self.generation()}").create("")
         [pinned] = Location(self.spark, pins).entries()
         failure = F.raise_error(f"{self.path} was rewritten; start again with a new output.")
-        is_pinned = F.when(F.expr(f"generation <= {pinned}"), F.expr(f"generation = {pinned}"))
+        is_pinned = F.when(F.expr(f"generation <= {pinned}"), F.expr(self.in_force(int(pinned))))
         return rows.where(is_pinned.otherwise(failure)).drop("generation")
 
     def staging(self, name: str, schema: str) -> Table:
         """A table for rows that await the next `replace`, after which it is empty again."""
-        return Table(self.spark, f"{self._folder(self.generation() or 0, 'staged')}/{name}", schema)
+        return Table(self.spark, self.staging_path(name), schema)
+
+    def staging_path(self, name: str) -> str:
+        return f"{self._folder(self.generation() or 0, 'staged')}/{name}"
 
     def sql(self) -> str:
         """A query that finds the rows in force anew each time it runs."""
-        path = escape_glob(Location(self.spark, self.path).qualified()).replace("`", "``")
+        path = self._sql_path()
         return f"""SELECT * EXCEPT (generation) FROM parquet.`{path}/rows`
                    WHERE generation = (SELECT max(int(value)) FROM text.`{path}/commits`)"""
 
@@ -97,29 +149,78 @@ class Table:
         Each task's rows count as soon as the task ends. A job that dies thus keeps the work that
         it has finished, and leaves nothing behind that a later job would commit by mistake.
         """
-        generation = self.generation()
-        if generation is None:
-            generation = self._next_generation()
-            Location(self.spark, self._folder(generation)).make_folder()
-            self._commit(generation)
-        writer = self._conform(rows).write.options(**_COMMIT_EACH_TASK)
-        writer.mode("append").parquet(self._folder(generation))
+        generation = self._start()
+        self._add_rows(rows, generation, COMMIT_EACH_TASK)
+        if self.generation() != generation:
+            raise RowsLeftBehind(f"{self.path} was rewritten during an append; run the job again.")
 
-    def replace(self, rows: DataFrame, archived: DataFrame | None = None) -> None:
-        """Make `rows` the whole table and add `archived` to its archive, both in one last step."""
-        generation = self._next_generation()
-        self._conform(rows).write.parquet(self._folder(generation))
+    def replace(
+        self,
+        rows: DataFrame,
+        archived: DataFrame | None = None,
+        source: DataFrame | None = None,
+        changes: DataFrame | None = None,
+    ) -> None:
+        """Make `rows` the whole table and add `archived` to its archive, both in one last step.
+
+        If the rows come from a `read` of this table, which is noticed or can be given as `source`,
+        they are refused when it has changed since. `changes` are the rows that were removed and
+        added, with a `sign` of -1 or 1; without them, streams that follow the table start over.
+        """
+        previous, generation = self.generation(), self._next_generation()
+        if source is None and previous is not None and self._is_read_by(rows):
+            source = rows
+        Location(self.spark, f"{self._folder(generation)}/_claimed").create("")
+        self._add_rows(self._arrange(rows), generation, {"mapreduce.output.basename": _REWRITTEN})
         if archived is not None:
             self._conform(archived).write.parquet(self._folder(generation, "archive"))
+        if changes is not None and previous is not None:
+            folder = f"{self._folder(generation, 'changes')}/after-{previous}"
+            self._conform(changes, "sign").write.parquet(folder)
+
+        def has_grown(since: int | None) -> bool:
+            is_watched = source is not None and since is not None
+            return is_watched and unread_file_count(self._read_generation(since), source) > 0
+
+        if self.generation() != previous or has_grown(previous):
+            raise RewriteRefused(f"{self.path} changed while it was being rewritten.")
+        if source is None:
+            Location(self.spark, self._folder(generation, "origins")).make_folder()
         self._commit(generation)
+        # An append checks for a commit after its write, so one of the two sees the other.
+        if has_grown(previous):
+            raise RowsLeftBehind(f"Rows were appended to {self._folder(previous)} too late.")
 
     def superseded(self) -> list[str]:
         """The folders and commit records of earlier generations, which no new reader needs."""
-        current, parts = self.generation() or 0, ("rows", "staged")
+        current, parts = self.generation() or 0, ("rows", "staged", "changes")
         folders = [(it, part) for part in parts for it in self._generations(part) if it < current]
         commits = set(self._committed_generations()) - {current, *self._archiving_generations()}
         return [*(self._folder(*it) for it in folders), *map(self._commit_file, sorted(commits))]
 
+    def _start(self) -> int:
+        """The generation in force, which is an empty one if there was none."""
+        generation = self.generation()
+        if generation is None:
+            generation = self._next_generation()
+            Location(self.spark, self._folder(generation)).make_folder()
+            self._commit(generation)
+        return generation
+
+    def _is_read_by(self, rows: DataFrame) -> bool:
+        stored = self._read([self._folder(it) for it in self._generations("rows")])
+        return unread_file_count(stored, rows) < input_file_count(stored)
+
+    def _read_generation(self, generation: int) -> DataFrame:
+        return self._read([self._folder(generation)])
+
+    def _add_rows(self, rows: DataFrame, generation: int, options: dict[str, str]) -> None:
+        writer = self._conform(rows).write.options(**options)
+        writer.mode("append").parquet(self._folder(generation))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = ", ".join(f"NULL AS `{name}`" for name in self.schema.names)
@@ -127,7 +228,16 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
 
     def _commit(self, generation: int) -> None:
-        Location(self.spark, self._commit_file(generation)).create(str(generation))
+        Location(self.spark, self._commit_file(generation)).publish(self._commit_text(generation))
+
+    def _commit_text(self, generation: int) -> str:
+        return str(generation)
+
+    def _glob_path(self) -> str:
+        return escape_glob(Location(self.spark, self.path).qualified())
+
+    def _sql_path(self) -> str:
+        return self._glob_path().replace("`", "``")
 
     def _commit_file(self, generation: int) -> str:
         return f"{self.path}/commits/{generation}"
@@ -149,10 +259,10 @@ class Table:
     def _folder(self, generation: int, part: str = "rows") -> str:
         return f"{self.path}/{part}/generation={generation}"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema)
-        )
+    def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
+        kinds = {f"`{column.name}`": column.dataType.simpleString() for column in self.schema}
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items())
+        return rows.selectExpr(*casts, *further)
 
 
 def write_table(rows: DataFrame, path: str) -> Table:
@@ -189,13 +299,16 @@ class KeyedTable:
         return f"{self.path}/checkpoint"
 
     def read(self) -> DataFrame:
-        return self._current().drop("revision")
+        return self.read_with_revisions().drop("revision")
+
+    def next_revision(self) -> int:
+        return self.revisions.read().selectExpr("coalesce(max(revision) + 1, 0)").first()[0]
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
         self.revisions.append(rows.withColumn("revision", F.lit(revision)))
         if (revision + 1) % self.fold_every == 0:
-            self.revisions.replace(self._current())
+            self.revisions.replace(self.read_with_revisions())
 
-    def _current(self) -> DataFrame:
+    def read_with_revisions(self) -> DataFrame:
         newest = F.expr("max_by(struct(*), revision) AS newest")
         return self.revisions.read().groupBy(*self.keys).agg(newest).select("newest.*")
