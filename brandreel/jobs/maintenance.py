@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from brandreel.analyses import ANALYSES, STAGES, Analysis
 from brandreel.functions.measures import named
+from brandreel.jobs.rewriting import rewrite_files
 from brandreel.operators.answers import best_rows, file_keys, of_stage, typed_answers
-from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize, materialize_counted, run_concurrently
 from brandreel.sources.table import Table, write_table
 from brandreel.sources.warehouse import Warehouse
@@ -31,15 +31,18 @@ def compact_warehouse(warehouse: Warehouse) -> None:
     """Leave one row per file in each result table, so that repeats no longer inflate reports.
 
     The catalogs keep all their rows, in few files that are sorted by change, so that a sync can
-    skip nearly all of them.
+    skip nearly all of them. A table that is appended to meanwhile stays as it is, and
+    `RewriteRefused` is raised once the others are done.
     """
 
     def compact(analysis: Analysis, stage: str) -> None:
         table = warehouse.results(analysis, stage)
-        compact_table(table.read(), analysis, table)
+        stored = table.read()
+        table.replace(best_rows(stored, analysis), source=stored)
 
     def sort(catalog: Table) -> None:
-        catalog.replace(catalog.read().orderBy("change_id", "file_path", "ingested_at"))
+        stored = catalog.read()
+        catalog.replace(stored.orderBy("change_id", "file_path", "ingested_at"), source=stored)
 
     jobs = [partial(compact, each, stage) for each in ANALYSES for stage in each.stages]
     jobs += [partial(sort, warehouse.catalog(stage)) for stage in STAGES]
@@ -58,20 +61,18 @@ def purge_deleted(
     existing = materialize(existing.selectExpr("stage", "relative_path AS file_path"))
 
     def purge(name: str, stage: str, table: Table) -> DataFrame:
-        rows, key = table.read(), ["file_path"]
-        paths = rows.select(*key).distinct()
+        key = ["file_path"]
+        paths = table.read().select(*key).distinct()
         gone, count = materialize_counted(paths.join(of_stage(existing, stage), key, "left_anti"))
-        if count:
-            kept = lookup_join(rows, gone, key, "left_anti", lookup_rows=count)
-            table.replace(kept, lookup_join(rows, gone, key, "left_semi", lookup_rows=count))
+        rewrite_files(table, gone, count, archive=True)
         removed = table.read_archive().groupBy(*key).agg(*named(removed_rows="count(*)"))
         return removed.selectExpr(f"'{name}' AS table_name", f"'{stage}' AS stage", "*")
 
-    jobs = []
-    for stage in stages:
-        due = (analysis for analysis in ANALYSES if stage in analysis.stages)
-        jobs += [partial(purge, it.table, stage, warehouse.results(it, stage)) for it in due]
-        jobs.append(partial(purge, "media_catalog", stage, warehouse.catalog(stage)))
+    jobs = [
+        partial(purge, name, stage, table)
+        for stage in stages
+        for name, table in warehouse.tables_of(stage).items()
+    ]
     return reduce(DataFrame.union, run_concurrently(warehouse.spark, jobs))
 
 

@@ -61,7 +61,7 @@ def update_typed_copy(table: Table, analysis: Analysis, folder: str) -> DataFram
     """
     rows, generation = table.stream_generations(), table.generation()
     copy = f"{folder}/{analysis.table}/{generation}"
-    in_force = rows.where(f"generation = {generation}").drop("generation")
+    in_force = rows.where(table.in_force(generation)).drop("generation")
     typed = typed_answers(in_force, analysis).drop(analysis.document)
     writer = typed.writeStream.format("parquet").option("path", f"{copy}/rows")
     finish(start(writer, f"{copy}/checkpoint", interval=None))

@@ -6,13 +6,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from brandreel.analyses import Analysis
+from brandreel.analyses import STAGES, Analysis
 from brandreel.functions.measures import named
 from brandreel.functions.times import utc_day
-from brandreel.operators.answers import across, select_answers
+from brandreel.operators.answers import across, join_by_file, labelled, of_stage, select_answers
 from brandreel.operators.catalog import inserted_files
 from brandreel.operators.skew import lookup_join
 
@@ -29,6 +30,25 @@ def pending_files(catalog: DataFrame, results: Results) -> DataFrame:
     )
 
 
+def pending_in_shards(catalog: DataFrame, results: Results) -> DataFrame:
+    """The `pending_files` of tables that are sharded alike, by joins that move no row."""
+    parts = []
+    for stage in STAGES:
+        uploads = of_stage(catalog, stage).groupBy("file_path")
+        files = uploads.agg(*named(catalog_rows="count(*)", waiting_since="min(ingested_at)"))
+        due = [analysis for analysis in results if stage in analysis.stages]
+        own = {it.name: of_stage(labelled(results[it], it), stage) for it in due}
+        done = (own[it].groupBy("file_path").count().toDF("file_path", it) for it in own)
+        missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in own)
+        parts.append(
+            join_by_file(files, *done, how="left").selectExpr(
+                *(f"explode(array_compact(array({missing}))) AS analysis", f"'{stage}' AS stage"),
+                *files.columns,
+            )
+        )
+    return reduce(DataFrame.union, parts)
+
+
 def analysis_coverage(catalog: DataFrame, results: Results) -> DataFrame:
     """Succeeded, failed and pending files and surplus rows per analysis, stage and upload day.
 

@@ -104,18 +104,31 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: st
 
 
 def left_join_all(
-    inputs: Sequence[DataFrame], key: str, counted_in: Sequence[DataFrame] | None = None
+    inputs: Sequence[DataFrame],
+    key: str,
+    counted_in: Sequence[DataFrame] | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Left-join the other `inputs` to the first on a non-null `key` that may repeat in any of them.
 
     Every input is shuffled once. For a key with too many combinations for one task, the input that
     repeats it most is dealt over several slices, and the others are copied to each slice.
-    `counted_in` may give, for each input, something cheaper to scan that has the same keys.
+    `counted_in` may give, for each input, something cheaper to scan that has the same keys. Of
+    inputs that are `bucketed` alike by the key, only the rows of such hot keys are shuffled.
     """
     slices, dealers = _plan_slices(counted_in or inputs, key)
     if not slices:
         return _merge_all(inputs, [key])
+    if not bucketed:
+        return _merge_in_slices(inputs, key, slices, dealers)
+    is_hot = F.col(key).isin(list(slices))
+    hot = _merge_in_slices([rows.where(is_hot) for rows in inputs], key, slices, dealers)
+    return _merge_all([rows.where(~is_hot) for rows in inputs], [key]).unionByName(hot)
+
 
+def _merge_in_slices(
+    inputs: Sequence[DataFrame], key: str, slices: dict, dealers: dict
+) -> DataFrame:
     pairs = (F.lit(part) for pair in slices.items() for part in pair)
     is_hot = F.col(key).isin(list(slices))
     slice_count = F.when(is_hot, F.create_map(*pairs)[F.col(key)]).otherwise(1)

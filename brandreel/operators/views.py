@@ -18,7 +18,13 @@ from brandreel.analyses import (
     VIDEO,
     Analysis,
 )
-from brandreel.operators.answers import WHOLE_PAYLOAD, of_stage, select_answers, select_answers_sql
+from brandreel.operators.answers import (
+    WHOLE_PAYLOAD,
+    of_stage,
+    parse_answers,
+    select_answers,
+    select_answers_sql,
+)
 from brandreel.operators.skew import left_join_all
 
 
@@ -165,16 +171,21 @@ BRAND_MENTIONS_FLAT = FlatView(
 )
 
 
-def video_combined_view(catalog: DataFrame, results: Mapping[Analysis, DataFrame]) -> DataFrame:
+def video_combined_view(
+    catalog: DataFrame, results: Mapping[Analysis, DataFrame], sharded: bool = False
+) -> DataFrame:
     """Each cataloged video beside the payload, error and stamp of its analyses and transcript.
 
-    Unprocessed videos stay, with nulls, and repeats in any table multiply rows.
+    Unprocessed videos stay, with nulls, and repeats in any table multiply rows. The tables of a
+    `sharded` warehouse are parsed and joined where they lie.
     """
     videos = of_stage(catalog, VIDEO).select("file_path", "file_name")
     results = {**results, TRANSCRIPTION: of_stage(results[TRANSCRIPTION], VIDEO)}
     stored = [results[analysis] for analysis in FILE_ANALYSES]
+    if sharded:
+        results = {it: parse_answers(results[it], it.document, "variant") for it in FILE_ANALYSES}
     parsed = [_combined_part(analysis).of(results[analysis]) for analysis in FILE_ANALYSES]
-    combined = left_join_all([videos, *parsed], "file_path", counted_in=[videos, *stored])
+    combined = left_join_all([videos, *parsed], "file_path", [videos, *stored], sharded)
     return combined.selectExpr(*_combined_columns())
 
 

@@ -12,7 +12,8 @@ from brandreel.sources.library import open_library
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog: each cataloged file and each analysis that it still waits for."""
     library = open_library(spark, data_dir)
-    return monitoring.pending_files(library.catalog(), library.results_of(FILE_ANALYSES))
+    find = monitoring.pending_in_shards if library.is_sharded else monitoring.pending_files
+    return find(library.catalog(), library.results_of(FILE_ANALYSES))
 
 
 def analysis_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def brand_mentions_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_combined_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cataloged video beside the payload, error and time of its analyses and transcript."""
     library = open_library(spark, data_dir)
-    return views.video_combined_view(library.catalog(), library.results_of(FILE_ANALYSES))
+    results = library.results_of(FILE_ANALYSES)
+    return views.video_combined_view(library.catalog(), results, library.is_sharded)
 
 
 def _read(spark: SparkSession, data_dir: str, view: views.FlatView) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandreel.analyses import ANALYSES, STAGES, TREND, Analysis
 from brandreel.sources.filesystem import Location, escape_glob
@@ -32,6 +33,8 @@ SCHEMAS = {
 class Library:
     """A folder that holds each table of `SCHEMAS` as the file or folder `<name>.parquet`."""
 
+    is_sharded = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -75,13 +78,17 @@ class WarehouseLibrary(Library):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self.warehouse = warehouse
+        self.is_sharded = warehouse.shards is not None
 
     def catalog(self) -> DataFrame:
         return reduce(DataFrame.unionByName, map(self._catalog_of, STAGES))
 
     def results(self, analysis: Analysis) -> DataFrame:
-        tables = (self.warehouse.results(analysis, stage) for stage in analysis.stages)
-        return reduce(DataFrame.unionByName, (table.read() for table in tables))
+        parts = {stage: self.warehouse.results(analysis, stage).read() for stage in analysis.stages}
+        if "stage" in analysis.columns:
+            # As a constant, the stage lets Spark leave the other one's table out of a plan.
+            parts = {stage: rows.withColumn("stage", F.lit(stage)) for stage, rows in parts.items()}
+        return reduce(DataFrame.unionByName, parts.values())
 
     def stream_results(self, analysis: Analysis, state: str) -> DataFrame:
         tables = (self.warehouse.results(analysis, stage) for stage in analysis.stages)

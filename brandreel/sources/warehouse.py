@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from brandreel.analyses import ANALYSES, STAGES, VIDEO, Analysis
 from brandreel.runtime import run_concurrently
 from brandreel.sources.filesystem import Location
+from brandreel.sources.sharded import ShardedTable
 from brandreel.sources.table import Table
 
 CHANGES_SCHEMA = (
@@ -21,16 +22,23 @@ class Warehouse:
     """The catalogs, results and stream checkpoints of one media library.
 
     `stage_roots` names the upload folder of each stage; by default it is `<root>/stages/<stage>`.
+    A new warehouse can be given a number of `shards`, into which the catalogs and results are then
+    bucketed by file path. It remembers that number, which cannot be changed.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, stage_roots: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        stage_roots: Mapping[str, str] | None = None,
+        shards: int | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         roots = {stage: f"{self.root}/stages/{stage}" for stage in STAGES} | dict(stage_roots or {})
         # Handles outlive this process, so they must not depend on its working directory.
         self.stage_roots = {stage: Location(spark, it).qualified() for stage, it in roots.items()}
+        self.shards = self._settle_shards(shards)
 
     def catalog(self, stage: str) -> Table:
         """A row per upload. `change_id` is the change that added it, if a change did."""
@@ -40,7 +48,7 @@ class Warehouse:
             f"{stage}_file struct<root:string,path:string>, file_path string, file_name string, "
             "file_size_bytes bigint, ingested_at timestamp, change_id bigint"
         )
-        return Table(self.spark, f"{self.root}/{stage}_catalog", schema)
+        return self._table(f"{stage}_catalog", schema)
 
     def changes(self, stage: str) -> Table:
         """The changes found in a watched stage, with the generation its catalog had at the time."""
@@ -52,16 +60,38 @@ class Warehouse:
         if stage not in analysis.stages:
             raise ValueError(f"The {analysis.name} analysis does not apply to {stage!r} files.")
         name = analysis.table if len(analysis.stages) == 1 else f"{stage}_{analysis.table}"
-        return Table(self.spark, f"{self.root}/{name}", analysis.schema)
+        return self._table(name, analysis.schema)
 
     def tables(self) -> list[Table]:
         """Both catalogs and all eight result tables."""
         results = [self.results(each, stage) for each in ANALYSES for stage in each.stages]
         return [self.catalog(stage) for stage in STAGES] + results
 
+    def tables_of(self, stage: str) -> dict[str, Table]:
+        """The catalog and the result tables of one stage, by their names in a library."""
+        results = {it.table: self.results(it, stage) for it in ANALYSES if stage in it.stages}
+        return {"media_catalog": self.catalog(stage), **results}
+
     def create_tables(self) -> None:
         """Create, empty, whichever tables are absent."""
         run_concurrently(self.spark, (table.create_if_absent for table in self.tables()))
 
     def checkpoint(self, stream_name: str) -> str:
         return f"{self.root}/checkpoints/{stream_name}"
+
+    def _table(self, name: str, schema: str) -> Table:
+        if self.shards is None:
+            return Table(self.spark, f"{self.root}/{name}", schema)
+        return ShardedTable(self.spark, f"{self.root}/{name}", schema, self.shards)
+
+    def _settle_shards(self, wanted: int | None) -> int | None:
+        stored = next(map(int, Location(self.spark, f"{self.root}/shards").entries()), None)
+        if wanted in (None, stored):
+            return stored
+        if wanted < 1:
+            raise ValueError("A warehouse needs at least one shard.")
+        tables = ("_catalog", *(analysis.table for analysis in ANALYSES))
+        if stored or any(it.endswith(tables) for it in Location(self.spark, self.root).entries()):
+            raise ValueError(f"{self.root} has another layout; organize it into a new folder.")
+        Location(self.spark, f"{self.root}/shards/{wanted}").make_folder()
+        return wanted
