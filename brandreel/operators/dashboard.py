@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandreel.analyses import FAILING_RECOMMENDATIONS, FLAGGED_ACTIONS
@@ -62,8 +62,20 @@ def brand_stats(appearances: DataFrame, **further: str) -> DataFrame:
 
 def top_brands(appearances: DataFrame, limit: int = TOP_BRANDS) -> DataFrame:
     """The `brand_stats` of the most frequent brands, largest first."""
-    order = [F.desc("total_appearances"), F.asc_nulls_last("detected_brand")]
-    return brand_stats(appearances).orderBy(*order).limit(limit)
+    return brand_stats(appearances).orderBy(*_most_frequent_first()).limit(limit)
+
+
+def rank_brands(counts: DataFrame, limit: int = TOP_BRANDS) -> DataFrame:
+    """Per-brand `counts` with positive_pct, and a top_rank from 1 for the `limit` most frequent."""
+    order = _most_frequent_first()
+    rank = F.row_number().over(Window.orderBy(*order)).alias("top_rank")
+    top = counts.orderBy(*order).limit(limit).select(F.col("detected_brand").alias("ranked"), rank)
+    shares = counts.withColumn("positive_pct", percentage("positive_count", "total_appearances"))
+    return shares.join(F.broadcast(top), F.expr("detected_brand <=> ranked"), "left").drop("ranked")
+
+
+def _most_frequent_first() -> list[Column]:
+    return [F.desc("total_appearances"), F.asc_nulls_last("detected_brand")]
 
 
 def brand_details(appearances: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Streams that keep figures and decisions current as answers are appended."""
+"""Streams that keep figures and decisions current as the stored answers change."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from brandreel.operators.dashboard import brand_stats
+from brandreel.analyses import SENTIMENT
+from brandreel.operators.answers import select_answers
+from brandreel.operators.dashboard import brand_stats, rank_brands
 from brandreel.operators.safety import release_decisions
 from brandreel.operators.views import BRAND_SENTIMENT_FLAT
-from brandreel.sources.table import KeyedTable
+from brandreel.sources.table import KeyedTable, Table
+from brandreel.streaming.following import keep_sums
 from brandreel.streaming.running import ANALYSIS_INTERVAL, keep_current
 
 
@@ -35,6 +38,34 @@ def track_brand_stats(
     return keep_current(stats, table, interval, state_partitions)
 
 
+def brand_counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `maintain_brand_figures` keeps."""
+    schema = "detected_brand string, total_appearances bigint, positive_count bigint"
+    return KeyedTable(spark, path, schema, ["detected_brand"])
+
+
+def maintain_brand_figures(
+    sentiment: Table, counts: KeyedTable, interval: str | None = ANALYSIS_INTERVAL
+) -> StreamingQuery:
+    """Keep each brand's `counts` equal to those of the rows now in the `sentiment` table.
+
+    Unlike `track_brand_stats` this goes on through retries, reanalyses and purges, whose removed
+    rows are subtracted. Only a compaction, which rewrites every row anyway, has all counted again.
+    """
+
+    def appearances(rows: DataFrame) -> DataFrame:
+        positive = "if(item.sentiment = 'positive', sign, 0) AS positive_count"
+        columns = ("item.brand_name AS detected_brand", "sign AS total_appearances", positive)
+        return select_answers(rows, SENTIMENT, *columns, each="brands_detected")
+
+    return keep_sums(sentiment, appearances, counts, interval)
+
+
+def brand_figures(counts: KeyedTable) -> DataFrame:
+    """The stored `counts` of every brand that still appears, with positive_pct and top_rank."""
+    return rank_brands(counts.read().where("total_appearances > 0"))
+
+
 def release_decisions_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `track_release_decisions` keeps."""
     schema = (
