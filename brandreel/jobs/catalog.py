@@ -14,12 +14,10 @@ from brandreel.operators.catalog import (
     LISTING_STATE_SCHEMA,
     apply_changes,
     catalog_rows,
-    changed_versions,
     listing_state,
     with_handles,
 )
-from brandreel.operators.ranking import with_position
-from brandreel.operators.skew import fits_broadcast
+from brandreel.operators.skew import fits_broadcast, lookup_join
 from brandreel.runtime import materialize_counted, materialize_measured, run_concurrently
 from brandreel.sources.library import Library
 from brandreel.sources.table import Table
@@ -57,29 +55,16 @@ def append_inserts(warehouse: Warehouse, stage: str, inserts: DataFrame) -> Data
     return rows
 
 
-def record_changes(warehouse: Warehouse, stage: str, listing: DataFrame) -> int:
-    """Append to the stage's change feed how its `listing` differs from what is known of it.
-
-    A file that arrives or returns gets an insert, one that is gone a delete, and one with another
-    size or modified time both. The feed itself is the memory, so after a stop the next call finds
-    just the changes that are still missing. Returns the number of changed files.
-    """
-    catalog, feed = warehouse.catalog(stage), warehouse.changes(stage)
-    generation, recorded = catalog.generation() or 0, feed.read()
-    known = recorded.selectExpr("*", f"catalog_generation = {generation} AS is_recent")
-    changed, count = materialize_counted(changed_versions(listing, catalog.read(), known))
+def catalog_missing(warehouse: Warehouse, stage: str, listing: DataFrame) -> None:
+    """Give each file in a `listing` of part of `stage` a catalog row, unless its path has one."""
+    rows, count = materialize_counted(catalog_rows(listing, stage, warehouse.stage_roots[stage]))
+    if count:
+        catalog, key = warehouse.catalog(stage), ["file_path"]
+        paths = catalog.read().select(*key)
+        known = lookup_join(paths, rows.select(*key), key, "left_semi", lookup_rows=count)
+        missing, count = materialize_counted(rows.join(known.distinct(), key, "left_anti"))
     if count:
-        [last_id] = recorded.selectExpr("coalesce(max(change_id), 0)").first()
-        both = "stack(2, 1, 'DELETE', old, 0, 'INSERT', new) AS (before, action, version)"
-        changes = with_position(changed, ["relative_path"], "place").selectExpr("*", both)
-        feed.append(
-            changes.where("version IS NOT NULL").selectExpr(
-                f"{last_id} + 2 * place - before AS change_id",
-                *(f"'{stage}' AS stage", "relative_path", "version.*", "action"),
-                *("current_timestamp() AS captured_at", f"{generation} AS catalog_generation"),
-            )
-        )
-    return count
+        catalog.append(missing)
 
 
 def merge_changes(path: str, listing: DataFrame, changes: DataFrame) -> Table:
@@ -104,6 +89,15 @@ def import_library(
 
     Tables that the warehouse has already are left as they are.
     """
+    sources = library_rows(warehouse, library, analyses, stages)
+    copies = [partial(table.replace, rows) for table, rows in sources if not table.exists()]
+    run_concurrently(warehouse.spark, copies)
+
+
+def library_rows(
+    warehouse: Warehouse, library: Library, analyses: Iterable[Analysis], stages: Iterable[str]
+) -> list[tuple[Table, DataFrame]]:
+    """Each catalog and result table of the `warehouse`, with the library's rows for it."""
     sources = []
     for stage in stages:
         rows = of_stage(library.catalog(), stage).selectExpr("*", "NULL AS change_id")
@@ -113,5 +107,4 @@ def import_library(
             rows = library.results(analysis)
             own = rows.where(f"stage = '{stage}'") if "stage" in rows.columns else rows
             sources.append((warehouse.results(analysis, stage), own))
-    copies = [partial(table.replace, rows) for table, rows in sources if not table.exists()]
-    run_concurrently(warehouse.spark, copies)
+    return sources

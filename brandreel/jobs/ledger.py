@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
-from brandreel.operators.media import stored_size
-from brandreel.runtime import materialize
+from brandreel.operators.media import stored_digest
+from brandreel.runtime import materialize_measured
 from brandreel.sources.filesystem import Location
 from brandreel.sources.table import Table
 
 FOLDER = ".brandreel-outputs"
 
-_SCHEMA = "output_path string, owner string, written_size bigint, recorded_at timestamp"
+_SCHEMA = "output_path string, owner string, written_size bigint, digest string"
 
 
 class OutputLedger:
-    """A hidden table in the folder `root` with every output and the input that it was made from.
+    """A hidden table in the folder `root` with every output, its SHA-256 and the input it is from.
 
-    An output is recorded before it is written, so a stopped run still knows its files. Its size is
-    added afterwards; a file of another size at that path has been put there by someone else.
+    An output is recorded once it is complete and before it gets its name. So a stopped run still
+    knows its files, a failed write claims nothing, and a file with any other content at that path,
+    even of the same size, has been put there by someone else. Equal reruns add no record.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,46 +29,53 @@ class OutputLedger:
         self._table = Table(spark, f"{self.root}/{FOLDER}", _SCHEMA)
 
     def without_outputs(self, files: DataFrame, root: str) -> DataFrame:
-        """The `files` below `root`, given as file_path and size, that are not recorded outputs."""
-        absolute = F.concat(F.lit(f"{root}/"), "file_path")
-        same_path = absolute == F.concat(F.lit(f"{self.root}/"), "output_path")
-        unchanged = F.expr("coalesce(written_size = size, true)")
-        return files.join(self._entries(), same_path & unchanged, "left_anti")
+        """The `files` below `root`, given as file_path and size, that are not recorded outputs.
 
-    def claim(self, plan: DataFrame) -> DataFrame:
-        """Record the output_paths of `plan`, and return it without those that cannot be had.
+        Only those with a recorded path and size are read.
+        """
+        if not self._table.exists():
+            return files
+        recorded = self._table.read().groupBy(
+            F.concat(F.lit(f"{self.root}/"), "output_path").alias("location"),
+            F.col("written_size").alias("size"),
+        )
+        located = files.withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))
+        known = located.join(
+            recorded.agg(*named(digests="collect_set(digest)")), ["location", "size"], "left"
+        )
+        spread = known.repartition(files.sparkSession.sparkContext.defaultParallelism, "location")
+        present = stored_digest(root, F.when(F.isnotnull("digests"), F.col("file_path")))
+        checked = spread.withColumn("present", present)
+        return checked.where("array_contains(digests, present) IS NOT TRUE").select(*files.columns)
+
+    def claim(self, drafts: DataFrame) -> DataFrame:
+        """Record the output_path and digest of `drafts`, and return them without those refused.
 
         An input that wants a path which is taken, or which another input wants too, is left with a
         single 'error' row.
         """
-        is_own = "owner <=> file_path AND coalesce(written_size = present_size, true)"
+        owned = self._table.read().groupBy("output_path", F.col("owner").alias("file_path"))
+        earlier = owned.agg(*named(digests="collect_set(digest)"))
+        is_own = "digests IS NOT NULL AND (present IS NULL OR array_contains(digests, present))"
         rivals = "count(*) OVER (PARTITION BY coalesce(output_path, file_path || '/')) > 1"
-        taken = f"if(NOT ({is_own}) AND (present_size IS NOT NULL OR {rivals}), output_path, NULL)"
-        looked_up = plan.withColumn("present_size", stored_size(self.root, "output_path"))
+        taken = f"if(NOT ({is_own}) AND (present IS NOT NULL OR {rivals}), output_path, NULL)"
         refusal = {
             "action": "if(clash IS NULL, action, 'error')",
             "error": "coalesce('The output ' || clash || ' would replace another file', error)",
-            "output_path": "if(clash IS NULL, output_path, NULL)",
+            **{it: f"if(clash IS NULL, {it}, NULL)" for it in ("output_path", "frames", "size")},
         }
-        granted = materialize(
-            looked_up.join(self._entries(), "output_path", "left")
+        is_new = "output_path IS NOT NULL AND array_contains(digests, digest) IS NOT TRUE"
+        granted, found = materialize_measured(
+            drafts.withColumn("present", stored_digest(self.root, "output_path"))
+            .join(earlier, ["output_path", "file_path"], "left")
             .selectExpr("*", f"{taken} AS taken")
             .selectExpr("*", "min(taken) OVER (PARTITION BY file_path) AS clash")
             .where("clash IS NULL OR clash = output_path")
             .withColumns({name: F.expr(value) for name, value in refusal.items()})
-            .select(*plan.columns)
+            .selectExpr(*drafts.columns, f"{is_new} AS is_new"),
+            new="count_if(is_new)",
         )
-        self._record(granted.where("output_path IS NOT NULL"), "NULL")
-        return granted
-
-    def confirm(self, outputs: DataFrame) -> None:
-        """Record the size of each of the `outputs` that was written."""
-        self._record(outputs.where("size IS NOT NULL"), "size")
-
-    def _record(self, outputs: DataFrame, size: str) -> None:
-        entry = named(owner="file_path", written_size=size, recorded_at="current_timestamp()")
-        self._table.append(outputs.select("output_path", *entry))
-
-    def _entries(self) -> DataFrame:
-        latest = {name: f"max_by({name}, recorded_at)" for name in ("owner", "written_size")}
-        return self._table.read().groupBy("output_path").agg(*named(**latest))
+        if found["new"]:
+            entry = named(owner="file_path", written_size="size")
+            self._table.append(granted.where("is_new").select("output_path", "digest", *entry))
+        return granted.drop("is_new")

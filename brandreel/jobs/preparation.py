@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,18 +9,17 @@ from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
 from brandreel.functions.paths import CHUNK_FOLDER, chunk_name, folder_of, name_of
+from brandreel.jobs.cutting import MEDIA_BYTES_PER_TASK, ORDER_COLUMNS, split_by_size, write_to_fit
 from brandreel.jobs.ledger import OutputLedger
-from brandreel.limits import CHUNK_FILL_PERCENT, MAX_COMPLETION_BYTES, MIB
+from brandreel.limits import MAX_COMPLETION_BYTES, MIB
 from brandreel.media.ffmpeg import FRAMES_PER_SECOND, FfmpegTool
 from brandreel.media.tool import MediaTool
 from brandreel.operators.chunking import chunk_totals, plan_chunks, route_media
-from brandreel.operators.media import apply_media_plan, reencode_media
+from brandreel.operators.media import reencode_media
 from brandreel.operators.partitioning import task_count
 from brandreel.runtime import materialize, materialize_measured
-from brandreel.sources.filesystem import Location, OwnFolder, escape_glob
-from brandreel.sources.folders import glob_media, list_media
-
-MEDIA_BYTES_PER_TASK = 1024 * MIB
+from brandreel.sources.filesystem import OwnFolder
+from brandreel.sources.folders import list_source
 
 
 @dataclass(frozen=True)
@@ -35,7 +33,7 @@ class Prepared:
 
     def manifest(self) -> DataFrame:
         """Per input with output: the sorted outputs with their sizes, their number, the largest."""
-        written = self.outputs.where("size IS NOT NULL")
+        written = self.outputs.where("size IS NOT NULL AND error IS NULL")
         return written.groupBy("file_path").agg(
             *named(
                 chunks="sort_array(collect_list(struct(output_path, size)))",
@@ -63,24 +61,25 @@ def chunk_media(
     A file over `limit` bytes after re-encoding is split, a smaller one is copied if it was
     re-encoded and else skipped, and an unreadable one gets the action 'error'. Outputs go to
     `chunks/` inside each file's folder, or to the same relative folder below `output`. Every chunk
-    is a row of its own, so many tasks share one huge file.
+    is a row of its own, so many tasks share one huge file. One that comes out above the limit, as
+    where the bit rate peaks, is cut again.
 
     Inputs are never changed. A file whose output would replace a file that this job did not write,
     or another file's output, gets 'error' and writes nothing. A rerun overwrites the job's own
     outputs, and leaves only those out of its inputs. It deletes none, so use a new `output` when
     the limit changes.
     """
-    root, listing = _inputs(spark, source, pattern, recursive)
+    root, listing = list_source(spark, source, pattern, recursive)
     ledger = OutputLedger(spark, root if output is None else output)
-    inputs = ledger.without_outputs(listing, root)
+    inputs = ledger.without_outputs(listing.selectExpr("relative_path AS file_path", "size"), root)
     files, measured = materialize_measured(inputs, size="coalesce(sum(size), 0)")
     tasks = task_count(spark, measured["size"], MEDIA_BYTES_PER_TASK)
 
     with OwnFolder(spark, ledger.root) as encoded_root:
         spread = files.repartition(tasks, "file_path")
         probed = materialize(reencode_media(spread, tool, root, encoded_root))
-        plan = _plan_outputs(probed, limit, tool, in_place=ledger.root == root)
-        return _write(plan, tasks, tool, ledger, limit)
+        orders, in_place = _orders(probed, limit, tool), ledger.root == root
+        return _write(orders, measured["size"], tool, ledger, limit, in_place)
 
 
 def transcode_orders(probed: DataFrame, limit: int = MAX_COMPLETION_BYTES) -> DataFrame:
@@ -116,47 +115,26 @@ def transcode_videos(
         f"bigint(rint(start_s * {FRAMES_PER_SECOND})) AS first_frame",
         f"bigint(rint(end_s * {FRAMES_PER_SECOND})) AS end_frame",
     )
-    tasks = task_count(probed.sparkSession, measured["total"] * limit, MEDIA_BYTES_PER_TASK)
-    return _write(plan, tasks, tool, OutputLedger(probed.sparkSession, root), limit)
+    ledger, size = OutputLedger(probed.sparkSession, root), measured["total"] * limit
+    return _write(plan.select(*ORDER_COLUMNS), size, tool, ledger, limit, in_place=True)
 
 
 def _write(
-    plan: DataFrame, tasks: int, tool: MediaTool, ledger: OutputLedger, limit: int
+    orders: DataFrame, size: int, tool: MediaTool, ledger: OutputLedger, limit: int, in_place: bool
 ) -> Prepared:
-    granted = ledger.claim(plan).repartition(tasks, "file_path", "output_path")
-    outputs = materialize(apply_media_plan(granted, tool, ledger.root, limit))
-    ledger.confirm(outputs)
-    return Prepared(outputs.drop("modified"))
-
-
-def _inputs(
-    spark: SparkSession, source: str, pattern: str, recursive: bool
-) -> tuple[str, DataFrame]:
-    """The folder that paths are relative to, and file_path and size of the files to consider."""
-    location = Location(spark, source)
-    root = location.qualified()
-    if location.is_file():
-        root, name = posixpath.split(root)
-        listing = glob_media(spark, root, escape_glob(name))
-    else:
-        listing = (list_media if recursive else glob_media)(spark, root, pattern)
-    return root, listing.selectExpr("relative_path AS file_path", "size")
-
-
-def _plan_outputs(probed: DataFrame, limit: int, tool: MediaTool, in_place: bool) -> DataFrame:
-    """One row per output, or per file without any, as `apply_media_plan` takes them."""
-    step = f"greatest(1, ({CHUNK_FILL_PERCENT * limit}BD * frames) div (100BD * file_size_bytes))"
-    pieces = (
-        route_media(probed, limit, tool.codec)
-        .withColumn("action", F.expr("if(error IS NULL, action, 'error')"))
-        .selectExpr("*", f"if(action = 'split' AND frames > 0, {step}, NULL) AS step")
-        .selectExpr("*", "posexplode_outer(sequence(0, frames - 1, step)) AS (piece, first_frame)")
-    )
-    name = F.when(F.expr("action = 'copy'"), name_of("file_path")).when(
-        F.isnotnull("piece"), chunk_name("file_path", "piece", tool.chunk_suffix)
+    chunk = chunk_name("file_path", "chunk_index", tool.chunk_suffix)
+    name = F.when(F.expr("action = 'copy'"), name_of("file_path")).otherwise(chunk)
+    outputs = write_to_fit(orders, size, tool, ledger, limit, _output_path(name, in_place))
+    return Prepared(outputs.select("file_path", "action", "output_path", "frames", "size", "error"))
+
+
+def _orders(probed: DataFrame, limit: int, tool: MediaTool) -> DataFrame:
+    """One order per output, or per file without any."""
+    routed = route_media(probed, limit, tool.codec).selectExpr(
+        *("file_path", "source_root", "frames", "file_size_bytes AS size", "error"),
+        *("if(error IS NULL, action, 'error') AS action", "0L AS first_frame"),
     )
-    end_frame = F.expr("least(first_frame + step, frames)")
-    return pieces.withColumns({"output_path": _output_path(name, in_place), "end_frame": end_frame})
+    return split_by_size(routed, limit)
 
 
 def _output_path(name: Column | str, in_place: bool) -> Column:

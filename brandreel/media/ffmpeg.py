@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 from brandreel.limits import TARGET_CODEC
 from brandreel.media.files import MediaFile
-from brandreel.media.tool import Probe
+from brandreel.media.tool import MediaTool, Probe
 
 FRAMES_PER_SECOND = 1000
 
 
 @dataclass(frozen=True)
-class FfmpegTool:
+class FfmpegTool(MediaTool):
     """Converts the sound to Opus and copies the picture as it is. A frame is one millisecond.
 
     The programs open the files themselves, so the folders have to be mounted on every executor.

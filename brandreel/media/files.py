@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyarrow import BufferReader, NativeFile, fs
+from pyarrow import ArrowException, BufferReader, NativeFile, fs
+
+_BLOCK_BYTES = 1 << 22
+# How the names of hidden files begin, and how those end that Hadoop's tools are still copying.
+_HIDDEN, _UNFINISHED = ("_", "."), "._COPYING_"
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,48 @@ class MediaFile:
         system, path = self._resolve()
         return system.get_file_info(path).size
 
+    def digest(self) -> str:
+        """The SHA-256 of the contents, in lower-case hex."""
+        digest = hashlib.sha256()
+        with self.open() as stream:
+            while block := stream.read(min(_BLOCK_BYTES, stream.size())):
+                digest.update(block)
+        return digest.hexdigest()
+
+    def copy_to(self, target: MediaFile) -> None:
+        """Write the contents to `target`, which appears only once it is whole."""
+        with target.replacing() as draft, self.open() as stream, draft.create() as sink:
+            shutil.copyfileobj(stream, sink, min(_BLOCK_BYTES, stream.size()))
+
+    def move_to(self, target: MediaFile) -> None:
+        """Give the file the name of `target`, which is on the same file system."""
+        (system, path), (_, new_path) = self._resolve(), target._resolve()
+        system.create_dir(posixpath.dirname(new_path))
+        system.move(path, new_path)
+
+    def is_reachable(self) -> bool:
+        """Whether Arrow finds this file or folder, with the connectors and credentials it has."""
+        try:
+            system, path = self._resolve()
+            return system.get_file_info(path).type != fs.FileType.NotFound
+        except (ArrowException, OSError):
+            return False
+
+    def children(self) -> Iterator[tuple[str, int | None, int]]:
+        """Name, size and modified second of all that is visible directly inside this folder.
+
+        Folders have the size None. Whatever is deleted while it is being listed is left out.
+        """
+        if self.is_mounted:
+            entries = _scan_mounted(self.location)
+        else:
+            system, path = self._resolve()
+            found = system.get_file_info(fs.FileSelector(path.rstrip("/"), allow_not_found=True))
+            entries = ((it.base_name, it.size, (it.mtime_ns or 0) // 10**9) for it in found)
+        for entry in entries:
+            if not (entry[0].startswith(_HIDDEN) or entry[0].endswith(_UNFINISHED)):
+                yield entry
+
     def modified(self) -> datetime:
         """When the file was last written, in whole seconds as a listing gives it."""
         system, path = self._resolve()
@@ -89,3 +137,13 @@ class MediaFile:
             return fs.LocalFileSystem(), self.location
         system, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.root))
         return system, posixpath.join(root, self.path)
+
+
+def _scan_mounted(folder: str) -> Iterator[tuple[str, int | None, int]]:
+    """Unlike Arrow, this reads a folder bit by bit, so it may hold any number of files."""
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                status = entry.stat()
+                size = None if entry.is_dir() else status.st_size
+                yield entry.name.decode(errors="replace"), size, status.st_mtime_ns // 10**9

@@ -35,3 +35,7 @@ class MediaTool(Protocol):
 
     def write(self, source: MediaFile, target: MediaFile, frames: range | None) -> None:
         """Write the given frames of `source`, or all of it, as a playable file with `codec`."""
+
+    def measure(self, file: MediaFile) -> int:
+        """The size of a `file` that this tool has written, as it counts against a model's limit."""
+        return file.stored_size()

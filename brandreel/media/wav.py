@@ -10,15 +10,21 @@ import numpy as np
 from pyarrow import NativeFile
 
 from brandreel.media.files import MediaFile
-from brandreel.media.tool import Probe
+from brandreel.media.tool import MediaTool, Probe
 
 _PCM_FORMAT_TAG = 1
 _CODECS = {8: "pcm_u8", 16: "pcm_s16le"}
 _FRAMES_PER_READ = 1 << 18
 
 
-class WavTool:
-    """Reads 8-bit and 16-bit PCM, and writes 16-bit PCM. A frame is one sample of every channel."""
+@dataclass(frozen=True)
+class WavTool(MediaTool):
+    """Reads 8-bit and 16-bit PCM, and writes 16-bit PCM unless it `keeps_format`.
+
+    A frame is one sample of every channel.
+    """
+
+    keeps_format: bool = False
 
     codec = _CODECS[16]
     chunk_suffix = ".wav"
@@ -33,16 +39,17 @@ class WavTool:
             header = _read_header(stream)
             wanted = range(header.frames) if frames is None else frames
             stream.seek(header.data_start + wanted.start * header.frame_bytes)
+            bits = header.bits if self.keeps_format else 16
             with wave.open(sink, "wb") as writer:
-                writer.setparams((header.channels, 2, header.rate, len(wanted), "NONE", ""))
+                writer.setparams((header.channels, bits // 8, header.rate, len(wanted), "NONE", ""))
                 for start in wanted[::_FRAMES_PER_READ]:
                     count = min(_FRAMES_PER_READ, wanted.stop - start)
                     samples = stream.read(count * header.frame_bytes)
-                    writer.writeframesraw(samples if header.bits == 16 else _widen(samples))
+                    writer.writeframesraw(samples if header.bits == bits else _widen(samples))
 
 
 @dataclass(frozen=True)
-class SpeechWavTool:
+class SpeechWavTool(MediaTool):
     """Reads what `WavTool` reads, and writes 16-bit mono at `rate`, at which it counts frames.
 
     Channels are averaged, and speed and pitch are kept.

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from brandreel.media.files import MediaFile
 from brandreel.media.tool import MediaTool
+from brandreel.pacing import Clock
 
 
 def probe_media(files: DataFrame, tool: MediaTool, root: str = "") -> DataFrame:
@@ -49,14 +50,21 @@ def measure_media(files: DataFrame, tool: MediaTool, root: str) -> DataFrame:
     return files.withColumn("found", found).select(*files.columns, "found.*")
 
 
-def stored_size(root: str, column: str) -> Column:
-    """The size of the file below `root` that `column` names; null if there is none."""
+def stored_digest(root: str, path: Column | str) -> Column:
+    """The SHA-256 of the file at `path` below `root`; null if there is none, '' if unreadable."""
+
+    def digest(path: str) -> str | None:
+        try:
+            return MediaFile(root, path).digest()
+        except FileNotFoundError:
+            return None
+        except OSError:
+            return ""
 
     def look_up(paths: pa.Array) -> pa.Array:
-        sizes = (path and MediaFile(root, path).stored_size() for path in paths.to_pylist())
-        return pa.array(sizes, pa.int64())
+        return pa.array((path and digest(path) for path in paths.to_pylist()), pa.string())
 
-    return F.arrow_udf(look_up, "bigint").asNondeterministic()(column)
+    return F.arrow_udf(look_up, "string").asNondeterministic()(path)
 
 
 def reencode_media(files: DataFrame, tool: MediaTool, root: str, encoded_root: str) -> DataFrame:
@@ -89,14 +97,12 @@ def reencode_media(files: DataFrame, tool: MediaTool, root: str, encoded_root: s
     return files.withColumn("found", found).select("file_path", "found.*")
 
 
-def apply_media_plan(
-    plan: DataFrame, tool: MediaTool, output_root: str, limit: float = math.inf
-) -> DataFrame:
-    """Write the planned outputs: file_path, action, output_path, frames, size, modified, error.
+def apply_media_plan(plan: DataFrame, tool: MediaTool, output_root: str) -> DataFrame:
+    """Write the planned outputs, and add their frames, size, digest, modified and any error.
 
     A row of `plan` asks for the frames from first_frame to end_frame of the file_path below
     source_root, or for all of it if they are null. A row that has an error or no output_path
-    is passed on. An output that turns out larger than `limit` is kept, but gets an error.
+    is passed on.
     """
 
     def write(
@@ -113,14 +119,53 @@ def apply_media_plan(
         output = MediaFile(output_root, output_path)
         with output.replacing() as draft:
             tool.write(MediaFile(source_root, file_path), draft, frames)
-            length, size = tool.probe(draft).frames, draft.stored_size()
-        error = f"{size} bytes are over the limit of {limit}" if size > limit else None
-        return {"frames": length, "size": size, "modified": output.modified(), "error": error}
+            found = {"frames": tool.probe(draft).frames, "size": tool.measure(draft)}
+        return found | {"digest": output.digest(), "modified": output.modified()}
 
     arguments = ["source_root", "file_path", "output_path", "first_frame", "end_frame", "error"]
-    fields = "frames bigint, size bigint, modified timestamp"
-    written = plan.withColumn("written", _per_file(write, fields, arguments))
-    return written.select("file_path", "action", "output_path", "written.*")
+    fields = "frames bigint, size bigint, digest string, modified timestamp"
+    return _with_outcome(plan, _per_file(write, fields, arguments))
+
+
+def publish_drafts(drafts: DataFrame, folder: str, output_root: str) -> DataFrame:
+    """Move each `draft` in `folder` to its output_path, and add `modified` and any error.
+
+    An output that has the draft's digest already is left as it is. So a rerun gives no file a new
+    modified time, and a task can be run again although its drafts are gone.
+    """
+
+    def publish(draft: str | None, output_path: str | None, digest: str, error: str | None) -> dict:
+        if output_path is None:
+            return {"error": error}
+        output = MediaFile(output_root, output_path)
+        if output.stored_size() is None or output.digest() != digest:
+            MediaFile(folder, draft).move_to(output)
+        return {"modified": output.modified()}
+
+    arguments = ["draft", "output_path", "digest", "error"]
+    return _with_outcome(drafts, _per_file(publish, "modified timestamp", arguments))
+
+
+def upload_files(files: DataFrame, root: str, target_root: str, clock: Clock) -> DataFrame:
+    """Copy each relative_path from `root`, no sooner than its released_at, and give any error.
+
+    A file that the target has already is left as it is, so a task can be run again.
+    """
+
+    def upload(relative_path: str, released_at: datetime) -> dict:
+        target = MediaFile(target_root, relative_path)
+        clock.wait_until(released_at.timestamp())
+        if target.stored_size() is None:
+            MediaFile(root, relative_path).copy_to(target)
+        return {"relative_path": relative_path}
+
+    outcome = _per_file(upload, "relative_path string", ["relative_path", "released_at"])
+    return files.select("relative_path", outcome["error"].alias("error"))
+
+
+def _with_outcome(rows: DataFrame, outcome: Column) -> DataFrame:
+    others = (name for name in rows.columns if name != "error")
+    return rows.withColumn("outcome", outcome).select(*others, "outcome.*")
 
 
 def _per_file(step: Callable[..., dict], fields: str, arguments: list[str]) -> Column:

@@ -6,11 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandreel.analyses import ANALYSES, AUDIO, VIDEO, Analysis
+from brandreel.analyses import ANALYSES, AUDIO, FILE_ANALYSES, VIDEO, Analysis
 from brandreel.jobs.catalog import merge_changes, rebuild_catalog
 from brandreel.jobs.maintenance import compact_table, write_typed_results
+from brandreel.jobs.organizing import organize_by_path
 from brandreel.operators.answers import across, of_stage
 from brandreel.operators.catalog import CATALOG_COLUMNS, existing_files
+from brandreel.plans import monitoring, views
 from brandreel.runtime import fresh_folder, run_concurrently
 from brandreel.sources.library import open_library
 from brandreel.sources.table import Table
@@ -67,6 +69,23 @@ def unwrap_responses(spark: SparkSession, data_dir: str, output: str | None = No
     return across(typed, lambda rows, _: rows.selectExpr(*columns))
 
 
+def sharded_combined_view(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Shard the tables by path, and give the combined view of videos from joins within shards."""
+    return views.video_combined_view(spark, _sharded(spark, data_dir, output))
+
+
+def sharded_backlog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Shard the tables by path, and give the files that wait for an analysis, shard by shard."""
+    return monitoring.pending_files(spark, _sharded(spark, data_dir, output))
+
+
+def _sharded(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    root, analyses = output or fresh_folder(spark, "sharded"), ANALYSES if output else FILE_ANALYSES
+    return organize_by_path(open_library(spark, data_dir), root, analyses=analyses).root
+
+
 def _rebuild(spark: SparkSession, data_dir: str, output: str | None, stage: str) -> DataFrame:
     warehouse = Warehouse(spark, output or fresh_folder(spark, "warehouse"))
     listing = of_stage(open_library(spark, data_dir).read("stage_files"), stage)

@@ -1,64 +1,129 @@
-"""Listings of media folders. File contents are never read.
+"""Listings of media folders, made by the executors. File contents are never read.
 
 Empty files are left out, and so are paths with a segment that starts with '_' or '.', which is
-where uploads in progress and tool droppings lie.
+where uploads in progress and tool droppings lie. A listing is stored, and so stays as it was taken.
+A root that only Hadoop's connectors can open is listed by Spark's own file index instead, which
+keeps the names on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException, IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from collections.abc import Callable
 
-from brandreel.functions.paths import is_hidden
-from brandreel.sources.filesystem import Location, escape_glob
-from brandreel.sources.table import ANY_FILE_AGE
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from brandreel.functions.measures import named
+from brandreel.functions.paths import folder_of, is_hidden, name_of
+from brandreel.media.files import MediaFile
+from brandreel.operators.skew import lookup_join
+from brandreel.runtime import store_as_table
+from brandreel.sources.filesystem import Location, escape_glob, glob_as_regex
+from brandreel.sources.walk import files_in, top_folder, walk
 
 
-def list_media(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """relative_path, size and last_modified of the files at any depth whose name fits `pattern`."""
-    return _listing(_scan(spark, [escape_glob(root)], pattern), root)
+def list_media(
+    spark: SparkSession, root: str, pattern: str = "*", store_in: str | None = None
+) -> DataFrame:
+    """relative_path, size and last_modified of the files at any depth whose name fits `pattern`.
+
+    A missing `root` is an error, since it would otherwise look as if all files had been deleted.
+    """
+    wanted = F.col("unvisited") | _fits(spark, pattern)
+    return _listing(_walk(spark, root, lambda entries: entries.where(wanted), store_in))
 
 
 def glob_media(spark: SparkSession, folder: str, pattern: str = "*.mp4") -> DataFrame:
     """Like `list_media`, for the files directly in `folder`. No match gives no rows."""
-    try:
-        files = _scan(spark, [f"{escape_glob(folder)}/{pattern}"], pattern)
-    except IllegalArgumentException:
-        # Hadoop cannot expand a pattern in a folder where some name holds a colon.
-        files = _scan(spark, [escape_glob(folder)], pattern)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND" or not Location(spark, folder).exists():
-            raise
-        files = _scan(spark, [], pattern)
-    return _listing(files, folder).where("NOT contains(relative_path, '/')")
-
-
-def stream_media(
-    spark: SparkSession, root: str, max_files_per_batch: int | None = None
+    return list_folders(top_folder(spark), 1, folder, pattern)
+
+
+def list_source(
+    spark: SparkSession, source: str, pattern: str, recursive: bool
+) -> tuple[str, DataFrame]:
+    """The root and the listing of one file, or of a folder's files that fit `pattern`."""
+    location = Location(spark, source)
+    root = _existing(spark, source)
+    if location.is_file():
+        root, name = posixpath.split(root)
+        return root, glob_media(spark, root, escape_glob(name))
+    return root, (list_media if recursive else glob_media)(spark, root, pattern)
+
+
+def list_folders(
+    folders: DataFrame, count: int, root: str, pattern: str = "*", store_in: str | None = None
 ) -> DataFrame:
-    """A stream with one 'INSERT' change for each file that appears below `root`, however old."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _listing(reader.load(escape_glob(root)), root).selectExpr("*", "'INSERT' AS action")
-
-
-def _scan(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILES)
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(paths)
-
-
-def _listing(files: DataFrame, root: str) -> DataFrame:
-    spark = files.sparkSession
-    prefix = Location(spark, root).qualified().rstrip("/") + "/"
-    listed = files.selectExpr(
-        f"substr(path, {len(prefix) + 1}) AS relative_path",
-        "length AS size",
-        "date_trunc('second', modificationTime) AS last_modified",
+    """Like `list_media`, for the files directly in each `folder` of `count` below `root`.
+
+    A folder is '' for the root and otherwise ends in '/'. One that does not exist has no files.
+    """
+    spark = folders.sparkSession
+    root = _existing(spark, root)
+    if MediaFile(root, "").is_reachable():
+        files = files_in(folders, count, root)
+    else:
+        indexed = _indexed(spark, root)
+        files = lookup_join(indexed, folders, ["folder"], "left_semi", lookup_rows=count)
+    return _listing(store_as_table(files.where(_fits(spark, pattern)), store_in))
+
+
+def folder_digests(spark: SparkSession, root: str, store_in: str | None = None) -> DataFrame:
+    """folder, files, bytes and `digest` of every folder that `list_media` finds files in.
+
+    The digest covers the names, sizes and modified times of the files directly in the folder. It is
+    taken in the task that lists them, so only one row per folder is ever shuffled or stored.
+    """
+    return _walk(spark, root, lambda entries: _digests(entries, "unvisited"), store_in)
+
+
+def digests_of(listing: DataFrame) -> DataFrame:
+    """The `folder_digests` of the files in a `listing`."""
+    files = listing.select(
+        *(folder_of("relative_path").alias("folder"), name_of("relative_path").alias("name")),
+        *named(size="size", modified_s="unix_seconds(last_modified)"),
+    )
+    return _digests(files)
+
+
+def _digests(files: DataFrame, *keys: str) -> DataFrame:
+    digest = "count(name) || ':' || hex(bit_xor(xxhash64(name, size, modified_s)))"
+    figures = named(files="count(name)", bytes="sum(size)", digest=digest)
+    return files.groupBy("folder", *keys).agg(*figures)
+
+
+def _walk(spark: SparkSession, root: str, summarize: Callable, store_in: str | None) -> DataFrame:
+    root = _existing(spark, root)
+    if MediaFile(root, "").is_reachable():
+        return walk(spark, root, summarize, store_in)
+    entries = _indexed(spark, root).withColumn("unvisited", F.lit(False))
+    return store_as_table(summarize(entries).drop("unvisited"), store_in)
+
+
+def _existing(spark: SparkSession, root: str) -> str:
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"The folder {root} does not exist.")
+    return location.qualified()
+
+
+def _indexed(spark: SparkSession, root: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    path = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    files = reader.load(escape_glob(root)).where((F.col("length") > 0) & ~is_hidden(path))
+    entries = files.select(
+        *(folder_of(path).alias("folder"), name_of(path).alias("name")),
+        *named(size="length", modified_s="unix_seconds(modificationTime)"),
     )
     # Spark plans a task per 128 MB of media although it reads none of it.
-    tasks = spark.sparkContext.defaultParallelism
-    return listed.where("size > 0").where(~is_hidden("relative_path")).coalesce(tasks)
+    return entries.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _fits(spark: SparkSession, pattern: str) -> Column:
+    return F.rlike("name", F.lit(glob_as_regex(spark, pattern)))
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "folder || name AS relative_path", "size", "timestamp_seconds(modified_s) AS last_modified"
+    )

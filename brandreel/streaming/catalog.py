@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from brandreel.jobs.catalog import append_inserts, record_changes
+from brandreel.jobs.catalog import append_inserts
+from brandreel.jobs.watching import ARRIVALS_SCHEMA, record_arrivals, record_changes
 from brandreel.operators.answers import of_stage
 from brandreel.operators.catalog import first_arrivals, hourly_arrivals, inserted_files
-from brandreel.sources.folders import list_media, stream_media
-from brandreel.sources.table import KeyedTable
+from brandreel.sources.filesystem import Location, escape_glob
+from brandreel.sources.table import STREAM_OPTIONS, KeyedTable
 from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming.running import SYNC_INTERVAL, keep_current, start, ticks
 
@@ -21,26 +22,37 @@ def watch_folder(
     max_files_per_batch: int | None = None,
     interval: str | None = SYNC_INTERVAL,
 ) -> StreamingQuery:
-    """Append to the Parquet table at `path` one insert for each file that arrives below `root`."""
-    changes = stream_media(spark, root, max_files_per_batch)
-    writer = changes.writeStream.format("parquet").option("path", path)
+    """Append to the Parquet table at `path` one insert for each file that arrives below `root`.
+
+    Spark's own file stream would keep every name it has seen on the driver. Here the executors list
+    the tree, and the table itself remembers what was emitted.
+    """
+    writer = ticks(spark).writeStream.foreachBatch(
+        lambda *_: record_arrivals(spark, root, path, max_files_per_batch)
+    )
     return start(writer, f"{path}/_checkpoint", interval)
 
 
+def stream_media(spark: SparkSession, path: str) -> DataFrame:
+    """The inserts that `watch_folder` writes to `path`, as a stream."""
+    Location(spark, path).make_folder()
+    reader = spark.readStream.schema(ARRIVALS_SCHEMA).options(**STREAM_OPTIONS)
+    return reader.parquet(escape_glob(path))
+
+
 def watch_stage(
     warehouse: Warehouse, stage: str, interval: str | None = SYNC_INTERVAL
 ) -> StreamingQuery:
     """List the upload folder of `stage` at every trigger, and record what has changed in it.
 
     Unlike `watch_folder` this also notices replaced, deleted and restored files, and it reports
-    nothing that an imported or rebuilt catalog already has.
+    nothing that an imported or rebuilt catalog already has. While nothing changes, neither the
+    catalog nor the feed is read.
     """
-
-    def compare(*_) -> None:
-        record_changes(warehouse, stage, list_media(warehouse.spark, warehouse.stage_roots[stage]))
-
     warehouse.changes(stage).create_if_absent()
-    writer = ticks(warehouse.spark).writeStream.foreachBatch(compare)
+    writer = ticks(warehouse.spark).writeStream.foreachBatch(
+        lambda *_: record_changes(warehouse, stage)
+    )
     return start(writer, warehouse.checkpoint(f"{stage}_watch"), interval)
 
 

@@ -1,4 +1,4 @@
-"""Models that make up their answers and record their calls, and stops at chosen writes."""
+"""Models that make up their answers and record their calls, a clock, and stops at chosen writes."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from unittest.mock import patch
 from brandreel.analyses import ANALYSES
 from brandreel.models import Model, Models
 from brandreel.operators.transcripts import PROMPT_CLOSING, PROMPT_OPENING
+from brandreel.pacing import Clock
 from brandreel.sources.table import Table
 
 
@@ -50,6 +51,22 @@ class CallLog:
         return sorted(subject for _, subject in self.counts().elements())
 
 
+def simulated_clock(start: float = 0.0) -> Clock:
+    """A clock that moves only by waiting, which takes no time. Each task gets a copy of it."""
+
+    class SimulatedClock(Clock):
+        def __init__(self) -> None:
+            self.time = start
+
+        def now(self) -> float:
+            return self.time
+
+        def wait_until(self, moment: float) -> None:
+            self.time = max(self.time, moment)
+
+    return SimulatedClock()
+
+
 class Stop(Exception):
     """Stands for the death of a job."""
 

@@ -234,10 +234,12 @@ def test_only_files_that_the_job_wrote_are_overwritten_or_left_out(spark, tmp_pa
     assert actions() == expected | {"c.wav": "error", "chunks/c.wav": "skip"}
 
 
-def test_a_chunk_that_comes_out_too_large_is_reported(spark, tmp_path):
+def test_a_chunk_that_comes_out_too_large_is_cut_again(spark, tmp_path):
     root = write_tree(tmp_path, {"a.wav": wav(SAMPLES[:400])})
     outputs = chunk_media(spark, root, pattern="*.wav", limit=200, tool=WavTool()).outputs
-    assert set(rows_of(outputs, "size > 200", "error IS NOT NULL")) == {(True,) * 2, (False,) * 2}
+    assert set(rows_of(outputs, "size > 200", "error IS NOT NULL")) == {(False, False)}
+    chunks = (tmp_path / path for (path,) in rows_of(outputs, "output_path"))
+    assert b"".join(map(samples_of, chunks)) == SAMPLES[:400]
 
 
 def test_recordings_keep_their_pitch_and_are_transcribed_once(spark, warehouse, tmp_path, calls):

@@ -26,7 +26,7 @@ from brandreel.sources.table import KeyedTable, Table
 from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming import analyses, catalog
 from brandreel.streaming.catalog import stage_changes, sync_catalog, watch_folder, watch_stage
-from brandreel.streaming.running import catch_up, finish
+from brandreel.streaming.running import catch_up, finish, start
 from tests.builders import at, change, deliver, frame, listing, results, write_library, write_tree
 from tests.comparison import assert_matches_sql, rows_of
 from tests.fakes import Stop, stopping_at
@@ -159,7 +159,15 @@ def test_a_watched_folder_emits_each_file_once_however_old(spark, tmp_path):
         ("old.mp4", 3, at(-9000), "INSERT"),
         ("x y/b #1%+é", 2, at(0), "INSERT"),
     ]
-    assert len(list(Path(table, "_checkpoint", "commits").glob("[0-9]"))) == 3
+    write = r"regexp_extract(_metadata.file_name, r'part-\d+-(.{36})') AS write"
+    batches = spark.read.parquet(table).selectExpr(write).groupBy("write").count()
+    assert rows_of(batches, "count") == [(1,), (1,), (2,)]
+
+    counts = []
+    writer = catalog.stream_media(spark, table).writeStream
+    writer = writer.foreachBatch(lambda rows, _: counts.append(rows.count()))
+    finish(start(writer, str(tmp_path / "checkpoint"), None))
+    assert counts == [4]
 
 
 def test_a_running_analysis_goes_on_across_a_rebuild(spark, warehouse, calls):
