@@ -11,16 +11,19 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandreel.analyses import ANALYSES, FILE_ANALYSES, MENTIONS, STAGES, Analysis
+from brandreel.analyses import ANALYSES, FILE_ANALYSES, SENTIMENT, STAGES, Analysis
 from brandreel.jobs import (
     catalog,
     cycle,
     enrichment,
     maintenance,
+    organizing,
     preparation,
     recordings,
+    recutting,
     redo,
     reporting,
+    uploading,
 )
 from brandreel.limits import MAX_COMPLETION_BYTES, MAX_TRANSCRIPTION_SECONDS, MIB
 from brandreel.media.ffmpeg import FfmpegTool
@@ -41,6 +44,7 @@ from brandreel.runtime import build_session
 from brandreel.sources.folders import list_media
 from brandreel.sources.library import Library, open_library
 from brandreel.sources.warehouse import Warehouse
+from brandreel.streaming import reports
 from brandreel.streaming.analyses import stream_arrivals_to_results, stream_independently
 from brandreel.streaming.catalog import stage_changes, watch_stage
 from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish
@@ -89,6 +93,25 @@ def _chunk(spark: SparkSession, options: Options) -> None:
         prepared.manifest().write.parquet(options.manifest)
 
 
+def _upload(spark: SparkSession, options: Options) -> None:
+    """Copy prepared media to a stage folder at a set pace, and catalog each file."""
+    stages = list(_required_stage_roots(options))
+    if len(stages) > 1:
+        raise SystemExit("Name only the stage folder to upload to.")
+    warehouse, settings = _warehouse(spark, options), (options.pattern, options.interval)
+    report = uploading.upload_media(warehouse, stages[0], options.source, *settings)
+    report.where("error IS NOT NULL").select("file_path", "error").show(truncate=False)
+    report.groupBy("is_staged").count().show()
+
+
+def _recut(spark: SparkSession, options: Options) -> None:
+    """Cut the staged files that are too large for the model, and catalog the pieces."""
+    warehouse, limit = _warehouse(spark, options), round(options.max_mib * MIB)
+    for stage in _required_stage_roots(options):
+        pieces = recutting.recut_oversized(warehouse, stage, _TOOLS[options.tool](), limit)
+        pieces.select("file_path", "output_path", "size", "error").show(truncate=False)
+
+
 def _load(spark: SparkSession, options: Options) -> None:
     """Catalog the stage folders, run every analysis and publish the views."""
     warehouse = _warehouse(spark, options)
@@ -101,19 +124,21 @@ def _import(spark: SparkSession, options: Options) -> None:
     catalog.import_library(_warehouse(spark, options), Library(spark, options.exported))
 
 
+def _organize(spark: SparkSession, options: Options) -> None:
+    """Copy a library into a new warehouse whose tables are sharded by file path."""
+    library = open_library(spark, options.library)
+    organizing.organize_by_path(library, options.output, options.shards, _stage_roots(options))
+
+
 def _analyze(spark: SparkSession, options: Options) -> None:
     """Send the cataloged files that have no result yet to the models."""
     warehouse = _warehouse(spark, options)
-    if options.only is None:
-        cycle.run_cycle(warehouse, options.models)
-        return
-    analysis = _ANALYSES[options.only]
-    model = options.models.for_analysis(analysis)
-    for stage in analysis.stages:
-        if analysis is MENTIONS:
-            enrichment.extract_mentions(warehouse, model, stage)
-        else:
-            enrichment.analyze_files(warehouse, analysis, model, stage)
+    cycles = cycle.cycles_until_done(
+        warehouse, options.models, stop_before=lambda it: options.only not in (None, it.name)
+    )
+    for _ in cycles:
+        if not options.until_done:
+            break
 
 
 def _drain(spark: SparkSession, options: Options) -> None:
@@ -184,6 +209,15 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
     reporting.refresh_dashboard(open_library(spark, options.library), options.output)
 
 
+def _figures(spark: SparkSession, options: Options) -> None:
+    """Keep the brand figures right while sentiment answers are added, replaced and purged."""
+    sentiment = _warehouse(spark, options).results(SENTIMENT)
+    counts = reports.brand_counts_table(spark, options.output)
+    interval = None if options.once else options.interval
+    finish(reports.maintain_brand_figures(sentiment, counts, interval))
+    reports.brand_figures(counts).where("top_rank > 0").orderBy("top_rank").show(truncate=False)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Show the first rows of a ready-made query, or write all of them as Parquet."""
     result = named_queries()[options.name](spark, options.library)
@@ -248,13 +282,27 @@ def _parser() -> argparse.ArgumentParser:
     option("--tool", choices=_TOOLS, default="ffmpeg")
     option("--recursive", action="store_true")
 
+    option = command(_upload, warehouse, stages)
+    option("source", help="a media file or a folder")
+    option("--pattern", default="*.mp4")
+    option("--interval", type=float, default=uploading.UPLOAD_INTERVAL_S, help="in seconds")
+
+    option = command(_recut, warehouse, stages)
+    option("--max-mib", type=float, default=MAX_COMPLETION_BYTES / MIB)
+    option("--tool", choices=_TOOLS, default="ffmpeg")
+
     option = command(_load, warehouse, models, stages)
     option("--database", help="database in which to keep the views")
 
     option = command(_import, warehouse, stages)
     option("exported", help="folder of exported Parquet tables")
 
+    option = command(_organize, library, stages)
+    option("output", help="folder for the new warehouse")
+    option("--shards", type=int, default=organizing.SHARDS)
+
     option = command(_analyze, warehouse, models)
+    option("--until-done", action="store_true", help="come back for files that an outage left")
     option("--only", choices=_ANALYSES, help="run this analysis alone")
 
     option = command(_drain, warehouse, models)
@@ -280,6 +328,11 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_dashboard, library)
     option("output", help="folder for the dashboard's tables")
 
+    option = command(_figures, warehouse)
+    option("output", help="folder for the figures")
+    option("--interval", default=ANALYSIS_INTERVAL)
+    option("--once", action="store_true", help="catch up, show the top brands and end")
+
     option = command(_query, library)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     option("--output", help="a folder that does not exist yet")

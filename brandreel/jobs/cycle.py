@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from brandreel.analyses import FILE_ANALYSES, MENTIONS, STAGES, TRANSCRIPTION, Analysis
+from brandreel.jobs.calling import RunReport, runs_until_done
 from brandreel.jobs.catalog import rebuild_catalog
-from brandreel.jobs.enrichment import Arrivals, RunReport, analyze_files, extract_mentions
+from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions
 from brandreel.jobs.reporting import publish_views
 from brandreel.models import Models
 from brandreel.runtime import run_concurrently
@@ -65,6 +66,21 @@ def run_cycle(
     return reports
 
 
+def cycles_until_done(
+    warehouse: Warehouse,
+    models: Models,
+    arrivals: Mapping[str, Arrivals] | None = None,
+    stop_before: Callable[[Analysis], bool] = lambda analysis: False,
+) -> Iterator[Sequence[RunReport]]:
+    """The reports of one `run_cycle` after another, until passing faults leave no file pending.
+
+    An analysis whose service is down ends its run early while the others go on, and is tried again
+    in the next cycle. The media model's pacing gives the pause between cycles and their number.
+    """
+    cycle = partial(run_cycle, warehouse, models, arrivals, stop_before)
+    return runs_until_done(cycle, models.media.pacing)
+
+
 def initial_load(
     warehouse: Warehouse,
     listings: Mapping[str, DataFrame],

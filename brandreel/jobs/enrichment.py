@@ -2,45 +2,34 @@
 
 Model calls are what a library costs, so a file that has any row, even a failed one, is never sent
 again. The result tables themselves are the only record of progress, which is why every job here
-can be stopped anywhere and simply be started again.
+can be stopped anywhere and simply be started again. A fault that may pass gives no row, so its file
+stays pending.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brandreel.analyses import MENTIONS, TRANSCRIPTION, VIDEO, Analysis
 from brandreel.functions.measures import named
+from brandreel.jobs.calling import RunReport, append_answers
 from brandreel.models import Model
+from brandreel.operators import long_texts
 from brandreel.operators.answers import parse_answers
 from brandreel.operators.catalog import first_uploads
-from brandreel.operators.inference import model_function, no_file, spread_calls
+from brandreel.operators.inference import no_file
 from brandreel.operators.ranking import with_position
-from brandreel.operators.skew import fits_broadcast
+from brandreel.operators.skew import fits_broadcast, lookup_join
 from brandreel.operators.transcripts import mention_prompt, pending_transcripts
 from brandreel.runtime import materialize_counted, store_as_table
 from brandreel.sources.table import Table
 from brandreel.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class RunReport:
-    """How many rows one run of one analysis appended, and how many of those hold an error."""
-
-    analysis: str
-    stage: str
-    run_at: datetime
-    appended: int = 0
-    failed: int = 0
-
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -81,21 +70,27 @@ def analyze_files(
     return ask_about_files(table, analysis, stage, model, pending, count)
 
 
-def extract_mentions(warehouse: Warehouse, model: Model, stage: str) -> RunReport:
+def extract_mentions(
+    warehouse: Warehouse, model: Model, stage: str, among: Arrivals | None = None
+) -> RunReport:
     """Ask the text model about each file's earliest successful transcript that is not analysed yet.
 
-    Every stored transcript counts, whoever wrote it and whenever. The new row keeps the
-    transcript's stamp, and a transcript without text gets an empty row and no call.
+    Every stored transcript counts, whoever wrote it and whenever, unless the run is only `among`
+    some files. The new row keeps the transcript's stamp, and a transcript without text gets an
+    empty row and no call.
     """
-    transcripts, mentions = (warehouse.results(each, stage) for each in (TRANSCRIPTION, MENTIONS))
+    table = warehouse.results(MENTIONS, stage)
+    transcripts, mentions = warehouse.results(TRANSCRIPTION, stage).read(), table.read()
+    if among is not None:
+        transcripts, mentions = _recent(transcripts, mentions, among), among.narrow(mentions)
     earliest = f"min(struct(transcribed_at, {TRANSCRIPTION.document}, file_name, transcript))"
     pending, count = materialize_counted(
-        pending_transcripts(transcripts.read(), mentions.read())
+        pending_transcripts(transcripts, mentions)
         .groupBy("file_path")
         .agg(*named(first=earliest))
         .selectExpr("file_path", "first.file_name", "first.transcript", "first.transcribed_at")
     )
-    return ask_about_transcripts(mentions, stage, model, pending, count)
+    return ask_about_transcripts(table, stage, model, pending, count)
 
 
 def drain_backlog(
@@ -109,7 +104,7 @@ def drain_backlog(
     """Like `analyze_files`, oldest files first, storing each batch before the next one begins.
 
     A stop then loses the calls of one batch at most. Without a `batch_size`, the backlog is split
-    into `batches` of equal size.
+    into `batches` of equal size. An outage ends the job with the batch that meets it.
     """
     pending, count = materialize_counted(_pending_files(warehouse, analysis, stage))
     size = batch_size or max(math.ceil(count / batches), 1)
@@ -120,6 +115,8 @@ def drain_backlog(
         batch = queue.where(f"place > {done} AND place <= {done + size}")
         taken = min(size, count - done)
         reports.append(ask_about_files(table, analysis, stage, model, batch, taken))
+        if reports[-1].outage:
+            break
     return reports
 
 
@@ -130,15 +127,56 @@ def ask_about_files(
     if analysis is MENTIONS:
         raise ValueError("Mentions come from transcripts and not from files; see extract_mentions.")
     handle = F.expr(f"struct({stage}_file.*, file_name AS name, file_size_bytes AS size)")
-    return _ask(table, analysis, stage, model, files, count, F.lit(analysis.prompt), handle)
+    question = (F.lit(analysis.prompt), handle)
+    return append_answers(table, analysis, stage, model, files, count, question)
 
 
 def ask_about_transcripts(
     table: Table, stage: str, model: Model, transcripts: DataFrame, count: int
 ) -> RunReport:
     """Append to `table` the mentions that the model finds in each of the `count` transcripts."""
-    prompt = mention_prompt("transcript")
-    return _ask(table, MENTIONS, stage, model, transcripts, count, prompt, no_file())
+    if count and model.text_limit:
+        return _ask_in_parts(table, stage, model, transcripts, count)
+    question = (mention_prompt("transcript"), no_file())
+    return append_answers(table, MENTIONS, stage, model, transcripts, count, question)
+
+
+def _ask_in_parts(
+    table: Table, stage: str, model: Model, transcripts: DataFrame, count: int
+) -> RunReport:
+    """Ask about every part on its own, so that all tasks share even a single long transcript.
+
+    The answers are staged, and a file gets its row once all of its parts have one. So after a stop
+    or an outage, only the parts that are still missing are paid for.
+    """
+    staging = table.staging("parts", f"{MENTIONS.schema}, {long_texts.PART_COLUMNS}")
+    texts, keys = long_texts.with_cut(transcripts, model.text_limit), list(long_texts.PART_KEYS)
+
+    def staged() -> DataFrame:
+        cuts = texts.select(*keys[:2])
+        return lookup_join(staging.read(), cuts, cuts.columns, "left_semi", lookup_rows=count)
+
+    parts = long_texts.cut_transcripts(texts, model.text_limit)
+    due = materialize_counted(parts.join(staged().select(*keys), keys, "left_anti"))
+    question = (long_texts.part_prompt("transcript"), no_file())
+    asked = append_answers(staging, long_texts.PART_MENTIONS, stage, model, *due, question, keys)
+
+    merged, counts = long_texts.merge_answers(staged()), Observation()
+    checked = parse_answers(merged, MENTIONS.document, "struct<>")
+    table.append(checked.observe(counts, *named(appended="count(*)", failed="count(error)")))
+    return replace(asked, **counts.get, deferred=count - counts.get["appended"])
+
+
+def _recent(transcripts: DataFrame, mentions: DataFrame, among: Arrivals) -> DataFrame:
+    """The transcripts of some files, from just the Parquet files new enough to hold a pending one.
+
+    Finding those reads only paths, which spares a frequent run the texts of the whole table.
+    """
+    written = "unix_micros(_metadata.file_modification_time)"
+    own = among.narrow(transcripts.selectExpr("file_path", f"{written} AS written"))
+    pending = own.join(among.narrow(mentions), "file_path", "left_anti")
+    [since] = pending.selectExpr("min(written)").first()
+    return among.narrow(transcripts.where("false" if since is None else f"{written} >= {since}"))
 
 
 def _pending_files(
@@ -150,36 +188,3 @@ def _pending_files(
     else:
         files, done = arrivals.files, arrivals.narrow(done)
     return files.join(done.distinct(), "file_path", "left_anti")
-
-
-def _ask(
-    table: Table,
-    analysis: Analysis,
-    stage: str,
-    model: Model,
-    rows: DataFrame,
-    count: int,
-    prompt: Column,
-    handle: Column,
-) -> RunReport:
-    """Make one call for each of the `count` rows and append the answers, all in a single action."""
-    run_at = datetime.now(UTC)
-    if not count:
-        table.create_if_absent()
-        return RunReport(analysis.name, stage, run_at)
-    added = {
-        "stage": F.lit(stage),
-        analysis.document: model_function(model, analysis.shape)(prompt, handle),
-    }
-    if analysis.stamp not in rows.columns:
-        added[analysis.stamp] = F.lit(run_at)
-    answers = spread_calls(rows, count, model).withColumns(added)
-    counts = Observation()
-    table.append(
-        parse_answers(answers, analysis.document, "struct<>").observe(
-            counts, *named(appended="count(*)", failed="count(error)")
-        )
-    )
-    report = RunReport(analysis.name, stage, run_at, **counts.get)
-    log.info("%s %s: %d appended, %d failed", stage, analysis.name, report.appended, report.failed)
-    return report

@@ -2,7 +2,8 @@
 
 New answers are first appended to a staging table, and then swapped in for the old rows in one step.
 A job that is stopped in between leaves the old rows in force, and its rerun finds the staged
-answers and does not pay for them again.
+answers and does not pay for them again. The same holds if some calls keep failing temporarily,
+which raises `ModelUnavailable`.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from brandreel.analyses import FILE_ANALYSES, MENTIONS, TRANSCRIPTION, VIDEO, Analysis
 from brandreel.functions.measures import named
+from brandreel.jobs.calling import ModelUnavailable, RunReport
 from brandreel.jobs.enrichment import ask_about_files, ask_about_transcripts
+from brandreel.jobs.rewriting import rewrite_files
 from brandreel.models import Model, Models
 from brandreel.operators.answers import of_stage, parse_answers, select_answers
 from brandreel.operators.catalog import catalog_rows, first_uploads
@@ -45,7 +48,7 @@ def retry_failed(
     listed = _listed_files(warehouse, stage, listing)
     files, count = materialize_counted(listed.join(only_failed, "file_path"))
     if count:
-        _swap(table, files, count, _stage_answers(table, analysis, stage, model, files))
+        rewrite_files(table, files, count, _stage_answers(table, analysis, stage, model, files))
     outcomes = _outcomes(table, analysis, files, count)
     return outcomes.selectExpr("file_path", "replaced_rows", "outcome = 'failed' AS failed")
 
@@ -72,7 +75,7 @@ def reanalyze_replaced(warehouse: Warehouse, existing: DataFrame, models: Models
             # The old transcripts go last, since they are how a rerun finds these files.
             if analysis is TRANSCRIPTION:
                 reports.append(_redo_mentions(warehouse, stage, models.text, answers))
-            _swap(table, files, count, answers)
+            rewrite_files(table, files, count, answers)
         reports.append(_outcomes(table, analysis, files, count))
         return reduce(DataFrame.union, reports).selectExpr(f"'{stage}' AS stage", "*")
 
@@ -91,7 +94,7 @@ def _stage_answers(
     schema = ", ".join(f"{name} {kind}" for name, kind in (analysis.columns | _VERSION).items())
     staging = table.staging(analysis.name, schema)
     pending, count = materialize_counted(files.join(staging.read(), list(_VERSION), "left_anti"))
-    ask_about_files(staging, analysis, stage, model, pending, count)
+    _require_all(ask_about_files(staging, analysis, stage, model, pending, count))
     return staging.read().join(files, list(_VERSION), "left_semi").select(*analysis.columns)
 
 
@@ -102,19 +105,18 @@ def _redo_mentions(
     table, keys = warehouse.results(MENTIONS, stage), ["file_path", "transcribed_at"]
     staging = warehouse.results(TRANSCRIPTION, stage).staging(MENTIONS.name, MENTIONS.schema)
     unanswered = successful_transcripts(transcripts.join(staging.read(), keys, "left_anti"))
-    ask_about_transcripts(staging, stage, model, *materialize_counted(unanswered))
+    _require_all(ask_about_transcripts(staging, stage, model, *materialize_counted(unanswered)))
 
     stored = table.read().groupBy("file_path").agg(*named(replaced_rows="count(*)"))
     counted = transcripts.select("file_path").join(stored, "file_path", "left")
     files, count = materialize_counted(counted.fillna(0, "replaced_rows"))
-    _swap(table, files, count, staging.read().join(transcripts, keys, "left_semi"))
+    rewrite_files(table, files, count, staging.read().join(transcripts, keys, "left_semi"))
     return _outcomes(table, MENTIONS, files, count)
 
 
-def _swap(table: Table, files: DataFrame, count: int, answers: DataFrame) -> None:
-    paths = files.select("file_path")
-    others = lookup_join(table.read(), paths, ["file_path"], "left_anti", lookup_rows=count)
-    table.replace(others.unionByName(answers))
+def _require_all(report: RunReport) -> None:
+    if report.deferred:
+        raise ModelUnavailable([report])
 
 
 def _outcomes(table: Table, analysis: Analysis, files: DataFrame, count: int) -> DataFrame:

@@ -10,16 +10,21 @@ from typing import Any
 
 from brandreel.analyses import MENTIONS, TRANSCRIPTION, Analysis
 from brandreel.media.files import MediaFile
+from brandreel.pacing import Pacing
 
 
 @dataclass(frozen=True)
 class Request:
-    """One question to a model: a prompt, the JSON Schema of the answer, and a file if any."""
+    """One question to a model: a prompt, the JSON Schema of the answer, and a file if any.
+
+    `attempt` counts the calls about it within one run, from 1.
+    """
 
     prompt: str
     schema: Mapping[str, Any]
     file: MediaFile | None = None
     options: Mapping[str, Any] = field(default_factory=dict)
+    attempt: int = 1
 
     @property
     def idempotency_key(self) -> str:
@@ -30,6 +35,26 @@ class Request:
         return hashlib.sha256(text.encode()).hexdigest()
 
 
+@dataclass(frozen=True)
+class TextLimit:
+    """The most code points of a transcript that one call takes, and how many two parts share.
+
+    A quarter of the `overlap` is the `lead` of context before the first mention that a part may
+    report. The rest has to be longer than any brand name.
+    """
+
+    max_chars: int
+    overlap: int = 400
+
+    def __post_init__(self) -> None:
+        if not 4 <= self.overlap <= self.max_chars // 2:
+            raise ValueError("The overlap must be from 4 code points to half of the limit.")
+
+    @property
+    def lead(self) -> int:
+        return self.overlap // 4
+
+
 @dataclass(frozen=True)
 class Model:
     """A callable that answers requests on the executors, and how hard to work it.
@@ -37,12 +62,17 @@ class Model:
     `answer` must be picklable. It returns a mapping or JSON text, and raises to fail one request.
     `options` are passed along in every request. Each task keeps `threads` calls in flight and
     makes about `calls_per_task` at most, which is what the loss of one task can cost.
+
+    `pacing` limits the rate of calls, and says what follows a `TemporaryError`. A text model with
+    a `text_limit` gets longer transcripts in overlapping parts.
     """
 
     answer: Callable[[Request], Mapping[str, Any] | str]
     options: Mapping[str, Any] = field(default_factory=dict)
     threads: int = 1
     calls_per_task: int = 1000
+    pacing: Pacing = Pacing()
+    text_limit: TextLimit | None = None
 
 
 @dataclass(frozen=True)

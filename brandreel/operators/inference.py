@@ -5,44 +5,78 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from brandreel.analyses import TRANSCRIPTION
 from brandreel.media.files import MediaFile
 from brandreel.models import Model, Request
 from brandreel.operators.answers import parse_answers
 from brandreel.operators.partitioning import task_count
+from brandreel.pacing import Outcome, PacedCaller
 from brandreel.shapes import Record
 
+_OUTCOME = pa.struct(
+    {"document": pa.string(), "calls": pa.int32(), "deferred": pa.bool_(), "given_up": pa.bool_()}
+)
+_NOT_ASKED = Outcome(None, None, calls=0, deferred=False)
 
-def model_function(model: Model, shape: Record) -> Callable[[Column, Column], Column]:
+
+def model_function(
+    model: Model, shape: Record, tasks: int = 1
+) -> Callable[[Column, Column], Column]:
     """A column function of a prompt and a file handle that gives the answer as a stored document.
 
     The handle is a struct of `MediaFile`'s fields, or null for a question about text alone. A null
-    prompt makes no call and gives a null document.
+    prompt makes no call and gives a null document. A document that took several calls says how
+    many `calls`. The model's rate holds if no more than so many `tasks` use the function.
+    """
+    return _calls(model, shape, tasks, lambda outcome: outcome["document"], pa.string())
+
+
+def model_outcomes(model: Model, shape: Record, tasks: int) -> Callable[[Column, Column], Column]:
+    """Like `model_function`, giving a struct of the `document` and the number of its `calls`.
+
+    It also says whether the question was `deferred`, so that the document holds only a passing
+    error, and whether its task had `given_up` on the service by then.
     """
+    return _calls(model, shape, tasks, lambda outcome: outcome, _OUTCOME)
+
+
+def _calls(
+    model: Model, shape: Record, tasks: int, pick: Callable[[dict], object], result: pa.DataType
+) -> Callable[[Column, Column], Column]:
     schema, as_json = shape.json_schema(), json.JSONEncoder(allow_nan=False).encode
 
-    def ask(prompt: str | None, handle: dict | None) -> str | None:
-        if prompt is None:
-            return None
-        request = Request(prompt, schema, handle and MediaFile(**handle), model.options)
-        try:
-            return as_json({"value": model.answer(request), "error": None})
-        except Exception as error:
-            return as_json({"value": None, "error": f"{type(error).__name__}: {error}"})
+    def ask(caller: PacedCaller, prompt: str | None, handle: dict | None) -> object:
+        def document(attempt: int, value: object, error: str | None = None) -> str:
+            counted = {"calls": attempt} if attempt > 1 else {}
+            return as_json({"value": value, "error": error, **counted})
+
+        def answer(attempt: int) -> str:
+            file = handle and MediaFile(**handle)
+            request = Request(prompt, schema, file, model.options, attempt)
+            return document(attempt, model.answer(request))
+
+        text, error, calls, deferred = _NOT_ASKED if prompt is None else caller.call(answer)
+        if error is not None:
+            text = document(calls, None, f"{type(error).__name__}: {error}")
+        return pick(dict(zip(_OUTCOME.names, (text, calls, deferred, caller.has_given_up))))
 
     def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        own = partial(ask, PacedCaller(model.pacing, TaskContext.get().partitionId(), tasks))
         with ThreadPoolExecutor(model.threads) as pool:
             each = pool.map if model.threads > 1 else map
             for prompts, handles in batches:
-                yield pa.array(each(ask, prompts.to_pylist(), handles.to_pylist()), pa.string())
+                yield pa.array(each(own, prompts.to_pylist(), handles.to_pylist()), result)
 
     # Spark may evaluate a deterministic function again for every use of its result.
-    return F.arrow_udf(call_model, "string").asNondeterministic()
+    return F.arrow_udf(call_model, from_arrow_type(result)).asNondeterministic()
 
 
 def no_file() -> Column:
@@ -55,8 +89,11 @@ def spread_calls(files: DataFrame, count: int, model: Model) -> DataFrame:
 
     By their size alone, which is all that Spark sees, a million handles would fit in one task.
     """
-    tasks = task_count(files.sparkSession, count, model.calls_per_task)
-    return files.repartition(tasks, "file_path")
+    return files.repartition(call_tasks(files.sparkSession, count, model), "file_path")
+
+
+def call_tasks(spark: SparkSession, count: int, model: Model) -> int:
+    return task_count(spark, count, model.calls_per_task)
 
 
 def complete_media(
@@ -64,15 +101,15 @@ def complete_media(
 ) -> DataFrame:
     """`rows` with the document, typed payload and error of one call about the file in `handle`.
 
-    Calls run in the partitions that `rows` has; `spread_calls` sizes those. Every action on the
-    result makes the calls again, so store it before using it twice.
+    Calls run in the partitions that `rows` has, which `spread_calls` sizes, or under a rate limit
+    in one per core. Every action on the result makes the calls again, so store it to use it twice.
     """
-    return _with_answer(rows, model_function(model, shape)(F.lit(prompt), F.col(handle)), shape)
+    return _with_answer(rows, F.lit(prompt), F.col(handle), shape, model)
 
 
 def complete_text(rows: DataFrame, prompt: str, shape: Record, model: Model) -> DataFrame:
     """Like `complete_media`, with each row's own prompt from the column `prompt` and no file."""
-    return _with_answer(rows, model_function(model, shape)(F.col(prompt), no_file()), shape)
+    return _with_answer(rows, F.col(prompt), no_file(), shape, model)
 
 
 def transcribe(rows: DataFrame, handle: str, model: Model) -> DataFrame:
@@ -80,6 +117,11 @@ def transcribe(rows: DataFrame, handle: str, model: Model) -> DataFrame:
     return complete_media(rows, handle, TRANSCRIPTION.prompt, TRANSCRIPTION.shape, model)
 
 
-def _with_answer(rows: DataFrame, document: Column, shape: Record) -> DataFrame:
-    answered = rows.withColumn("document", document)
+def _with_answer(
+    rows: DataFrame, prompt: Column, handle: Column, shape: Record, model: Model
+) -> DataFrame:
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    if model.pacing.is_limited:
+        rows = rows.repartition(tasks)
+    answered = rows.withColumn("document", model_function(model, shape, tasks)(prompt, handle))
     return parse_answers(answered, "document", shape.sql_type).drop("layout")

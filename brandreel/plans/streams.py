@@ -7,15 +7,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandreel.analyses import AUDIO, COMPLIANCE, MODERATION, SENTIMENT, VIDEO, Analysis
+from brandreel.analyses import (
+    AUDIO,
+    COMPLIANCE,
+    MENTIONS,
+    MODERATION,
+    SENTIMENT,
+    TRANSCRIPTION,
+    VIDEO,
+    Analysis,
+)
+from brandreel.functions.measures import named
 from brandreel.jobs.catalog import import_library
 from brandreel.operators.catalog import CATALOG_COLUMNS
 from brandreel.operators.partitioning import spread_narrow_scan
 from brandreel.runtime import fresh_folder
+from brandreel.sources.filesystem import escape_glob
 from brandreel.sources.library import open_library
 from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming import catalog, reports
-from brandreel.streaming.running import finish
+from brandreel.streaming.running import finish, start
+from brandreel.streaming.waiting import waiting_files
 
 
 def sync_video_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,6 +78,20 @@ def stream_release_decisions(
     return table.read()
 
 
+def stream_waiting_transcripts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The files whose transcript still waits for mentions, each with its latest `reminder`."""
+    path = output or fresh_folder(spark, "waiting")
+    due = waiting_files(*(_results(spark, data_dir, it, path) for it in (TRANSCRIPTION, MENTIONS)))
+    writer = due.writeStream.format("parquet").option("path", f"{path}/rows")
+    finish(start(writer, f"{path}/checkpoint", interval=None))
+    logged = spark.read.schema(due.schema).parquet(escape_glob(f"{path}/rows"))
+    answered = open_library(spark, data_dir).results(MENTIONS).select("stage", "file_path")
+    latest = logged.groupBy(*answered.columns).agg(*named(reminder="max(reminder)"))
+    return latest.join(answered.distinct(), answered.columns, "left_anti")
+
+
 def _results(spark: SparkSession, data_dir: str, analysis: Analysis, state: str) -> DataFrame:
     library = open_library(spark, data_dir)
     return spread_narrow_scan(library.stream_results(analysis, state), library.results(analysis))

@@ -2,27 +2,33 @@
 
 Every write of a batch checks the whole batch against its own table. A batch that is replayed after
 a stop between two writes therefore completes the missing ones and repeats no stored call. The
-streams that follow a catalog run at every trigger, and go on when it is rebuilt under them.
+streams that follow a catalog run at every trigger, and go on when it is rebuilt under them. A batch
+that meets an outage waits for it to pass, or else fails and is replayed by the next start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from brandreel.analyses import TRANSCRIPTION, VIDEO, VIDEO_ANALYSES, Analysis
+from brandreel.analyses import MENTIONS, TRANSCRIPTION, VIDEO, VIDEO_ANALYSES, Analysis
+from brandreel.jobs.calling import RunReport, runs_until_done
 from brandreel.jobs.catalog import append_inserts
-from brandreel.jobs.cycle import run_cycle
+from brandreel.jobs.cycle import cycles_until_done
 from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions
 from brandreel.models import Model, Models
 from brandreel.operators.answers import of_stage
 from brandreel.operators.catalog import inserted_files
+from brandreel.runtime import materialize, materialize_counted
 from brandreel.sources.filesystem import Location
+from brandreel.sources.table import Table
 from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming.catalog import sync_catalog
 from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish, start, ticks
+from brandreel.streaming.waiting import FIRST_REMINDER_S, waiting_files
 
 
 def stream_analysis(
@@ -33,26 +39,57 @@ def stream_analysis(
     stage: str = VIDEO,
 ) -> StreamingQuery:
     """Keep one analysis of files current. It can be paused and resumed apart from the others."""
+    catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_{analysis.name}")
 
-    def handle(arrivals: Arrivals | None) -> None:
-        analyze_files(warehouse, analysis, model, stage, arrivals)
+    def analyze(arrivals: Arrivals | None) -> None:
+        _until_done(partial(analyze_files, warehouse, analysis, model, stage, arrivals), model)
 
-    return _follow_catalog(warehouse, stage, analysis, handle, interval)
+    rows = catalog.stream_generations().unionByName(ticks(warehouse.spark), True)
+    writer = rows.writeStream.foreachBatch(
+        lambda batch, _: _hand_over(catalog, batch, checkpoint, analyze)
+    )
+    return start(writer, checkpoint, interval)
 
 
 def stream_transcript_mentions(
-    warehouse: Warehouse, stage: str, models: Models, interval: str | None = ANALYSIS_INTERVAL
+    warehouse: Warehouse,
+    stage: str,
+    models: Models,
+    interval: str | None = ANALYSIS_INTERVAL,
+    first_reminder_s: float = FIRST_REMINDER_S,
 ) -> StreamingQuery:
     """Transcribe the files that arrive in a catalog, then analyse the stored transcripts.
 
-    Every run covers all transcripts that lack mentions, whether or not any file has arrived.
+    All transcripts that lack mentions are covered, whoever wrote them and whether or not any file
+    has arrived. Both tables are compared whole only at the start and after either was rewritten. In
+    between, the stream's state knows the `waiting_files`, and a run without any reads neither.
     """
-
-    def handle(arrivals: Arrivals | None) -> None:
-        analyze_files(warehouse, TRANSCRIPTION, models.speech, stage, arrivals)
-        extract_mentions(warehouse, models.text, stage)
-
-    return _follow_catalog(warehouse, stage, TRANSCRIPTION, handle, interval)
+    catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_spoken")
+    tables = [warehouse.results(analysis, stage) for analysis in (TRANSCRIPTION, MENTIONS)]
+
+    def analyze(waiting: DataFrame, arrivals: Arrivals | None) -> None:
+        job = partial(analyze_files, warehouse, TRANSCRIPTION, models.speech, stage, arrivals)
+        _until_done(job, models.speech)
+        generations = "-".join(str(table.generation()) for table in tables)
+        swept = Location(warehouse.spark, f"{checkpoint}/swept/{generations}")
+        if arrivals is None or not swept.exists():
+            if not extract_mentions(warehouse, models.text, stage).deferred:
+                swept.make_folder()
+            return
+        paths = waiting.union(arrivals.files.select("file_path")).distinct()
+        if (due := Arrivals(*materialize_counted(paths))).count:
+            extract_mentions(warehouse, models.text, stage, due)
+
+    def run(batch: DataFrame, _: int) -> None:
+        # The state moves on with each pass over a batch, so there must be only one.
+        rows = materialize(batch)
+        waiting = rows.where("reminder IS NOT NULL").select("file_path")
+        _hand_over(catalog, rows.drop("stage", "reminder"), checkpoint, partial(analyze, waiting))
+
+    appended = (table.stream_generations(only_appended=True) for table in tables)
+    due_files = waiting_files(*appended, first_reminder_s)
+    rows = due_files.unionByName(catalog.stream_generations(), allowMissingColumns=True)
+    return start(rows.writeStream.foreachBatch(run), checkpoint, interval)
 
 
 def stream_independently(
@@ -90,32 +127,28 @@ def stream_arrivals_to_results(
     def handle(inserts: DataFrame, _: int) -> None:
         cataloged = append_inserts(warehouse, stage, inserts)
         if cataloged is not None:
-            run_cycle(warehouse, models, {stage: Arrivals.of(cataloged)})
+            list(cycles_until_done(warehouse, models, {stage: Arrivals.of(cataloged)}))
 
     writer = inserted_files(of_stage(changes, stage)).writeStream.foreachBatch(handle)
     return start(writer, warehouse.checkpoint(f"{stage}_arrivals"), interval)
 
 
-def _follow_catalog(
-    warehouse: Warehouse,
-    stage: str,
-    analysis: Analysis,
-    handle: Callable[[Arrivals | None], None],
-    interval: str | None,
-) -> StreamingQuery:
-    """Hand over each generation of the catalog once as a whole, and after that its new rows."""
-    catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_{analysis.name}")
-
-    def run(rows: DataFrame, _: int) -> None:
-        generation = catalog.generation()
-        if generation is None:
-            raise RuntimeError(f"The catalog at {catalog.path} is gone.")
-        covered = Location(warehouse.spark, f"{checkpoint}/covered/{generation}")
-        if covered.exists():
-            handle(Arrivals.of(rows.where(f"generation = {generation}")))
-        else:
-            handle(None)
-            covered.create("")
-
-    rows = catalog.stream_generations().unionByName(ticks(warehouse.spark), True)
-    return start(rows.writeStream.foreachBatch(run), checkpoint, interval)
+def _until_done(job: Callable[[], RunReport], model: Model) -> RunReport:
+    """The last report of a `job` that is repeated while files are deferred."""
+    *_, [report] = runs_until_done(lambda: [job()], model.pacing)
+    return report
+
+
+def _hand_over(
+    catalog: Table, rows: DataFrame, checkpoint: str, handle: Callable[[Arrivals | None], object]
+) -> None:
+    """Hand over each generation of the catalog once as a whole, and after that its new `rows`."""
+    generation = catalog.generation()
+    if generation is None:
+        raise RuntimeError(f"The catalog at {catalog.path} is gone.")
+    covered = Location(catalog.spark, f"{checkpoint}/covered/{generation}")
+    if covered.exists():
+        handle(Arrivals.of(rows.where(f"generation = {generation}")))
+    else:
+        handle(None)
+        covered.create("")

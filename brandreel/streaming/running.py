@@ -37,7 +37,7 @@ def keep_current(
     default they are the session's shuffle partitions.
     """
     if state_partitions is not None:
-        aggregate = _in_own_session(aggregate, {"spark.sql.shuffle.partitions": state_partitions})
+        aggregate = in_own_session(aggregate, {"spark.sql.shuffle.partitions": state_partitions})
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
     return start(writer, table.checkpoint, interval)
 
@@ -63,7 +63,7 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _in_own_session(rows: DataFrame, settings: dict) -> DataFrame:
+def in_own_session(rows: DataFrame, settings: dict) -> DataFrame:
     """`rows` in a copy of their session that has other `settings`, which no other query sees."""
     shared, name = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
     own = shared.newSession()

@@ -68,3 +68,16 @@ def test_import(run, odd_dir, tmp_path, capsys):
         run("query", library, "top_brands")
         shown.append(capsys.readouterr().out)
     assert shown[0] == shown[1] and "Acme" in shown[0]
+
+
+def test_from_upload_to_figures_on_a_sharded_warehouse(run, calls, empty_dir, tmp_path, capsys):
+    warehouse, stage = tmp_path / "warehouse", ("--audio", tmp_path / "stage")
+    source = write_tree(tmp_path / "raw", {"talk.wav": wav(bytes(15_000))})
+    run("organize", empty_dir, warehouse, "--shards", 2)
+    run("upload", warehouse, source, *stage, "--pattern", "*.wav", "--interval", 0)
+    run("recut", warehouse, *stage, "--tool", "wav", "--max-mib", 0.01)
+    assert "_chunk_001.wav" in capsys.readouterr().out
+    run("analyze", warehouse, "--models", "own_models:MODELS", "--until-done")
+    assert len(calls.subjects()) == 6
+    run("figures", warehouse, tmp_path / "figures", "--once")
+    assert "top_rank" in capsys.readouterr().out
