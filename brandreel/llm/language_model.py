@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 from brandreel.functions.measures import named
 from brandreel.llm.columns import text_slices
 from brandreel.llm.exchange import BOUNDARY, FIRST_CLASS
-from brandreel.llm.word_chunks import as_binaries, store_chunks
+from brandreel.llm.word_chunks import store_chunks, unpack_numbers
 from brandreel.llm.word_classes import cluster_words, filled_cells, sum_cells
-from brandreel.llm.words import utf8_bytes
+from brandreel.llm.words import as_binaries, utf8_bytes
 from brandreel.runtime import store_as_table, working_folder
 
 
@@ -117,15 +117,15 @@ def _look_up(chunks: DataFrame, lexicon: DataFrame, clustering: Clustering) -> D
 
     That is the sum of the log10 of its words' smoothed counts.
     """
-    entries = chunks.selectExpr("chunk", "posexplode(words) AS (id, word)")
+    entries = chunks.selectExpr("chunk", "posexplode(split(words, ' ')) AS (id, word)")
     # Words compress so well that Spark might take a large lexicon for one to broadcast.
     known = entries.join(lexicon.hint("merge"), "word").drop("word")
     texts = chunks.selectExpr("chunk AS own_chunk", "ids", "lengths", "labels")
     unseen, smoothing = clustering.classes, clustering.smoothing
 
     def translate(chunk: pa.Table, words: pa.Table) -> pa.Table:
-        ids = np.frombuffer(chunk["ids"][0].as_buffer(), np.int32)
-        lengths, size = chunk["lengths"][0].values.to_numpy(), ids.max(initial=0) + 1
+        ids, lengths = (unpack_numbers(chunk[name][0]) for name in ("ids", "lengths"))
+        size = ids.max(initial=0) + 1
         counts, classes = np.zeros(size), np.full(size, unseen, np.uint8)
         counts[words["id"].to_numpy()] = words["count"].to_numpy()
         classes[words["id"].to_numpy()] = words["word_class"].to_numpy()

@@ -174,7 +174,7 @@ def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 probability and perplexity under a class model of nine tenths of all."""
+    """Each document's log10 probability and perplexity under a class model of 90% of them."""
     _, scores = fit_and_score(read_documents(spark, folder), in_fold(*LANGUAGE_MODEL_HOLDOUT))
     return scores
 

@@ -23,7 +23,8 @@ from brandreel.sources.filesystem import escape_glob
 # A chunk ends with the slice of texts that brings it to this many tokens.
 CHUNK_TOKENS = 2_000_000
 
-_COLUMNS = "words array<string>, counts array<int>, tokens bigint, ids binary, lengths array<int>"
+# Spark would decode a list element by element in every pass, whereas it only copies a long value.
+_COLUMNS = "words string, counts binary, tokens bigint, ids binary, lengths binary"
 # Rows are megabytes long, and a reader holds a whole row group.
 _ONE_ROW_A_GROUP = {
     "compression": "zstd",
@@ -52,8 +53,9 @@ class Chunk(NamedTuple):
 def store_chunks(docs: DataFrame, label: Column, path: str) -> DataFrame:
     """Write the lower-cased words of `docs` to the new table at `path`, and return its rows.
 
-    A row has a `chunk` number, the distinct `words` with their `counts`, the number of `tokens`
-    with one for each text's end, and of its texts the word `ids`, the `lengths` and the `labels`.
+    A row has a `chunk` number, its distinct `words` between spaces, their `counts`, the number of
+    `tokens` with one for each text's end, and of its texts the word `ids`, the `lengths` and the
+    `labels`. `unpack_words` and `unpack_numbers` read the packed columns.
     """
     rows, chunk_tokens = docs.select(label.alias("label"), whole_text().alias("text")), CHUNK_TOKENS
 
@@ -82,32 +84,38 @@ def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     """The chunks in `batches` with the columns words, ids and lengths."""
     for batch in batches:
         for words, ids, lengths in zip(*(batch[name] for name in Chunk._fields)):
-            numbers = np.frombuffer(ids.as_buffer(), np.int32)
-            yield Chunk(words.values, numbers, lengths.values.to_numpy())
+            yield Chunk(unpack_words(words), unpack_numbers(ids), unpack_numbers(lengths))
 
 
-def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive runs of bytes of the given `lengths`, each as one binary value."""
-    offsets = pa.py_buffer(bounds_of(lengths).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values)])
+def unpack_words(packed: pa.StringScalar) -> pa.Array:
+    words = pc.split_pattern(packed, " ").values
+    return words if packed.as_buffer().size else words[:0]
+
+
+def unpack_numbers(packed: pa.BinaryScalar) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(packed.as_buffer()), "zstd") as stream:
+        planes = np.frombuffer(stream.read(), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<i4").ravel()
+
+
+def _pack_numbers(numbers: np.ndarray) -> list[bytes]:
+    """The bytes go by significance, as the high ones are mostly 0 and compress well together."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return [pa.compress(planes.tobytes(), "zstd", asbytes=True)]
 
 
 def _merge(parts: tuple[Chunk, ...], labels: tuple[pa.Array, ...]) -> pa.RecordBatch:
     merged = pa.concat_arrays([part.words for part in parts]).dictionary_encode()
     renumbered, firsts = merged.indices.to_numpy(), bounds_of([len(it.words) for it in parts])
     ids = np.concatenate([renumbered[first:][part.ids] for first, part in zip(firsts, parts)])
-    lengths = np.concatenate([part.lengths for part in parts]).astype(np.int32)
-
-    def whole(values: np.ndarray | pa.Array) -> pa.Array:
-        return as_lists(values, [len(values)])
-
+    lengths, words = np.concatenate([it.lengths for it in parts]), merged.dictionary
     return pa.record_batch(
         {
-            "words": whole(merged.dictionary.cast(pa.string())),
-            "counts": whole(np.bincount(ids).astype(np.int32)),
+            "words": pc.binary_join(as_lists(words.cast(pa.string()), [len(words)]), " "),
+            "counts": _pack_numbers(np.bincount(ids)),
             "tokens": [len(ids) + len(lengths)],
-            "ids": as_binaries(ids, [ids.nbytes]),
-            "lengths": whole(lengths),
-            "labels": whole(pa.concat_arrays(labels)),
+            "ids": _pack_numbers(ids),
+            "lengths": _pack_numbers(lengths),
+            "labels": as_lists(pa.concat_arrays(labels), [len(lengths)]),
         }
     )

@@ -1,14 +1,14 @@
 """Exchange clustering of a whole vocabulary, however large.
 
 Moving a frequent word changes what is best for the others, so the frequent ones are exchanged one
-at a time, on their bigram counts over the whole corpus, until none can gain. Every other word starts
-in one class and weighs too little to disturb the rest. The executors move those all at once, each
-to the class that suits the neighbours it has anywhere in the corpus.
+at a time, on their bigram counts over the whole corpus, until none can gain. Every other word
+starts in one class and weighs too little to disturb the rest. The executors move those all at once,
+each to the class that suits the neighbours it has anywhere in the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,8 @@ from brandreel.llm.exchange import (
     exchange_words,
     gains_per_neighbour,
 )
-from brandreel.llm.word_chunks import Chunk, as_binaries, read_chunks
-from brandreel.llm.words import utf8_bytes
-from brandreel.operators.skew import lookup_join
-from brandreel.runtime import materialize_counted
+from brandreel.llm.word_chunks import Chunk, read_chunks, unpack_numbers, unpack_words
+from brandreel.llm.words import as_binaries, utf8_bytes
 
 # The last of n frequent words has about 1 / (15 n) of a natural text. One with under 1 / (32 n)
 # never counts as frequent.
@@ -67,14 +65,28 @@ def filled_cells(counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _most_frequent(chunks: DataFrame, limit: int) -> pa.Array:
-    """The commonest words, ties by spelling. Each must be common in a chunk, so few are summed."""
-    entries = chunks.selectExpr("tokens", "inline(arrays_zip(words, counts)) AS (word, count)")
-    weight, [tokens] = f"count * {_RARITY * limit}L", chunks.select(F.sum("tokens")).first()
-    likely, count = materialize_counted(entries.where(f"{weight} >= tokens")[["word"]].distinct())
-    common = lookup_join(entries, likely, ["word"], "left_semi", lookup_rows=count, hot=())
-    totals = common.groupBy("word").agg(*named(count="sum(count)"))
-    ranked = totals.where(f"{weight} >= {tokens or 0}").orderBy(F.desc("count"), "word")
-    return pa.array([row.word for row in ranked.take(limit)], pa.string())
+    """The commonest words, ties by spelling, found without summing the counts of all others.
+
+    Such a word has half of its least count in chunks where it has half of its least share. That
+    leaves at most 2 * `_RARITY` * `limit` words to be counted exactly.
+    """
+    share, [tokens] = 1 / (_RARITY * limit), chunks.selectExpr("coalesce(sum(tokens), 0)").first()
+
+    def totals(is_counted: Callable[[pa.Array, np.ndarray], np.ndarray], least: float) -> pa.Table:
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for words, counts, size in (row for batch in batches for row in zip(*batch.columns)):
+                words, counts = unpack_words(words), unpack_numbers(counts)
+                entries = pa.record_batch({"word": words, "count": counts})
+                yield entries.filter(is_counted(words, counts / size.as_py()))
+
+        entries = chunks[["words", "counts", "tokens"]].mapInArrow(emit, "word string, count int")
+        sums = entries.groupBy("word").agg(*named(count="sum(count)"))
+        return sums.where(F.col("count") >= least * tokens).toArrow()
+
+    likely = totals(lambda _, shares: shares >= share / 2, share / 2)["word"].combine_chunks()
+    exact = totals(lambda words, _: pc.is_in(words, likely), share)
+    ranked = exact.sort_by([("count", "descending"), ("word", "ascending")])
+    return pa.array(ranked["word"][:limit].to_pylist(), pa.string())
 
 
 def _places(words: pa.Array, frequent: pa.Array) -> np.ndarray:

@@ -54,6 +54,12 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)
 
 
+def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of the bytes of `values`, of the given `lengths`, each as a binary value."""
+    offsets = pa.py_buffer(bounds_of(lengths).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values)])
+
+
 def as_records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -35,7 +35,7 @@ def every_repair(pattern, cost=0, audit="", roles=""):
 
 
 def turns_of(pattern):
-    texts = (f"{at}{'.' * letter.islower()}" * letter.isalpha() for at, letter in enumerate(pattern))
+    texts = (f"{at}{'.' * it.islower()}" * it.isalpha() for at, it in enumerate(pattern))
     return list(zip(range(len(pattern)), pattern.lower(), texts))
 
 
