@@ -1,72 +1,71 @@
-"""Balanced sampling by the cube method (Deville and Tillé, "Efficient balanced sampling", 2004)."""
+"""Balanced sampling by the cube method (Deville and Tillé, "Efficient balanced sampling", 2004).
 
-from __future__ import annotations
+Flights settle units while both the expected count and the expected total size stay as they are.
+Only the landing, which decides the few units that are left, can bend either.
+"""
 
-from itertools import product
+from __future__ import annotations
 
 import numpy as np
 
+# The landing tries every rounding of so many of the largest units, and of so many of other sizes.
+LARGE_LANDING_UNITS, SMALL_LANDING_UNITS = 8, 6
+
 _SETTLED = 1e-9
 
 
-def balanced_sample(
-    sizes: np.ndarray,
-    chances: np.ndarray,
-    random: np.random.Generator,
-    tolerance: float = 1e-3,
-    attempts: int = 12,
-) -> np.ndarray:
-    """0 or 1 for each unit, drawn with its chance, with the expected count and total size.
-
-    A unit far larger than the others can keep the total from being met. The draw is then repeated,
-    and the first within `tolerance` of the total, or else the closest of `attempts`, is taken. If
-    that misses ten times as much, as many attempts follow that give up the count. This trades the
-    exact chance of such a unit for a right total.
-    """
-    wanted, best, miss = sizes @ chances, None, np.inf
-    for keep_count, share in ((True, tolerance), (False, 10 * tolerance)):
-        for _ in range(attempts):
-            if miss <= max(share * wanted, 0.5):
-                return best
-            drawn = _land(sizes, fly(sizes, chances, random, keep_count))
-            if abs(sizes @ drawn - wanted) < miss:
-                best, miss = drawn, abs(sizes @ drawn - wanted)
-    return best
-
-
-def fly(
-    sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, keep_count: bool = True
-) -> np.ndarray:
+def fly(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The flight phase: new chances, all but two at most 0 or 1, with the same expected totals.
 
     Each step moves along a direction in the null space of the constraints until a chance reaches
     0 or 1. It goes up or down at odds that leave the expected value of every chance as it was. The
-    largest open unit leads each step, so that small ones are left for the landing.
+    largest open unit leads each step, so that small ones are left over.
     """
     chances = chances.astype(float)
     units = np.argsort(-sizes, kind="stable")
-    while len(units := units[np.abs(chances[units] - 0.5) < 0.5 - _SETTLED]) > 1:
+    while len(units := units[_is_open(chances[units])]) > 1:
         open_chances = chances[units]
-        direction = _null_direction(sizes[units], open_chances, keep_count)
+        direction = _null_direction(sizes[units], open_chances)
         if direction is None:
             units = units[1:]
             continue
         to_one, to_zero = direction / (1 - open_chances), direction / open_chances
         up, down = 1 / max(to_one.max(), -to_zero.min()), 1 / max(to_zero.max(), -to_one.min())
         chances[units] += direction * (up if random.random() * (up + down) < down else -down)
-    return chances
+    return np.where(_is_open(chances), chances, np.abs(np.rint(chances)))
+
 
+def balanced_sample(
+    sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, slack: float = 0.0
+) -> np.ndarray:
+    """0 or 1 for each unit, by one flight and a landing within `slack` of the total if it can be.
 
-def _null_direction(sizes: np.ndarray, chances: np.ndarray, keep_count: bool) -> np.ndarray | None:
+    The total size comes before the count. So a unit so large that the landing could not make up
+    for rounding it is rounded first, and all the others share what it takes or leaves.
+    """
+    chances = chances.astype(float)
+    units = np.argsort(-sizes, kind="stable")
+    while len(units := units[_is_open(chances[units])]) > len(reserve := _reserve(units)):
+        if min(_misses(sizes[reserve], chances[reserve])) <= slack:
+            break
+        chances[units] = _round_largest(sizes[units], chances[units])
+    flying = np.setdiff1d(units, reserve)
+    chances[flying] = fly(sizes[flying], chances[flying], random)
+    return _land(sizes, chances, random, slack)
+
+
+def _is_open(chances: np.ndarray) -> np.ndarray:
+    return np.abs(chances - 0.5) < 0.5 - _SETTLED
+
+
+def _null_direction(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray | None:
     """The least move of the other units that offsets a rise of 1 in the first, largest one.
 
     Units near 0 or 1 move least. There may be no such move if the others all have one smaller size.
     """
     others, freedom = sizes[1:], chances[1:] * (1 - chances[1:])
     shares = freedom / freedom.sum()
-    if others[0] and not keep_count:
-        shares = shares * others * sizes[0] / (shares @ others**2)
-    elif others[0] != others[-1]:
+    if others[0] != others[-1]:
         mean = shares @ others
         spread = others - mean
         shares = shares * (1 + (sizes[0] - mean) * spread / (shares @ spread**2))
@@ -75,14 +74,38 @@ def _null_direction(sizes: np.ndarray, chances: np.ndarray, keep_count: bool) ->
     return np.concatenate([[1.0], -shares])
 
 
-def _land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """The landing phase: round the few open chances so that size, then count, is missed least."""
-    drawn = np.rint(chances).astype(np.int64)
-    units = np.flatnonzero(np.abs(chances - 0.5) < 0.5 - _SETTLED)
+def _reserve(by_size: np.ndarray) -> np.ndarray:
+    """The units kept for the landing: large ones to give it reach, and smaller ones precision."""
+    large, others = np.split(by_size, [LARGE_LANDING_UNITS])
+    steps = np.linspace(0, len(others), SMALL_LANDING_UNITS + 2)[1:-1].astype(int)
+    return np.concatenate([large, others[steps] if len(others) > len(steps) else others])
 
-    def misses(rounding: tuple[int, ...]) -> tuple[float, float]:
-        change = np.array(rounding) - chances[units]
-        return round(abs(change @ sizes[units]), 6), abs(change.sum())
 
-    drawn[units] = min(product((0, 1), repeat=len(units)), key=misses)
+def _misses(sizes: np.ndarray, chances: np.ndarray) -> tuple[float, float]:
+    """What the other units cannot make up for if the first is left out, and if it is taken."""
+    total = sizes @ chances
+    return total - sizes[1:].sum(), sizes[0] - total
+
+
+def _round_largest(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    taken, others = float(np.argmin(_misses(sizes, chances))), chances[1:]
+    room = 1 - taken - others
+    share = abs(sizes[0] * (chances[0] - taken)) / max(abs(sizes[1:] @ room), _SETTLED)
+    return np.concatenate([[taken], others + min(share, 1) * room])
+
+
+def _land(
+    sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, slack: float
+) -> np.ndarray:
+    """Draw, by the open chances, one of the roundings that miss the size, then the count, least."""
+    units = np.flatnonzero(_is_open(chances))
+    size_miss, count_miss, odds = np.zeros(1), np.zeros(1), np.ones(1)
+    for size, chance in zip(sizes[units], chances[units]):
+        size_miss = np.concatenate([size_miss - size * chance, size_miss + size * (1 - chance)])
+        count_miss = np.concatenate([count_miss - chance, count_miss + 1 - chance])
+        odds = np.concatenate([odds * (1 - chance), odds * chance])
+    for miss, harmless in ((np.abs(size_miss), slack), (np.abs(count_miss), 0.999)):
+        odds *= miss <= max(harmless, miss[odds > 0].min() + 1e-6)
+    drawn = np.rint(chances).astype(np.int64)
+    drawn[units] = random.choice(len(odds), p=odds / odds.sum()) >> np.arange(len(units)) & 1
     return drawn

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from brandreel.functions.measures import named
 from brandreel.llm.columns import WORD_PATTERN, private_name, whole_text
-from brandreel.llm.cube_sampling import balanced_sample
+from brandreel.llm.cube_sampling import balanced_sample, fly
 from brandreel.operators.ranking import with_position
 from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_measured, store_as_table
@@ -51,7 +51,8 @@ class Mixture:
 
     No source gives more than `max_epochs` times its own words; what it cannot give is shared among
     the others by weight. A source is balanced in random blocks of about `block_rows` documents, so
-    a large one spreads over many tasks.
+    a large one spreads over many tasks. It has a single landing, which may miss its target in words
+    by the share `tolerance` before it gives up the number of documents.
     """
 
     weighting: Weighting
@@ -59,6 +60,7 @@ class Mixture:
     max_epochs: int = 3
     block_rows: int = 1000
     seed: int = 0
+    tolerance: float = 0.005
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -113,24 +115,45 @@ def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
         F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
     )
     sized = store_as_table(rows.groupBy(*rows.columns).agg(*named(repeats="count(*)")))
-    targets, sources = _source_targets(sized, mixture)
-    units = _deal(lookup_join(sized, targets, ["source_key"], lookup_rows=sources), mixture)
-    max_epochs = mixture.max_epochs
-
-    def draw_block(block: pa.Table) -> pa.Table:
-        block = block.take(np.arange(len(block)).repeat(block["repeats"])).sort_by("lot")
-        first = block.slice(0, 1).to_pylist()[0]
-        whole, fraction = divmod(min(first["target"] / max(first["source_size"], 1), max_epochs), 1)
-        random = np.random.default_rng([first["lot"] % 2**64, first["block"]])
-        extra = balanced_sample(block["size"].to_numpy(), np.full(len(block), fraction), random)
-        return block.append_column("copies", pa.array(int(whole) + extra))
-
-    schema = StructType([*units.schema, StructField("copies", LongType())]).toNullable()
+    targets, found = _source_targets(sized, mixture)
+    aimed = lookup_join(sized, targets, ["source_key"], lookup_rows=found["sources"])
+    blocks, fan_in = (found["largest"] or 0) / mixture.block_rows, max(mixture.block_rows // 2, 2)
+    units, settled = _deal(aimed, mixture), []
+
+    # What the flights leave open is pooled and flown again. It ends up in the source's first block,
+    # which waits so that the last flight and the landing have units to work with.
+    while blocks > 1:
+        flown = store_as_table(_fly_blocks(units.where("block > 0"), len(settled)))
+        settled.append(flown.where("chance IN (0, 1)"))
+        pooled = units.where("block = 0").union(flown.where("chance NOT IN (0, 1)"))
+        units, blocks = pooled.withColumn("block", F.expr(f"block div {fan_in}")), blocks / fan_in
+    drawn = reduce(DataFrame.union, settled, _fly_blocks(units, len(settled), mixture.tolerance))
+    return drawn.selectExpr(
+        *("doc_id", "source", "size", "source_size", "target", "row_key"),
+        *("epochs + bigint(chance) AS copies", "copies * size AS taken"),
+    )
+
+
+def _fly_blocks(units: DataFrame, level: int, tolerance: float | None = None) -> DataFrame:
+    """`units` with their chances after a flight, and given a `tolerance` after the landing too."""
+
+    def move(block: pa.Table) -> pa.Table:
+        each = block.take(np.arange(len(block)).repeat(block["repeats"]))
+        rows = each.sort_by([("lot", "ascending"), ("chance", "ascending")])
+        [first] = rows.slice(0, 1).to_pylist()
+        sizes, chances = rows["size"].to_numpy(), rows["chance"].to_numpy()
+        random = np.random.default_rng([first["lot"] % 2**64, first["block"], level])
+        if tolerance is None:
+            moved = fly(sizes, chances, random)
+        else:
+            moved = balanced_sample(sizes, chances, random, tolerance * first["target"])
+        new = {"chance": moved.astype(float), "repeats": np.ones(len(rows), np.int64)}
+        return pa.table(dict(zip(rows.column_names, rows.columns)) | new)
+
     # The rows are tiny for their work, so Spark must not merge the partitions by their bytes.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = units.repartition(tasks, "source", "block").groupBy("source", "block")
-    drawn = blocks.applyInArrow(draw_block, schema).drop("lot", "block", "repeats")
-    return drawn.withColumn("taken", F.col("copies") * F.col("size"))
+    return blocks.applyInArrow(move, units.schema.toNullable())
 
 
 def _deal(rows: DataFrame, mixture: Mixture) -> DataFrame:
@@ -139,22 +162,23 @@ def _deal(rows: DataFrame, mixture: Mixture) -> DataFrame:
         "*",
         f"xxhash64(row_key, {mixture.seed}) AS lot",
         f"ceil(documents / {mixture.block_rows}) AS blocks",
+        f"least(target / greatest(source_size, 1), {mixture.max_epochs}) AS rate",
     ).selectExpr("*", "explode(sequence(0, least(repeats, blocks) - 1)) AS turn")
     return dealt.selectExpr(
         *("doc_id", "source", "size", "source_size", "target", "row_key", "lot"),
+        *("floor(rate) AS epochs", "rate - floor(rate) AS chance"),
         "(pmod(lot, blocks) + turn) % blocks AS block",
         "(repeats - turn - 1) div blocks + 1 AS repeats",
     )
 
 
-def _source_targets(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
-    """source_key, documents, source_size and target of each source, and the number of sources."""
+def _source_targets(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, dict]:
+    """source_key, documents, source_size and target of each source, and some figures of all."""
     totals = sized.groupBy("source_key", "source").agg(
         *named(documents="sum(repeats)", source_size="sum(size * repeats)")
     )
-    sources, found = materialize_measured(
-        mixture.weighting(totals), store_as_table, sources="count(*)", words="sum(source_size)"
-    )
+    figures = {"sources": "count(*)", "words": "sum(source_size)", "largest": "max(documents)"}
+    sources, found = materialize_measured(mixture.weighting(totals), store_as_table, **figures)
     budget, limit = mixture.volume * (found["words"] or 0), f"{mixture.max_epochs} * source_size"
 
     # The words per unit of weight rise until no further source runs into its limit.
@@ -168,4 +192,4 @@ def _source_targets(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]
             break
         level = (budget - given) / open_weight
     target = f"least(weight * {level!r}D, double({limit})) AS target"
-    return sources.selectExpr("source_key", "documents", "source_size", target), found["sources"]
+    return sources.selectExpr("source_key", "documents", "source_size", target), found

@@ -82,13 +82,12 @@ def test_sources_are_interleaved_and_repeats_lie_apart(spark):
     assert all(120 < sum(doc_id < 200 for doc_id in part) < 180 for part in batched(mixed, 300))
 
 
-@pytest.mark.parametrize("keep_count", [True, False])
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5) | st.integers(0, 9999), st.integers(0, 100))))
-def test_the_flight_keeps_its_totals_and_leaves_two_units_at_most(keep_count, units):
+def test_the_flight_keeps_its_totals_and_leaves_two_units_at_most(units):
     sizes, percents = np.array(units, int).reshape(-1, 2).T
-    flown = fly(sizes, percents / 100, np.random.default_rng(0), keep_count)
-    assert not keep_count or flown.sum() == pytest.approx(percents.sum() / 100, abs=1e-6)
+    flown = fly(sizes, percents / 100, np.random.default_rng(0))
+    assert flown.sum() == pytest.approx(percents.sum() / 100, abs=1e-6)
     assert flown @ sizes == pytest.approx(percents @ sizes / 100, abs=1e-3)
     assert np.all(np.abs(flown - 0.5) <= 0.5 + 1e-9)
     assert np.sum(np.abs(flown - 0.5) < 0.5 - 1e-9) <= 2
@@ -101,3 +100,24 @@ def test_short_and_long_documents_keep_their_chance():
     assert draws.reshape(200, 6, 10).mean(axis=(0, 2)) == pytest.approx(0.3, abs=0.04)
     assert np.abs(draws.sum(axis=1) - 18).max() <= 1
     assert np.abs(draws @ sizes / (0.3 * sizes.sum()) - 1).max() < 0.02
+
+
+def test_an_outsized_document_in_a_large_source_bends_no_other_chance():
+    random, sizes = np.random.default_rng(0), np.array([200_000, *range(170, 469)])
+    draws = np.array([balanced_sample(sizes, np.full(300, 0.25), random, 2e5) for _ in range(120)])
+    assert set(draws.sum(axis=1)) == {75}
+    assert draws[:, 0].mean() == pytest.approx(0.25, abs=0.1)
+    assert draws.reshape(120, 6, 50).mean(axis=(0, 2)) == pytest.approx(0.25, abs=0.02)
+
+
+def test_a_small_source_meets_its_words_despite_an_outsized_document():
+    sizes = np.array([200_000, *range(170, 469)])
+    drawn = balanced_sample(sizes, np.full(300, 0.25), np.random.default_rng(0), 100)
+    assert drawn @ sizes == pytest.approx(sizes.sum() / 4, abs=100)
+
+
+def test_many_blocks_share_one_landing(spark):
+    docs = frame(spark, SOURCED, ((at, "web", "word " * (1 + at**2 % 97)) for at in range(2000)))
+    mixture = Mixture(fixed_weights({"web": 1}), volume=0.37, block_rows=20, tolerance=0)
+    planned = plan_mixture(docs, mixture)
+    assert rows_of(planned, "sum(copies)", "abs(sum(taken) - max(target)) < 1") == [(740, True)]
