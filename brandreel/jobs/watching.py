@@ -1,7 +1,9 @@
 """Finding what has changed in a folder tree without comparing every file with all that is known.
 
 A digest of each folder is kept from one look to the next. Files are listed, and stored rows read,
-only for the folders whose digest differs, so a look at an unchanged tree touches no other table.
+only for the folders whose digest differs, so a look at an unchanged tree touches no other table. A
+large folder also has a digest for each slice of its files, so that one upload into a stage without
+subfolders does not have the whole catalog compared.
 """
 
 from __future__ import annotations
@@ -11,9 +13,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandreel.functions.measures import named
 from brandreel.functions.paths import folder_of
 from brandreel.operators.catalog import changed_versions
 from brandreel.operators.ranking import with_position
@@ -31,29 +34,41 @@ from brandreel.sources.warehouse import Warehouse
 
 ARRIVALS_SCHEMA = "relative_path string, size bigint, last_modified timestamp, action string"
 
+SLICES = 1024
+LARGE_FOLDER_FILES = 10_000
+
+_DIGESTS = "folder string, digest string, slices map<int,string>"
 # No folder has this digest, so one that was being handled at a stop is always looked at again.
 _IN_PROGRESS = "in progress"
 
 
 @dataclass(frozen=True)
 class ChangedFolders:
-    """The `count` `folders` that differ from the last look, and the `listing` of their files.
+    """The `count` `folders` that differ from the last look, and the `files` that are in them now.
 
+    Each has its number of files, their bytes, and the slices that were `touched`, or null for all.
     At the first look anything may differ, even folders that are no longer there.
     """
 
     folders: DataFrame
     count: int
-    listing: DataFrame
+    files: DataFrame
     is_first_look: bool
 
+    @property
+    def listing(self) -> DataFrame:
+        """The files that may have changed."""
+        return self.narrow(self.files, "relative_path")
+
     def narrow(self, rows: DataFrame, path: str) -> DataFrame:
-        """The `rows` whose `path` lies directly in one of the folders. The others stay in place."""
+        """The `rows` whose `path` lies where something has changed. The others stay in place."""
         if self.is_first_look:
             return rows
-        placed = rows.withColumn("folder", folder_of(path))
-        inside = lookup_join(placed, self.folders, ["folder"], "left_semi", lookup_rows=self.count)
-        return inside.drop("folder")
+        placed, touched = rows.withColumn("folder", folder_of(path)), F.col("touched")
+        changed = self.folders.select("folder", touched)
+        inside = lookup_join(placed, changed, ["folder"], lookup_rows=self.count)
+        is_due = touched.isNull() | F.array_contains(touched, _slice_of(path))
+        return inside.where(is_due).select(*rows.columns)
 
 
 @contextmanager
@@ -63,14 +78,14 @@ def changed_folders(spark: SparkSession, root: str, state: str) -> Iterator[Chan
     The new digests are stored once the block has succeeded. They are those of the very listing that
     it was given, so a file that changes in the meantime is noticed at the next look.
     """
-    known = KeyedTable(spark, state, "folder string, digest string", ["folder"])
+    known = KeyedTable(spark, state, _DIGESTS, ["folder"])
     looked = Location(spark, f"{state}/looked")
     with working_folder(spark) as scratch:
+        store = partial(store_as_table, folder=scratch)
         now = folder_digests(spark, root, scratch).selectExpr("folder", "digest AS found")
+        differing = now.join(known.read(), "folder", "full").where("NOT found <=> digest")
         folders, measured = materialize_measured(
-            now.join(known.read(), "folder", "full").where("NOT found <=> digest").select("folder"),
-            partial(store_as_table, folder=scratch),
-            count="count(*)",
+            differing.selectExpr("folder", "slices AS old_slices"), store, count="count(*)"
         )
         count, is_first_look = measured["count"], not looked.exists()
         if not (count or is_first_look):
@@ -78,13 +93,30 @@ def changed_folders(spark: SparkSession, root: str, state: str) -> Iterator[Chan
             return
         revision = known.next_revision()
         if not is_first_look:
-            known.upsert(folders.withColumn("digest", F.lit(_IN_PROGRESS)), revision)
-        listing = list_folders(folders, count, root, store_in=scratch)
-        yield ChangedFolders(folders, count, listing, is_first_look)
-        known.upsert(folders.join(digests_of(listing), "folder", "left"), revision + 1)
+            unknown = {"digest": F.lit(_IN_PROGRESS), "slices": F.lit(None)}
+            known.upsert(folders.withColumns(unknown), revision)
+        files = list_folders(folders, count, root, store_in=scratch)
+        listed = store(folders.join(_with_slices(files), "folder", "left"))
+        same = "map_zip_with(old_slices, slices, (slice, old, new) -> old <=> new)"
+        touched = f"map_keys(map_filter({same}, (slice, is_same) -> NOT is_same)) AS touched"
+        changed = listed.selectExpr("folder", "files", "bytes", touched)
+        yield ChangedFolders(changed, count, files, is_first_look)
+        known.upsert(listed, revision + 1)
         looked.make_folder()
 
 
+def _slice_of(path: str) -> Column:
+    return F.pmod(F.hash(path), F.lit(SLICES))
+
+
+def _with_slices(files: DataFrame) -> DataFrame:
+    """The digests of the folders of `files`, and for the large ones those of their `slices`."""
+    sliced = digests_of(files.withColumn("slice", _slice_of("relative_path")), "slice")
+    by_slice = "map_from_entries(collect_list(struct(slice, digest)))"
+    large = f"if(sum(files) > {LARGE_FOLDER_FILES}, {by_slice}, NULL)"
+    return digests_of(files).join(sliced.groupBy("folder").agg(*named(slices=large)), "folder")
+
+
 def record_changes(warehouse: Warehouse, stage: str) -> int:
     """Append to the stage's change feed how its folder differs from what is known of it.
 

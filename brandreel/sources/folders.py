@@ -77,13 +77,14 @@ def folder_digests(spark: SparkSession, root: str, store_in: str | None = None)
     return _walk(spark, root, lambda entries: _digests(entries, "unvisited"), store_in)
 
 
-def digests_of(listing: DataFrame) -> DataFrame:
-    """The `folder_digests` of the files in a `listing`."""
+def digests_of(listing: DataFrame, *keys: str) -> DataFrame:
+    """The `folder_digests` of the files in a `listing`, by folder and any further `keys`."""
     files = listing.select(
+        *keys,
         *(folder_of("relative_path").alias("folder"), name_of("relative_path").alias("name")),
         *named(size="size", modified_s="unix_seconds(last_modified)"),
     )
-    return _digests(files)
+    return _digests(files, *keys)
 
 
 def _digests(files: DataFrame, *keys: str) -> DataFrame:

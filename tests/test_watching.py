@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from brandreel.analyses import VIDEO
+from brandreel.jobs import watching
 from brandreel.jobs.catalog import append_inserts, rebuild_catalog
 from brandreel.jobs.maintenance import compact_warehouse, purge_deleted
 from brandreel.jobs.watching import changed_folders, record_changes
@@ -91,13 +92,30 @@ def test_only_changed_folders_are_listed_and_matched(spark, tree, tmp_path, requ
     later = {path: it for path, it in TREE.items() if not path.startswith("b/x/")}
     later |= {"a/y/z/0 é.mp4": b"grown", "new/n.mp4": b"1"}
     with changed_folders(spark, tree(later), state) as changed:
-        assert rows_of(changed.folders) == [("a/y/z/",), ("b/x/",), ("new/",)]
+        assert rows_of(changed.folders, "folder") == [("a/y/z/",), ("b/x/",), ("new/",)]
         assert changed.listing.count() == 4
         assert changed.narrow(frame(spark, "path string", zip(TREE)), "path").count() == 6
     with changed_folders(spark, tree(later), state) as changed:
         assert changed is None
 
 
+def test_of_a_large_folder_only_the_touched_slices_are_compared(look, monkeypatch):
+    def counting(*parts):
+        compared.append([part.count() for part in parts])
+        return compare(*parts)
+
+    flat = {f"{number}.mp4": b"1" for number in range(500)}
+    compared, compare = [], watching.changed_versions
+    monkeypatch.setattr(watching, "LARGE_FOLDER_FILES", 100)
+    look({"first.mp4": b"1"})
+    look(flat | {"first.mp4": b"1"})
+    monkeypatch.setattr(watching, "changed_versions", counting)
+    assert look(flat | {"7.mp4": b"22", "new.mp4": b"1"}) == [
+        ("DELETE", "7.mp4"), ("INSERT", "7.mp4"), ("DELETE", "first.mp4"), ("INSERT", "new.mp4")
+    ]
+    assert max(*compared) < 10
+
+
 def test_a_folder_that_was_being_handled_at_a_stop_is_looked_at_again(spark, tree, tmp_path):
     state = str(tmp_path / "digests")
     with changed_folders(spark, tree(TREE), state):
@@ -105,7 +123,7 @@ def test_a_folder_that_was_being_handled_at_a_stop_is_looked_at_again(spark, tre
     with pytest.raises(Stop), changed_folders(spark, tree(TREE | {"c/x/n": b"1"}), state):
         raise Stop
     with changed_folders(spark, tree(TREE), state) as changed:
-        assert rows_of(changed.folders) == [("c/x/",)]
+        assert rows_of(changed.folders, "folder") == [("c/x/",)]
 
 
 def test_an_idle_look_reads_no_catalog_and_writes_nothing(spark, look, tree, tmp_path):
