@@ -31,8 +31,8 @@ _TURNS: WeakKeyDictionary[Pacing, threading.Lock] = WeakKeyDictionary()
 class RunReport:
     """How many rows one run of one analysis appended, and how many of those hold an error.
 
-    `deferred` files got no row and are still pending. `outage` says that nearly all calls failed
-    temporarily, so that the run was ended.
+    `deferred` files got no row and are still pending. `outage` says that nearly all calls failed,
+    so that the run was ended.
     """
 
     analysis: str
@@ -84,10 +84,8 @@ def append_answers(
         counted = parse_answers(answers, analysis.document, "struct<>").observe(counts, *_tallies())
         with _turn_at(model.pacing):
             table.append(counted.where("NOT outcome.deferred"))
-        found = counts.get
-        totals.update(found)
-        is_down = found["given_up"] > 0 or model.pacing.is_outage(found["calls"], found["faults"])
-        if is_down:
+        totals.update(counts.get)
+        if is_down := totals["appended"] < count and _shows_outage(counts.get, model.pacing):
             break
     appended, failed = totals["appended"], totals["failed"]
     report = RunReport(analysis.name, stage, run_at, appended, failed, count - appended, is_down)
@@ -128,6 +126,11 @@ def _tallies() -> list[Column]:
     )
 
 
+def _shows_outage(tallies: dict[str, int], pacing: Pacing) -> bool:
+    misses = tallies["faults"] + pacing.stops_on_errors * tallies["failed"]
+    return tallies["given_up"] > 0 or pacing.is_outage(tallies["calls"], misses)
+
+
 def _waves(
     rows: DataFrame, count: int, model: Model, lot: Column
 ) -> Iterator[tuple[DataFrame, int]]:
@@ -139,7 +142,7 @@ def _waves(
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_short = count <= model.calls_per_task and not model.pacing.is_limited
-    done, size = 0, count if is_short else model.pacing.outage_calls
+    done, size = 0, count if is_short else 2 * model.pacing.outage_calls
     while done < count:
         size = min(size, count - done)
         is_due = F.pmod(lot, F.lit(count)).between(done, done + size - 1)

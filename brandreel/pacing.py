@@ -49,6 +49,9 @@ class Pacing:
     `tries` times, after a `first_wait` that grows by the factor `growth`; then its file stays
     pending. If `outage_share` of `outage_calls` calls fail so, the service is taken to be down and
     the run ends. Jobs that go on until nothing is pending make up to `runs` runs, `pause` apart.
+
+    A long run that `stops_on_errors` also ends once that share of files has failed for good, since
+    a wrong key or setting is then likelier than so many bad files.
     """
 
     calls_per_second: float = math.inf
@@ -57,6 +60,7 @@ class Pacing:
     growth: float = 2.0
     outage_calls: int = 50
     outage_share: float = 0.9
+    stops_on_errors: bool = True
     runs: int = 12
     pause: float = 300.0
     clock: Clock = Clock()

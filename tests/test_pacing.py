@@ -123,6 +123,13 @@ def test_answers_that_came_before_an_outage_are_kept(warehouse, calls):
     assert len(calls.subjects()) == 4 * (5 + 6) and len(stored(warehouse, SENTIMENT, "error")) == 20
 
 
+def test_a_wrong_key_does_not_fail_a_whole_backlog(warehouse, calls):
+    model = calls.model(failing="", calls_per_task=100, pacing=Pacing(outage_calls=30))
+    catalog_files(warehouse, 1000)
+    report = analyze_files(warehouse, SENTIMENT, model)
+    assert report.outage and report.failed == len(calls.subjects()) == 1000 - report.deferred < 120
+
+
 def test_a_service_that_stays_down_is_an_error_in_the_end(warehouse, calls):
     model = unreliable(calls.model(), lambda _: True, runs=2)
     catalog_files(warehouse, 5)
