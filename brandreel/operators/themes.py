@@ -103,7 +103,7 @@ def _with_names(mentions: DataFrame) -> DataFrame:
 
 
 def _evidence_profiles(mentions: DataFrame, total: int) -> DataFrame:
-    """Per node its `sightings`, the stems `cited` in its evidence, and the `typical` ones."""
+    """Per node its `sightings`, the stems that it has `cited`, and the `typical`, rarest first."""
     counted = materialize(mentions.groupBy("node", "evidence").count())
     citations = materialize(
         with_group_aggregates(counted, ["node"], sightings="sum(count)")
@@ -112,13 +112,14 @@ def _evidence_profiles(mentions: DataFrame, total: int) -> DataFrame:
         .agg(*named(citations="sum(count)"))
     )
     elsewhere = f"(all_citations - citations + 1) / ({total} - sightings + 1)"
+    telling = "collect_list(if(telling, struct(all_citations, stem), NULL))"
     return (
         with_group_aggregates(citations, ["stem"], all_citations="sum(citations)")
         .selectExpr("*", f"citations / sightings / ({elsewhere}) AS lift")
         .where(f"citations >= {CITED_SHARE} * sightings AND lift >= {CITED_LIFT}")
         .selectExpr("*", f"citations > 1 AND citations * ln(lift) >= {TYPICAL_SURPRISE} AS telling")
         .groupBy("node", "sightings")
-        .agg(*named(cited="collect_list(stem)", typical="collect_list(if(telling, stem, NULL))"))
+        .agg(*named(cited="collect_list(stem)", typical=f"sort_array({telling}).stem"))
     )
 
 
@@ -128,11 +129,7 @@ def _evidence_links(profiles: DataFrame, count: int) -> DataFrame:
     It has to cite three of them, or both if there are two, and these have to be most of its own
     typical words. Names that differ just by a negation or a particle are never linked.
     """
-    owners, pairs = materialize_counted(
-        _link_targets(profiles).selectExpr("node AS b", _each_pair("typical"))
-    )
-    citing = profiles.selectExpr("*", _each_pair("cited"))
-    candidates = lookup_join(citing, owners, ["pair"], lookup_rows=pairs).drop("pair").distinct()
+    candidates = lookup_join(link_candidates(profiles), profiles, ["node"], lookup_rows=count)
     theirs = profiles.selectExpr("node AS b", "sightings AS b_sightings", "typical AS b_typical")
     return (
         lookup_join(candidates, theirs, ["b"], lookup_rows=count)
@@ -146,6 +143,20 @@ def _evidence_links(profiles: DataFrame, count: int) -> DataFrame:
     )
 
 
+def link_candidates(profiles: DataFrame) -> DataFrame:
+    """Each `node` with every `b` of whose typical stems it may cite enough for a link.
+
+    The two rarest of three cited stems never include the commonest of their set. So that one offers
+    no pair, and names that share just two stems do not meet, however many they are.
+    """
+    offered = _each_pair("slice(typical, 1, greatest(size(typical) - 1, 2))")
+    owners, pairs = materialize_counted(_link_targets(profiles).selectExpr("node AS b", offered))
+    citing = profiles.selectExpr("node", _each_pair("cited"))
+    # A pair may have any number of owners, so those of a hot one must not be broadcast.
+    met = lookup_join(citing, owners, ["pair"], lookup_rows=pairs, hot=())
+    return met.select("node", "b").distinct()
+
+
 def _link_targets(profiles: DataFrame) -> DataFrame:
     """Per set of typical stems, its most frequent node and the most frequent one of another topic.
 
@@ -154,7 +165,7 @@ def _link_targets(profiles: DataFrame) -> DataFrame:
     """
     leaders = (
         profiles.where("size(typical) > 1")
-        .groupBy(F.sort_array("typical").alias("typical"), _topic("node").alias("topic"))
+        .groupBy("typical", _topic("node").alias("topic"))
         .agg(*named(node="min_by(node, struct(-sightings, node))", most="max(sightings)"))
     )
     return top_per_group(leaders, ["typical"], [F.desc("most"), "node"], 2)

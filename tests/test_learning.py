@@ -248,6 +248,14 @@ def test_a_rejected_frequent_name_does_not_keep_two_others_apart(spark):
     ]
 
 
+def test_names_that_share_one_pair_of_stems_do_not_all_meet(spark):
+    stems = "array('own' || id div 2, 'lantern', 'tarp')"
+    profiles = spark.range(2000).selectExpr(
+        "'name' || id AS node", "5 AS sightings", f"{stems} AS cited", f"{stems} AS typical"
+    )
+    assert themes.link_candidates(profiles).count() == 2 * 2000
+
+
 def test_every_wording_is_in_exactly_one_theme(spark, sample_dir):
     rows = brute_force.latest_answers(sample_dir, TREND)
     trends = (it for row in rows for it in brute_force.elements(row, "emerging_trends"))
