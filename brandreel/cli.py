@@ -107,8 +107,9 @@ def _upload(spark: SparkSession, options: Options) -> None:
 def _recut(spark: SparkSession, options: Options) -> None:
     """Cut the staged files that are too large for the model, and catalog the pieces."""
     warehouse, limit = _warehouse(spark, options), round(options.max_mib * MIB)
+    tool = WavTool(keeps_format=True) if options.tool == "wav" else _TOOLS[options.tool]()
     for stage in _required_stage_roots(options):
-        pieces = recutting.recut_oversized(warehouse, stage, _TOOLS[options.tool](), limit)
+        pieces = recutting.recut_oversized(warehouse, stage, tool, limit)
         pieces.select("file_path", "output_path", "size", "error").show(truncate=False)
 
 

@@ -58,12 +58,12 @@ def append_inserts(warehouse: Warehouse, stage: str, inserts: DataFrame) -> Data
 def catalog_missing(warehouse: Warehouse, stage: str, listing: DataFrame) -> None:
     """Give each file in a `listing` of part of `stage` a catalog row, unless its path has one."""
     rows, count = materialize_counted(catalog_rows(listing, stage, warehouse.stage_roots[stage]))
-    if count:
-        catalog, key = warehouse.catalog(stage), ["file_path"]
-        paths = catalog.read().select(*key)
-        known = lookup_join(paths, rows.select(*key), key, "left_semi", lookup_rows=count)
-        missing, count = materialize_counted(rows.join(known.distinct(), key, "left_anti"))
-    if count:
+    if not count:
+        return
+    catalog, key = warehouse.catalog(stage), ["file_path"]
+    known = lookup_join(catalog.read()[key], rows[key], key, "left_semi", lookup_rows=count)
+    missing, new_files = materialize_counted(rows.join(known.distinct(), key, "left_anti"))
+    if new_files:
         catalog.append(missing)
 
 

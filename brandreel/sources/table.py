@@ -108,7 +108,7 @@ class Table:
 
     def stream_generations(self, only_appended: bool = False) -> DataFrame:
         """A stream of all rows ever written or appended, in force or not, with `generation`."""
-        self.create_if_absent()
+        self._start()
         reader = self.spark.readStream.schema(self.schema).options(**STREAM_OPTIONS)
         if only_appended:
             reader = reader.option("pathGlobFilter", f"{_APPENDED}-*")

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from brandreel.analyses import Analysis
+from brandreel.jobs import ledger
 from brandreel.sources.library import SCHEMAS
 
 _ARROW_TYPES = {
@@ -94,6 +95,12 @@ def write_tree(root: Path, files: Mapping[str, bytes], modified: datetime | None
     return str(root)
 
 
+def contents(root: Path) -> dict[str, bytes]:
+    """Every file below `root`, hidden ones included, except the record of a job's outputs."""
+    files = (it for it in root.rglob("*") if it.is_file() and ledger.FOLDER not in it.parts)
+    return {str(it.relative_to(root)): it.read_bytes() for it in files}
+
+
 def wav(samples: bytes, bits=16, channels=1, rate=8000, tag=1, before_data=b"") -> bytes:
     frame_bytes = channels * bits // 8
     layout = struct.pack("<IHHIIHH", 16, tag, channels, rate, rate * frame_bytes, frame_bytes, bits)

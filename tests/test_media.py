@@ -12,7 +12,6 @@ import numpy as np
 import pytest
 
 from brandreel.analyses import AUDIO, TRANSCRIPTION
-from brandreel.jobs import ledger
 from brandreel.jobs.preparation import chunk_media, transcode_orders, transcode_videos
 from brandreel.jobs.recordings import transcribe_recordings
 from brandreel.limits import MIB
@@ -23,7 +22,7 @@ from brandreel.operators.media import probe_media
 from brandreel.plans import media
 from brandreel.sources.folders import glob_media, list_media
 from tests.brute_force import table
-from tests.builders import at, frame, wav, write_tree
+from tests.builders import at, contents, frame, wav, write_tree
 from tests.comparison import records, rows_of
 from tests.fakes import Stop, stopping_at
 
@@ -67,11 +66,6 @@ def samples_of(path: Path) -> bytes:
         return recording.readframes(recording.getnframes())
 
 
-def contents(root: Path) -> dict[str, bytes]:
-    files = (it for it in root.rglob("*") if it.is_file() and ledger.FOLDER not in it.parts)
-    return {str(it.relative_to(root)): it.read_bytes() for it in files}
-
-
 def test_listing_keeps_odd_names_and_skips_empty_and_hidden_files(spark, tmp_path, capsys):
     shown = ["10:30.mp4", "a%20b", "k=v/[c]{d}*.mp4", "x y/b #1%+é.mp4"]
     skipped = {"_h.mp4": b"1", ".d/e.mp4": b"1", "_k=v/f": b"1", "_metadata": b"1", "empty": b""}

@@ -16,10 +16,9 @@ from brandreel.jobs.uploading import upload_media
 from brandreel.media.wav import WavTool
 from brandreel.pacing import Clock
 from brandreel.sources.folders import list_media
-from tests.builders import at, wav, write_tree
+from tests.builders import at, contents, wav, write_tree
 from tests.comparison import records, rows_of
 from tests.fakes import Stop, simulated_clock, stopping_at
-from tests.test_media import contents
 
 # A calm stretch with a burst in it. Every sample of 255 costs the uneven tool ten more bytes.
 BURST = bytes(range(200)) * 6 + b"\xff" * 400 + bytes(range(200)) * 4
