@@ -7,18 +7,16 @@ alone, at a cost that is linear in the row's features.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from brandreel.llm.words import bounds_of, ranges
+from brandreel.llm.words import as_binaries, bounds_of, ranges, utf8_bytes
 
-ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
-
-_BATCH_ROWS = 256
+# A packed entry is a feature's number and its value, in four bytes each.
+_ENTRY_BYTES = 8
 
 
 class SparseRows(NamedTuple):
@@ -28,35 +26,32 @@ class SparseRows(NamedTuple):
     features: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def unpack(cls, packed: pa.Array) -> SparseRows:
+        data, bounds = utf8_bytes(packed)
+        features, values = data.view(np.int32)[::2], data.view(np.float32)[1::2]
+        return cls(bounds // _ENTRY_BYTES, features.astype(np.intp), values.copy())
+
+    def pack(self) -> pa.Array:
+        """Each row as one binary value."""
+        columns = [self.features.astype(np.int32), self.values.astype(np.float32).view(np.int32)]
+        return as_binaries(np.column_stack(columns).ravel(), np.diff(self.bounds) * _ENTRY_BYTES)
+
     def take(self, rows: np.ndarray) -> SparseRows:
         lengths = self.bounds[rows + 1] - self.bounds[rows]
         entries = ranges(self.bounds[rows], lengths)
         return SparseRows(bounds_of(lengths), self.features[entries], self.values[entries])
 
-    def owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-
-
-@dataclass(frozen=True)
-class FiledRows:
-    """Rows that need not fit in memory: row i is `sizes[i]` bytes of `ENTRY` from `starts[i]`."""
-
-    file: BinaryIO
-    starts: np.ndarray
-    sizes: np.ndarray
-
-    def take(self, rows: np.ndarray) -> SparseRows:
-        parts = []
-        for start, size in zip(self.starts[rows], self.sizes[rows]):
-            self.file.seek(start)
-            parts.append(self.file.read(size))
-        entries = np.frombuffer(b"".join(parts), ENTRY)
-        bounds = bounds_of(self.sizes[rows] // ENTRY.itemsize)
-        return SparseRows(bounds, entries["feature"], entries["value"])
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """For each row, the sum of `amounts`, which has a number or a vector for each entry."""
+        filled = np.flatnonzero(np.diff(self.bounds))
+        totals = np.zeros((len(self.bounds) - 1, *amounts.shape[1:]))
+        totals[filled] = np.add.reduceat(amounts, self.bounds[filled])
+        return totals
 
-    def batches(self) -> Iterator[SparseRows]:
-        for first in range(0, len(self.sizes), _BATCH_ROWS):
-            yield self.take(np.arange(first, min(first + _BATCH_ROWS, len(self.sizes))))
+    def spread(self, of_row: np.ndarray) -> np.ndarray:
+        """For each entry, what its row has in `of_row`."""
+        return np.repeat(of_row.astype(self.values.dtype), np.diff(self.bounds), axis=0)
 
 
 @dataclass
@@ -68,103 +63,24 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
-        return self._forward(rows)[0]
-
-    def gradients(self, rows: SparseRows, labels: np.ndarray) -> list[np.ndarray]:
-        """The slopes of the mean log loss by bias, weights and factors."""
-        probabilities, sums = self._forward(rows)
-        errors, lengths = (probabilities - labels) / len(labels), np.diff(rows.bounds)
-        pulls = np.repeat(errors, lengths) * rows.values
-
-        def by_feature(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(rows.features, amounts, len(self.weights))
-
-        by_factor = -self.factors * by_feature(pulls * rows.values)
-        for slopes, row_sums in zip(by_factor, sums):
-            slopes += by_feature(np.repeat(row_sums, lengths) * pulls)
-        return [errors.sum(keepdims=True), by_feature(pulls), by_factor]
-
-    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
-        filled = np.flatnonzero(np.diff(rows.bounds))
-
-        def by_row(amounts: np.ndarray) -> np.ndarray:
-            totals = np.zeros(len(rows.bounds) - 1)
-            totals[filled] = np.add.reduceat(amounts, rows.bounds[filled], dtype=float)
-            return totals
-
+        return (1 + np.tanh(self._margins(rows)[0] / 2)) / 2
+
+    def slopes(
+        self, rows: SparseRows, labels: np.ndarray, shares: np.ndarray
+    ) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """The log loss weighted by `shares`, its slope by the bias, and each entry's slopes."""
+        margins, sums, parts = self._margins(rows)
+        errors = shares * ((1 + np.tanh(margins / 2)) / 2 - labels)
+        by_weight = rows.spread(errors) * rows.values
+        by_factors = rows.spread(sums) - parts
+        by_factors *= by_weight[:, None]
+        loss = shares @ (np.logaddexp(0, margins) - labels * margins)
+        return loss, errors.sum(), by_weight, by_factors
+
+    def _margins(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # The sum over all pairs is half of the squared sum less the sum of the squares.
-        sums = [by_row(dimension[rows.features] * rows.values) for dimension in self.factors]
-        squares = by_row((self.factors**2).sum(axis=0)[rows.features] * rows.values**2)
-        pairs = (sum(row_sums**2 for row_sums in sums) - squares) / 2
-        margins = self.bias + by_row(self.weights[rows.features] * rows.values) + pairs
-        return (1 + np.tanh(margins / 2)) / 2, sums
-
-
-def fit_machine(
-    rows: SparseRows | FiledRows,
-    labels: np.ndarray,
-    n_features: int,
-    rank: int,
-    *,
-    steps: int = 800,
-    rate: float = 0.08,
-    penalty: float = 0.3,
-    seed: int = 0,
-) -> FactorizationMachine:
-    """Minimize the log loss by Adam on random batches, at a falling `rate`.
-
-    The `penalty` on squared weights and factors is shared among the rows, so evidence wears it off.
-    Without rows of both labels the machine is a constant, below 0.5 unless all labels are 1.
-    """
-    random = np.random.default_rng(seed)
-    positives, total = labels.sum(), len(labels)
-    bias = np.array([math.log((positives + 0.5) / (total - positives + 1))])
-    weights, factors = np.zeros(n_features, np.float32), np.zeros((rank, n_features), np.float32)
-    machine = FactorizationMachine(bias, weights, factors)
-    if positives in (0, total):
-        return machine
-
-    factors += random.normal(0, 0.05, factors.shape)
-    of_bias = _Adam(bias, 0)
-    of_features = [_Adam(values, penalty / total) for values in (weights, *factors)]
-    for step in range(1, steps + 1):
-        batch = random.integers(0, total, min(_BATCH_ROWS, 4 * total))
-        used, renumbered = _renumber(rows.take(batch), n_features)
-        part = FactorizationMachine(bias, weights[used], factors.take(used, axis=1).astype(float))
-        by_bias, by_weight, by_factor = part.gradients(renumbered, labels[batch])
-        pace = rate * (1 - step / (steps + 1)) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        of_bias.step(slice(None), by_bias, pace)
-        for adam, slopes in zip(of_features, (by_weight, *by_factor)):
-            adam.step(used, slopes, pace)
-    return machine
-
-
-def _renumber(rows: SparseRows, n_features: int) -> tuple[np.ndarray, SparseRows]:
-    """The features that `rows` use, and the rows with each feature's place among those."""
-    is_used = np.zeros(n_features, bool)
-    is_used[rows.features] = True
-    used, places = np.flatnonzero(is_used), np.empty(n_features, np.int32)
-    places[used] = np.arange(len(used))
-    features = places[rows.features].astype(np.intp)
-    return used, SparseRows(rows.bounds, features, rows.values.astype(float))
-
-
-class _Adam:
-    """Moves `values` in place: with very many features, new arrays cost more than the sums."""
-
-    def __init__(self, values: np.ndarray, decay: float):
-        self.values, self.decay = values, decay
-        self.state = np.zeros((3, len(values)), values.dtype)
-
-    def step(self, used: np.ndarray | slice, slopes: np.ndarray, pace: float) -> None:
-        """Follow the `slopes` of the loss at the `used` values, and the penalty at all of them."""
-        mean, square, work = self.state
-        np.multiply(self.values, self.decay, out=work)
-        work[used] += slopes
-        mean *= 0.9
-        mean += np.multiply(work, 0.1, out=work)
-        # `work` is a tenth of the slope here, so this adds a thousandth of the slope's square.
-        square *= 0.999
-        square += np.multiply(np.square(work, out=work), 0.1, out=work)
-        np.add(np.sqrt(square, out=work), 1e-4, out=work)
-        self.values -= np.multiply(np.divide(mean, work, out=work), pace, out=work)
+        parts = self.factors.T.take(rows.features, axis=0)
+        parts *= rows.values[:, None]
+        sums, squares = rows.totals(parts), np.einsum("ij,ij->i", parts, parts)
+        alone = rows.totals(self.weights.take(rows.features) * rows.values - squares / 2)
+        return self.bias + alone + (sums**2).sum(axis=1) / 2, sums, parts

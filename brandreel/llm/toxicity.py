@@ -1,16 +1,18 @@
 """A toxicity classifier that can learn which terms are harmful only together.
 
 The terms of a text are its lower-case words and their first letters, which carry what is learned
-over to inflected forms. Spark counts all hashed terms of the labelled sample. Each one that occurs
-in more than one example becomes a feature, however many there are; a factorization machine is
-fitted on those and then scores every whole text. Tests against the label only scale the values.
+over to inflected forms. All of them are hashed into a fixed number of buckets, and every bucket
+that the labelled texts use gets a weight and factors. The texts are encoded once, and a
+factorization machine is fitted on them once, by the executors. Tests against the label only scale
+the values.
 """
 
 from __future__ import annotations
 
-import tempfile
-from dataclasses import dataclass, replace
-from typing import BinaryIO
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,40 +21,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
-from brandreel.llm.columns import map_texts
-from brandreel.llm.factorization_machine import (
-    ENTRY,
-    FactorizationMachine,
-    FiledRows,
-    SparseRows,
-    fit_machine,
-)
-from brandreel.llm.training import MAX_TRAINING_ROWS, labelled_sample, original_examples
-from brandreel.llm.words import Words, as_lists, bounds_of, byte_class, hash_strings
+from brandreel.llm.columns import map_texts, text_slices, whole_text
+from brandreel.llm.factorization_machine import FactorizationMachine, SparseRows
+from brandreel.llm.parameter_mixing import Training, fit_machine
+from brandreel.llm.training import MAX_TRAINING_ROWS, example_shares, labelled_sample
+from brandreel.llm.words import Words, bounds_of, byte_class, ranges, utf8_bytes
 from brandreel.runtime import materialize_measured, store_as_table, working_folder
 
+# With eight factors a model has 9 MB at most, however many different terms there are.
+BUCKETS = 1 << 18
+HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 STEM_LETTERS = (4, 6)
 # A marker is this many times as common in toxic texts as in others, with a likelihood-ratio
 # statistic that an unrelated term reaches about once in 1,000 times.
 MARKER_LIFT, MARKER_EVIDENCE = 4, 10.8
-# A partner leans less towards toxic texts, so chance must explain it only once in a million times.
-PARTNER_LIFT, PARTNER_EVIDENCE = 1.5, 23.9
-# A term is tested in pairs if its factors are this many times as long as is usual.
-PROMINENCE = 2
+# A partner need only lean towards toxic texts, in enough examples to show what it goes with.
+PARTNER_EXAMPLES, PARTNER_EVIDENCE = 50, 5.0
+# So many partners in one text have their full value: the terms of three words.
+FULL_PARTNERS = 9
 # One marker says more about a remark than about a page, so its count is scaled up to a page.
 REMARK_WORDS, PAGE_WORDS = 30, 300
 
+# Every task of a pass returns a whole machine, so there are few, each with this much text or more.
+_MAX_TASKS, _TEXT_PER_TASK = 6, 2 << 20
 _LETTERS = byte_class(rb"[a-z0-9\x80-\xFF]")
 
 
 @dataclass(frozen=True)
 class TermEncoder:
-    """Turns texts into rows over the ascending hashed `terms`.
+    """Turns texts into rows over the ascending buckets in `terms`.
 
-    A term that `is_marker` goes with toxicity by itself or beside another one. Its value grows with
-    the logarithm of its count, and no length of text beyond a page dilutes it. One that
-    `is_partner`, such as the name of a group, is often harmless and has the value 1 wherever it
-    occurs. The values of all other terms, common or rare, are scaled to unit length in each text.
+    A term that `is_marker` goes with toxicity by itself. Its value grows with the logarithm of its
+    count, and no length of text beyond a page dilutes it. One that `is_partner`, such as the name
+    of a group, is often harmless and has the value 1 unless a text holds very many of them. The
+    values of all other terms, common or rare, are scaled to unit length in each text.
     """
 
     terms: np.ndarray
@@ -60,23 +62,21 @@ class TermEncoder:
     is_partner: np.ndarray
 
     def encode(self, texts: pa.Array) -> SparseRows:
-        words = _words(texts)
-        keys = []
-        for hashes in _hashed_terms(words.vocabulary):
-            places = np.searchsorted(self.terms, hashes)
-            is_term = places < len(self.terms)
-            is_term[is_term] = self.terms[places[is_term]] == hashes[is_term]
-            known = is_term[words.ids]
-            keys.append(words.owners[known] << 32 | places[words.ids[known]])
-        entries, counts = np.unique(np.concatenate(keys), return_counts=True)
-        owners, features = entries >> 32, (entries & 0xFFFFFFFF).astype(np.int32)
-        is_marker, is_partner = self.is_marker[features], self.is_partner[features]
-        n_others = np.maximum(words.tally(owners[~(is_marker | is_partner)]), 1)
-        per_page = counts * PAGE_WORDS / words.counts.clip(REMARK_WORDS, PAGE_WORDS)[owners]
-        values = np.select(
-            [is_marker, is_partner], [np.log2(1 + per_page), 1], n_others[owners] ** -0.5
-        )
-        return SparseRows(bounds_of(words.tally(owners)), features, values.astype(np.float32))
+        words, places = _words(texts), np.full(BUCKETS, -1, np.int32)
+        places[self.terms] = np.arange(len(self.terms))
+        owners, buckets, counts = _distinct_terms(words)
+        features = places.take(buckets).astype(np.intp)
+        owners, features, counts = (it.compress(features >= 0) for it in (owners, features, counts))
+
+        markers = np.flatnonzero(self.is_marker.take(features))
+        partners = np.flatnonzero(self.is_partner.take(features))
+        sizes, n_partners = words.tally(owners), words.tally(owners[partners])
+        n_others = np.maximum(sizes - n_partners - words.tally(owners[markers]), 1)
+        values = np.repeat(np.float32(n_others**-0.5), sizes)
+        values[partners] = np.minimum(FULL_PARTNERS / n_partners[owners[partners]], 1) ** 0.5
+        lengths = words.counts.clip(REMARK_WORDS, PAGE_WORDS)[owners[markers]]
+        values[markers] = np.log2(1 + counts[markers] * PAGE_WORDS / lengths)
+        return SparseRows(bounds_of(sizes), features, values)
 
 
 @dataclass(frozen=True)
@@ -91,41 +91,38 @@ def fit_toxicity_model(
     label: str = "toxic",
     *,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    common_share: float = 0.2,
     rank: int = 8,
-    seed: int = 0,
+    training: Training = Training(),
 ) -> ToxicityModel:
-    """Learn from the texts of at most `max_training_rows` of the documents that `labels` marks.
+    """Learn from the whole texts of at most `max_training_rows` documents that `labels` marks.
 
-    The model has every term that occurs in more than one example, each with a weight and `rank`
-    factors; rank 0 makes it linear. A term in `common_share` of the examples is never a partner.
-    Without toxic examples, or without any, no text is predicted toxic.
+    Every term of every example counts, with a weight and `rank` factors; rank 0 makes the model
+    linear. Near copies and repeated rows share the weight of one example. No example reaches the
+    driver, which holds only a few copies of the model. Without toxic examples, or without any,
+    no text is predicted toxic. Other columns of either table are never read.
     """
-    sample = store_as_table(labelled_sample(docs, labels, label, max_training_rows))
-    # Near copies are one piece of evidence, or each of their rare words would pass as a marker.
-    originals, found = materialize_measured(
-        original_examples(sample, seed),
-        store_as_table,
-        toxic="count_if(label = 1)",
-        clean="count_if(label = 0)",
-    )
-    examples = sample.join(F.broadcast(originals), "doc_id", "left_semi")
-    encoder = _choose_terms(examples, found["toxic"], found["clean"], common_share)
-    while True:
-        with tempfile.TemporaryFile() as file:
-            rows, outcomes = _fetch_encoded(examples, encoder, file)
-            machine = fit_machine(rows, outcomes, len(encoder.terms), rank, seed=seed)
-            paired = _paired_markers(rows, outcomes, encoder, machine)
-        if not paired.any():
-            return ToxicityModel(encoder, machine)
-        # At small values, the few texts of a rare pair are cheaper to learn by heart than the pair.
-        encoder = replace(encoder, is_marker=encoder.is_marker | paired)
+    with working_folder(docs.sparkSession) as folder:
+        store = partial(store_as_table, folder=folder)
+        sample, found = materialize_measured(
+            labelled_sample(docs, labels, label, max_training_rows),
+            store,
+            size="coalesce(sum(octet_length(text)), 0)",
+        )
+        weighted = sample.join(F.broadcast(store(example_shares(sample, store))), "doc_id")
+        encoder, uses = _choose_roles(weighted)
+        row = map_texts(lambda texts: encoder.encode(texts).pack(), pa.binary())
+        tasks = min(max(math.ceil(found["size"] / _TEXT_PER_TASK), 1), _MAX_TASKS)
+        encoded = weighted.select("doc_id", "label", "share", row.alias("row"))
+        examples = store(encoded.repartition(tasks, "doc_id").sortWithinPartitions("doc_id"))
+        machine = fit_machine(examples.coalesce(tasks), uses, rank, training)
+    return ToxicityModel(encoder, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` with `score`, the probability that the text is toxic, and `predicted`, 1 from 0.5 up.
 
-    Only the text counts. Null and empty texts get the score of a text without known terms.
+    Only the text counts. Null and empty texts get the score of a text without known terms. A very
+    long text is scored whole, at about 30 bytes of memory for each of its bytes.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -140,115 +137,55 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(spaced), _LETTERS)
 
 
-def _hashed_terms(vocabulary: pa.Array) -> list[np.ndarray]:
-    """A 32-bit hash of each word, and of each of its stems; a short word is its own stem."""
-    stems = [pc.utf8_slice_codeunits(vocabulary, 0, letters) for letters in STEM_LETTERS]
-    hashes = (hash_strings(terms, seed) for seed, terms in enumerate([vocabulary, *stems]))
-    return [(it >> 32).astype(np.int64) for it in hashes]
-
-
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = _words(texts)
-    owners, ids, _ = words.distinct()
-    keys = [owners << 32 | hashes[ids] for hashes in _hashed_terms(words.vocabulary)]
-    entries, _ = np.unique(np.concatenate(keys), return_counts=True)
-    return as_lists(entries & 0xFFFFFFFF, words.tally(entries >> 32))
-
-
-def _choose_terms(examples: DataFrame, toxic: int, clean: int, common_share: float) -> TermEncoder:
-    if not (toxic and clean):
-        return TermEncoder(np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, bool))
-    listed = examples.select("label", map_texts(_distinct_terms, pa.list_(pa.int64())).alias("it"))
-    counts = (
-        listed.selectExpr("label", "explode(it) AS term")
-        .groupBy("term")
-        .agg(*named(n="count(*)", hits="count_if(label = 1)"))
-        .where("n > 1")
-    )
-    rate = toxic / (toxic + clean)
-    cells = {
-        "hits": f"n * {rate!r}D",
-        "(n - hits)": f"n * {1 - rate!r}D",
-        f"({toxic} - hits)": f"({toxic + clean} - n) * {rate!r}D",
-        f"({clean} - n + hits)": f"({toxic + clean} - n) * {1 - rate!r}D",
-    }
-    parts = (f"if({seen} > 0, {seen} * ln({seen} / ({due})), 0)" for seen, due in cells.items())
-    tested = counts.withColumn("evidence", F.expr(f"2 * ({' + '.join(parts)})"))
-
-    def leans(lift: float, evidence: float) -> str:
-        return f"hits * {clean} > (n - hits) * {lift * toxic} AND evidence >= {evidence}"
-
-    role = f"""CASE WHEN {leans(MARKER_LIFT, MARKER_EVIDENCE)} THEN 'marker'
-                    WHEN n >= {common_share * (toxic + clean)!r}D THEN 'common'
-                    WHEN {leans(PARTNER_LIFT, PARTNER_EVIDENCE)} THEN 'partner'
-                    ELSE 'rare' END AS role"""
-    chosen = tested.selectExpr("term", role).toArrow().sort_by("term")
-    terms, roles = (column.to_numpy() for column in chosen.columns)
-    return TermEncoder(terms, roles == "marker", roles == "partner")
-
-
-def _fetch_encoded(
-    examples: DataFrame, encoder: TermEncoder, file: BinaryIO
-) -> tuple[FiledRows, np.ndarray]:
-    """The rows and labels by doc_id. The rows go to `file`, one partition at a time."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        bounds, features, values = encoder.encode(texts)
-        entries = np.empty(len(features), ENTRY)
-        entries["feature"], entries["value"] = features, values
-        return pa.array([row.tobytes() for row in np.split(entries, bounds[1:-1])])
-
-    encoded = examples.select("doc_id", "label", map_texts(encode, pa.binary()).alias("row"))
-    index = []
-    with working_folder(examples.sparkSession) as folder:
-        for doc_id, label, row in store_as_table(encoded, folder).toLocalIterator():
-            index.append((doc_id, label, file.tell(), file.write(row)))
-    labels, starts, sizes = np.array([it[1:] for it in sorted(index)], np.int64).reshape(-1, 3).T
-    return FiledRows(file, starts, sizes), labels
-
-
-def _paired_markers(
-    rows: FiledRows, labels: np.ndarray, encoder: TermEncoder, machine: FactorizationMachine
-) -> np.ndarray:
-    """Which terms, so far neither marker nor partner, are toxic together with another one.
-
-    The `machine` points to them by its factors. Each term of a pair has to mark toxicity among the
-    examples that hold the other; how it leans by itself plays no part.
-    """
-    is_plain = ~(encoder.is_marker | encoder.is_partner)
-    paired = np.zeros_like(is_plain)
-    if not is_plain.any():
-        return paired
-    squares = (machine.factors**2).sum(axis=0)
-    is_prominent = ~is_plain | (squares > PROMINENCE**2 * squares[is_plain].mean())
-    prominent, lengths, features = np.flatnonzero(is_prominent), [], []
-    for batch in rows.batches():
-        kept = is_prominent[batch.features]
-        lengths.append(np.diff(bounds_of(kept)[batch.bounds]))
-        features.append(np.searchsorted(prominent, batch.features[kept]).astype(np.int32))
-    lengths, features = np.concatenate(lengths), np.concatenate(features)
-    labelled = SparseRows(bounds_of(lengths), features, np.repeat(labels == 1, lengths))
-
-    def tally(some: SparseRows) -> np.ndarray:
-        parts = (some.features[some.values], some.features[~some.values])
-        return np.array([np.bincount(part, minlength=len(prominent)) for part in parts])
-
-    alone = tally(labelled)
-    holders, bounds = labelled.owners()[np.argsort(features)], bounds_of(alone.sum(axis=0))
-    # No second term can do better than one that is in all of the first one's toxic examples only.
-    can_pass = _marks(alone * [[1], [0]], alone)
-    for term in np.flatnonzero(is_plain[prominent] & can_pass):
-        both = tally(labelled.take(holders[bounds[term] : bounds[term + 1]]))
-        met = both[0] > 1
-        mutual = _marks(both[:, met], alone[:, [term]]) & _marks(both[:, met], alone[:, met])
-        paired[prominent[term]] = mutual.any()
-    return paired
-
-
-def _marks(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """Whether a `part` is far more toxic than the rest of its `whole`; both count toxic, clean."""
-    seen = np.array([part, whole - part])
-    due = seen.sum(axis=1, keepdims=True) * whole / whole.sum(axis=0)
+def _distinct_terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, bucket and count of the words and their stems; a short word is its own stem."""
+    stems = [pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in STEM_LETTERS]
+    buckets = (_buckets(terms, kind) for kind, terms in enumerate([words.vocabulary, *stems]))
+    keys = [words.owners * BUCKETS + of_word.take(words.ids) for of_word in buckets]
+    entries, counts = np.unique(np.concatenate(keys), return_counts=True)
+    return entries // BUCKETS, entries & (BUCKETS - 1), counts
+
+
+def _buckets(terms: pa.Array, kind: int) -> np.ndarray:
+    """A polynomial of each term's bytes, mixed so that terms of another `kind` fall elsewhere."""
+    data, bounds = utf8_bytes(terms)
+    lengths, multiplier = np.diff(bounds), np.uint64(HASH_MULTIPLIER)
+    powers = np.full(lengths.max(initial=0), multiplier).cumprod()
+    weighted = powers.take(ranges(np.zeros_like(lengths), lengths)) * data
+    hashes = np.add.reduceat(weighted, bounds[:-1]) + np.uint64(kind)
+    return ((hashes ^ hashes >> 32) * multiplier >> 40).astype(np.int64) % BUCKETS
+
+
+def _choose_roles(examples: DataFrame) -> tuple[TermEncoder, np.ndarray]:
+    """The encoder of all buckets in use, and the summed shares of the examples with each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The clean and toxic examples with each bucket. One more bucket stands for all of them."""
+        seen = np.zeros((2, BUCKETS + 1))
+        for batch in batches:
+            for some in (batch[part] for part in text_slices(batch["text"])):
+                labels, shares = some["label"].to_numpy().astype(int), some["share"].to_numpy()
+                owners, buckets, _ = _distinct_terms(_words(some["text"]))
+                np.add.at(seen.ravel(), labels[owners] * (BUCKETS + 1) + buckets, shares[owners])
+                np.add.at(seen[:, BUCKETS], labels, shares)
+        used = np.flatnonzero(seen.any(axis=0))
+        yield pa.record_batch({"bucket": used, "clean": seen[0, used], "toxic": seen[1, used]})
+
+    texts = examples.select("label", "share", whole_text().alias("text"))
+    counted = texts.mapInArrow(count, "bucket bigint, clean double, toxic double").groupBy("bucket")
+    sums = counted.agg(*named(clean="sum(clean)", toxic="sum(toxic)")).toArrow().sort_by("bucket")
+    seen = np.array([sums[name].to_numpy() for name in ("clean", "toxic")]).round(9)
+    (clean, toxic), (all_clean, all_toxic) = seen[:, :-1], seen[:, -1:]
+    evidence = _evidence(seen[:, :-1], seen[:, -1:]) * (toxic * all_clean > clean * all_toxic)
+    is_telling = toxic * all_clean > MARKER_LIFT * clean * all_toxic
+    is_marker = (evidence >= MARKER_EVIDENCE) & is_telling
+    is_partner = (evidence >= PARTNER_EVIDENCE) & (clean + toxic >= PARTNER_EXAMPLES) & ~is_marker
+    return TermEncoder(sums["bucket"].to_numpy()[:-1], is_marker, is_partner), clean + toxic
+
+
+def _evidence(with_term: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    """The likelihood-ratio statistic of each column of counts by label, against those `overall`."""
+    seen = np.array([with_term, np.maximum(overall - with_term, 0)])
+    due = seen.sum(axis=1, keepdims=True) * overall / overall.sum(axis=0)
     ratios = np.divide(seen, due, out=np.ones(seen.shape), where=seen > 0)
-    evidence = 2 * (seen * np.log(ratios)).sum(axis=(0, 1))
-    return (part[0] * whole[1] > MARKER_LIFT * part[1] * whole[0]) & (evidence >= PARTNER_EVIDENCE)
+    return 2 * (seen * np.log(ratios)).sum(axis=(0, 1))

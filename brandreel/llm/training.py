@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,17 +43,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def original_examples(sample: DataFrame, seed: int = 0) -> DataFrame:
-    """doc_id and label of the rows of a `labelled_sample` that are no near copy of an earlier one.
+def example_shares(sample: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """doc_id and `share` of every row of a `labelled_sample`: 1 over the number of its near copies.
 
-    A row counts as a copy if it shares a MinHash band with a row of its label and a smaller id.
-    Only aggregates are used, so a group of copies may be of any size.
+    Copies are one piece of evidence, or each of their rare words would seem to tell the label. A
+    row joins the group of the first row of its label with which it shares a MinHash band.
     """
-    bands = signature(_SHINGLE_WORDS, _BANDS, seed)["labels"].alias("bands")
-    firsts = (
+    bands = signature(_SHINGLE_WORDS, _BANDS, seed=0)["labels"].alias("bands")
+    firsts = store(
         sample.select("doc_id", "label", bands)
         .selectExpr("doc_id", "label", "posexplode(bands) AS (place, band)")
-        .groupBy("label", "place", "band")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY label, place, band) AS first")
+        .groupBy("doc_id")
+        .agg(F.min("first").alias("first"))
     )
-    return firsts.groupBy("doc_id", "label").count().where(f"count = {_BANDS}").drop("count")
+    grouped = firsts.join(F.broadcast(firsts.toDF("first", "leader")), "first")
+    return grouped.selectExpr("doc_id", "1 / count(*) OVER (PARTITION BY leader) AS share")

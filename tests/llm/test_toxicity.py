@@ -1,16 +1,27 @@
 """The factorization machine and the toxicity classifier. Insults and groups are made-up words."""
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from brandreel.llm import queries
 from brandreel.llm.factorization_machine import FactorizationMachine, SparseRows
-from brandreel.llm.toxicity import STEM_LETTERS, fit_toxicity_model, score_toxicity
-from brandreel.llm.training import labelled_sample
+from brandreel.llm.toxicity import (
+    BUCKETS,
+    HASH_MULTIPLIER,
+    STEM_LETTERS,
+    fit_toxicity_model,
+    score_toxicity,
+)
+from brandreel.llm.training import example_shares, labelled_sample
+from brandreel.runtime import store_as_table
 from tests.builders import frame
 from tests.comparison import records, rows_of
 from tests.llm.corpus import LABELS, documents, prose, stored
@@ -40,14 +51,59 @@ def test_gradients_equal_finite_differences(machine):
     def loss():
         return -np.log(np.abs(1 - labels - machine.probabilities(ROWS))).mean()
 
-    parameters = (machine.bias, machine.weights, machine.factors)
-    for values, slopes in zip(parameters, machine.gradients(ROWS, labels)):
+    found, by_bias, by_weight, by_factors = machine.slopes(ROWS, labels, np.full(3, 1 / 3))
+    assert found == pytest.approx(loss())
+    of_feature = np.eye(4)[ROWS.features]
+    gradients = (np.array([by_bias]), by_weight @ of_feature, by_factors.T @ of_feature)
+    for values, slopes in zip((machine.bias, machine.weights, machine.factors), gradients):
         for index in np.ndindex(values.shape):
             before = loss()
             values[index] += 1e-7
             assert (loss() - before) / 1e-7 == pytest.approx(slopes[index], abs=1e-5)
 
 
+def test_scores_equal_plain_python_from_the_text_on(spark):
+    def bucket_of(term, kind):
+        powers = (byte * HASH_MULTIPLIER**at for at, byte in enumerate(term.encode(), 1))
+        total = (sum(powers) + kind) % 2**64
+        return ((total ^ total >> 32) * HASH_MULTIPLIER >> 40) % BUCKETS
+
+    def plain_score(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        counts = Counter(
+            bucket_of(word[:letters], kind)
+            for word in words
+            for kind, letters in enumerate([None, *STEM_LETTERS])
+        )
+        known = {places[bucket]: count for bucket, count in counts.items() if bucket in places}
+        kinds = {at: 2 * encoder.is_marker[at] + encoder.is_partner[at] for at in known}
+        sizes, page = Counter(kinds.values()), 300 / min(max(len(words), 30), 300)
+        values = {at: min(1, (3 if kind else 1) / sizes[kind] ** 0.5) for at, kind in kinds.items()}
+        values |= {at: math.log2(1 + known[at] * page) for at in known if encoder.is_marker[at]}
+        vectors = [machine.factors[:, at] * value for at, value in values.items()]
+        margin = machine.bias[0] + sum(machine.weights[at] * it for at, it in values.items())
+        return 1 / (1 + math.exp(-margin - sum(a @ b for a, b in combinations(vectors, 2))))
+
+    endings = [" Grotty—ÉLVES!", " élves", " grotty", " élves", "", " clodish", "", ""]
+    texts = [prose(at, at % 40) + endings[at % 8] for at in range(400)] + [None]
+    labels = frame(spark, LABELS, ((at, 1, int(at % 8 in (0, 5))) for at in range(401)))
+    clashing = {name: F.lit("mine") for name in ("label", "share", "row", "bands", "first")}
+    docs = documents(spark, texts).withColumns(clashing)
+    model = fit_toxicity_model(docs, labels.withColumns(clashing | {"text": F.lit("mine")}))
+    encoder, machine = model.encoder, model.machine
+    places = {bucket: at for at, bucket in enumerate(encoder.terms)}
+    assert encoder.is_marker.any() and encoder.is_partner.any()
+    for row in records(score_toxicity(docs.where("doc_id > 350"), model)):
+        assert row["score"] == pytest.approx(plain_score(row["text"]), abs=1e-4)
+
+
+def test_near_copies_stay_in_the_sample_and_share_one_weight(spark):
+    texts = [f"{prose(0, 300)} {at}" for at in range(50)] + [prose(1, 300), prose(2, 300)]
+    sample = documents(spark, texts).withColumn("label", F.lit(1.0))
+    shares = rows_of(example_shares(sample, store_as_table))
+    assert shares == [(at, 1 / 50 if at < 50 else 1) for at in range(52)]
+
+
 def test_an_insult_with_a_group_is_learned_where_a_linear_model_fails(spark):
     chance = random.Random(0)
     texts, labels = [], []
@@ -126,8 +182,8 @@ def test_two_rare_words_that_hardly_lean_alone_are_toxic_together(spark, other_c
     assert right.count(True) >= 90 and right.count(False) <= 30
 
 
-def test_every_term_that_repeats_has_a_weight_and_factors(spark):
-    texts = [f"{prose(at, 10)} {at // 2:04}ish" for at in range(100)]
+def test_even_a_term_that_is_seen_once_has_a_weight_and_factors(spark):
+    texts = [f"{prose(at, 10)} {at:04}ish" for at in range(100)]
     labels = frame(spark, LABELS, ((at, 1, at % 2) for at in range(100)))
     model = fit_toxicity_model(documents(spark, texts), labels)
     features = model.encoder.encode(pa.array([f"{at:04}ish" for at in range(50)])).features
