@@ -42,14 +42,17 @@ CHARACTER_CLASSES = {
 }
 
 _WORD_OR_NUMBER = r"(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z][a-z]|[A-Z]++)\d*+(?![^-_/+])"
+_SAMPLE = "(?i:example|placeholder|changeme|abcdefgh|01234567)"
 # Random-looking strings that are no secrets. A pattern has to match a whole candidate, or a whole
 # run of one alphabet inside it.
 ALLOW_LIST = (
     rf"{_WORD_OR_NUMBER}(?:[-_/+]{_WORD_OR_NUMBER})*+",  # words, numbers, identifiers and paths
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",  # UUIDs
     r"sha(?:1|256|384|512)-.+",  # integrity checksums
-    r"(?i:.*(?:example|placeholder|changeme|abcdefgh|01234567).*)",  # samples in documentation
+    # Samples in documentation. In a path, each segment that is long enough for a key must be one.
+    rf"(?=.*{_SAMPLE})(?:(?:(?=[^/]*{_SAMPLE})[^/]++|[^/]{{0,19}}+)(?:/|\Z))++",
 )
+_REST_OF_QUOTE = {quote: re.compile(rf"[^{quote}\n]{{0,1000}}+(?={quote})") for quote in "\"'"}
 
 
 class Secret(NamedTuple):
@@ -86,7 +89,8 @@ def redact_secrets(
 ) -> DataFrame:
     """`docs` with `mask` in place of each value that `scan_secrets` finds; overlaps get one mask.
 
-    Keywords stay, and so do null texts and texts without a secret.
+    A quoted value is masked up to its closing quote, whatever characters it holds. Keywords stay,
+    and so do null texts and texts without a secret.
     """
     allowed = _any_of(allow_list)
 
@@ -175,8 +179,14 @@ def _merged(spans: Iterable[Sequence[int]], first: int, last: int, window: int)
 
 def _mask(text: str, secrets: list[Secret], mask: str) -> str:
     parts, position = [], 0
-    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+    for start, end in sorted((it.value_start, _value_end(text, it)) for it in secrets):
         if start >= position:
             parts += [text[position:start], mask]
         position = max(position, end)
     return "".join(parts) + text[position:]
+
+
+def _value_end(text: str, secret: Secret) -> int:
+    rest = _REST_OF_QUOTE.get(text[secret.value_start - 1]) if secret.kind == "assign" else None
+    found = rest and rest.match(text, secret.end)
+    return found.end() if found else secret.end

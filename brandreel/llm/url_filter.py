@@ -12,20 +12,7 @@ from pyspark.sql import functions as F
 
 from brandreel.llm.columns import ascii_lower, map_texts, whole_text, with_fields
 from brandreel.llm.phrases import PhraseFinder
-
-BLOCKING_WEIGHT = 4.0
-# One strict term blocks an address. Soft terms also have harmless uses, so it takes two different
-# ones, or one and a lure. Lures alone block only in fours.
-STRICT, SOFT, LURE = 4.0, 3.0, 1.0
-VOCABULARY = {
-    **dict.fromkeys("porn porno xxx hentai camgirl camgirls milf bdsm".split(), STRICT),
-    **dict.fromkeys("casino casinos viagra cialis warez keygen".split(), STRICT),
-    **dict.fromkeys("adult sex sexy nude nudes erotic escort escorts cams dating".split(), SOFT),
-    **dict.fromkeys("bet bets betting poker slots jackpot lottery gambling".split(), SOFT),
-    **dict.fromkeys("pills pharmacy steroids payday replica torrent crack".split(), SOFT),
-    **dict.fromkeys("spam ads popup clickbait backlinks".split(), SOFT),
-    **dict.fromkeys("free cheap win bonus hot live girls loans farm track click".split(), LURE),
-}
+from brandreel.llm.url_terms import BLOCKING_WEIGHT, VOCABULARY
 
 _HITS = pa.struct({"terms": pa.list_(pa.string()), "term_weight": pa.float64()})
 
@@ -52,10 +39,11 @@ def judge_urls(
     The longest rule that fits decides; of two equal ones, the blocking one. Without a rule, the
     different terms of the `vocabulary` anywhere in the decoded address block it if their weights
     reach `blocking_weight`. A term has to be a whole run of letters or be glued only to other
-    terms: 'freebets' holds two and 'sussex' none.
+    terms: 'pokerbets' holds two and 'sussex' none.
 
     The host is all between the first '://' and the next '/', '?' or '#'. An address without '://'
-    has an empty host and path. A null address has no terms either, and is allowed.
+    has an empty host and path. A null address has no terms either, and is allowed. An address of
+    any length is searched whole.
     """
     weights = {term.lower(): weight for term, weight in vocabulary.items()}
     finder = PhraseFinder(weights)

@@ -16,6 +16,7 @@ from brandreel.llm.license_scan import BASE_NOTICES, scan_licenses
 from brandreel.llm.license_terms import RESTRICTION, evaluate_expression
 from brandreel.llm.secret_scan import ALLOW_LIST, redact_secrets, scan_secrets, window_entropies
 from brandreel.llm.url_filter import UrlRule, judge_urls
+from brandreel.llm.url_terms import SOFT_TERMS, STRICT_TERMS
 from tests.builders import frame
 from tests.comparison import records, rows_of
 from tests.llm.corpus import PAGES, ascii_lower, documents, stored
@@ -111,6 +112,14 @@ def test_redaction_masks_values_and_leaves_nothing_to_find(spark):
     assert scan_secrets(redacted).where("size(secrets) > 0").isEmpty()
 
 
+def test_neither_a_folder_of_examples_nor_punctuation_shields_a_secret(spark):
+    texts = [f"https://h.test/examples/hooks/{RANDOM_KEY}", 'password = "hunter2!Tail#99" or "x"']
+    texts.append("token='abcdef, it\nisn't")
+    redacted = rows_of(redact_secrets(documents(spark, texts)), "text")
+    assert not any(RANDOM_KEY[at : at + 4] in redacted[0][0] for at in range(28))
+    assert redacted[1:] == [('password = "[REDACTED]" or "x"',), ("token='[REDACTED], it\nisn't",)]
+
+
 def test_base_notices_match_a_word_by_word_search(spark, corpus_dir):
     expected = []
     for doc in stored(corpus_dir):
@@ -200,9 +209,12 @@ def test_one_strict_or_several_different_soft_terms_block(spark):
         "http://CASINO7.test/": (["casino"], "block"),
         "http://a.test/%63asino": (["casino"], "block"),
         "http://a.test/poker?adult": (["adult", "poker"], "block"),
-        "http://freebets.test/": (["bets", "free"], "block"),
+        "http://pokerbets.test/": (["bets", "poker"], "block"),
+        f"http://a.test/{'x/' * 500_000}warez": (["warez"], "block"),
         "http://poker.test/poker/poker": (["poker"], "allow"),
-        "http://free.test/live": (["free", "live"], "allow"),
+        "http://college.test/adult-education/free-courses": (["adult"], "allow"),
+        "http://clinic.test/pharmacy/track-order": (["pharmacy"], "allow"),
+        "http://mail.test/help/spam/click-to-report": (["spam"], "allow"),
         "http://sussex.test/specialist/alphabets/better": ([], "allow"),
         "http://trusted.test/casino": (["casino"], "allow"),
         "http://tied.test/": ([], "block"),
@@ -211,3 +223,18 @@ def test_one_strict_or_several_different_soft_terms_block(spark):
     rules = [UrlRule("allow", "trusted.test"), *tied]
     judged = judge_urls(frame(spark, PAGES, enumerate(cases)), rules)
     assert {row["url"]: (row["terms"], row["verdict"]) for row in records(judged)} == cases
+
+
+def test_verdicts_equal_those_of_trying_every_way_to_split_each_word(spark):
+    def splits(word):
+        heads = (word[:size] for size in range(1, len(word) + 1) if word[:size] in strict | soft)
+        return [[it, *rest] for it in heads for rest in splits(word[len(it) :])] if word else [[]]
+
+    strict, soft = (set(" ".join(terms.values()).split()) for terms in (STRICT_TERMS, SOFT_TERMS))
+    chance, parts = random.Random(0), [*sorted(strict)[::4], *sorted(soft), *"/-.7/-.7sxé" * 20]
+    urls = ["".join(chance.choices(parts, k=7)) for _ in range(2000)]
+    for row in records(judge_urls(frame(spark, PAGES, enumerate(urls)))):
+        words = re.findall(r"[^\W\d]+", row["url"])
+        terms = {term for word in words for way in splits(word) for term in way}
+        verdict = "block" if terms & strict or len(terms) > 1 else "allow"
+        assert (row["terms"], row["verdict"]) == (sorted(terms), verdict)
