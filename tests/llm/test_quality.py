@@ -2,16 +2,19 @@
 
 import math
 import operator
+import re
 import zlib
 from collections import Counter
+from itertools import batched, pairwise
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from brandreel.llm import queries
-from brandreel.llm.quality_classifier import keep_good_documents, score_quality
+from brandreel.llm.quality_classifier import fit_rule_ensemble, keep_good_documents, score_quality
 from brandreel.llm.quality_rules import (
     STANDARD_RULES,
     Step,
@@ -22,8 +25,9 @@ from brandreel.llm.quality_rules import (
 )
 from brandreel.llm.text_statistics import text_statistics
 from brandreel.llm.words import Words
+from tests.builders import frame
 from tests.comparison import records, rows_of
-from tests.llm.corpus import documents, prose, stored, words_of, write_corpus
+from tests.llm.corpus import LABELS, documents, prose, stored, words_of, write_corpus
 
 
 def counts_of(text):
@@ -38,6 +42,43 @@ def counts_of(text):
     return len(words), sum(map(len, words)), symbols, duplicates, len(repeated), failed
 
 
+def statistics_of(text):
+    words, letters = words_of(text), "".join(words_of(text))
+    _, chars, symbols, duplicates, repeated, _ = counts_of(text)
+    lines = max(sum(bool(words_of(line)) for line in (text or "").split("\n")), 1)
+    bare, size = [re.sub(r"[.,]\Z", "", word) for word in words], max(len(words), 1)
+    return [
+        *(len(words), chars / size, len(words) / lines, duplicates / lines, repeated / size),
+        sum(len(set(stretch)) for stretch in batched(words, 50)) / size,
+        (max(Counter(words).values(), default=1) - 1) / max(size, 50),
+        sum(one == other for one, other in pairwise(words)) / size,
+        sum(word.isalpha() and len(word) <= 3 for word in bare) / size,
+        sum(any(map(str.isalpha, word)) for word in words) / size,
+        sum(word.endswith((".", "?")) for word in words) / size,
+        *(symbols / size, letters.count("!") / size),
+        sum(map(str.isupper, letters)) / max(chars, 1),
+        sum(letter in "0123456789" for letter in letters) / max(chars, 1),
+    ]
+
+
+def is_kept(text):
+    size, chars, symbols, duplicates, _, failed = counts_of(text)
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    bullets = sum(line.lstrip(" \t")[:2] in ("- ", "* ", "• ") for line in lines)
+    teasers = sum(line.rstrip("\r").endswith(("...", "…")) for line in lines)
+    is_list = max(2 * duplicates, 2 * teasers, bullets / 0.9) > len(lines) >= 5
+    return not (
+        failed
+        or is_list
+        or 5 * symbols > size
+        or not 2 * size <= chars <= 14 * size
+        or 2 * sum(map(str.isupper, text)) > chars
+        or 100 * sum(not any(map(str.isalpha, word)) for word in words) > 35 * size
+        or 100 * sum(one == other for one, other in pairwise(words)) > 30 * size
+        or "lorem ipsum dolor" in text.lower()
+    )
+
+
 @given(st.lists(st.text("ab é\n\x00😀", max_size=12), min_size=2, max_size=6))
 def test_vectorized_words_equal_a_plain_split(texts):
     words = Words(pa.array(texts)[1:])
@@ -50,6 +91,26 @@ def test_counts_match_plain_python(spark, corpus_dir):
     expected = sorted((doc["doc_id"], *counts_of(doc["text"])) for doc in stored(corpus_dir))
     assert [row[:-1] for row in found] == expected
     assert not any(failed and kept for *_, failed, kept in found)
+    verdicts = {doc["doc_id"]: is_kept(doc["text"]) for doc in stored(corpus_dir)}
+    assert {row[0]: row[-1] for row in found} == verdicts
+
+
+def test_statistics_match_plain_python(spark, corpus_dir):
+    described = queries.read_documents(spark, corpus_dir).withColumn("found", text_statistics())
+    for row in records(described):
+        assert list(row["found"].values()) == pytest.approx(statistics_of(row["text"]))
+
+
+def test_tree_paths_become_the_rule_that_made_the_labels(spark):
+    texts = [prose(at, 20 + at % 2 * 20) + " 123" * (at % 4 > 1) for at in range(200)]
+    labels = frame(spark, LABELS, ((at, int(at % 4 == 1), 0) for at in range(160)))
+    clashing = {name: F.lit("mine") for name in ("label", "statistics", "features", "words")}
+    docs = documents(spark, texts).withColumns(clashing)
+    model = fit_rule_ensemble(docs, labels.withColumns(clashing | {"text": F.lit("mine")}))
+    heaviest = max(model.weights, key=model.weights.get)
+    without_numbers = {("digit_share", "<="), ("alphabetic_word_share", ">")}
+    assert without_numbers & {condition[:2] for condition in heaviest} and len(heaviest) > 1
+    assert rows_of(keep_good_documents(docs, model), "doc_id") == [*zip(range(1, 200, 4))]
 
 
 def test_each_standard_rule_catches_its_kind_of_junk_and_spares_prose(spark):
