@@ -1,11 +1,11 @@
-"""Sending rows to a model in waves, storing its answers, and coming back for the rest."""
+"""Sending rows to a model in waves, and storing its answers until an outage ends the run."""
 
 from __future__ import annotations
 
 import logging
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -97,25 +97,6 @@ def append_answers(
     return report
 
 
-def runs_until_done(
-    run: Callable[[], Sequence[RunReport]], pacing: Pacing
-) -> Iterator[Sequence[RunReport]]:
-    """The reports of one `run` after another, with pauses between them, until nothing is deferred.
-
-    If the `pacing`'s runs are used up during an outage, `ModelUnavailable` is raised. Files that
-    keep failing temporarily while others get their answers simply stay pending.
-    """
-    for number in range(pacing.runs):
-        if number:
-            pacing.clock.wait_until(pacing.clock.now() + pacing.pause)
-        reports = run()
-        yield reports
-        if not any(report.deferred for report in reports):
-            return
-    if any(report.outage for report in reports):
-        raise ModelUnavailable(reports)
-
-
 def _tallies() -> list[Column]:
     return named(
         appended="count_if(NOT outcome.deferred)",

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from brandreel.analyses import FILE_ANALYSES, MENTIONS, STAGES, TRANSCRIPTION, Analysis
-from brandreel.jobs.calling import RunReport, runs_until_done
+from brandreel.jobs.calling import ModelUnavailable, RunReport
 from brandreel.jobs.catalog import rebuild_catalog
 from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions
 from brandreel.jobs.reporting import publish_views
@@ -69,16 +69,25 @@ def run_cycle(
 def cycles_until_done(
     warehouse: Warehouse,
     models: Models,
-    arrivals: Mapping[str, Arrivals] | None = None,
     stop_before: Callable[[Analysis], bool] = lambda analysis: False,
-) -> Iterator[Sequence[RunReport]]:
+) -> Iterator[list[RunReport]]:
     """The reports of one `run_cycle` after another, until passing faults leave no file pending.
 
     An analysis whose service is down ends its run early while the others go on, and is tried again
-    in the next cycle. The media model's pacing gives the pause between cycles and their number.
+    in the next cycle. The media model's pacing gives the pause between cycles and their number. If
+    they are used up during an outage, `ModelUnavailable` is raised; a few files that keep failing
+    temporarily simply stay pending.
     """
-    cycle = partial(run_cycle, warehouse, models, arrivals, stop_before)
-    return runs_until_done(cycle, models.media.pacing)
+    pacing = models.media.pacing
+    for number in range(pacing.runs):
+        if number:
+            pacing.clock.wait_until(pacing.clock.now() + pacing.pause)
+        reports = run_cycle(warehouse, models, stop_before=stop_before)
+        yield reports
+        if not any(report.deferred for report in reports):
+            return
+    if any(report.outage for report in reports):
+        raise ModelUnavailable(reports)
 
 
 def initial_load(

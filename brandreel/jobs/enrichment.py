@@ -65,7 +65,7 @@ def analyze_files(
     """
     if arrivals and not arrivals.count:
         return RunReport(analysis.name, stage, datetime.now(UTC))
-    pending, count = materialize_counted(_pending_files(warehouse, analysis, stage, arrivals))
+    pending, count = materialize_counted(unanswered_files(warehouse, analysis, stage, arrivals))
     table = warehouse.results(analysis, stage)
     return ask_about_files(table, analysis, stage, model, pending, count)
 
@@ -106,7 +106,7 @@ def drain_backlog(
     A stop then loses the calls of one batch at most. Without a `batch_size`, the backlog is split
     into `batches` of equal size. An outage ends the job with the batch that meets it.
     """
-    pending, count = materialize_counted(_pending_files(warehouse, analysis, stage))
+    pending, count = materialize_counted(unanswered_files(warehouse, analysis, stage))
     size = batch_size or max(math.ceil(count / batches), 1)
     # As sorted Parquet, the queue lets each batch read its own part only.
     queue = store_as_table(with_position(pending, ["ingested_at", "file_path"], "place"))
@@ -141,6 +141,18 @@ def ask_about_transcripts(
     return append_answers(table, MENTIONS, stage, model, transcripts, count, question)
 
 
+def unanswered_files(
+    warehouse: Warehouse, analysis: Analysis, stage: str, arrivals: Arrivals | None = None
+) -> DataFrame:
+    """The first catalog row of each file, or of each of the `arrivals`, that has no result."""
+    done = warehouse.results(analysis, stage).read().select("file_path")
+    if arrivals is None:
+        files = first_uploads(warehouse.catalog(stage).read())
+    else:
+        files, done = arrivals.files, arrivals.narrow(done)
+    return files.join(done.distinct(), "file_path", "left_anti")
+
+
 def _ask_in_parts(
     table: Table, stage: str, model: Model, transcripts: DataFrame, count: int
 ) -> RunReport:
@@ -177,14 +189,3 @@ def _recent(transcripts: DataFrame, mentions: DataFrame, among: Arrivals) -> Dat
     pending = own.join(among.narrow(mentions), "file_path", "left_anti")
     [since] = pending.selectExpr("min(written)").first()
     return among.narrow(transcripts.where("false" if since is None else f"{written} >= {since}"))
-
-
-def _pending_files(
-    warehouse: Warehouse, analysis: Analysis, stage: str, arrivals: Arrivals | None = None
-) -> DataFrame:
-    done = warehouse.results(analysis, stage).read().select("file_path")
-    if arrivals is None:
-        files = first_uploads(warehouse.catalog(stage).read())
-    else:
-        files, done = arrivals.files, arrivals.narrow(done)
-    return files.join(done.distinct(), "file_path", "left_anti")

@@ -2,23 +2,31 @@
 
 Every write of a batch checks the whole batch against its own table. A batch that is replayed after
 a stop between two writes therefore completes the missing ones and repeats no stored call. The
-streams that follow a catalog run at every trigger, and go on when it is rebuilt under them. A batch
-that meets an outage waits for it to pass, or else fails and is replayed by the next start.
+streams that follow a catalog run at every trigger, and go on when it is rebuilt under them. Files
+that a passing fault leaves pending are handed on to the next batch, so no outage stops a stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from brandreel.analyses import MENTIONS, TRANSCRIPTION, VIDEO, VIDEO_ANALYSES, Analysis
-from brandreel.jobs.calling import RunReport, runs_until_done
+from brandreel.analyses import (
+    FILE_ANALYSES,
+    MENTIONS,
+    TRANSCRIPTION,
+    VIDEO,
+    VIDEO_ANALYSES,
+    Analysis,
+)
+from brandreel.jobs.calling import RunReport
 from brandreel.jobs.catalog import append_inserts
-from brandreel.jobs.cycle import cycles_until_done
-from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions
+from brandreel.jobs.cycle import run_cycle
+from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions, unanswered_files
 from brandreel.models import Model, Models
 from brandreel.operators.answers import of_stage
 from brandreel.operators.catalog import inserted_files
@@ -39,16 +47,14 @@ def stream_analysis(
     stage: str = VIDEO,
 ) -> StreamingQuery:
     """Keep one analysis of files current. It can be paused and resumed apart from the others."""
-    catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_{analysis.name}")
+    checkpoint = warehouse.checkpoint(f"{stage}_{analysis.name}")
 
-    def analyze(arrivals: Arrivals | None) -> None:
-        _until_done(partial(analyze_files, warehouse, analysis, model, stage, arrivals), model)
+    def run(rows: DataFrame, number: int) -> None:
+        analyze = partial(analyze_files, warehouse, analysis, model, stage)
+        _Batch(warehouse, stage, checkpoint, number).follow_catalog(rows, analyze)
 
-    rows = catalog.stream_generations().unionByName(ticks(warehouse.spark), True)
-    writer = rows.writeStream.foreachBatch(
-        lambda batch, _: _hand_over(catalog, batch, checkpoint, analyze)
-    )
-    return start(writer, checkpoint, interval)
+    rows = warehouse.catalog(stage).stream_generations().unionByName(ticks(warehouse.spark), True)
+    return start(rows.writeStream.foreachBatch(run), checkpoint, interval)
 
 
 def stream_transcript_mentions(
@@ -67,24 +73,23 @@ def stream_transcript_mentions(
     catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_spoken")
     tables = [warehouse.results(analysis, stage) for analysis in (TRANSCRIPTION, MENTIONS)]
 
-    def analyze(waiting: DataFrame, arrivals: Arrivals | None) -> None:
-        job = partial(analyze_files, warehouse, TRANSCRIPTION, models.speech, stage, arrivals)
-        _until_done(job, models.speech)
+    def analyze(waiting: DataFrame, arrivals: Arrivals | None) -> RunReport:
+        report = analyze_files(warehouse, TRANSCRIPTION, models.speech, stage, arrivals)
         generations = "-".join(str(table.generation()) for table in tables)
         swept = Location(warehouse.spark, f"{checkpoint}/swept/{generations}")
-        if arrivals is None or not swept.exists():
-            if not extract_mentions(warehouse, models.text, stage).deferred:
-                swept.make_folder()
-            return
-        paths = waiting.union(arrivals.files.select("file_path")).distinct()
-        if (due := Arrivals(*materialize_counted(paths))).count:
-            extract_mentions(warehouse, models.text, stage, due)
-
-    def run(batch: DataFrame, _: int) -> None:
+        if arrivals is not None and swept.exists():
+            paths = waiting.union(arrivals.files.select("file_path")).distinct()
+            if (due := Arrivals(*materialize_counted(paths))).count:
+                extract_mentions(warehouse, models.text, stage, due)
+        elif not extract_mentions(warehouse, models.text, stage).deferred:
+            swept.make_folder()
+        return report
+
+    def run(batch: DataFrame, number: int) -> None:
         # The state moves on with each pass over a batch, so there must be only one.
         rows = materialize(batch)
         waiting = rows.where("reminder IS NOT NULL").select("file_path")
-        _hand_over(catalog, rows.drop("stage", "reminder"), checkpoint, partial(analyze, waiting))
+        _Batch(warehouse, stage, checkpoint, number).follow_catalog(rows, partial(analyze, waiting))
 
     appended = (table.stream_generations(only_appended=True) for table in tables)
     due_files = waiting_files(*appended, first_reminder_s)
@@ -123,32 +128,59 @@ def stream_arrivals_to_results(
 
     One stream does all that those of `stream_independently` do, with no wait between them.
     """
+    checkpoint = warehouse.checkpoint(f"{stage}_arrivals")
+
+    def run(rows: DataFrame, number: int) -> None:
+        batch = _Batch(warehouse, stage, checkpoint, number)
+        cataloged = append_inserts(warehouse, stage, inserted_files(rows))
+        if cataloged is not None or batch.has_leftovers():
+            arrivals = batch.with_leftovers(cataloged)
+            batch.leave_over(run_cycle(warehouse, models, {stage: arrivals}), arrivals)
+
+    rows = inserted_files(of_stage(changes, stage)).unionByName(ticks(warehouse.spark), True)
+    return start(rows.writeStream.foreachBatch(run), checkpoint, interval)
+
 
-    def handle(inserts: DataFrame, _: int) -> None:
-        cataloged = append_inserts(warehouse, stage, inserts)
-        if cataloged is not None:
-            list(cycles_until_done(warehouse, models, {stage: Arrivals.of(cataloged)}))
-
-    writer = inserted_files(of_stage(changes, stage)).writeStream.foreachBatch(handle)
-    return start(writer, warehouse.checkpoint(f"{stage}_arrivals"), interval)
-
-
-def _until_done(job: Callable[[], RunReport], model: Model) -> RunReport:
-    """The last report of a `job` that is repeated while files are deferred."""
-    *_, [report] = runs_until_done(lambda: [job()], model.pacing)
-    return report
-
-
-def _hand_over(
-    catalog: Table, rows: DataFrame, checkpoint: str, handle: Callable[[Arrivals | None], object]
-) -> None:
-    """Hand over each generation of the catalog once as a whole, and after that its new `rows`."""
-    generation = catalog.generation()
-    if generation is None:
-        raise RuntimeError(f"The catalog at {catalog.path} is gone.")
-    covered = Location(catalog.spark, f"{checkpoint}/covered/{generation}")
-    if covered.exists():
-        handle(Arrivals.of(rows.where(f"generation = {generation}")))
-    else:
-        handle(None)
-        covered.create("")
+@dataclass(frozen=True)
+class _Batch:
+    """Says which files a batch of a stream is about, and notes those that it has to leave over."""
+
+    warehouse: Warehouse
+    stage: str
+    checkpoint: str
+    number: int
+
+    def follow_catalog(
+        self, rows: DataFrame, analyze: Callable[[Arrivals | None], RunReport]
+    ) -> None:
+        """Hand over each generation of the catalog once as a whole, and then its new `rows`."""
+        catalog = self.warehouse.catalog(self.stage)
+        generation = catalog.generation()
+        if generation is None:
+            raise RuntimeError(f"The catalog at {catalog.path} is gone.")
+        covered = Location(catalog.spark, f"{self.checkpoint}/covered/{generation}")
+        new = rows.where(f"generation = {generation}")
+        arrivals = self.with_leftovers(new) if covered.exists() else None
+        self.leave_over([analyze(arrivals)], arrivals)
+        if arrivals is None:
+            covered.create("")
+
+    def has_leftovers(self) -> bool:
+        return self._leftovers(self.number - 1).exists()
+
+    def with_leftovers(self, cataloged: DataFrame | None) -> Arrivals:
+        left = self._leftovers(self.number - 1).read()
+        return Arrivals.of(left if cataloged is None else cataloged[left.columns].union(left))
+
+    def leave_over(self, reports: Sequence[RunReport], arrivals: Arrivals | None) -> None:
+        """Deferred mentions add no file, but still make the next batch run a cycle."""
+        deferred = {report.analysis for report in reports if report.deferred}
+        if deferred:
+            table = self._leftovers(self.number)
+            due = (analysis for analysis in FILE_ANALYSES if analysis.name in deferred)
+            parts = (unanswered_files(self.warehouse, it, self.stage, arrivals) for it in due)
+            table.replace(reduce(DataFrame.unionByName, parts, table.read()).distinct())
+
+    def _leftovers(self, number: int) -> Table:
+        schema = self.warehouse.catalog(self.stage).schema
+        return Table(self.warehouse.spark, f"{self.checkpoint}/leftovers/{number}", schema)

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from brandreel.analyses import MENTIONS, SENTIMENT, TRANSCRIPTION, VIDEO, VIDEO_ANALYSES
+from brandreel.analyses import AUDIO, MENTIONS, SENTIMENT, TRANSCRIPTION, VIDEO, VIDEO_ANALYSES
 from brandreel.jobs.calling import ModelUnavailable
 from brandreel.jobs.catalog import rebuild_catalog
 from brandreel.jobs.cycle import cycles_until_done, run_cycle
@@ -14,9 +14,10 @@ from brandreel.jobs.redo import retry_failed
 from brandreel.models import Model, Models
 from brandreel.operators.answers import select_answers
 from brandreel.pacing import PacedCaller, Pacing, TemporaryError
-from brandreel.streaming.analyses import stream_analysis
+from brandreel.sources.library import Library
+from brandreel.streaming.analyses import stream_analysis, stream_arrivals_to_results
 from brandreel.streaming.running import finish
-from tests.builders import listing, results
+from tests.builders import change, deliver, listing, results
 from tests.comparison import rows_of
 from tests.fakes import simulated_clock
 
@@ -135,7 +136,7 @@ def test_a_service_that_stays_down_is_an_error_in_the_end(warehouse, calls):
     catalog_files(warehouse, 5)
     models = Models(model, model, model)
     with pytest.raises(ModelUnavailable, match="5 for sentiment of video"):
-        list(cycles_until_done(warehouse, models, None, lambda it: it not in (SENTIMENT, MENTIONS)))
+        list(cycles_until_done(warehouse, models, lambda it: it is not SENTIMENT))
 
 
 def test_a_retry_during_an_outage_keeps_the_old_rows(spark, warehouse, calls):
@@ -150,9 +151,20 @@ def test_a_retry_during_an_outage_keeps_the_old_rows(spark, warehouse, calls):
     assert calls.subjects() == [*"abbbb"]
 
 
-def test_a_stream_waits_for_an_outage_to_pass(warehouse, calls):
-    clock = simulated_clock()
-    model = unreliable(calls.model(), lambda _: clock.now() < 250, clock=clock)
+def test_a_stream_hands_the_files_of_an_outage_on_to_its_next_batch(warehouse, calls):
     catalog_files(warehouse, 3)
-    finish(stream_analysis(warehouse, SENTIMENT, model, None))
+    for busy in ("012", "2", ""):
+        model = unreliable(calls.model(), lambda it: it.file.path in busy, tries=1)
+        finish(stream_analysis(warehouse, SENTIMENT, model, None))
     assert stored(warehouse, SENTIMENT, "file_path", "error") == [(it, None) for it in "012"]
+    assert calls.subjects() == [*"0011222"]
+
+
+def test_an_arrival_is_finished_after_outages_by_later_batches(spark, warehouse, calls, tmp_path):
+    deliver(tmp_path, "stage_changes", [change(1, "a", stage=AUDIO)])
+    changes = Library(spark, str(tmp_path)).stream("stage_changes")
+    down, up = unreliable(calls.model(), lambda _: True, tries=1), calls.model()
+    for models in (Models(up, down, up), Models(up, up, down), Models(up, up, up)):
+        finish(stream_arrivals_to_results(warehouse, AUDIO, changes, models, None))
+    assert calls.counts() == {("transcription", "a"): 2, ("mentions", "a"): 2}
+    assert warehouse.results(MENTIONS, AUDIO).read().count() == 1
