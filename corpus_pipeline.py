@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given. Null texts count as empty,
-no rows give no rows, and further columns are never read, whatever their names.
+no rows give no rows, and further columns are never read, whatever their names. A very long text is
+handled whole within one task, which needs up to about 30 bytes of memory for each of its bytes.
 """
 
 from __future__ import annotations
@@ -48,9 +49,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, up to three times, until each source has its share of words.
 
-    Repeats keep their id and follow one another. Documents without a source count as one source.
+    Repeats keep their id, and the rows are interleaved so that they are not packed side by side.
+    Documents without a source count as one source.
     """
-    return apply_mixture(docs, MIXTURE, interleave=False)
+    return apply_mixture(docs, MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

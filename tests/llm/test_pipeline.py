@@ -2,13 +2,15 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from brandreel.llm.queries import read_table
 from brandreel.runtime import store_as_table
 from tests.comparison import records, rows_of
-from tests.llm.corpus import prose, words_of, write_corpus
+from tests.llm.corpus import documents, prose, words_of, write_corpus
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_file):
@@ -46,3 +48,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
 def test_odd_and_empty_corpora_run_through(spark, odd_corpus, empty_corpus):
     assert not corpus_pipeline.run(spark, odd_corpus).isEmpty()
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_repeated_rows_long_texts_and_clashing_columns(spark, tmp_path, name, stage):
+    texts = [prose(seed, 60) + " $$$" * 40 * (seed % 2) for seed in range(40)]
+    folder = write_corpus(tmp_path, texts, [(at, 1 - at % 2, 0) for at in range(40)])
+    clashing = {it: F.lit("mine") for it in ("score", "kept", "size", "copies", "start", "x.y")}
+    long_text, docs = f"{prose(1, 100_000)} token=atTheVeryEnd", documents(spark, texts[:2])
+    docs = docs.union(documents(spark, [*texts[:2], long_text])).withColumns(clashing)
+    rows = records(stage(spark, docs.withColumn("source", F.lit("web")), folder))
+
+    if name == "packing":
+        copies = Counter()
+        for piece in rows:
+            copies[piece["doc_id"]] += piece["length"] / piece["doc_tokens"]
+        assert copies == pytest.approx({0: 2, 1: 2, 2: 1})
+        return
+    kept = {"quality_classifier": [0, 0, 2], "near_duplicates": [0, 1, 2]}
+    assert sorted(row["doc_id"] for row in rows) == kept.get(name, [0, 0, 1, 1, 2])
+    assert all(row[column] == "mine" for row in rows for column in clashing)
+    ending = "[REDACTED]" if name == "secret_scan" else "atTheVeryEnd"
+    assert long_text.replace("atTheVeryEnd", ending) in {row["text"] for row in rows}
