@@ -169,6 +169,8 @@ class _Batch:
         return self._leftovers(self.number - 1).exists()
 
     def with_leftovers(self, cataloged: DataFrame | None) -> Arrivals:
+        if not self.has_leftovers():
+            return Arrivals.of(cataloged)
         left = self._leftovers(self.number - 1).read()
         return Arrivals.of(left if cataloged is None else cataloged[left.columns].union(left))
 
@@ -179,7 +181,8 @@ class _Batch:
             table = self._leftovers(self.number)
             due = (analysis for analysis in FILE_ANALYSES if analysis.name in deferred)
             parts = (unanswered_files(self.warehouse, it, self.stage, arrivals) for it in due)
-            table.replace(reduce(DataFrame.unionByName, parts, table.read()).distinct())
+            rows = (part[table.schema.names] for part in parts)
+            table.replace(reduce(DataFrame.union, rows, table.read()).distinct())
 
     def _leftovers(self, number: int) -> Table:
         schema = self.warehouse.catalog(self.stage).schema
