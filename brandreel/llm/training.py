@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brandreel.functions.measures import named
 from brandreel.llm.shingles import signature
 
 # The most labelled documents that a classifier is fitted on, unless the caller sets another bound.
@@ -50,12 +51,12 @@ def example_shares(sample: DataFrame, store: Callable[[DataFrame], DataFrame]) -
     row joins the group of the first row of its label with which it shares a MinHash band.
     """
     bands = signature(_SHINGLE_WORDS, _BANDS, seed=0)["labels"].alias("bands")
-    firsts = store(
-        sample.select("doc_id", "label", bands)
-        .selectExpr("doc_id", "label", "posexplode(bands) AS (place, band)")
-        .selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY label, place, band) AS first")
-        .groupBy("doc_id")
-        .agg(F.min("first").alias("first"))
-    )
+    signed, keys = store(sample.select("doc_id", "label", bands)), ["label", "place", "band"]
+    entries = signed.selectExpr("doc_id", "label", "posexplode(bands) AS (place, band)")
+    holders = entries.groupBy(*keys).agg(*named(first="min(doc_id)", rows="count(*)"))
+    # The sample is bounded, and so is everything that is broadcast here.
+    met = entries.join(F.broadcast(holders.where("rows > 1")), keys, "left")
+    firsts = store(met.groupBy("doc_id").agg(*named(first="min(coalesce(first, doc_id))")))
     grouped = firsts.join(F.broadcast(firsts.toDF("first", "leader")), "first")
-    return grouped.selectExpr("doc_id", "1 / count(*) OVER (PARTITION BY leader) AS share")
+    shares = grouped.groupBy("leader").agg(*named(share="1 / count(*)"))
+    return grouped.join(F.broadcast(shares), "leader").select("doc_id", "share")
