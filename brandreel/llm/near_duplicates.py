@@ -123,17 +123,18 @@ def _connect(
     crowded = neighbours.where("a = b").selectExpr("a AS doc_id")
     candidates = store(_plausible(neighbours.where("a < b"), distinct_sets, similarity))
     # Most documents have no candidate, so sets are made anew for the others instead of all stored.
-    involved = select_documents(docs, candidates.selectExpr("explode(array(a, b))").union(crowded))
+    wanted = candidates.selectExpr("explode(array(a, b))").union(crowded)
+    involved = select_documents(docs, wanted, folder=folder)
     sets = store(involved.select("doc_id", shingle_set(similarity.shingle_words).alias("shingles")))
     components = connected_components(
-        confirm_links(_likeliest(candidates), sets, similarity.percent)
+        confirm_links(_likeliest(candidates), sets, similarity.percent, folder)
     )
 
     crowd = sets.join(_with_component(crowded, "doc_id", components, "component"), "doc_id")
-    within_crowds = links_between_components(store(crowd), similarity.percent)
+    within_crowds = links_between_components(store(crowd), similarity.percent, folder)
     undecided = _between_components(_outside_crowds(candidates, crowded), components)
     bridges, count = store_counted(
-        confirm_links(undecided, sets, similarity.percent).union(within_crowds)
+        confirm_links(undecided, sets, similarity.percent, folder).union(within_crowds), folder
     )
     return connected_components(bridges.union(components)) if count else components
 

@@ -1,8 +1,11 @@
-"""Exact Jaccard comparisons between stored sets of shingles."""
+"""Exact Jaccard comparisons between stored sets of shingles.
+
+Intermediate tables go into `folder` where one is given, and the results are valid while it lasts.
+"""
 
 from __future__ import annotations
 
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,122 +14,211 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
+from brandreel.llm.differences import as_differences
 from brandreel.llm.words import bounds_of
+from brandreel.operators.graphs import connected_components
 from brandreel.operators.ranking import top_per_group
 from brandreel.operators.skew import lookup_join
 from brandreel.runtime import materialize_measured, store_as_table
 
-# One task compares blocks of about so many shingles.
+# One task compares blocks of about so many shingles. A row weighs some more than it has.
 BLOCK_SHINGLES = 100_000
+ROW_WEIGHT = 20
+# Work is counted in shingles looked up. Up to so much is done sooner than it could be pruned.
+LITTLE_WORK = 1e9
+_WORK_TO_MOVE_A_SHINGLE, _WORK_TO_OPEN_A_GROUP = 20, 50_000
 
 
-def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def store_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
     """`rows` as a table in the shared folder, and their number."""
-    stored, found = materialize_measured(rows, store_as_table, total="count(*)")
+    store = partial(store_as_table, folder=folder)
+    stored, found = materialize_measured(rows, store, total="count(*)")
     return stored, found["total"]
 
 
-def select_documents(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+def select_documents(
+    rows: DataFrame, ids: DataFrame, how: str = "left_semi", folder: str | None = None
+) -> DataFrame:
     """The `rows` whose unique doc_id is, or with 'left_anti' is not, in the one column of `ids`."""
-    wanted, count = store_counted(ids.toDF("doc_id").distinct())
+    wanted, count = store_counted(ids.toDF("doc_id").distinct(), folder)
     # Only a missing id can repeat, and a semi join drops those rows before its shuffle.
     hot = [None] if how == "left_anti" else []
     return lookup_join(rows, wanted, ["doc_id"], how, lookup_rows=count, hot=hot)
 
 
-def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirm_links(
+    pairs: DataFrame, sets: DataFrame, percent: int, folder: str | None = None
+) -> DataFrame:
     """The `pairs` (a, b) whose `sets` (doc_id, shingles) share `percent` of their union or more."""
-    pairs, count = store_counted(pairs)
+    pairs, count = store_counted(pairs, folder)
     if not count:
         return pairs
     compared = pairs
     for end in ("a", "b"):
-        needed = select_documents(sets, pairs.select(end)).toDF(end, f"set_{end}")
+        needed = select_documents(sets, pairs.select(end), folder=folder).toDF(end, f"set_{end}")
         compared = compared.join(needed.hint("merge"), end)
     # With the union as the sum of the sizes less the overlap, the overlap is needed only once.
     overlap, sizes = "size(array_intersect(set_a, set_b))", "(size(set_a) + size(set_b))"
     return compared.where(f"{100 + percent}L * {overlap} >= {percent}L * {sizes}").select("a", "b")
 
 
-def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
+def links_between_components(sets: DataFrame, percent: int, folder: str | None = None) -> DataFrame:
     """Confirmed links (a, b) that join every two components of the `sets` that any link joins.
 
-    `sets` has doc_id, component and shingles. Exact bounds leave only the documents on the border
-    between components. Those from outside a border's main component are the seekers, and they are
-    compared with all on that border, block by block. So the members of a large component never
+    `sets` has doc_id, component and shingles. Exact bounds leave groups of documents that lie on
+    the border between components. Those from outside a group's main component are the seekers, and
+    they are compared with the others, block by block. So the members of a large component never
     meet each other, and no list of pairs is built.
     """
-    borders = store_as_table(_borders(sets, percent))
-    blocks = named(
-        host_blocks=f"ceil(sum(size) / {BLOCK_SHINGLES})",
-        seeker_blocks=f"ceil(sum(size) FILTER (WHERE component != main) / {BLOCK_SHINGLES})",
-    )
-    layouts, count = store_counted(borders.groupBy("main").agg(*blocks))
+
+    def search(tile: pa.Table) -> pa.Table:
+        order = [("is_host", "descending"), ("is_main", "descending"), ("doc_id", "ascending")]
+        return _search_tile(tile.sort_by(order), percent)
+
+    tiles = comparison_tiles(sets, percent, folder)
+    grouped = tiles.groupBy("family", "group", "host_block", "seeker_block")
+    return grouped.applyInArrow(search, "a long, b long")
+
+
+def comparison_tiles(sets: DataFrame, percent: int, folder: str | None = None) -> DataFrame:
+    """A row for each document in each tile that compares it, as a host or as a seeker.
+
+    If the borders hold more than a `LITTLE_WORK`, as among pages made from one template, documents
+    are grouped anew by how they differ from their template, and only those differences travel.
+    """
+    store = partial(store_as_table, folder=folder)
+    borders = _borders(sets, percent, folder)
+    members = store(borders.selectExpr("*", "main AS family", "main AS group"))
+    layouts, found = materialize_measured(_layouts(members), store, work="sum(work)", n="count(*)")
+    whole = f"{2 * percent}L * size(shingles) AS demand"
+    compared, count = sets.selectExpr("doc_id", "shingles AS tokens", whole), found["n"]
+    if count and found["work"] > LITTLE_WORK:
+        compared = store(as_differences(store(_with_family(sets, members)), percent, store))
+        members = _regroup(compared, percent, folder)
+        layouts, count = store_counted(_cheaper_layouts(store(_layouts(members))), folder)
     tiled = (
-        lookup_join(borders, layouts, ["main"], lookup_rows=count)
-        .join(sets.select("doc_id", "shingles").hint("merge"), "doc_id")
-        .selectExpr("*", "explode(array_distinct(array(true, component = main))) AS is_host")
+        lookup_join(members, layouts, ["family", "group"], lookup_rows=count)
+        .join(compared.select("doc_id", "tokens", "demand").hint("merge"), "doc_id")
+        .selectExpr("*", "component = main AS is_main")
+        .selectExpr("*", "explode(array_distinct(array(true, is_main))) AS is_host")
     )
     for name, side in (("host_block", "is_host"), ("seeker_block", "NOT is_host")):
         own, every = f"array(pmod(xxhash64(doc_id), {name}s))", f"sequence(0, {name}s - 1)"
         tiled = tiled.selectExpr("*", f"explode(if({side}, {own}, {every})) AS {name}")
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by([("is_host", "descending")]), percent)
-
-    tiles = tiled.groupBy("main", "host_block", "seeker_block")
-    return tiles.applyInArrow(search, "a long, b long")
+    return tiled.select(
+        *("family", "group", "host_block", "seeker_block", "is_host", "is_main"),
+        *("doc_id", "component", "tokens", "demand"),
+    )
 
 
 def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """One link from each seeker to each other component among the hosts, which come first."""
-    ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy()
-    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-    _, codes = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
-    hosts, bounds = pc.sum(tile["is_host"]).as_py(), bounds_of(sizes)
+    """One link from each seeker to each other component among the hosts, which come first.
+
+    Two seekers are also each other's hosts, so only the one with the greater id looks at the other.
+    """
+    ids, components, demands = (tile[it].to_numpy() for it in ("doc_id", "component", "demand"))
+    bounds = bounds_of(pc.list_value_length(tile["tokens"]).to_numpy())
+    _, codes = np.unique(pc.list_flatten(tile["tokens"]).to_numpy(), return_inverse=True)
+    hosts, mains = (pc.sum(tile[name]).as_py() for name in ("is_host", "is_main"))
     held, links = np.zeros(len(codes), np.int64), []
-    for seeker, (start, end) in enumerate(pairwise(bounds[hosts:]), hosts):
-        held[codes[start:end]] = 1
-        overlaps = np.add.reduceat(held[codes[: bounds[hosts]]], bounds[:hosts])
-        held[codes[start:end]] = 0
-        near = (100 + percent) * overlaps >= percent * (sizes[:hosts] + sizes[seeker])
-        linked = np.flatnonzero(near & (components[:hosts] != components[seeker]))
+    for seeker in range(hosts, len(tile)):
+        own = codes[bounds[seeker] : bounds[seeker + 1]]
+        met = mains + np.searchsorted(ids[mains:hosts], ids[seeker])
+        held[own] = 1
+        overlaps = np.diff(bounds_of(held[codes[: bounds[met]]])[bounds[: met + 1]])
+        held[own] = 0
+        near = 2 * (100 + percent) * overlaps >= demands[:met] + demands[seeker]
+        linked = np.flatnonzero(near & (components[:met] != components[seeker]))
         _, firsts = np.unique(components[linked], return_index=True)
         links += [{"a": ids[seeker], "b": host} for host in ids[linked[firsts]]]
     return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
 
-def _borders(sets: DataFrame, percent: int) -> DataFrame:
-    """The documents that may be linked across components, so grouped that every such pair meets.
+def _borders(sets: DataFrame, percent: int, folder: str | None = None) -> DataFrame:
+    """The documents that may be linked across components, each on the border of a `main` one."""
+    entries = _contested(_prefix_entries(sets, percent, folder), folder)
+    return entries.selectExpr("main", "doc_id", "component", "demand AS size").distinct()
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """Per group with any seeker, the number of its blocks and the `work` of searching it."""
+    weight, seekers = f"sum(size + {ROW_WEIGHT})", "FILTER (WHERE component != main)"
+    uses = f"(count(*) {seekers} + {_WORK_TO_MOVE_A_SHINGLE})"
+    layouts = members.groupBy("family", "group").agg(
+        *named(
+            host_blocks=f"ceil({weight} / {BLOCK_SHINGLES})",
+            seeker_blocks=f"ceil({weight} {seekers} / {BLOCK_SHINGLES})",
+            work=f"double({weight}) * {uses} + {_WORK_TO_OPEN_A_GROUP}",
+        )
+    )
+    return layouts.where("seeker_blocks > 0")
+
+
+def _with_family(sets: DataFrame, borders: DataFrame) -> DataFrame:
+    """The sets on any border, with one `family` for all that a chain of borders connects."""
+    families = connected_components(borders.selectExpr("doc_id AS a", "main AS b"))
+    placed = sets.join(borders, "doc_id", "left_semi")
+    joined = placed.join(families.toDF("doc_id", "family"), "doc_id", "left")
+    return joined.withColumn("family", F.coalesce("family", "doc_id"))
 
-    This is prefix and position filtering (Xiao et al., "Efficient similarity joins for near
-    duplicate detection", 2008). A shingle's documents join the border of its `main` component, the
-    one that most of them belong to.
+
+def _regroup(differences: DataFrame, percent: int, folder: str | None) -> DataFrame:
+    """The members of a group for each rare token of a family, and of group 0, the whole family.
+
+    After its tokens each member has one that all have, for those that are linked without any.
+    """
+    least = differences.groupBy("family").agg(*named(least_demand="min(demand)"))
+    described = lookup_join(differences, least, ["family"]).selectExpr("*", "size(tokens) AS size")
+    entries = described.selectExpr("*", "posexplode(tokens || array(NULL)) AS (position, token)")
+    usable = entries.selectExpr(
+        *("doc_id", "component", "family", "size", "demand", "least_demand"),
+        "xxhash64(family, token) | 1 AS shingle",
+        f"{2 * (100 + percent)}L * (size - position) - demand AS max_partner",
+    ).where("max_partner >= least_demand")
+    by_token = _contested(usable, folder).withColumnRenamed("shingle", "group")
+    whole = _with_main(described, "family", folder).selectExpr("*", "0L AS group")
+    columns = ("family", "group", "main", "doc_id", "component", "size")
+    return store_as_table(by_token.select(*columns).union(whole.select(*columns)), folder)
+
+
+def _cheaper_layouts(layouts: DataFrame) -> DataFrame:
+    """Of each family the groups by token, unless it is less work to search it whole."""
+    choices = layouts.groupBy("family").agg(*named(is_whole="sum(if(group = 0, work, -work)) < 0"))
+    return lookup_join(layouts, choices, ["family"]).where("is_whole = (group = 0)")
+
+
+def _contested(entries: DataFrame, folder: str | None) -> DataFrame:
+    """The `entries` that another component's entry for their shingle could be linked with.
+
+    Each has to accept the other's `demand` as at most its `max_partner`. This is prefix and
+    position filtering (Xiao et al., "Efficient similarity joins for near duplicate detection",
+    2008).
     """
-    entries = store_as_table(_prefix_entries(sets, percent))
-    limits = entries.groupBy("shingle", "size", "component").agg(*named(limit="max(max_partner)"))
-    # Of each size, the two most accepting components settle whether any other one would do.
-    rivals = top_per_group(limits, ["shingle", "size"], [F.desc("limit"), "component"], 2)
-    rivals = store_as_table(rivals.toDF("shared", "rival_size", "rival", "rival_limit", "position"))
+    entries, keys = store_as_table(entries, folder), ["shingle", "demand"]
+    limits = entries.groupBy(*keys, "component").agg(*named(limit="max(max_partner)"))
+    # Of each demand, the two most accepting components settle whether any other one would do.
+    rivals = top_per_group(limits, keys, [F.desc("limit"), "component"], 2).drop("position")
+    rivals = store_as_table(rivals.toDF("shared", "rival_demand", "rival", "rival_limit"), folder)
     fits = """shingle = shared AND component != rival
-              AND rival_size <= max_partner AND size <= rival_limit"""
-    unsettled = store_as_table(entries.join(rivals, F.expr(fits), "left_semi"))
-    mains, count = store_counted(
-        unsettled.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(*named(main="max_by(component, struct(count, component))"))
-    )
-    placed = lookup_join(unsettled, mains, ["shingle"], lookup_rows=count)
-    return placed.select("main", "doc_id", "component", "size").distinct()
+              AND rival_demand <= max_partner AND demand <= rival_limit"""
+    contested = store_as_table(entries.join(rivals, F.expr(fits), "left_semi"), folder)
+    return _with_main(contested, "shingle", folder)
+
+
+def _with_main(rows: DataFrame, key: str, folder: str | None) -> DataFrame:
+    """`rows` with the `main` component of their `key`, which most of its rows belong to."""
+    sizes = rows.groupBy(key, "component").count()
+    largest = sizes.groupBy(key).agg(*named(main="max_by(component, struct(count, component))"))
+    mains, count = store_counted(largest, folder)
+    return lookup_join(rows, mains, [key], lookup_rows=count)
 
 
-def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
-    """doc_id, component, size, shingle and max_partner for the rarest shingles of each set.
+def _prefix_entries(sets: DataFrame, percent: int, folder: str | None) -> DataFrame:
+    """doc_id, component, demand, shingle and max_partner for the rarest shingles of each set.
 
-    If that shingle is the rarest that two sets share, they share at most the shingles from it on,
-    which suffices for a partner of up to `max_partner` shingles. A shingle that only one component
-    has cannot be shared at all.
+    Here the demand is the size of the set. If that shingle is the rarest that two sets share, they
+    share at most the shingles from it on, which suffices for a partner of up to `max_partner`
+    shingles. A shingle that only one component has cannot be shared at all.
     """
     members = sets.selectExpr(
         "doc_id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
@@ -134,7 +226,7 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     spread = members.groupBy("shingle").agg(
         *named(frequency="count(*)", is_shared="min(component) < max(component)")
     )
-    shared, count = store_counted(spread.where("is_shared").drop("is_shared"))
+    shared, count = store_counted(spread.where("is_shared").drop("is_shared"), folder)
     ranked = (
         lookup_join(members, shared, ["shingle"], lookup_rows=count)
         .groupBy("doc_id", "component", "size")
@@ -145,6 +237,6 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
         *("doc_id", "component", "size", "size(rarest_first) AS n_shared"),
         f"posexplode(slice(rarest_first, 1, {prefix_length})) AS (position, shingle)",
     ).selectExpr(
-        *("doc_id", "component", "size", "shingle"),
+        *("doc_id", "component", "size AS demand", "shingle"),
         f"(n_shared - position) * {100 + percent}L div {percent} - size AS max_partner",
     )

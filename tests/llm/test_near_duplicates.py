@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 from statistics import mean
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from brandreel.llm import queries, set_overlap
 from brandreel.llm.fingerprints import Fingerprinter, to_hex, with_fingerprints
 from brandreel.llm.lsh_forest import forest_neighbours
 from brandreel.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
-from brandreel.llm.set_overlap import links_between_components
-from brandreel.llm.shingles import signature
+from brandreel.llm.set_overlap import comparison_tiles, links_between_components
+from brandreel.llm.shingles import shingle_set, signature
+from brandreel.runtime import store_as_table
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpus import ascii_lower, documents, prose, stored, words_of
@@ -65,6 +67,7 @@ def test_groups_match_the_comparison_of_all_pairs(spark, corpus_dir):
 def test_no_link_is_lost_in_crowds_chains_and_templates(spark, request, percent, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
+        request.getfixturevalue("monkeypatch").setattr(set_overlap, "LITTLE_WORK", 0)
     story = prose(1, 400).split()
     chain = [" ".join(story[at : at + 100]) for at in range(0, 300, 7)]
     templated = [f"{prose(2, 100)} {prose(100 + at, 3 + at % 25)}" for at in range(150)]
@@ -95,7 +98,35 @@ def test_the_forest_proposes_few_pairs_per_document_and_reports_only_the_crowd(s
     assert len(pairs) < 30 * len(texts)
 
 
-def test_the_exact_search_joins_the_same_components_as_all_links_do(spark, monkeypatch):
+def test_pages_of_one_template_are_compared_by_their_rare_differences(spark):
+    chance, texts = random.Random(0), []
+    for page in range(2000):
+        changed = set(chance.sample(range(300), 4))
+        words = enumerate(prose(0, 300).split())
+        texts.append(" ".join(f"own{page}" if at in changed else word for at, word in words))
+    pages = documents(spark, texts).withColumn("shingles", shingle_set(5))
+    sets = store_as_table(pages.selectExpr("doc_id", "doc_id AS component", "shingles"))
+    tiles = store_as_table(comparison_tiles(sets, 85))
+    sides = tiles.groupBy(tiles.columns[:4]).agg(F.count_if("is_host").alias("hosts"))
+    assert tiles.count() < 20 * len(texts) and rows_of(tiles, "max(size(tokens))") == [(20,)]
+    assert rows_of(sides, "sum(hosts * hosts)") < [(0.5 * len(texts) ** 2,)]
+
+    with patch.object(set_overlap, "comparison_tiles", return_value=tiles):
+        found = {tuple(sorted(link)) for link in rows_of(links_between_components(sets, 85))}
+    template = shingles_of(prose(0, 300))
+    lacking = [template - shingles_of(text) for text in texts]
+    assert found == {
+        (a, b) for a, b in combinations(range(2000), 2) if len(lacking[a] | lacking[b]) <= 24
+    }
+
+
+@pytest.mark.parametrize("little_work, work_to_open", [(1e9, 0), (0, 1e9), (0, -1e9)])
+def test_the_exact_search_joins_the_same_components_as_all_links_do(
+    spark, monkeypatch, little_work, work_to_open
+):
+    monkeypatch.setattr(set_overlap, "LITTLE_WORK", little_work)
+    monkeypatch.setattr(set_overlap, "_WORK_TO_OPEN_A_GROUP", work_to_open)
+    monkeypatch.setattr(set_overlap, "ROW_WEIGHT", 1)
     monkeypatch.setattr(set_overlap, "BLOCK_SHINGLES", 30)
     chance = random.Random(0)
     sets = {at: set(chance.sample(range(14), chance.randint(1, 13))) for at in range(200)}
