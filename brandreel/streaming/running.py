@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from datetime import UTC, datetime
 
@@ -52,6 +53,15 @@ def catch_up(*queries: StreamingQuery) -> None:
                 break
 
 
+def stop_between_batches(*queries: StreamingQuery, patience_s: float = 10) -> None:
+    """Stop each query once it waits for its next trigger, or at the latest after `patience_s`."""
+    for query in queries:
+        deadline = time.monotonic() + patience_s
+        while query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(0.01)
+        query.stop()
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all `queries` have ended. If one has failed, the others are stopped."""
     try:
