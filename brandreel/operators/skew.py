@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.functions.measures import named
+from brandreel.limits import MIB
 from brandreel.operators.key_filter import MAX_FILTER_KEYS, mark_possible_matches
-from brandreel.runtime import materialize, materialize_counted
+from brandreel.runtime import materialize, materialize_counted, materialize_measured
 
 # A key is hot if it alone would give a task more rows than this.
 HOT_KEY_ROWS = 20_000
@@ -20,6 +21,8 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 MAX_BROADCAST_ROWS = 200_000
+# The bound for rows of unknown width, which are measured as JSON text.
+MAX_BROADCAST_BYTES = 32 * MIB
 # Hot keys only choose the plan, so they are found in a sample with about this many rows of each.
 _SAMPLED_ROWS = 2000
 
@@ -42,9 +45,10 @@ def lookup_join(
     """Join `rows`, whose keys may repeat without bound, to a `lookup` with a few rows per key.
 
     A narrow lookup whose known `lookup_rows` are few is broadcast. Otherwise, rows whose last key
-    is hot stay where they are and meet a broadcast of just their lookup rows, and the others take
-    an ordinary join. `counted_in` may give something cheaper than `rows` to find hot keys in, and
-    `hot` the keys themselves, null included. `how` is any join that keeps no unmatched lookup rows.
+    is hot stay where they are and meet a broadcast of just their lookup rows, or are dealt over
+    many tasks if even those are too large; the others take an ordinary join. `counted_in` may give
+    something cheaper than `rows` to find hot keys in, and `hot` the keys themselves, null included.
+    `how` is any join that keeps no unmatched lookup rows.
 
     A semi or anti join with up to `MAX_FILTER_KEYS` known `lookup_rows` first settles in place the
     rows that certainly have no match, so that little more than the matching rows is shuffled.
@@ -90,8 +94,40 @@ def _join_hot_keys_in_place(
         return rows.join(lookup, keys, how)
     is_hot = F.col(keys[-1]).isin([value for value in hot if value is not None])
     stays = is_hot | F.isnull(keys[-1])
-    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return rows.where(~stays).join(lookup, keys, how).unionByName(in_place)
+    of_hot_keys = _join_hot_rows(rows.where(stays), lookup.where(is_hot), keys, how)
+    return rows.where(~stays).join(lookup, keys, how).unionByName(of_hot_keys)
+
+
+def _join_hot_rows(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    as_text = f"to_json(struct({', '.join(f'`{name}`' for name in lookup.columns)}))"
+    lookup, size = materialize_measured(lookup, bytes=f"coalesce(sum(octet_length({as_text})), 0)")
+    if size["bytes"] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return _join_in_slices(rows, lookup, keys, how)
+
+
+def _join_in_slices(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal the `rows` of the commonest keys over slices, and copy their `lookup` rows to each."""
+    key, slices, place = (f"_{uuid.uuid4().hex}" for _ in range(3))
+    needed = F.least(F.ceil(F.count("*") / HOT_KEY_ROWS), F.lit(MAX_SLICES))
+    counted = rows.groupBy(F.struct(*keys).alias(key)).agg(needed.alias(slices))
+    commonest = F.broadcast(materialize(counted.orderBy(F.desc(slices)).limit(MAX_HOT_KEYS)))
+
+    def placed(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        planned = side.join(commonest, F.struct(*keys) == F.col(key), "left")
+        return planned.withColumn(place, choose(F.coalesce(slices, F.lit(1)))).drop(key, slices)
+
+    # Stored, because a retried task might otherwise deal its rows differently.
+    dealt = materialize(placed(rows, _one_slice))
+    return dealt.join(placed(lookup, _every_slice).hint("merge"), [*keys, place], how).drop(place)
+
+
+def _one_slice(count: Column) -> Column:
+    return F.pmod(F.hash(F.monotonically_increasing_id()), count)
+
+
+def _every_slice(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -132,8 +168,7 @@ def _merge_in_slices(
     pairs = (F.lit(part) for pair in slices.items() for part in pair)
     is_hot = F.col(key).isin(list(slices))
     slice_count = F.when(is_hot, F.create_map(*pairs)[F.col(key)]).otherwise(1)
-    every_slice = F.explode(F.sequence(F.lit(0), slice_count - 1))
-    one_slice = F.pmod(F.hash(F.monotonically_increasing_id()), slice_count)
+    every_slice, one_slice = _every_slice(slice_count), _one_slice(slice_count)
 
     def sliced(index: int) -> DataFrame:
         own = [value for value, dealer in dealers.items() if dealer == index]

@@ -75,6 +75,25 @@ def test_lookup_join_spreads_a_hot_key(spark, fixed_partitions, monkeypatch):
     assert largest_share(skew.lookup_join(rows, lookup, ["key"])) < 0.4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
+def test_a_hot_key_with_large_matches_is_spread_without_their_broadcast(
+    spark, fixed_partitions, monkeypatch, how
+):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    key = "int(CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE -1 END) AS key"
+    rows = spark.range(4000, numPartitions=4).selectExpr("id", "string(id % 3) AS part", key)
+    lookup = spark.range(-1, 2000).selectExpr(
+        "explode(array('0', '1', '1')) AS part", "id AS key", "repeat('x', 400) AS wide"
+    )
+    keys = ["part", "key"]
+    joined = skew.lookup_join(rows, lookup, keys, how)
+    hot_rows, null_rows = 3200, 400 * (how in ("left", "left_anti"))
+    assert most_rows_shuffled(joined, "id") == hot_rows + null_rows
+    assert rows_of(joined) == rows_of(rows.join(lookup, keys, how))
+    assert largest_share(joined) < 0.4
+
+
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
 def test_selecting_by_many_keys_shuffles_little_more_than_the_matches(
     spark, fixed_partitions, monkeypatch, how
