@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from brandreel.analyses import FILE_ANALYSES, MENTIONS, STAGES, TRANSCRIPTION, Analysis
 from brandreel.jobs.calling import ModelUnavailable, RunReport
 from brandreel.jobs.catalog import rebuild_catalog
-from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions
+from brandreel.jobs.enrichment import Arrivals, analyze_files, sweep_mentions
 from brandreel.jobs.reporting import publish_views
 from brandreel.models import Models
 from brandreel.runtime import run_concurrently
@@ -55,7 +55,7 @@ def run_cycle(
         model = models.for_analysis(analysis)
         attempt(analysis, stage, partial(analyze_files, warehouse, analysis, model, stage, files))
         if analysis is TRANSCRIPTION:
-            attempt(MENTIONS, stage, partial(extract_mentions, warehouse, models.text, stage))
+            attempt(MENTIONS, stage, partial(sweep_mentions, warehouse, models.text, stage))
 
     stages = STAGES if arrivals is None else arrivals
     due = [(each, stage) for stage in stages for each in FILE_ANALYSES if stage in each.stages]

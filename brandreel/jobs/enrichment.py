@@ -26,7 +26,7 @@ from brandreel.operators.inference import no_file
 from brandreel.operators.ranking import with_position
 from brandreel.operators.skew import fits_broadcast, lookup_join
 from brandreel.operators.transcripts import mention_prompt, pending_transcripts
-from brandreel.runtime import materialize_counted, store_as_table
+from brandreel.runtime import materialize, materialize_counted, store_as_table
 from brandreel.sources.table import Table
 from brandreel.sources.warehouse import Warehouse
 
@@ -93,6 +93,31 @@ def extract_mentions(
     return ask_about_transcripts(table, stage, model, pending, count)
 
 
+def sweep_mentions(warehouse: Warehouse, model: Model, stage: str) -> RunReport:
+    """`extract_mentions` for a job that keeps coming back, shuffling only the keys of new rows.
+
+    A sweep that leaves nothing pending notes the Parquet files of the transcripts, and later ones
+    are about the paths in all other files, whoever wrote those. The notes lapse when the mentions
+    are rewritten, since that may have removed rows.
+    """
+    transcripts = warehouse.results(TRANSCRIPTION, stage)
+    if not transcripts.exists():
+        return extract_mentions(warehouse, model, stage)
+    swept = warehouse.results(MENTIONS, stage).staging("swept", "part string")
+    new, among = transcripts.read().selectExpr("file_path", "_metadata.file_name AS part"), None
+    if swept.exists():
+        noted = swept.read()
+        unswept = lookup_join(new, noted, ["part"], "left_anti", lookup_rows=noted.count())
+        new = materialize(unswept.distinct())
+        among = Arrivals(*materialize_counted(new.select("file_path").distinct()))
+        if not among.count:
+            return RunReport(MENTIONS.name, stage, datetime.now(UTC))
+    report = extract_mentions(warehouse, model, stage, among)
+    if not report.deferred:
+        swept.append(new.select("part").distinct())
+    return report
+
+
 def drain_backlog(
     warehouse: Warehouse,
     analysis: Analysis,

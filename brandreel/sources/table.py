@@ -310,5 +310,9 @@ class KeyedTable:
             self.revisions.replace(self.read_with_revisions())
 
     def read_with_revisions(self) -> DataFrame:
+        return self.newest(self.revisions.read())
+
+    def newest(self, revisions: DataFrame) -> DataFrame:
+        """Of some stored `revisions`, the highest of each key."""
         newest = F.expr("max_by(struct(*), revision) AS newest")
-        return self.revisions.read().groupBy(*self.keys).agg(newest).select("newest.*")
+        return revisions.groupBy(*self.keys).agg(newest).select("newest.*")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brandreel.functions.measures import named
+from brandreel.operators.skew import fits_broadcast
+from brandreel.runtime import materialize_counted
 from brandreel.sources.filesystem import Location
 from brandreel.sources.table import KeyedTable, Table
 from brandreel.streaming.running import start
@@ -63,23 +65,34 @@ def keep_sums(
 ) -> StreamingQuery:
     """Keep in `sums`, by its keys, the totals of the `amounts` of all rows now in `table`.
 
-    `amounts` turns signed rows into the columns of `sums`, with each figure times the `sign`. Only
-    keys that a batch changes are written, under its number, which a replay recognises them by.
+    `amounts` turns signed rows into the columns of `sums`, with each figure times the `sign`.
     """
-    figures = [name for name in sums.read().columns if name not in sums.keys]
 
     def add(batch: SignedBatch) -> None:
-        stored = sums.read_with_revisions()
-        changes = amounts(batch.rows).select(*sums.keys, *figures)
-        if batch.starts_over:
-            voided = stored.selectExpr(*sums.keys, *(f"-{name} AS {name}" for name in figures))
-            changes = changes.union(voided)
-        moves = " OR ".join(f"sum({name}) FILTER (WHERE revision IS NULL) != 0" for name in figures)
-        totals = stored.unionByName(changes, allowMissingColumns=True).groupBy(*sums.keys)
-        updated = totals.agg(
-            *named(**{name: f"sum({name})" for name in figures}),
-            *named(is_due=f"({moves}) AND coalesce(max(revision), -1) < {batch.number}"),
-        )
-        sums.upsert(updated.where("is_due"), batch.number)
+        add_to_sums(sums, amounts(batch.rows), batch)
 
     return follow_table(table, sums.checkpoint, add, interval)
+
+
+def add_to_sums(sums: KeyedTable, amounts: DataFrame, batch: SignedBatch) -> None:
+    """Add the signed `amounts` of a `batch` to `sums`, whose keys may be null.
+
+    Only keys whose totals change are written, under the batch's number, by which a replay knows
+    them. Unless they are very many, the stored rows of all other keys are not shuffled either.
+    """
+    stored, keys = sums.read_with_revisions(), sums.keys
+    figures = [name for name in stored.columns if name not in (*keys, "revision")]
+    totals = named(**{name: f"sum({name})" for name in figures})
+    voided = stored.where(F.lit(batch.starts_over))
+    changes = voided.selectExpr(*keys, *(f"-{name} AS {name}" for name in figures))
+    changes = changes.union(amounts.select(*keys, *figures)).groupBy(*keys).agg(*totals)
+    net, count = materialize_counted(changes.where(" OR ".join(f"{it} != 0" for it in figures)))
+    if not count:
+        return
+    if fits_broadcast(count):
+        touched = F.broadcast(net.select(F.struct(*keys).alias("touched")))
+        is_touched = F.struct(*keys) == F.col("touched")
+        stored = sums.newest(sums.revisions.read().join(touched, is_touched, "left_semi"))
+    is_due = f"any(revision IS NULL) AND coalesce(max(revision), -1) < {batch.number}"
+    both = stored.unionByName(net, allowMissingColumns=True).groupBy(*keys)
+    sums.upsert(both.agg(*totals, *named(is_due=is_due)).where("is_due"), batch.number)

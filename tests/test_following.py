@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from brandreel.analyses import AUDIO, MENTIONS, SENTIMENT, TRANSCRIPTION, VIDEO
+from brandreel.jobs import enrichment
 from brandreel.jobs.maintenance import purge_deleted
 from brandreel.jobs.rewriting import rewrite_files
 from brandreel.models import Model
@@ -20,7 +21,7 @@ from brandreel.sources.table import KeyedTable, Table
 from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming import reports
 from brandreel.streaming.analyses import stream_transcript_mentions
-from brandreel.streaming.following import follow_table
+from brandreel.streaming.following import SignedBatch, add_to_sums, follow_table
 from brandreel.streaming.running import finish
 from tests.builders import frame, listing, results
 from tests.comparison import rows_of
@@ -106,6 +107,19 @@ def test_a_batch_holds_only_what_changed_and_none_runs_without(spark, warehouse,
     ]
 
 
+def test_only_the_stored_sums_of_changed_keys_are_shuffled(spark, tmp_path, capsys):
+    schema = "brand string, total bigint"
+    sums = KeyedTable(spark, str(tmp_path), schema, ["brand"])
+    sums.upsert(frame(spark, schema, [("Acme", 1), ("Bolt", 2), (None, 3)]), 0)
+    amounts = frame(spark, schema, [("Acme", 1), ("Acme", -1), (None, 4)])
+    with patch.object(sums, "upsert") as upsert:
+        add_to_sums(sums, amounts, SignedBatch(amounts, 1, starts_over=False))
+    written, _ = upsert.call_args.args
+    written.explain()
+    assert "max_by" not in capsys.readouterr().out.split("LeftSemi")[1]
+    assert rows_of(written, "brand", "total") == [(None, 7)]
+
+
 def store(warehouse, analysis, *paths):
     rows = results(warehouse.spark, analysis, *((it, {"text": it}, 0, AUDIO) for it in paths))
     warehouse.results(analysis, AUDIO).append(rows)
@@ -148,3 +162,27 @@ def test_a_file_whose_mentions_were_removed_waits_again(warehouse, calls):
     mentions.replace(mentions.read().where("file_path != 'a'"))
     sweep(warehouse, calls.models())
     assert calls.subjects() == ["a"]
+
+
+@pytest.mark.parametrize("shards", [None, 2])
+def test_a_later_sweep_is_about_the_new_transcripts_only(spark, tmp_path, calls, shards):
+    def busy(request):
+        raise TemporaryError("busy")
+
+    def looked_at(model):
+        with patch.object(enrichment, "extract_mentions", wraps=enrichment.extract_mentions) as run:
+            enrichment.sweep_mentions(warehouse, model, AUDIO)
+        return [it.args[-1] and rows_of(it.args[-1].files) for it in run.call_args_list]
+
+    warehouse, whole_table = Warehouse(spark, str(tmp_path / "tables [1]"), shards=shards), [None]
+    store(warehouse, TRANSCRIPTION, "old")
+    assert looked_at(calls.model()) == whole_table
+    store(warehouse, TRANSCRIPTION, "new", "new")
+    assert looked_at(Model(busy, pacing=Pacing(tries=1))) == [[("new",)]]
+    assert looked_at(calls.model()) == [[("new",)]]
+    assert looked_at(calls.model()) == []
+
+    removed = frame(spark, "file_path string", [("old",)])
+    rewrite_files(warehouse.results(MENTIONS, AUDIO), removed, 1)
+    assert looked_at(calls.model()) == whole_table
+    assert calls.subjects() == ["new", "old", "old"]
