@@ -9,11 +9,11 @@ joined; the table of class pairs is all that travels to the tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ from brandreel.llm.word_chunks import store_chunks, unpack_numbers
 from brandreel.llm.word_classes import cluster_words, filled_cells, sum_cells
 from brandreel.llm.words import as_binaries, utf8_bytes
 from brandreel.runtime import store_as_table, working_folder
+from brandreel.sources.filesystem import escape_glob
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,25 @@ class ClassModel:
     types: np.ndarray
     clustering: Clustering
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClassModel:
+        """The model that `save` has written to `path`. Its lexicon stays a table."""
+        stored = spark.read.parquet(escape_glob(f"{path}/classes")).first().asDict()
+        types = np.array(stored.pop("types"))
+        pairs = np.reshape(stored.pop("pairs"), (len(types), len(types)))
+        lexicon = spark.read.parquet(escape_glob(f"{path}/lexicon"))
+        return cls(lexicon, pairs, types, Clustering(**stored))
+
+    def save(self, path: str) -> None:
+        """Write the model to the new folder `path`, so that other jobs can score texts with it.
+
+        The classes are written last, so a model whose saving was stopped cannot be loaded.
+        """
+        self.lexicon.write.parquet(f"{path}/lexicon")
+        counts = {"pairs": self.pairs.ravel().tolist(), "types": self.types.tolist()}
+        classes = pa.Table.from_pylist([counts | asdict(self.clustering)])
+        self.lexicon.sparkSession.createDataFrame(classes).write.parquet(f"{path}/classes")
+
     @property
     def tokens(self) -> int:
         return int(self.pairs.sum())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brandreel.llm import queries, word_chunks
 from brandreel.llm.exchange import FIRST_CLASS, class_pairs, exchange_words
-from brandreel.llm.language_model import Clustering, fit_and_score, score_texts
+from brandreel.llm.language_model import ClassModel, Clustering, fit_and_score, score_texts
 from brandreel.llm.training import in_fold
 from tests.comparison import assert_same_rows, records, rows_of
 from tests.llm.corpus import ascii_lower, documents, stored, words_of
@@ -143,3 +143,13 @@ def test_without_training_words_every_word_is_unseen(spark, training):
     _, scored = fit_and_score(documents(spark, texts), F.col("doc_id") < 2)
     found = rows_of(scored.drop("doc_id", "held_out", "perplexity"))
     assert_same_rows(found, plain_scores(texts, training, {}))
+
+
+@pytest.mark.parametrize("training_texts", [0, 30])
+def test_a_saved_model_scores_as_before(spark, tmp_path, training_texts):
+    docs = documents(spark, [*map(sentences, range(40)), None, "unheard of"])
+    model, scores = fit_and_score(docs, F.col("doc_id") >= training_texts, SMALL)
+    model.save(str(tmp_path / "model [1]"))
+    loaded = ClassModel.load(spark, str(tmp_path / "model [1]"))
+    assert loaded.clustering == SMALL
+    assert_same_rows(rows_of(score_texts(docs, loaded)), rows_of(scores.drop("held_out")))
