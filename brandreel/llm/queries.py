@@ -25,7 +25,8 @@ from brandreel.llm.quality_rules import BASE_RULES, apply_quality_rules
 from brandreel.llm.secret_scan import SHAPES, scan_secrets
 from brandreel.llm.toxicity import fit_toxicity_model, score_toxicity
 from brandreel.llm.training import in_fold
-from brandreel.llm.url_filter import UrlRule, judge_urls
+from brandreel.llm.url_filter import judge_urls
+from brandreel.llm.url_rules import UrlRule
 from brandreel.operators.partitioning import spread_narrow_scan
 from brandreel.sources.filesystem import escape_glob
 

@@ -3,40 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandreel.llm.columns import ascii_lower, map_texts, whole_text, with_fields
 from brandreel.llm.phrases import PhraseFinder
+from brandreel.llm.url_rules import UrlRule, apply_rules
 from brandreel.llm.url_terms import BLOCKING_WEIGHT, VOCABULARY
 
 _HITS = pa.struct({"terms": pa.list_(pa.string()), "term_weight": pa.float64()})
 
 
-class UrlRule(NamedTuple):
-    """A verdict for a lower-case host and its subdomains, on paths that start with `path`."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = "/"
-
-    def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
-
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     vocabulary: Mapping[str, float] = VOCABULARY,
     blocking_weight: float = BLOCKING_WEIGHT,
 ) -> DataFrame:
     """`pages` with the host, path, `terms`, term_weight, `rule` and `verdict` of their `url`.
 
-    The longest rule that fits decides; of two equal ones, the blocking one. Without a rule, the
+    The `rules`, a list or a table of any size, decide as `url_rules` says. Without a rule, the
     different terms of the `vocabulary` anywhere in the decoded address block it if their weights
     reach `blocking_weight`. A term has to be a whole run of letters or be glued only to other
     terms: 'pokerbets' holds two and 'sussex' none.
@@ -54,19 +43,9 @@ def judge_urls(
 
     host, path = (F.regexp_extract(whole_text("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
     parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
-    weighed = with_fields(parsed, map_texts(weigh, _HITS, "url"))
-
-    longest_first = sorted(rules, key=lambda it: (-len(it.host + it.path), it.verdict != "block"))
-    by_rule = [
-        F.when(it.fits(F.col("host"), F.col("path")), _decision(it.host + it.path, it.verdict))
-        for it in longest_first
-    ]
+    weighed = with_fields(apply_rules(parsed, rules), map_texts(weigh, _HITS, "url"))
     by_terms = F.when(F.col("term_weight") >= blocking_weight, "block").otherwise("allow")
-    return with_fields(weighed, F.coalesce(*by_rule, _decision(None, by_terms)))
-
-
-def _decision(rule: str | None, verdict: Column | str) -> Column:
-    return F.struct(F.lit(rule).cast("string").alias("rule"), F.lit(verdict).alias("verdict"))
+    return weighed.withColumn("verdict", F.coalesce("verdict", by_terms))
 
 
 def _whole_terms(url: str, finder: PhraseFinder) -> list[str]:

@@ -15,7 +15,8 @@ from brandreel.llm import queries
 from brandreel.llm.license_scan import BASE_NOTICES, scan_licenses
 from brandreel.llm.license_terms import RESTRICTION, evaluate_expression
 from brandreel.llm.secret_scan import ALLOW_LIST, redact_secrets, scan_secrets, window_entropies
-from brandreel.llm.url_filter import UrlRule, judge_urls
+from brandreel.llm.url_filter import judge_urls
+from brandreel.llm.url_rules import UrlRule
 from brandreel.llm.url_terms import SOFT_TERMS, STRICT_TERMS
 from tests.builders import frame
 from tests.comparison import records, rows_of
