@@ -47,6 +47,7 @@ from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming import reports
 from brandreel.streaming.analyses import stream_arrivals_to_results, stream_independently
 from brandreel.streaming.catalog import stage_changes, watch_stage
+from brandreel.streaming.dashboard import LiveDashboard
 from brandreel.streaming.running import ANALYSIS_INTERVAL, SYNC_INTERVAL, finish
 
 Options = argparse.Namespace
@@ -219,6 +220,13 @@ def _figures(spark: SparkSession, options: Options) -> None:
     reports.brand_figures(counts).where("top_rank > 0").orderBy("top_rank").show(truncate=False)
 
 
+def _live(spark: SparkSession, options: Options) -> None:
+    """Keep the dashboard's charts and queues right while answers are added, replaced and purged."""
+    live = LiveDashboard(_warehouse(spark, options), options.output)
+    finish(*live.start(None if options.once else options.interval))
+    live.panel_values().where("panel = 'kpi'").drop("panel").show(truncate=False)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Show the first rows of a ready-made query, or write all of them as Parquet."""
     result = named_queries()[options.name](spark, options.library)
@@ -334,6 +342,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--interval", default=ANALYSIS_INTERVAL)
     option("--once", action="store_true", help="catch up, show the top brands and end")
 
+    option = command(_live, warehouse)
+    option("output", help="folder for the dashboard's sums")
+    option("--interval", default=ANALYSIS_INTERVAL)
+    option("--once", action="store_true", help="catch up, show the headline figures and end")
+
     option = command(_query, library)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     option("--output", help="a folder that does not exist yet")

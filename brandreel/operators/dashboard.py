@@ -6,6 +6,7 @@ They take the flat views: `appearances` is BRAND_SENTIMENT_FLAT, `safety` CONTEN
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,6 +48,18 @@ COMPLIANCE_QUEUE_COLUMNS = (
     "approval_recommendation",
 )
 
+# What one row of each view adds to the charts: SQL for a panel, a label and an amount.
+APPEARANCE_MARKS = ("'top_brands', detected_brand, 1", "'sentiment', brand_specific_sentiment, 1")
+SAFETY_MARKS = (
+    "'moderation', moderation_action, 1",
+    *(
+        f"'platform_{status}', '{platform}', int({flag} {test})"
+        for platform, flag in PLATFORMS.items()
+        for status, test in (("safe", "IS TRUE"), ("unsafe", "IS NOT TRUE"))
+    ),
+)
+COMPLIANCE_MARKS = ("'approval', approval_recommendation, 1",)
+
 
 def brand_stats(appearances: DataFrame, **further: str) -> DataFrame:
     """Appearances and positive share per brand name, null included, and `further` aggregates."""
@@ -152,29 +165,30 @@ def panel_values(appearances: DataFrame, safety: DataFrame, compliance: DataFram
 
     Each input is read once; the headline figures follow from the counts of the other panels.
     """
-    platforms = [
-        f"'platform_{status}', '{platform}', int({flag} {test})"
-        for platform, flag in PLATFORMS.items()
-        for status, test in (("safe", "IS TRUE"), ("unsafe", "IS NOT TRUE"))
-    ]
-    brands = ["'top_brands', detected_brand, 1", "'sentiment', brand_specific_sentiment, 1"]
     marks = [
-        _tally_marks(appearances, brands),
-        _tally_marks(safety, ["'moderation', moderation_action, 1", *platforms]),
-        _tally_marks(compliance, ["'approval', approval_recommendation, 1"]),
+        tally_marks(appearances, APPEARANCE_MARKS),
+        tally_marks(safety, SAFETY_MARKS),
+        tally_marks(compliance, COMPLIANCE_MARKS),
     ]
     grouped = reduce(DataFrame.union, marks).groupBy("panel", "label")
-    counts = materialize(grouped.agg(*named(value="sum(value)")))
+    return panels_of_counts(grouped.agg(*named(value="sum(value)")))
+
+
+def tally_marks(rows: DataFrame, marks: Sequence[str], *kept: str) -> DataFrame:
+    """panel, label and value of the `marks` that each of `rows` makes, with its `kept` columns."""
+    stacked = f"stack({len(marks)}, {', '.join(marks)}) AS (panel, label, value)"
+    return rows.selectExpr(stacked, *kept)
+
+
+def panels_of_counts(counts: DataFrame) -> DataFrame:
+    """The `panel_values`, from the sums of all `tally_marks` by panel and label."""
+    counts = materialize(counts)
     largest_first = [F.desc("value"), F.asc_nulls_last("label")]
     top = counts.where("panel = 'top_brands'").orderBy(*largest_first).limit(TOP_BRANDS)
     charts = counts.where("panel != 'top_brands' AND label IS NOT NULL")
     return _kpi_panel(counts).union(top).union(charts)
 
 
-def _tally_marks(rows: DataFrame, entries: list[str]) -> DataFrame:
-    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (panel, label, value)")
-
-
 def _kpi_panel(counts: DataFrame) -> DataFrame:
     def total(panel: str, condition: str = "true") -> str:
         return f"coalesce(sum(value) FILTER (WHERE panel = '{panel}' AND {condition}), 0)"

@@ -13,14 +13,16 @@ from brandreel.functions.measures import named
 from brandreel.runtime import materialize_measured
 
 
-def histogram(rows: DataFrame, column: str, max_bins: int = 20) -> DataFrame:
+def histogram(rows: DataFrame, column: str, max_bins: int = 20, weight: str = "1L") -> DataFrame:
     """bin_start, bin_end and count of the non-empty bins of the finite values in `column`.
 
-    A bin holds its start and not its end, except that the last one holds the maximum.
+    A bin holds its start and not its end, except that the last one holds the maximum. Each row
+    counts as often as the SQL expression `weight` says.
     """
-    finite = rows.selectExpr(f"{column} AS value").where("abs(value) < double('inf')")
+    weighted = rows.select(*named(value=column, weight=weight))
+    finite = weighted.where("abs(value) < double('inf')").groupBy("value")
     counts, extent = materialize_measured(
-        finite.groupBy("value").count(), low="min(value)", high="max(value)"
+        finite.agg(*named(count="sum(weight)")), low="min(value)", high="max(value)"
     )
     edges = bin_edges(extent["low"] or 0.0, extent["high"] or 0.0, max_bins)
     literals = [f"double('{edge!r}')" for edge in edges]
