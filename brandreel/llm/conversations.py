@@ -47,7 +47,9 @@ def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     always deleted, and inserted ones have no number and an empty text. `turn_alignment` has the
     costs, and `audit` the initials of the edits. A role counts by its first character.
 
-    A conversation has one row, or with more than `block_turns` turns one per ascending `block`.
+    A conversation has one row, or with more than `block_turns` turns one per ascending `block`. A
+    row that `is_whole` holds all the repaired turns of its conversation.
+
     Null turn numbers come first, and ties go by role and text, so repeated rows are duplicates. A
     null role or text is empty, and rows without a conv_id are one conversation. Texts may have any
     length. No rows give no rows, and other columns are dropped.
@@ -83,14 +85,17 @@ def repair_reports(repaired: DataFrame) -> DataFrame:
 
     `gaps` counts the missing turn numbers, `illegal` the neighbours whose roles do not alternate,
     and the `FAULTS` their turns. repaired_sha256 is taken over a line `role:text` for each turn.
-    A hash cannot be split, so the blocks of one conversation pass through one task, one at a time.
+    Whole conversations are hashed where they lie. A hash cannot be split, so the texts of a longer
+    one pass through one task, a block at a time.
     """
     numbers = "array_distinct(array_compact(turns.turn))"
+    lines = r"binary(array_join(transform(repaired, it -> it.role || ':' || it.text), '\n'))"
     blocks = repaired.selectExpr(
         *("conv_id", "block", "cost", "audit", f"{numbers} AS numbers"),
         *(f"size(filter(turns.fault, it -> it = '{fault}')) AS {fault}" for fault in FAULTS),
         "array_join(transform(turns.role, it -> rpad(it, 1)), '') AS initials",
-        r"binary(array_join(transform(repaired, it -> it.role || ':' || it.text), '\n')) AS lines",
+        f"if(is_whole, sha2({lines}, 256), NULL) AS whole_sha256",
+        f"if(is_whole, NULL, {lines}) AS lines",
     )
     columns = [*(f"{name} bigint" for name in _COUNTS), "audit string", "repaired_sha256 string"]
     schema = StructType([repaired.schema["conv_id"], *StructType.fromDDL(", ".join(columns))])
@@ -111,7 +116,7 @@ def repair_reports(repaired: DataFrame) -> DataFrame:
 
 def _report(blocks: Iterable[dict]) -> dict:
     counts, audits, digest = Counter(dict.fromkeys(_COUNTS, 0)), [], hashlib.sha256()
-    numbers, initials, separator = [], "", b""
+    numbers, initials, separator, of_whole = [], "", b"", None
     for block in blocks:
         numbers, initials = numbers[-1:] + block["numbers"], initials[-1:] + block["initials"]
         counts["gaps"] += sum(max(later - earlier - 1, 0) for earlier, later in pairwise(numbers))
@@ -120,11 +125,12 @@ def _report(blocks: Iterable[dict]) -> dict:
         for name in (*FAULTS, "cost"):
             counts[name] += block[name]
         audits.append(block["audit"])
+        of_whole = of_whole or block["whole_sha256"]
         if block["lines"]:
             digest.update(separator + block["lines"])
             separator = b"\n"
     counts["gaps"] = min(counts["gaps"], 2**63 - 1)
-    return {**counts, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
+    return {**counts, "audit": "".join(audits), "repaired_sha256": of_whole or digest.hexdigest()}
 
 
 def _whole_conversations(rows: DataFrame) -> DataFrame:
@@ -245,4 +251,5 @@ def _repair(blocks: DataFrame) -> DataFrame:
     return planned.select(
         *("conv_id", "block", "turns", "plan.cost", "plan.audit"),
         F.transform("plan.written", write).alias("repaired"),
+        (F.col("ends") == START + END).alias("is_whole"),
     )
