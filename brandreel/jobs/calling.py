@@ -6,7 +6,7 @@ import logging
 import threading
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from weakref import WeakKeyDictionary
@@ -20,10 +20,14 @@ from brandreel.models import Model
 from brandreel.operators.answers import parse_answers
 from brandreel.operators.inference import call_tasks, model_outcomes
 from brandreel.pacing import Pacing
+from brandreel.runtime import store_as_table, working_folder
 from brandreel.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# Up to so many full waves, it is cheaper that each scans all rows than to sort them first.
+MAX_SCANNING_WAVES = 8
+
 _TURNS: WeakKeyDictionary[Pacing, threading.Lock] = WeakKeyDictionary()
 
 
@@ -121,14 +125,20 @@ def _waves(
     a small one goes first, so that a service that is down is not called from every core. The lots
     differ between runs, so files that always fail cannot hold up the others by coming first.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    full_size = rows.sparkSession.sparkContext.defaultParallelism * model.calls_per_task
     is_short = count <= model.calls_per_task and not model.pacing.is_limited
     done, size = 0, count if is_short else 2 * model.pacing.outage_calls
-    while done < count:
-        size = min(size, count - done)
-        is_due = F.pmod(lot, F.lit(count)).between(done, done + size - 1)
-        yield rows if size == count else rows.where(is_due), size
-        done, size = done + size, cores * model.calls_per_task
+    queue = rows.withColumn("_place", F.pmod(lot, F.lit(count)))
+    with ExitStack() as stack:
+        if count - size > MAX_SCANNING_WAVES * full_size:
+            # As sorted Parquet, the queue lets each wave read its own part only.
+            folder = stack.enter_context(working_folder(rows.sparkSession))
+            queue = store_as_table(queue.orderBy("_place"), folder)
+        while done < count:
+            size = min(size, count - done)
+            is_due = F.col("_place").between(done, done + size - 1)
+            yield rows if size == count else queue.where(is_due).drop("_place"), size
+            done, size = done + size, full_size
 
 
 def _turn_at(pacing: Pacing) -> AbstractContextManager:

@@ -70,7 +70,7 @@ def stream_transcript_mentions(
     has arrived. Both tables are compared whole only at the start and after either was rewritten. In
     between, the stream's state knows the `waiting_files`, and a run without any reads neither.
     """
-    catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_spoken")
+    catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_speech")
     tables = [warehouse.results(analysis, stage) for analysis in (TRANSCRIPTION, MENTIONS)]
 
     def analyze(waiting: DataFrame, arrivals: Arrivals | None) -> RunReport:

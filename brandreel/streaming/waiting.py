@@ -8,6 +8,7 @@ from functools import reduce
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from brandreel.operators.transcripts import successful_transcripts
@@ -15,6 +16,7 @@ from brandreel.streaming.running import in_own_session, ticks
 
 FIRST_REMINDER_S = 600.0
 REMINDERS = 10
+BUCKETS = 4096
 
 _FILE = ["stage", "file_path"]
 
@@ -24,6 +26,7 @@ def waiting_files(
     mentions: DataFrame,
     first_reminder_s: float = FIRST_REMINDER_S,
     reminders: int = REMINDERS,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """A stream of stage, file_path and `reminder` for the files that are due for their mentions.
 
@@ -32,6 +35,10 @@ def waiting_files(
     is emitted again after waits that double, `reminders` times at most. So the state holds the
     waiting files and no others, and a batch shuffles only the keys of new rows.
 
+    Spark spends about a millisecond on each key whose state it hands to Python. The files of a
+    stage therefore share so many `buckets` by a hash of their path, each file with its own timer.
+    A batch rewrites the buckets that it touches. Their number must never change for a checkpoint.
+
     An answer that came in an earlier batch is not remembered. Whoever pays for calls has to look
     the emitted files up in the mentions, which a replayed batch requires anyway. The result must be
     the first part of any union, as its session keeps Spark from running empty batches for ever.
@@ -43,17 +50,34 @@ def waiting_files(
             rows = pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([])
             yield from rows.to_batches()
 
-    def update(file: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        if any([part["is_answer"].any() for part in events]):
-            state.remove()
-            return
-        reminder = state.get[0] + 1 if state.hasTimedOut else 0
-        if reminder < reminders:
-            state.update((reminder,))
-            state.setTimeoutDuration(round(1000 * first_reminder_s * 2**reminder))
+    def update(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        now, transcribed, answered = state.getCurrentProcessingTimeMs(), set(), set()
+        for part in events:
+            paths, is_answer = part["file_path"].to_numpy(), part["is_answer"].to_numpy(bool)
+            transcribed.update(paths[~is_answer])
+            answered.update(paths[is_answer])
+
+        emitted, waiting = dict.fromkeys(transcribed - answered, 0), []
+        for path, reminder, due_ms in zip(*state.get) if state.exists else ():
+            if path in transcribed or path in answered:
+                continue
+            if due_ms < now:
+                emitted[path] = reminder + 1
+            else:
+                waiting.append((path, reminder, due_ms))
+        for path, reminder in emitted.items():
+            if reminder < reminders:
+                waiting.append((path, reminder, now + round(1000 * first_reminder_s * 2**reminder)))
+
+        if waiting:
+            state.update(tuple(map(list, zip(*waiting))))
+            state.setTimeoutDuration(max(min(due_ms for _, _, due_ms in waiting) - now, 1))
         else:
             state.remove()
-        yield pd.DataFrame([(*file, reminder)], columns=[*_FILE, "reminder"])
+        if emitted:
+            yield pd.DataFrame(
+                {"stage": key[0], "file_path": list(emitted), "reminder": list(emitted.values())}
+            )
 
     parts = [
         successful_transcripts(transcripts).selectExpr(*_FILE, "false AS is_answer"),
@@ -61,11 +85,12 @@ def waiting_files(
         ticks(mentions.sparkSession).selectExpr("''", "''", "true"),
     ]
     events = reduce(DataFrame.union, parts)
-    due = events.mapInArrow(thin_out, events.schema.toNullable()).groupBy(*_FILE)
-    stream = due.applyInPandasWithState(
+    thinned = events.mapInArrow(thin_out, events.schema.toNullable())
+    placed = thinned.withColumn("bucket", F.pmod(F.xxhash64("file_path"), buckets))
+    stream = placed.groupBy("stage", "bucket").applyInPandasWithState(
         update,
         "stage string, file_path string, reminder int",
-        "reminder int",
+        "paths array<string>, reminders array<int>, due_ms array<bigint>",
         "append",
         GroupStateTimeout.ProcessingTimeTimeout,
     )

@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -22,7 +23,8 @@ from brandreel.sources.warehouse import Warehouse
 from brandreel.streaming import reports
 from brandreel.streaming.analyses import stream_transcript_mentions
 from brandreel.streaming.following import SignedBatch, add_to_sums, follow_table
-from brandreel.streaming.running import finish
+from brandreel.streaming.running import finish, start
+from brandreel.streaming.waiting import waiting_files
 from tests.builders import frame, listing, results
 from tests.comparison import rows_of
 from tests.fakes import Stop
@@ -154,6 +156,40 @@ def test_the_state_holds_waiting_files_and_an_idle_sweep_reads_no_table(warehous
     assert query.lastProgress.stateOperators[0].numRowsTotal == 0
 
 
+def emitted_by_a_run(warehouse, **settings):
+    """Each path and reminder that a run of the waiting files emits, and its rows of state."""
+    tables = (warehouse.results(analysis, AUDIO) for analysis in (TRANSCRIPTION, MENTIONS))
+    due, emitted = waiting_files(*(table.stream_generations() for table in tables), **settings), []
+    writer = due.writeStream.foreachBatch(
+        lambda rows, _: emitted.extend(rows_of(rows, "file_path", "reminder"))
+    )
+    finish(query := start(writer, warehouse.checkpoint("waiting"), None))
+    return sorted(emitted), query.lastProgress.stateOperators[0].numRowsTotal
+
+
+def test_a_large_backlog_takes_far_fewer_updates_of_state_than_it_has_files(warehouse):
+    paths = sorted(f"file {number}" for number in range(20_000))
+    store(warehouse, TRANSCRIPTION, *paths)
+    store(warehouse, MENTIONS, *paths[:1000])
+    emitted, state_rows = emitted_by_a_run(warehouse)
+    assert emitted == [(path, 0) for path in paths[1000:]]
+    assert state_rows < len(paths) / 4
+
+
+def test_files_in_one_bucket_have_their_own_answers_and_reminders(warehouse):
+    run = partial(emitted_by_a_run, warehouse, first_reminder_s=0.001, reminders=2, buckets=1)
+    store(warehouse, TRANSCRIPTION, "patient")
+    assert run(first_reminder_s=3600) == ([("patient", 0)], 1)
+    store(warehouse, TRANSCRIPTION, "a", "b", "c")
+    assert run() == ([("a", 0), ("b", 0), ("c", 0)], 1)
+    store(warehouse, MENTIONS, "b", "never waited")
+    store(warehouse, TRANSCRIPTION, "c")
+    assert run() == ([("a", 1), ("c", 0)], 1)
+    assert run() == ([("a", 2), ("c", 1)], 1)
+    store(warehouse, MENTIONS, "patient")
+    assert run() == ([("c", 2)], 0)
+
+
 def test_a_file_whose_mentions_were_removed_waits_again(warehouse, calls):
     store(warehouse, TRANSCRIPTION, "a")
     store(warehouse, MENTIONS, "a")

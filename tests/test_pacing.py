@@ -5,15 +5,17 @@ from itertools import pairwise
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from brandreel.analyses import AUDIO, MENTIONS, SENTIMENT, TRANSCRIPTION, VIDEO, VIDEO_ANALYSES
-from brandreel.jobs.calling import ModelUnavailable
+from brandreel.jobs.calling import ModelUnavailable, append_answers
 from brandreel.jobs.catalog import rebuild_catalog
 from brandreel.jobs.cycle import cycles_until_done, run_cycle
 from brandreel.jobs.enrichment import analyze_files
 from brandreel.jobs.redo import retry_failed
 from brandreel.models import Model, Models
 from brandreel.operators.answers import select_answers
+from brandreel.operators.inference import no_file
 from brandreel.pacing import PacedCaller, Pacing, TemporaryError
 from brandreel.sources.library import Library
 from brandreel.streaming.analyses import stream_analysis, stream_arrivals_to_results
@@ -44,6 +46,22 @@ def stored(warehouse, analysis, *columns):
     return rows_of(select_answers(warehouse.results(analysis).read(), analysis, *columns))
 
 
+def test_a_long_backlog_is_not_scanned_again_for_each_wave(spark, warehouse):
+    scanned, paths = spark.sparkContext.accumulator(0), sorted(map(str, range(50)))
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = results(spark, SENTIMENT, *((path, None) for path in paths))
+    model = Model(lambda request: {}, calls_per_task=1, pacing=Pacing(outage_calls=6))
+    backlog, question = rows.mapInArrow(count, rows.schema), (F.lit("Which brands?"), no_file())
+    append_answers(warehouse.results(SENTIMENT), SENTIMENT, VIDEO, model, backlog, 50, question)
+    assert stored(warehouse, SENTIMENT, "file_path") == [*zip(paths)]
+    assert scanned.value <= 2 * len(paths)
+
+
 def test_each_wait_is_longer_than_the_last_and_no_shorter_than_the_service_asks():
     faults, times = [ConnectionError(), TemporaryError(retry_after=30), TimeoutError()], []
     pacing = Pacing(tries=5, first_wait=2, growth=3, clock=simulated_clock())
