@@ -79,8 +79,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs`, unchanged, that `group_near_duplicates` keeps: one for each group."""
     unique = _one_row_per_id(docs)
-    copies = _group(unique, similarity).where("NOT kept").select("doc_id")
-    return select_documents(unique, copies, "left_anti").to(docs.schema)
+    copies, count = store_counted(_group(unique, similarity).where("NOT kept").select("doc_id"))
+    return select_documents(unique, copies, "left_anti", count=count).to(docs.schema)
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -130,9 +130,11 @@ def _connect(
         confirm_links(_likeliest(candidates), sets, similarity.percent, folder)
     )
 
-    crowd = sets.join(_with_component(crowded, "doc_id", components, "component"), "doc_id")
+    places, placed = store_counted(_places(components, crowded), folder)
+    in_crowds = places.where("is_crowded").drop("is_crowded")
+    crowd = lookup_join(sets, in_crowds, ["doc_id"], lookup_rows=placed, hot=[])
     within_crowds = links_between_components(store(crowd), similarity.percent, folder)
-    undecided = _between_components(_outside_crowds(candidates, crowded), components)
+    undecided = _undecided(candidates, places, placed)
     bridges, count = store_counted(
         confirm_links(undecided, sets, similarity.percent, folder).union(within_crowds), folder
     )
@@ -149,24 +151,24 @@ def _plausible(pairs: DataFrame, signed: DataFrame, similarity: Similarity) -> D
 
 def _likeliest(candidates: DataFrame) -> DataFrame:
     """For each document, its best candidate among the smaller ids and among the greater ones."""
-    upwards = candidates.groupBy("a").agg(*named(b="max_by(b, agreement)"))
-    downwards = candidates.groupBy("b").agg(*named(a="max_by(a, agreement)"))
-    return upwards.unionByName(downwards).distinct()
+    ends = candidates.selectExpr("*", "posexplode(array(a, b)) AS (side, doc_id)")
+    best = ends.groupBy("doc_id", "side").agg(*named(other="max_by(if(side = 0, b, a), agreement)"))
+    return best.selectExpr("least(doc_id, other) AS a", "greatest(doc_id, other) AS b").distinct()
 
 
-def _with_component(rows: DataFrame, key: str, components: DataFrame, name: str) -> DataFrame:
-    joined = rows.join(components.toDF(key, name), key, "left")
-    return joined.withColumn(name, F.coalesce(name, key))
+def _places(components: DataFrame, crowded: DataFrame) -> DataFrame:
+    """doc_id, component and `is_crowded` of each document that is linked or crowded."""
+    linked = components.selectExpr("node AS doc_id", "component", "false AS is_crowded")
+    known = linked.union(crowded.selectExpr("doc_id", "doc_id AS component", "true"))
+    figures = named(component="min(component)", is_crowded="any(is_crowded)")
+    return known.groupBy("doc_id").agg(*figures)
 
 
-def _between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
+def _undecided(pairs: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    """The `pairs` that join two components and not two crowded documents, by `count` `places`."""
     for end in ("a", "b"):
-        pairs = _with_component(pairs, end, components, f"component_{end}")
-    return pairs.where("component_a != component_b").select("a", "b")
-
-
-def _outside_crowds(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        marks = crowded.selectExpr(f"doc_id AS {end}", f"true AS crowded_{end}")
-        pairs = pairs.join(marks, end, "left")
-    return pairs.where("crowded_a IS NULL OR crowded_b IS NULL").select("a", "b")
+        own = places.toDF(end, f"component_{end}", f"crowded_{end}")
+        # No id is hot, since a document has only a few neighbours in each tree.
+        pairs = lookup_join(pairs, own, [end], "left", lookup_rows=count, hot=[])
+    apart = pairs.where("coalesce(component_a, a) != coalesce(component_b, b)")
+    return apart.where("(crowded_a AND crowded_b) IS NOT TRUE").select("a", "b")

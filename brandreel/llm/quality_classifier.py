@@ -13,6 +13,8 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from brandreel.llm.columns import private_name
 from brandreel.llm.text_statistics import STATISTICS, text_statistics
 from brandreel.llm.training import MAX_TRAINING_ROWS, labelled_sample
+from brandreel.llm.words import as_lists
 from brandreel.runtime import materialize, materialize_measured
 
 _BRANCH = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
@@ -126,9 +129,27 @@ def _tree_paths(description: str) -> Iterator[Rule]:
         yield tuple(sorted(tightest.values()))
 
 
+def _which_hold(rules: list[Rule], statistics: str) -> Column:
+    """An array that says for each of the `rules` whether it holds.
+
+    A forest proposes thousands of conditions. They go to the tasks as data, since Spark's driver
+    would have to parse and compile them all if they were an expression.
+    """
+
+    def evaluate(rows: pa.Array) -> pa.Array:
+        values = {name: rows.field(name).to_numpy(zero_copy_only=False) for name in STATISTICS}
+        holds = np.ones((len(rules), len(rows)), bool)
+        for found, rule in zip(holds, rules):
+            for name, comparison, threshold in rule:
+                found &= (values[name] <= threshold) == (comparison == "<=")
+        return as_lists(holds.T.ravel(), np.full(len(rows), len(rules)))
+
+    return F.arrow_udf(evaluate, "array<boolean>")(statistics)
+
+
 def _weigh_rules(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
-    holds = ", ".join(_compile(rule, "statistics") for rule in rules)
-    patterns = examples.selectExpr("label", f"array({holds}) AS holds").groupBy("label", "holds")
+    tested = examples.select("label", _which_hold(rules, "statistics").alias("holds"))
+    patterns = tested.coalesce(1).groupBy("label", "holds")
     features = array_to_vector(F.col("holds").cast("array<double>")).alias("features")
     ordered = patterns.count().coalesce(1).sortWithinPartitions("label", "holds")
     weighted = materialize(ordered.select("label", "count", features))

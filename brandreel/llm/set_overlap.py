@@ -18,7 +18,7 @@ from brandreel.llm.differences import as_differences
 from brandreel.llm.words import bounds_of
 from brandreel.operators.graphs import connected_components
 from brandreel.operators.ranking import top_per_group
-from brandreel.operators.skew import lookup_join
+from brandreel.operators.skew import fits_broadcast, lookup_join
 from brandreel.runtime import materialize_measured, store_as_table
 
 # One task compares blocks of about so many shingles. A row weighs some more than it has.
@@ -37,10 +37,19 @@ def store_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame
 
 
 def select_documents(
-    rows: DataFrame, ids: DataFrame, how: str = "left_semi", folder: str | None = None
+    rows: DataFrame,
+    ids: DataFrame,
+    how: str = "left_semi",
+    folder: str | None = None,
+    count: int | None = None,
 ) -> DataFrame:
-    """The `rows` whose unique doc_id is, or with 'left_anti' is not, in the one column of `ids`."""
-    wanted, count = store_counted(ids.toDF("doc_id").distinct(), folder)
+    """The `rows` whose unique doc_id is, or with 'left_anti' is not, in the one column of `ids`.
+
+    Ids that are stored already may come with their `count`. If few, they are used as they are.
+    """
+    wanted = ids.toDF("doc_id")
+    if count is None or not fits_broadcast(count):
+        wanted, count = store_counted(wanted.distinct(), folder)
     # Only a missing id can repeat, and a semi join drops those rows before its shuffle.
     hot = [None] if how == "left_anti" else []
     return lookup_join(rows, wanted, ["doc_id"], how, lookup_rows=count, hot=hot)
@@ -53,10 +62,16 @@ def confirm_links(
     pairs, count = store_counted(pairs, folder)
     if not count:
         return pairs
-    compared = pairs
-    for end in ("a", "b"):
-        needed = select_documents(sets, pairs.select(end), folder=folder).toDF(end, f"set_{end}")
-        compared = compared.join(needed.hint("merge"), end)
+
+    def with_set(rows: DataFrame, end: str) -> DataFrame:
+        needed = select_documents(sets, pairs.select(end), folder=folder, count=count)
+        return rows.join(needed.toDF(end, f"set_{end}").hint("merge"), end)
+
+    if fits_broadcast(count):
+        halves = sets.toDF("a", "set_a").join(F.broadcast(pairs), "a")
+    else:
+        halves = with_set(pairs, "a")
+    compared = with_set(halves, "b")
     # With the union as the sum of the sizes less the overlap, the overlap is needed only once.
     overlap, sizes = "size(array_intersect(set_a, set_b))", "(size(set_a) + size(set_b))"
     return compared.where(f"{100 + percent}L * {overlap} >= {percent}L * {sizes}").select("a", "b")

@@ -12,8 +12,9 @@ from brandreel.llm import queries, set_overlap
 from brandreel.llm.fingerprints import Fingerprinter, to_hex, with_fingerprints
 from brandreel.llm.lsh_forest import forest_neighbours
 from brandreel.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
-from brandreel.llm.set_overlap import comparison_tiles, links_between_components
+from brandreel.llm.set_overlap import comparison_tiles, confirm_links, links_between_components
 from brandreel.llm.shingles import shingle_set, signature
+from brandreel.operators import skew
 from brandreel.runtime import store_as_table
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -58,6 +59,18 @@ def crowd(size):
     return [edited(prose(0, 150), chance.randint(1, 4), chance) for _ in range(size)]
 
 
+def test_few_pairs_are_confirmed_with_one_shuffled_join_and_like_many(spark, tmp_path, capsys):
+    given = [(1, [*range(10)]), (2, [*range(8)]), (3, [*range(7)]), (4, [*range(10)])]
+    sets = store_as_table(spark.createDataFrame(given, "doc_id bigint, shingles array<bigint>"))
+    pairs = frame(spark, "a bigint, b bigint", [(1, 2), (1, 3), (2, 3)])
+    links = confirm_links(pairs, sets, 80, str(tmp_path))
+    links.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 1
+    assert len(list(tmp_path.iterdir())) == 1
+    with patch.object(skew, "MAX_BROADCAST_ROWS", 1):
+        assert rows_of(links) == rows_of(confirm_links(pairs, sets, 80)) == [(1, 2), (2, 3)]
+
+
 def test_groups_match_the_comparison_of_all_pairs(spark, corpus_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(corpus_dir)}
     assert rows_of(queries.near_duplicate_groups(spark, corpus_dir)) == groups_of(texts, 85)

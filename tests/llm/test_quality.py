@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import batched, pairwise
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from brandreel.llm import queries
+from brandreel.llm import quality_classifier, queries
 from brandreel.llm.quality_classifier import fit_rule_ensemble, keep_good_documents, score_quality
 from brandreel.llm.quality_rules import (
     STANDARD_RULES,
@@ -113,6 +114,21 @@ def test_tree_paths_become_the_rule_that_made_the_labels(spark):
     assert rows_of(keep_good_documents(docs, model), "doc_id") == [*zip(range(1, 200, 4))]
 
 
+def test_proposed_rules_are_not_compiled_and_hold_where_their_sql_does(spark):
+    docs = documents(spark, [prose(at, 20 + at % 7) + " 123" * (at % 3) for at in range(60)])
+    labels = frame(spark, LABELS, ((at, int(at % 7 > 3 and at % 3 == 0), 0) for at in range(60)))
+    with patch.object(quality_classifier, "_compile", wraps=quality_classifier._compile) as to_sql:
+        rules = list(fit_rule_ensemble(docs, labels).weights)
+    assert rules and not to_sql.called
+
+    rules += [(quality_classifier.Condition("words", test, 23.0),) for test in ("<=", ">")]
+    tested = docs.select(text_statistics().alias("found")).select(
+        quality_classifier._which_hold(rules, "found"),
+        F.array(*(F.expr(to_sql(rule, "found")) for rule in rules)),
+    )
+    assert [found == expected for found, expected in tested.collect()] == [True] * 60
+
+
 def test_each_standard_rule_catches_its_kind_of_junk_and_spares_prose(spark):
     words, lines = prose(0, 60).split(), [prose(seed, 6) for seed in range(8)]
     junk = {
