stream_across_rebuild: follow each catalog with one stream

Symptom: Keeping the five video analyses current read and deduplicated the same catalog five times, at the start, after a rebuild and for every batch of uploads.
Evidence: On the small input the video catalog was scanned 15 times for 347,565 rows, and each of the six streams ran a job of its own at every idle trigger.
Fix: stream_analysis also takes several analyses. They share one stream and one join that marks which results each file lacks, so they also pause and fail together. A single analysis runs as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2256 -> 1792 s, shuffle 6.67 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 2.84 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8497 -> 7131 s, shuffle 42.46 -> 21.58 GB, spill 0.00 -> 0.00 GB, read 31.38 -> 17.12 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1996 -> 2162 s, shuffle 6.31 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.99 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -9,8 +9,10 @@ stays pending.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,13 +22,19 @@ from brandreel.functions.measures import named
 from brandreel.jobs.calling import RunReport, append_answers
 from brandreel.models import Model
 from brandreel.operators import long_texts
-from brandreel.operators.answers import parse_answers
+from brandreel.operators.answers import across, parse_answers
 from brandreel.operators.catalog import first_uploads
 from brandreel.operators.inference import no_file
 from brandreel.operators.ranking import with_position
 from brandreel.operators.skew import fits_broadcast, lookup_join
 from brandreel.operators.transcripts import mention_prompt, pending_transcripts
-from brandreel.runtime import materialize, materialize_counted, store_as_table
+from brandreel.runtime import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    run_concurrently,
+    store_as_table,
+)
 from brandreel.sources.table import Table
 from brandreel.sources.warehouse import Warehouse
 
@@ -70,6 +78,32 @@ def analyze_files(
     return ask_about_files(table, analysis, stage, model, pending, count)
 
 
+def analyze_together(
+    warehouse: Warehouse,
+    analyses: Sequence[Analysis],
+    model: Model,
+    stage: str = VIDEO,
+    arrivals: Arrivals | None = None,
+) -> list[RunReport]:
+    """`analyze_files` for several analyses, which share one pass over the catalog or `arrivals`.
+
+    They run side by side, and all of them end before the failure of one is raised.
+    """
+    if len(analyses) == 1 or (arrivals and not arrivals.count):
+        return [analyze_files(warehouse, it, model, stage, arrivals) for it in analyses]
+    lacks = {it.name: f"has_{it.name} IS NOT TRUE" for it in analyses}
+    pending, counts = materialize_measured(
+        _with_progress(warehouse, analyses, stage, arrivals).where(" OR ".join(lacks.values())),
+        **{name: f"count_if({condition})" for name, condition in lacks.items()},
+    )
+
+    def ask(analysis: Analysis) -> RunReport:
+        table, files = warehouse.results(analysis, stage), pending.where(lacks[analysis.name])
+        return ask_about_files(table, analysis, stage, model, files, counts[analysis.name])
+
+    return run_concurrently(warehouse.spark, (partial(ask, it) for it in analyses))
+
+
 def extract_mentions(
     warehouse: Warehouse, model: Model, stage: str, among: Arrivals | None = None
 ) -> RunReport:
@@ -178,6 +212,20 @@ def unanswered_files(
     return files.join(done.distinct(), "file_path", "left_anti")
 
 
+def _with_progress(
+    warehouse: Warehouse, analyses: Sequence[Analysis], stage: str, arrivals: Arrivals | None
+) -> DataFrame:
+    """The first catalog row of each file or arrival, with `has_<analysis>` true for its results."""
+    results = {it: warehouse.results(it, stage).read() for it in analyses}
+    done = across(results, lambda rows, _: rows.select("file_path", "analysis"))
+    if arrivals is None:
+        files = first_uploads(warehouse.catalog(stage).read())
+    else:
+        files, done = arrivals.files, arrivals.narrow(done)
+    marks = {f"has_{it.name}": f"any(analysis = '{it.name}')" for it in analyses}
+    return files.join(done.groupBy("file_path").agg(*named(**marks)), "file_path", "left")
+
+
 def _ask_in_parts(
     table: Table, stage: str, model: Model, transcripts: DataFrame, count: int
 ) -> RunReport:

@@ -26,7 +26,13 @@ from brandreel.analyses import (
 from brandreel.jobs.calling import RunReport
 from brandreel.jobs.catalog import append_inserts
 from brandreel.jobs.cycle import run_cycle
-from brandreel.jobs.enrichment import Arrivals, analyze_files, extract_mentions, unanswered_files
+from brandreel.jobs.enrichment import (
+    Arrivals,
+    analyze_files,
+    analyze_together,
+    extract_mentions,
+    unanswered_files,
+)
 from brandreel.models import Model, Models
 from brandreel.operators.answers import of_stage
 from brandreel.operators.catalog import inserted_files
@@ -41,16 +47,21 @@ from brandreel.streaming.waiting import FIRST_REMINDER_S, waiting_files
 
 def stream_analysis(
     warehouse: Warehouse,
-    analysis: Analysis,
+    analysis: Analysis | Sequence[Analysis],
     model: Model,
     interval: str | None = ANALYSIS_INTERVAL,
     stage: str = VIDEO,
 ) -> StreamingQuery:
-    """Keep one analysis of files current. It can be paused and resumed apart from the others."""
-    checkpoint = warehouse.checkpoint(f"{stage}_{analysis.name}")
+    """Keep one analysis of files current. It can be paused and resumed apart from the others.
+
+    Several analyses given at once share the stream, so the catalog is read once for all of them.
+    They then pause together, and one that breaks ends the stream once the others finish the batch.
+    """
+    analyses = [analysis] if isinstance(analysis, Analysis) else list(analysis)
+    checkpoint = warehouse.checkpoint("_".join([stage, *sorted(it.name for it in analyses)]))
 
     def run(rows: DataFrame, number: int) -> None:
-        analyze = partial(analyze_files, warehouse, analysis, model, stage)
+        analyze = partial(analyze_together, warehouse, analyses, model, stage)
         _Batch(warehouse, stage, checkpoint, number).follow_catalog(rows, analyze)
 
     rows = warehouse.catalog(stage).stream_generations().unionByName(ticks(warehouse.spark), True)
@@ -73,7 +84,7 @@ def stream_transcript_mentions(
     catalog, checkpoint = warehouse.catalog(stage), warehouse.checkpoint(f"{stage}_speech")
     tables = [warehouse.results(analysis, stage) for analysis in (TRANSCRIPTION, MENTIONS)]
 
-    def analyze(waiting: DataFrame, arrivals: Arrivals | None) -> RunReport:
+    def analyze(waiting: DataFrame, arrivals: Arrivals | None) -> list[RunReport]:
         report = analyze_files(warehouse, TRANSCRIPTION, models.speech, stage, arrivals)
         generations = "-".join(str(table.generation()) for table in tables)
         swept = Location(warehouse.spark, f"{checkpoint}/swept/{generations}")
@@ -83,7 +94,7 @@ def stream_transcript_mentions(
                 extract_mentions(warehouse, models.text, stage, due)
         elif not extract_mentions(warehouse, models.text, stage).deferred:
             swept.make_folder()
-        return report
+        return [report]
 
     def run(batch: DataFrame, number: int) -> None:
         # The state moves on with each pass over a batch, so there must be only one.
@@ -151,7 +162,7 @@ class _Batch:
     number: int
 
     def follow_catalog(
-        self, rows: DataFrame, analyze: Callable[[Arrivals | None], RunReport]
+        self, rows: DataFrame, analyze: Callable[[Arrivals | None], Sequence[RunReport]]
     ) -> None:
         """Hand over each generation of the catalog once as a whole, and then its new `rows`."""
         catalog = self.warehouse.catalog(self.stage)
@@ -161,7 +172,7 @@ class _Batch:
         covered = Location(catalog.spark, f"{self.checkpoint}/covered/{generation}")
         new = rows.where(f"generation = {generation}")
         arrivals = self.with_leftovers(new) if covered.exists() else None
-        self.leave_over([analyze(arrivals)], arrivals)
+        self.leave_over(analyze(arrivals), arrivals)
         if arrivals is None:
             covered.create("")
 

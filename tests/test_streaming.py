@@ -3,6 +3,7 @@
 import re
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from brandreel.analyses import (
     ANALYSES,
     AUDIO,
     COMPLIANCE,
+    FILE_ANALYSES,
     MENTIONS,
     MODERATION,
     SENTIMENT,
@@ -19,6 +21,8 @@ from brandreel.analyses import (
     VIDEO,
 )
 from brandreel.jobs.catalog import append_inserts, import_library, rebuild_catalog
+from brandreel.models import Model
+from brandreel.pacing import Pacing, TemporaryError
 from brandreel.plans import streams
 from brandreel.plans.duckdb_sql import statements
 from brandreel.sources.library import Library
@@ -185,6 +189,51 @@ def test_a_running_analysis_goes_on_across_a_rebuild(spark, warehouse, calls):
     assert calls.subjects() == ["a", "missed", "uploaded"]
 
 
+def test_analyses_that_share_a_stream_read_the_catalog_once(spark, warehouse, calls):
+    catalog_path = rebuild_catalog(warehouse, VIDEO, listing(spark, "a", "b")).path
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        finish(analyses.stream_analysis(warehouse, FILE_ANALYSES, calls.model(), None))
+    assert [call.args[0].path for call in read.call_args_list].count(catalog_path) == 1
+    assert calls.counts() == {(it.name, path): 1 for it in FILE_ANALYSES for path in "ab"}
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_a_shared_stream_stores_what_separate_ones_do(spark, tmp_path, request, huge):
+    def stored_by(name, *groups):
+        warehouse, model = Warehouse(spark, str(tmp_path / name)), Model(lambda request: {})
+        rows = [("both", {}), ("both", None), ("one", "{broken"), ("late", {}), ("gone", {})]
+        warehouse.results(SENTIMENT).append(results(spark, SENTIMENT, *rows))
+        warehouse.results(TREND).append(results(spark, TREND, ("both", {})))
+        rebuild_catalog(warehouse, VIDEO, listing(spark, "both", "one", "new", "new", "", None))
+        finish(*(analyses.stream_analysis(warehouse, it, model, None) for it in groups))
+        inserts = [change(1, "late"), change(2, "late"), change(3, "new"), change(4, None)]
+        append_inserts(warehouse, VIDEO, frame(spark, "stage_changes", inserts))
+        finish(*(analyses.stream_analysis(warehouse, it, model, None) for it in groups))
+        return [rows_of(warehouse.results(it).read().drop(it.stamp)) for it in (SENTIMENT, TREND)]
+
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    shared = stored_by("shared", [SENTIMENT, TREND])
+    assert shared == stored_by("separate", SENTIMENT, TREND)
+    assert [row[0] for row in shared[1]] == ["", "both", "late", "new", "one", None, None]
+
+
+def test_a_shared_stream_resumes_after_a_broken_write_and_an_outage(spark, warehouse, calls):
+    def busy(request):
+        raise TemporaryError("busy")
+
+    def run(model):
+        finish(analyses.stream_analysis(warehouse, [SENTIMENT, TREND], model, None))
+
+    rebuild_catalog(warehouse, VIDEO, listing(spark, "a"))
+    with stopping_at(SENTIMENT.table), pytest.raises(StreamingQueryException):
+        run(calls.model())
+    assert calls.counts() == {("trend", "a"): 1}
+    run(Model(busy, pacing=Pacing(tries=1)))
+    run(calls.model())
+    assert calls.counts() == {("trend", "a"): 1, ("sentiment", "a"): 1}
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_every_run_sweeps_all_stored_transcripts(spark, warehouse, tmp_path, calls, request, huge):
     def store_transcript(path):
