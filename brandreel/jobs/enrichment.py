@@ -22,7 +22,7 @@ from brandreel.functions.measures import named
 from brandreel.jobs.calling import RunReport, append_answers
 from brandreel.models import Model
 from brandreel.operators import long_texts
-from brandreel.operators.answers import across, parse_answers
+from brandreel.operators.answers import across, file_keys, parse_answers
 from brandreel.operators.catalog import first_uploads
 from brandreel.operators.inference import no_file
 from brandreel.operators.ranking import with_position
@@ -115,11 +115,12 @@ def extract_mentions(
     """
     table = warehouse.results(MENTIONS, stage)
     transcripts, mentions = warehouse.results(TRANSCRIPTION, stage).read(), table.read()
+    found = None
     if among is not None:
-        transcripts, mentions = _recent(transcripts, mentions, among), among.narrow(mentions)
+        transcripts, found = _recent(transcripts, mentions, among)
     earliest = f"min(struct(transcribed_at, {TRANSCRIPTION.document}, file_name, transcript))"
     pending, count = materialize_counted(
-        pending_transcripts(transcripts, mentions)
+        pending_transcripts(transcripts, mentions, found)
         .groupBy("file_path")
         .agg(*named(first=earliest))
         .selectExpr("file_path", "first.file_name", "first.transcript", "first.transcribed_at")
@@ -252,13 +253,20 @@ def _ask_in_parts(
     return replace(asked, **counts.get, deferred=count - counts.get["appended"])
 
 
-def _recent(transcripts: DataFrame, mentions: DataFrame, among: Arrivals) -> DataFrame:
-    """The transcripts of some files, from just the Parquet files new enough to hold a pending one.
+def _recent(
+    transcripts: DataFrame, mentions: DataFrame, among: Arrivals
+) -> tuple[DataFrame, tuple[DataFrame, int]]:
+    """The transcripts in just the Parquet files new enough to hold a pending one of some files.
 
-    Finding those reads only paths, which spares a frequent run the texts of the whole table.
+    Finding those reads only keys, which spares a frequent run the texts of the whole table. The
+    same pass gives the keys of the pending files and their number, which are returned as well.
     """
-    written = "unix_micros(_metadata.file_modification_time)"
-    own = among.narrow(transcripts.selectExpr("file_path", f"{written} AS written"))
-    pending = own.join(among.narrow(mentions), "file_path", "left_anti")
-    [since] = pending.selectExpr("min(written)").first()
-    return among.narrow(transcripts.where("false" if since is None else f"{written} >= {since}"))
+    keys, written = file_keys(transcripts), "unix_micros(_metadata.file_modification_time)"
+    own = among.narrow(transcripts.selectExpr(*keys, f"{written} AS written"))
+    transcribed = own.groupBy(*keys).agg(*named(written="min(written)"))
+    analysed = among.narrow(mentions).select(*keys).distinct()
+    pending, measured = materialize_measured(
+        transcribed.join(analysed, keys, "left_anti"), total="count(*)", since="min(written)"
+    )
+    is_recent = f"{written} >= {measured['since']}" if measured["total"] else "false"
+    return transcripts.where(is_recent), (pending.select(*keys), measured["total"])

@@ -40,15 +40,18 @@ def best_transcripts(transcriptions: DataFrame) -> DataFrame:
     return one_row_per_file(rows, "max", "transcribed_at", "transcript")
 
 
-def pending_transcripts(transcriptions: DataFrame, mentions: DataFrame) -> DataFrame:
+def pending_transcripts(
+    transcriptions: DataFrame, mentions: DataFrame, found: tuple[DataFrame, int] | None = None
+) -> DataFrame:
     """The `successful_transcripts` whose file has no mentions row, failed or not.
 
     The files are found by their keys alone. Analysed transcripts are therefore never parsed, and
-    unless the backlog is huge they are not shuffled either.
+    unless the backlog is huge they are not shuffled either. A caller that has already `found` these
+    keys passes them with their number.
     """
     keys = file_keys(transcriptions)
     transcribed, analysed = (rows.select(*keys).distinct() for rows in (transcriptions, mentions))
-    waiting, count = materialize_counted(transcribed.join(analysed, keys, "left_anti"))
+    waiting, count = found or materialize_counted(transcribed.join(analysed, keys, "left_anti"))
     return successful_transcripts(
         lookup_join(transcriptions, waiting, keys, "left_semi", lookup_rows=count)
     )

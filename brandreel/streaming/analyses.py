@@ -104,7 +104,9 @@ def stream_transcript_mentions(
 
     appended = (table.stream_generations(only_appended=True) for table in tables)
     due_files = waiting_files(*appended, first_reminder_s)
-    rows = due_files.unionByName(catalog.stream_generations(), allowMissingColumns=True)
+    # A rebuilt catalog is read whole from its table, so the batches need not carry its rows too.
+    arrived = catalog.stream_generations(only_appended=True)
+    rows = due_files.unionByName(arrived, allowMissingColumns=True)
     return start(rows.writeStream.foreachBatch(run), checkpoint, interval)
 
 

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from brandreel.analyses import AUDIO, MENTIONS, SENTIMENT, TRANSCRIPTION, VIDEO
 from brandreel.jobs import enrichment
+from brandreel.jobs.catalog import append_inserts, rebuild_catalog
 from brandreel.jobs.maintenance import purge_deleted
 from brandreel.jobs.rewriting import rewrite_files
 from brandreel.models import Model
-from brandreel.operators.answers import best_rows
+from brandreel.operators.answers import best_rows, select_answers
 from brandreel.operators.dashboard import brand_stats
 from brandreel.operators.views import BRAND_SENTIMENT_FLAT
 from brandreel.pacing import Pacing, TemporaryError
@@ -25,7 +26,7 @@ from brandreel.streaming.analyses import stream_transcript_mentions
 from brandreel.streaming.following import SignedBatch, add_to_sums, follow_table
 from brandreel.streaming.running import finish, start
 from brandreel.streaming.waiting import waiting_files
-from tests.builders import frame, listing, results
+from tests.builders import at, change, frame, listing, results
 from tests.comparison import rows_of
 from tests.fakes import Stop
 
@@ -222,3 +223,69 @@ def test_a_later_sweep_is_about_the_new_transcripts_only(spark, tmp_path, calls,
     rewrite_files(warehouse.results(MENTIONS, AUDIO), removed, 1)
     assert looked_at(calls.model()) == whole_table
     assert calls.subjects() == ["new", "old", "old"]
+
+
+@pytest.mark.parametrize("shards", [None, 2])
+def test_a_rebuilt_catalog_is_transcribed_without_passing_through_a_batch(
+    spark, tmp_path, calls, shards
+):
+    def streamed_catalog_rows():
+        finish(query := stream_transcript_mentions(warehouse, AUDIO, calls.models(), None))
+        sources = (source for batch in query.recentProgress for source in batch.sources)
+        return sum(it.numInputRows for it in sources if "audio_catalog" in it.description)
+
+    warehouse = Warehouse(spark, str(tmp_path / "tables [1]"), shards=shards)
+    for paths in (["a"], ["a", "missed", "missed"]):
+        rebuild_catalog(warehouse, AUDIO, listing(spark, *paths))
+        assert streamed_catalog_rows() == 0
+    append_inserts(warehouse, AUDIO, frame(spark, "stage_changes", [change(1, "uploaded")]))
+    assert streamed_catalog_rows() == 1
+    assert calls.subjects() == ["a", "a", "missed", "missed", "uploaded", "uploaded"]
+
+
+def arrivals(spark, *paths):
+    return enrichment.Arrivals(frame(spark, "file_path string", zip(paths)), len(paths))
+
+
+def test_a_sweep_of_some_files_compares_the_two_tables_once(spark, warehouse, calls):
+    store(warehouse, TRANSCRIPTION, "answered", "waits")
+    store(warehouse, MENTIONS, "answered")
+    among, kind = arrivals(spark, "answered", "waits"), type(spark.range(0))
+    with patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as kept:
+        enrichment.extract_mentions(warehouse, calls.model(), AUDIO, among)
+    with_mentions = [
+        any(MENTIONS.table in file for file in call.args[0].inputFiles())
+        for call in kept.call_args_list
+    ]
+    assert with_mentions == [True, False]
+    assert calls.subjects() == ["waits"]
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_a_sweep_of_some_files_takes_their_earliest_transcripts(
+    spark, warehouse, calls, request, huge
+):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    table, busy = warehouse.results(TRANSCRIPTION, AUDIO), {"error": "busy"}
+    older = [("twice", {"text": "first"}, 1), ("failed", busy, 0), ("recovered", busy, 0)]
+    newer = [("twice", {"text": "second"}, 2)] * 2 + [("recovered", {"text": "again"}, 3)]
+    odd = [("", {"text": "blank path"}, 4), ("mute", {"text": None}, 5), ("answered", {}, 6)]
+    for rows in (older, newer + odd):
+        table.append(results(spark, TRANSCRIPTION, *((*row, AUDIO) for row in rows)))
+    table.append(frame(spark, TRANSCRIPTION.table, [(None, AUDIO, None, '{"text":"x"}', at(7))]))
+    store(warehouse, MENTIONS, "answered", "answered")
+    among = arrivals(spark, "twice", "failed", "recovered", "", "mute", "answered", "absent", None)
+
+    runs = [enrichment.extract_mentions(warehouse, calls.model(), AUDIO, among) for _ in range(2)]
+
+    assert [report.appended for report in runs] == [4, 0]
+    assert calls.subjects() == ["again", "blank path", "first"]
+    columns = ("file_path", "payload.transcript_summary", "transcribed_at")
+    stored = select_answers(warehouse.results(MENTIONS, AUDIO).read(), MENTIONS, *columns)
+    assert rows_of(stored.where("file_path != 'answered'")) == [
+        ("", "blank path", at(4)),
+        ("mute", None, at(5)),
+        ("recovered", "again", at(3)),
+        ("twice", "first", at(1)),
+    ]
