@@ -12,17 +12,17 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from brandreel.analyses import FILE_ANALYSES, MENTIONS, TRANSCRIPTION, VIDEO, Analysis
+from brandreel.analyses import FILE_ANALYSES, MENTIONS, STAGES, TRANSCRIPTION, VIDEO, Analysis
 from brandreel.functions.measures import named
 from brandreel.jobs.calling import ModelUnavailable, RunReport
 from brandreel.jobs.enrichment import ask_about_files, ask_about_transcripts
 from brandreel.jobs.rewriting import rewrite_files
 from brandreel.models import Model, Models
-from brandreel.operators.answers import of_stage, parse_answers, select_answers
-from brandreel.operators.catalog import catalog_rows, first_uploads
+from brandreel.operators.answers import across, of_stage, parse_answers, select_answers
+from brandreel.operators.catalog import catalog_rows, first_uploads, with_handles
 from brandreel.operators.skew import lookup_join
 from brandreel.operators.transcripts import successful_transcripts
-from brandreel.runtime import materialize, materialize_counted, run_concurrently
+from brandreel.runtime import materialize, materialize_counted, materialize_measured, run_concurrently
 from brandreel.sources.table import Table
 from brandreel.sources.warehouse import Warehouse
 
@@ -62,13 +62,8 @@ def reanalyze_replaced(warehouse: Warehouse, existing: DataFrame, models: Models
     """
     existing = materialize(existing.select("stage", "relative_path", "size", "last_modified"))
 
-    def redo(analysis: Analysis, stage: str) -> DataFrame:
+    def redo(analysis: Analysis, stage: str, files: DataFrame, count: int) -> DataFrame:
         table, model = warehouse.results(analysis, stage), models.for_analysis(analysis)
-        stored = table.read().groupBy("file_path")
-        ages = stored.agg(*named(replaced_rows="count(*)", newest=f"max({analysis.stamp})"))
-        listed = _listed_files(warehouse, stage, of_stage(existing, stage))
-        outdated = listed.join(ages, "file_path").where("newest < ingested_at")
-        files, count = materialize_counted(outdated)
         reports = []
         if count:
             answers = _stage_answers(table, analysis, stage, model, files)
@@ -79,12 +74,49 @@ def reanalyze_replaced(warehouse: Warehouse, existing: DataFrame, models: Models
         reports.append(_outcomes(table, analysis, files, count))
         return reduce(DataFrame.union, reports).selectExpr(f"'{stage}' AS stage", "*")
 
-    jobs = (partial(redo, each, stage) for each in FILE_ANALYSES for stage in each.stages)
+    def redo_stage(stage: str) -> DataFrame:
+        outdated = _outdated_files(warehouse, stage, of_stage(existing, stage))
+        jobs = (partial(redo, analysis, stage, *found) for analysis, found in outdated.items())
+        return reduce(DataFrame.union, run_concurrently(warehouse.spark, jobs))
+
+    jobs = (partial(redo_stage, stage) for stage in STAGES)
     return reduce(DataFrame.union, run_concurrently(warehouse.spark, jobs))
 
 
 def _listed_files(warehouse: Warehouse, stage: str, listing: DataFrame) -> DataFrame:
-    return first_uploads(catalog_rows(listing, stage, warehouse.stage_roots[stage]))
+    """A catalog row for each path. Its handle follows from the path, so it is not shuffled."""
+    root = warehouse.stage_roots[stage]
+    rows = catalog_rows(listing, stage, root).drop(f"{stage}_file")
+    return with_handles(first_uploads(rows), stage, root)
+
+
+def _outdated_files(
+    warehouse: Warehouse, stage: str, listing: DataFrame
+) -> dict[Analysis, tuple[DataFrame, int]]:
+    """For each analysis, the listed files that are newer than all their rows, and their number.
+
+    Each file has its number of `replaced_rows`. One join with the `listing` serves all analyses.
+    """
+    analyses = (analysis for analysis in FILE_ANALYSES if stage in analysis.stages)
+    results = {analysis: warehouse.results(analysis, stage).read() for analysis in analyses}
+    stamps = across(results, lambda rows, _: rows.select("file_path", "analysis", "stamped_at"))
+    ages, is_outdated = {}, {}
+    for name in (analysis.name for analysis in results):
+        ages[f"{name}_rows"] = f"count_if(analysis = '{name}')"
+        ages[f"{name}_newest"] = f"max(if(analysis = '{name}', stamped_at, NULL))"
+        is_outdated[name] = f"{name}_newest < ingested_at"
+    listed = _listed_files(warehouse, stage, listing)
+    aged = listed.join(stamps.groupBy("file_path").agg(*named(**ages)), "file_path")
+    files, counts = materialize_measured(
+        aged.where(" OR ".join(is_outdated.values())),
+        **{name: f"count_if({condition})" for name, condition in is_outdated.items()},
+    )
+
+    def outdated_in(name: str) -> tuple[DataFrame, int]:
+        own = files.where(is_outdated[name])
+        return own.selectExpr(*listed.columns, f"{name}_rows AS replaced_rows"), counts[name]
+
+    return {analysis: outdated_in(analysis.name) for analysis in results}
 
 
 def _stage_answers(

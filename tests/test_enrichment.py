@@ -4,6 +4,7 @@ import os
 import threading
 import time
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,12 +15,15 @@ from brandreel.analyses import (
     AUDIO,
     COMPLIANCE,
     MENTIONS,
+    MODERATION,
     SENTIMENT,
+    STAGES,
     TRANSCRIPTION,
     TREND,
     VIDEO,
 )
 from brandreel.functions.paths import file_handle
+from brandreel.jobs import redo
 from brandreel.jobs.catalog import rebuild_catalog
 from brandreel.jobs.cycle import CycleError, initial_load, run_cycle
 from brandreel.jobs.enrichment import analyze_files, drain_backlog, extract_mentions
@@ -208,6 +212,42 @@ def test_replaced_files_are_redone_with_their_mentions_after_a_stop(spark, wareh
     assert calls.subjects() == ["broken", "new", "new"]
 
 
+def test_the_listing_of_a_stage_is_prepared_once_for_all_analyses(spark, warehouse, calls):
+    files = listing(spark, "a").selectExpr("*", "'video' AS stage")
+    with patch.object(redo, "first_uploads", wraps=redo.first_uploads) as prepared:
+        assert rows_of(reanalyze_replaced(warehouse, files, calls.models())) == []
+    assert prepared.call_count == len(STAGES)
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_each_analysis_redoes_its_own_outdated_files(spark, warehouse, calls, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    stamps = {
+        TREND: [("a", 0), ("a", 0), ("b", 0), ("b", 5), ("twice", 2), ("", 0), ("no time", 0)],
+        COMPLIANCE: [("a", 5), ("b", 4), ("b", None), ("twice", 0), ("no size", 0), (None, 0)],
+        MODERATION: [("a", None)],
+    }
+    for analysis, rows in stamps.items():
+        dated = [(path, "", "{}", None if hour is None else at(hour)) for path, hour in rows]
+        warehouse.results(analysis).append(frame(spark, analysis.table, dated))
+    versions = [(path, 100, at(5)) for path in ("a", "b", "twice", "twice", "", None)]
+    versions += [("twice", 100, at(1)), ("no time", 100, None), ("no size", None, at(5))]
+    files = frame(spark, "stage_files", ((path, VIDEO, *rest) for path, *rest in versions))
+
+    report = reanalyze_replaced(warehouse, files, calls.models())
+
+    assert rows_of(report, "analysis", "file_path", "replaced_rows", "outcome") == [
+        ("compliance", "b", 2, "answered"),
+        ("compliance", "no size", 1, "absent"),
+        ("compliance", "twice", 1, "answered"),
+        ("trend", "", 1, "answered"),
+        ("trend", "a", 2, "answered"),
+    ]
+    assert calls.subjects() == ["", "a", "b", "no size", "twice"]
+    assert [warehouse.results(analysis).read().count() for analysis in stamps] == [6, 4, 1]
+
+
 def test_a_model_gets_the_file_the_prompt_the_schema_and_its_options(spark, tmp_path):
     def answer(request):
         with request.file.open() as stream:
