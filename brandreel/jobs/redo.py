@@ -47,9 +47,8 @@ def retry_failed(
     )
     listed = _listed_files(warehouse, stage, listing)
     files, count = materialize_counted(listed.join(only_failed, "file_path"))
-    if count:
-        rewrite_files(table, files, count, _stage_answers(table, analysis, stage, model, files))
-    outcomes = _outcomes(table, analysis, files, count)
+    answers = _stage_answers(table, analysis, stage, model, files, count) if count else None
+    outcomes = _outcomes(rewrite_files(table, files, count, answers), analysis, files, count)
     return outcomes.selectExpr("file_path", "replaced_rows", "outcome = 'failed' AS failed")
 
 
@@ -64,14 +63,14 @@ def reanalyze_replaced(warehouse: Warehouse, existing: DataFrame, models: Models
 
     def redo(analysis: Analysis, stage: str, files: DataFrame, count: int) -> DataFrame:
         table, model = warehouse.results(analysis, stage), models.for_analysis(analysis)
-        reports = []
+        answers, reports = None, []
         if count:
-            answers = _stage_answers(table, analysis, stage, model, files)
+            answers = _stage_answers(table, analysis, stage, model, files, count)
             # The old transcripts go last, since they are how a rerun finds these files.
             if analysis is TRANSCRIPTION:
                 reports.append(_redo_mentions(warehouse, stage, models.text, answers))
-            rewrite_files(table, files, count, answers)
-        reports.append(_outcomes(table, analysis, files, count))
+        rewritten = rewrite_files(table, files, count, answers)
+        reports.append(_outcomes(rewritten, analysis, files, count))
         return reduce(DataFrame.union, reports).selectExpr(f"'{stage}' AS stage", "*")
 
     def redo_stage(stage: str) -> DataFrame:
@@ -120,14 +119,16 @@ def _outdated_files(
 
 
 def _stage_answers(
-    table: Table, analysis: Analysis, stage: str, model: Model, files: DataFrame
+    table: Table, analysis: Analysis, stage: str, model: Model, files: DataFrame, count: int
 ) -> DataFrame:
-    """A new result row for each of the `files`, by a call only where none is staged yet."""
+    """A new result row for each of the `count` `files`, by a call only where none is staged yet."""
     schema = ", ".join(f"{name} {kind}" for name, kind in (analysis.columns | _VERSION).items())
     staging = table.staging(analysis.name, schema)
-    pending, count = materialize_counted(files.join(staging.read(), list(_VERSION), "left_anti"))
+    pending, keys = files, list(_VERSION)
+    if staging.exists():
+        pending, count = materialize_counted(files.join(staging.read(), keys, "left_anti"))
     _require_all(ask_about_files(staging, analysis, stage, model, pending, count))
-    return staging.read().join(files, list(_VERSION), "left_semi").select(*analysis.columns)
+    return materialize(staging.read().join(files, keys, "left_semi").select(*analysis.columns))
 
 
 def _redo_mentions(
@@ -142,8 +143,8 @@ def _redo_mentions(
     stored = table.read().groupBy("file_path").agg(*named(replaced_rows="count(*)"))
     counted = transcripts.select("file_path").join(stored, "file_path", "left")
     files, count = materialize_counted(counted.fillna(0, "replaced_rows"))
-    rewrite_files(table, files, count, staging.read().join(transcripts, keys, "left_semi"))
-    return _outcomes(table, MENTIONS, files, count)
+    answers = staging.read().join(transcripts, keys, "left_semi")
+    return _outcomes(rewrite_files(table, files, count, answers), MENTIONS, files, count)
 
 
 def _require_all(report: RunReport) -> None:
@@ -151,10 +152,10 @@ def _require_all(report: RunReport) -> None:
         raise ModelUnavailable([report])
 
 
-def _outcomes(table: Table, analysis: Analysis, files: DataFrame, count: int) -> DataFrame:
-    """file_path, analysis, replaced_rows and outcome of the `files`, read back from `table`."""
+def _outcomes(rewritten: DataFrame, analysis: Analysis, files: DataFrame, count: int) -> DataFrame:
+    """file_path, analysis, replaced_rows and outcome of `files`, from their `rewritten` table."""
     paths = files.select("file_path")
-    rows = lookup_join(table.read(), paths, ["file_path"], "left_semi", lookup_rows=count)
+    rows = lookup_join(rewritten, paths, ["file_path"], "left_semi", lookup_rows=count)
     stored = parse_answers(rows, analysis.document, "struct<>").selectExpr(
         "file_path", "if(error IS NULL, 'answered', 'failed') AS outcome"
     )

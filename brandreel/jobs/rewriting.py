@@ -17,16 +17,18 @@ def rewrite_files(
     count: int,
     replacements: DataFrame | None = None,
     archive: bool = False,
-) -> None:
+) -> DataFrame:
     """In one step, take all rows of the `count` `files` out of `table` and add `replacements`.
 
     Those must be rows of the same files. With `archive`, the old rows go to the table's archive. Of
     a sharded table only the shards of these files are read and written. What was removed and added
     is recorded for the streams that follow the table. If rows are appended meanwhile, the rewrite
     starts over with them, and `RewriteRefused` is raised only after several such `ATTEMPTS`.
+
+    Returns a reading of the table that has all rows of the `files` and skips the kept ones.
     """
     if not count:
-        return
+        return table.read().limit(0)
     paths = files.select("file_path")
     part = table.holding(paths)
     for attempts_left in reversed(range(ATTEMPTS)):
@@ -38,10 +40,12 @@ def rewrite_files(
         changes = removed.withColumn("sign", F.lit(-1))
         if replacements is not None:
             added = replacements.select(*stored.columns)
-            kept = kept.unionByName(added)
             changes = changes.unionByName(added.withColumn("sign", F.lit(1)))
         try:
-            return part.replace(kept, removed if archive else None, stored, changes)
+            generation = part.replace(
+                kept, removed if archive else None, stored, changes, replacements
+            )
+            return part.read_without_kept(generation)
         except RewriteRefused:
             if not attempts_left:
                 raise

@@ -24,7 +24,7 @@ STREAM_OPTIONS = {
 COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 # The names of Parquet files start with how their rows came into their generation.
-_APPENDED, _REWRITTEN = "part", "base"
+_APPENDED, _REWRITTEN, _SWAPPED_IN = "part", "base", "swap"
 
 
 class RewriteRefused(RuntimeError):
@@ -71,6 +71,11 @@ class Table:
         later = f"contains(_metadata.file_path, '/generation={generation}/{_APPENDED}-')"
         return self._read_generation(generation).where(f"NOT {later}")
 
+    def read_without_kept(self, generation: int) -> DataFrame:
+        """`read`, skipping the Parquet files of the `rows` that `replace` gave to `generation`."""
+        kept = f"contains(_metadata.file_path, '/generation={generation}/{_REWRITTEN}-')"
+        return self.read().where(f"NOT {kept}")
+
     def read_changes(self, after: int | None, generation: int) -> DataFrame | None:
         """The signed rows of all rewrites `after` one generation up to another, if all have any."""
         folders = []
@@ -160,18 +165,22 @@ class Table:
         archived: DataFrame | None = None,
         source: DataFrame | None = None,
         changes: DataFrame | None = None,
-    ) -> None:
+        added: DataFrame | None = None,
+    ) -> int:
         """Make `rows` the whole table and add `archived` to its archive, both in one last step.
 
         If the rows come from a `read` of this table, which is noticed or can be given as `source`,
         they are refused when it has changed since. `changes` are the rows that were removed and
         added, with a `sign` of -1 or 1; without them, streams that follow the table start over.
+        `added` rows join `rows` in Parquet files of their own. Returns the new generation.
         """
         previous, generation = self.generation(), self._next_generation()
         if source is None and previous is not None and self._is_read_by(rows):
             source = rows
         Location(self.spark, f"{self._folder(generation)}/_claimed").create("")
-        self._add_rows(self._arrange(rows), generation, {"mapreduce.output.basename": _REWRITTEN})
+        for part, name in ((rows, _REWRITTEN), (added, _SWAPPED_IN)):
+            if part is not None:
+                self._add_rows(self._arrange(part), generation, {"mapreduce.output.basename": name})
         if archived is not None:
             self._conform(archived).write.parquet(self._folder(generation, "archive"))
         if changes is not None and previous is not None:
@@ -190,6 +199,7 @@ class Table:
         # An append checks for a commit after its write, so one of the two sees the other.
         if has_grown(previous):
             raise RowsLeftBehind(f"Rows were appended to {self._folder(previous)} too late.")
+        return generation
 
     def superseded(self) -> list[str]:
         """The folders and commit records of earlier generations, which no new reader needs."""

@@ -76,12 +76,12 @@ def stopping_at(*tables: str, write: str = "append", after: int = 0) -> Iterator
     """Fail all but the first `after` writes to the tables whose names end in one of `tables`."""
     original, attempts = getattr(Table, write), []
 
-    def guarded(table: Table, *rows) -> None:
+    def guarded(table: Table, *rows) -> int | None:
         if table.path.endswith(tables):
             attempts.append(table.path)
             if len(attempts) > after:
                 raise Stop(table.path)
-        original(table, *rows)
+        return original(table, *rows)
 
     with patch.object(Table, write, guarded):
         yield

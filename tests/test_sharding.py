@@ -20,7 +20,7 @@ from brandreel.sources.library import Library, open_library
 from brandreel.sources.sharded import STORED_SHARD, ShardedTable
 from brandreel.sources.table import RewriteRefused, RowsLeftBehind, Table
 from brandreel.sources.warehouse import Warehouse
-from tests.builders import frame, listing
+from tests.builders import frame, listing, results
 from tests.comparison import rows_of
 from tests.fakes import Stop
 
@@ -162,3 +162,21 @@ def test_a_stopped_rewrite_leaves_no_trace_in_later_ones(spark, table):
     assert rows_of(table.read_changes(first, table.generation())) == [
         ("file 0", -1, 1), ("file 0", 0, -1), ("file 1", 1, -1), ("file 1", 1, -1)
     ]
+
+
+@pytest.mark.parametrize("shards", [None, 3])
+def test_a_rewrite_is_read_back_without_the_rows_that_it_kept(spark, tmp_path, shards):
+    table = Warehouse(spark, str(tmp_path / "tables [1]"), shards=shards).results(SENTIMENT)
+    old = [(f"file {number}", "old") for number in range(20)] + [("file 0", None), ("", "old")]
+    table.append(results(spark, SENTIMENT, *old))
+    new = results(spark, SENTIMENT, ("file 0", "new"))
+
+    rewritten = rewrite_files(table, *paths(spark, "file 0", "file 1"), new)
+
+    assert rows_of(rewritten) == rows_of(new)
+    kept = (row for row in old if row[0] not in ("file 0", "file 1"))
+    assert rows_of(table.read()) == rows_of(results(spark, SENTIMENT, *kept).union(new))
+    generation = table.generation()
+    assert rows_of(table.read_as_committed(generation)) == rows_of(table.read())
+    table.replace(table.read())
+    assert rows_of(table.read_without_kept(generation)) == rows_of(table.read())
